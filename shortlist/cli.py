@@ -1,0 +1,214 @@
+"""Run one job or serving query. Folders are Hadoop URIs, such as s3a:// or hdfs:// ones."""
+
+import json
+import logging
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shortlist.functions.dates import SERVING_DELAY_DAYS, DateSpan, as_day
+from shortlist.jobs import backfill
+from shortlist.jobs.daily import TASKS, DailyRun, UnfinishedTaskError
+from shortlist.jobs.generate import write_inputs
+from shortlist.jobs.ingest import LogWarehouse
+from shortlist.jobs.publish import publish_to_database, publish_to_store
+from shortlist.jobs.retention import archive_old_dates
+from shortlist.operators import serving
+from shortlist.schemas import LIST_SIZE
+from shortlist.session import build_session
+from shortlist.sources.csv_files import write_csv
+from shortlist.sources.database import SqlDatabase
+from shortlist.sources.inputs import Inputs, read_landing_folder
+from shortlist.sources.store import RecommendationStore, RejectedRowsError, Store
+from shortlist.sources.synthetic import SyntheticLogs
+
+log = logging.getLogger(__name__)
+
+_SYNTHETIC_SIZES = [
+    "active_advertisers",
+    "inactive_advertisers",
+    "products_per_advertiser",
+    "view_rows",
+    "ad_rows",
+    "seed",
+]
+
+
+def _inputs(spark: SparkSession, args: Namespace) -> Inputs:
+    return Inputs(spark, args.inputs, args.format)
+
+
+def _store(spark: SparkSession, args: Namespace) -> Store:
+    if not args.store.startswith("jdbc:"):
+        return RecommendationStore(spark, args.store)
+    properties = json.loads(args.connection.read_text()) if args.connection else {}
+    return SqlDatabase(spark, args.store, properties)
+
+
+def _deliver(rows: DataFrame, args: Namespace) -> None:
+    if args.out:
+        write_csv(rows, args.out)
+        return
+    lines = rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
+    for (line,) in lines.toLocalIterator():
+        print(line)
+
+
+def daily(spark: SparkSession, args: Namespace) -> None:
+    """Filter the logs, rank by both models and store the next day's lists."""
+    run = DailyRun(args.date, _inputs(spark, args), args.handoffs, _store(spark, args), args.k)
+    if args.task:
+        run.run_task(args.task)
+    elif args.resume:
+        run.resume()
+    else:
+        run.run()
+
+
+def rerun(spark: SparkSession, args: Namespace) -> None:
+    """Upsert fresh lists under the given serving day."""
+    backfill.rerun(_inputs(spark, args), _store(spark, args), args.date, args.k)
+
+
+def catch_up(spark: SparkSession, args: Namespace) -> None:
+    """Store the lists of every logical date in a range."""
+    inputs, store = _inputs(spark, args), _store(spark, args)
+    if args.missing_only:
+        days = DateSpan(args.first, args.last).shifted(SERVING_DELAY_DAYS)
+        log.info("filled %d day(s)", len(backfill.fill_missing_days(inputs, store, days, args.k)))
+    else:
+        backfill.catch_up(inputs, store, args.first, args.last, args.k)
+
+
+def publish(spark: SparkSession, args: Namespace) -> None:
+    """Validate the staged score files and upsert the sound batches."""
+    store = _store(spark, args)
+    job = publish_to_database if isinstance(store, SqlDatabase) else publish_to_store
+    outcomes = job(*_inputs(spark, args).staged, store, args.report)
+    if not outcomes.where(~F.col("committed")).isEmpty():
+        raise RejectedRowsError(f"some batches were not stored; see {args.report}")
+
+
+def ingest(spark: SparkSession, args: Namespace) -> None:
+    """Load the new files of a landing folder into typed logs."""
+    LogWarehouse(spark, args.warehouse).load(read_landing_folder(spark, args.landing))
+
+
+def archive(spark: SparkSession, args: Namespace) -> None:
+    """Move the dates that history no longer reaches from a Parquet store to an archive."""
+    store, target = RecommendationStore(spark, args.store), RecommendationStore(spark, args.archive)
+    log.info("archived %d day(s)", len(archive_old_dates(store, target, args.today)))
+
+
+def superseded(spark: SparkSession, args: Namespace) -> None:
+    """Print the folders that a Parquet store no longer uses."""
+    for folder in RecommendationStore(spark, args.store).table.superseded_folders():
+        print(folder)
+
+
+def generate(spark: SparkSession, args: Namespace) -> None:
+    """Write synthetic inputs for a daily run as CSV."""
+    sizes = {name: getattr(args, name) for name in _SYNTHETIC_SIZES}
+    write_inputs(spark, SyntheticLogs(**sizes), args.out)
+
+
+def lookup(spark: SparkSession, args: Namespace) -> None:
+    """Give today's products for one advertiser and model."""
+    rows = _store(spark, args).read()
+    _deliver(serving.lookup(rows, args.advertiser, args.model, args.today), args)
+
+
+def history(spark: SparkSession, args: Namespace) -> None:
+    """Give one advertiser's rows from seven days ago onward."""
+    _deliver(serving.history(_store(spark, args).read(), args.advertiser, args.today), args)
+
+
+def stats(spark: SparkSession, args: Namespace) -> None:
+    """Give the number of advertisers and how often the models agree for each."""
+    _deliver(serving.stats(_store(spark, args).read()), args)
+
+
+def sql(spark: SparkSession, args: Namespace) -> None:
+    """Run a Spark SQL query in which the store is called recommendations."""
+    _deliver(serving.run_sql(_store(spark, args).read(), args.query), args)
+
+
+def _parser() -> ArgumentParser:
+    inputs, store, lists, output, today = (ArgumentParser(add_help=False) for _ in range(5))
+    inputs.add_argument("--inputs", required=True, help="folder of the input tables")
+    inputs.add_argument("--format", choices=["parquet", "csv"], default="parquet")
+    store.add_argument("--store", required=True, help="folder of the store, or a JDBC URL")
+    store.add_argument("--connection", type=Path, help="JSON file of JDBC connection properties")
+    lists.add_argument("-k", type=int, default=LIST_SIZE, help="products per list")
+    output.add_argument("--out", help="folder to replace with CSV, instead of printing JSON lines")
+    today.add_argument("--today", type=as_day, help="default: the current date")
+
+    parser = ArgumentParser(prog="shortlist", description=__doc__)
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def command(action: Callable, *shared: ArgumentParser) -> ArgumentParser:
+        name, summary = action.__name__.replace("_", "-"), action.__doc__
+        added = commands.add_parser(name, parents=shared, help=summary, description=summary)
+        added.set_defaults(action=action)
+        return added
+
+    options = command(daily, inputs, store, lists)
+    options.add_argument("--date", type=as_day, required=True, help="the logical date")
+    options.add_argument("--handoffs", required=True, help="folder for the tasks' CSV results")
+    part = options.add_mutually_exclusive_group()
+    part.add_argument("--task", choices=list(TASKS), help="do only this task")
+    part.add_argument("--resume", action="store_true", help="do only the unfinished tasks")
+
+    options = command(rerun, inputs, store, lists)
+    options.add_argument("--date", type=as_day, required=True, help="the serving day")
+
+    options = command(catch_up, inputs, store, lists)
+    options.add_argument("--first", type=as_day, required=True)
+    options.add_argument("--last", type=as_day, required=True)
+    options.add_argument("--missing-only", action="store_true", help="skip the stored days")
+
+    options = command(publish, inputs, store)
+    options.add_argument("--report", required=True, help="folder for rejected lines and outcomes")
+
+    options = command(ingest)
+    options.add_argument("--landing", required=True, help="folder with <dataset>/*.csv")
+    options.add_argument("--warehouse", required=True, help="folder of the typed logs")
+
+    options = command(archive)
+    options.add_argument("--store", required=True)
+    options.add_argument("--archive", required=True)
+    options.add_argument("--today", type=as_day, required=True)
+
+    command(superseded).add_argument("--store", required=True)
+
+    options = command(generate)
+    options.add_argument("--out", required=True)
+    for name in _SYNTHETIC_SIZES:
+        flag = "--" + name.replace("_", "-")
+        options.add_argument(flag, type=int, default=getattr(SyntheticLogs, name))
+
+    options = command(lookup, store, today, output)
+    options.add_argument("advertiser")
+    options.add_argument("model")
+    command(history, store, today, output).add_argument("advertiser")
+    command(stats, store, output)
+    command(sql, store, output).add_argument("query")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("shortlist").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session(local_cores=args.local)
+    try:
+        args.action(spark, args)
+    except (RejectedRowsError, UnfinishedTaskError) as error:
+        log.error("%s", error)
+        return 1
+    return 0

@@ -14,7 +14,7 @@ from shortlist.operators.models import model_lists
 from shortlist.operators.timeline import counts_before_each_day
 from shortlist.schemas import LIST_SIZE, RECOMMENDATIONS
 from shortlist.sources.inputs import Inputs
-from shortlist.sources.store import LOOKUP_ORDER, RecommendationStore
+from shortlist.sources.store import LOOKUP_ORDER, Store
 from shortlist.sources.tables import ParquetTable
 
 
@@ -23,35 +23,32 @@ def current_lists(inputs: Inputs, k: int = LIST_SIZE) -> DataFrame:
     return model_lists(product_counts(inputs.advertisers, inputs.ads, inputs.views), k)
 
 
-def _store_for(inputs: Inputs, store: RecommendationStore, days: Collection[date], k: int) -> None:
-    store.upsert_lists(current_lists(inputs, k), days)
-
-
-def rerun(inputs: Inputs, store: RecommendationStore, day: DayLike, k: int = LIST_SIZE) -> None:
+def rerun(inputs: Inputs, store: Store, day: DayLike, k: int = LIST_SIZE) -> None:
     """Upsert fresh lists under the serving ``day`` itself.
 
     Products that fell out stay stored, so a list can end up with more than ``k`` rows.
     """
-    _store_for(inputs, store, [as_day(day)], k)
+    store.upsert_lists(current_lists(inputs, k), [as_day(day)])
 
 
 def catch_up(
-    inputs: Inputs, store: RecommendationStore, first: DayLike, last: DayLike, k: int = LIST_SIZE
+    inputs: Inputs, store: Store, first: DayLike, last: DayLike, k: int = LIST_SIZE
 ) -> None:
     """Store what the daily runs for the logical dates ``first`` to ``last`` would store.
 
     Those runs ignore log dates, so every day gets the same lists.
     """
     serving = DateSpan(as_day(first), as_day(last)).shifted(SERVING_DELAY_DAYS)
-    _store_for(inputs, store, serving.days(), k)
+    store.upsert_lists(current_lists(inputs, k), serving.days())
 
 
 def fill_missing_days(
-    inputs: Inputs, store: RecommendationStore, serving: DateSpan, k: int = LIST_SIZE
+    inputs: Inputs, store: Store, serving: DateSpan, k: int = LIST_SIZE
 ) -> list[date]:
     """Store lists under the days of ``serving`` that have no row yet, and return those days."""
+    store.create()
     missing = sorted(set(serving.days()) - set(store.dates()))
-    _store_for(inputs, store, missing, k)
+    store.upsert_lists(current_lists(inputs, k), missing)
     return missing
 
 

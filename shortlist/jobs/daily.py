@@ -36,7 +36,7 @@ from shortlist.schemas import (
 from shortlist.sources.csv_files import read_written_csv, write_csv
 from shortlist.sources.files import Folder
 from shortlist.sources.inputs import Inputs
-from shortlist.sources.store import RecommendationStore
+from shortlist.sources.store import Store
 
 log = logging.getLogger(__name__)
 
@@ -82,7 +82,7 @@ class DailyRun:
         logical_date: DayLike,
         inputs: Inputs,
         handoff_folder: str,
-        store: RecommendationStore,
+        store: Store,
         k: int = LIST_SIZE,
     ) -> None:
         self.serving_day = serving_day(logical_date)
@@ -90,7 +90,12 @@ class DailyRun:
         self._folder = Folder(inputs.spark, handoff_folder)
         self._store = store
         self._k = k
-        self._identity = [str(self.serving_day), inputs.folder, inputs.file_format, store.path, k]
+        self._identity = {
+            "serving_day": str(self.serving_day),
+            "inputs": [inputs.folder, inputs.file_format],
+            "store": store.location,
+            "list_size": k,
+        }
 
     def run(self) -> None:
         """Do all five tasks, replacing whatever earlier runs handed off."""

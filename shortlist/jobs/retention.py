@@ -18,8 +18,8 @@ def archive_old_dates(
     Rows are upserted into the archive before they leave the store. A job that stops in between
     leaves them in both, and the next one finishes the move without repeating them.
     """
-    if archive.path == store.path:
-        raise ValueError(f"the archive must be another table than the store at {store.path}")
+    if archive.location == store.location:
+        raise ValueError(f"the archive must be another table than the store at {store.location}")
     oldest_kept = as_day(today) - timedelta(days)
     old = [day for day in store.dates() if day < oldest_kept]
     if old:

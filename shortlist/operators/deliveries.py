@@ -73,7 +73,7 @@ def read_lines(files: DataFrame) -> DataFrame:
     )
 
     reason = (
-        F.when(~F.col("accepted"), BAD_HEADER)
+        F.when(F.col("offset") == 0, F.when(~F.col("accepted"), BAD_HEADER))
         .when(F.col("fields").isNull(), BAD_QUOTING)
         .when(F.size("fields") > F.col("width"), TOO_MANY_FIELDS)
     )

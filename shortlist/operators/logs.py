@@ -18,14 +18,15 @@ def with_click_flag(ads: DataFrame) -> DataFrame:
 def in_date_order(log: DataFrame, partitions: int | None = None) -> DataFrame:
     """The log by ascending date, undated rows last.
 
-    A hash extends the range key, so that a busy day, even one of identical rows, spans several
-    partitions. Within a partition only the date is sorted on.
+    A row's position in the log extends the range key, so that a busy day, even one of identical
+    rows, spans several partitions. Positions must be the same when a task is retried: pass a
+    log as it is read from files or generated, not one that has been through a shuffle.
     """
     order = F.asc_nulls_last("date")
-    keyed = log.withColumn("_spread", F.hash(F.spark_partition_id(), *log.columns))
+    numbered = log.withColumn("_position", F.monotonically_increasing_id())
     count = [] if partitions is None else [partitions]
-    ranged = keyed.repartitionByRange(*count, order, "_spread")
-    return ranged.drop("_spread").sortWithinPartitions(order)
+    ranged = numbered.repartitionByRange(*count, order, "_position")
+    return ranged.drop("_position").sortWithinPartitions(order)
 
 
 def _stack(ads: DataFrame, views: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ from shortlist.functions.dates import parse_iso_day
 # bounded when it is written instead.
 ROWS_PER_FILE = 1_000_000
 
-_DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
+# Quotes are doubled. Left at its default, the second escape character would swallow NULs.
+_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "encoding": "UTF-8"}
 _WRITE_OPTIONS = {
     **_DIALECT,
     "lineSep": "\n",

@@ -4,6 +4,7 @@ import json
 import uuid
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -36,10 +37,14 @@ class Folder:
         return sorted(found for found in names if not found.startswith(("_", ".")))
 
     def read_json(self, name: str) -> Any:
-        """The content of a small JSON file."""
+        """The content of a small JSON file. Raises ``ValueError`` if it is cut off or damaged."""
         stream = self._fs.open(self._child(name))
         try:
             return json.loads(bytes(stream.readAllBytes()))
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getSimpleName() != "ChecksumException":
+                raise
+            raise ValueError(f"{self.uri}/{name} does not match its checksum") from error
         finally:
             stream.close()
 

@@ -1,5 +1,6 @@
 """The recommendation store: one row per advertiser, product, model and serving date."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Collection
 from datetime import date
 
@@ -21,61 +22,77 @@ class RejectedRowsError(ValueError):
     """Rows break the store's key or its length limit, so none of them was stored."""
 
 
-class RecommendationStore:
-    """Date-partitioned Parquet with a unique key. Every change is all or nothing."""
+class Store(ABC):
+    """A keyed recommendations table. Every change is all or nothing, and deletes nothing."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.path = path
-        self.table = ParquetTable(spark, path, RECOMMENDATIONS, "date", LOOKUP_ORDER)
+    location: str
 
+    @abstractmethod
     def create(self) -> None:
-        """Create the store unless it exists. Any change does that too."""
-        self.table.create()
+        """Create the table unless it exists. Any change does that too."""
 
-    def read(self, days: Collection[DayLike] | None = None) -> DataFrame:
-        """The stored rows, of all serving dates or of the given ones."""
-        return self.table.read(None if days is None else [as_day(day) for day in days])
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The stored rows."""
 
+    @abstractmethod
     def dates(self) -> list[date]:
         """The serving dates that have rows, in order."""
-        return [date.fromisoformat(day) for day in self.table.partitions()]
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Add new keys and give existing keys their new metric. Nothing is deleted.
+    @abstractmethod
+    def adopt(self, rows: DataFrame, days: Collection[date] | None = None) -> None:
+        """Upsert rows known to have unique keys, such as another store's, without checks.
 
-        Only the dates in ``rows`` are read and rewritten.
+        ``days``, if given, must cover the rows' dates. It lets a store leave the others unread.
         """
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Add new keys and give existing keys their new metric, or raise ``RejectedRowsError``."""
         with cached(rows):
-            _validate(rows, STORE_KEY)
-            self.table.merge(rows, lambda stored, new: overlay(stored, new, STORE_KEY))
+            self.adopt(rows, _checked_dates(rows))
 
     def upsert_lists(self, lists: DataFrame, days: Collection[date]) -> None:
-        """Upsert the same undated lists under each of ``days``, computing them once."""
+        """Upsert the same undated lists under each of ``days``, computing and checking them once."""
         if not days:
             self.create()
             return
         with cached(lists):
-            _validate(lists, TEXT_KEY)
+            _checked_dates(lists.withColumn("date", F.lit(min(days))))
             self.adopt(lists.withColumn("date", F.explode(F.lit(sorted(set(days))))), days)
 
-    def adopt(self, rows: DataFrame, days: Collection[date] | None = None) -> None:
-        """Upsert rows known to have unique keys, such as another store's, without checks.
 
-        ``days`` must cover the rows' dates; it saves rewriting the rest of the store.
-        """
+class RecommendationStore(Store):
+    """The store as Parquet, partitioned by date. A change rewrites only the dates it touches."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.location = path.rstrip("/")
+        self.table = ParquetTable(spark, path, RECOMMENDATIONS, "date", LOOKUP_ORDER)
+
+    def create(self) -> None:
+        self.table.create()
+
+    def read(self, days: Collection[DayLike] | None = None) -> DataFrame:
+        """The stored rows, of all serving dates or of the given ones."""
+        return self.table.read(None if days is None else [as_day(day) for day in days])
+
+    def dates(self) -> list[date]:
+        return [date.fromisoformat(day) for day in self.table.partitions()]
+
+    def adopt(self, rows: DataFrame, days: Collection[date] | None = None) -> None:
         self.table.rewrite(lambda stored: overlay(stored, rows, STORE_KEY), days)
 
 
-def _validate(rows: DataFrame, key: list[str]) -> None:
-    complete = present(*TEXT_KEY)
-    if "date" in key:
-        complete &= F.col("date").isNotNull()
+def _checked_dates(rows: DataFrame) -> list[date]:
+    """The rows' dates, found in the pass that checks that keys are complete, short and unique."""
     checks = {
-        "with a missing part": ~complete,
+        "with a missing part": ~present(*TEXT_KEY) | F.col("date").isNull(),
         f"with more than {MAX_ID_LENGTH} characters in a part": too_long(*TEXT_KEY),
         "given more than once": F.col("count") > 1,
     }
-    counts = rows.groupBy(key).count().agg(*map(F.count_if, checks.values())).first()
-    faults = [f"{count} key(s) {fault}" for fault, count in zip(checks, counts) if count]
+    counts = [F.count_if(check).alias(fault) for fault, check in checks.items()]
+    days = rows.groupBy(STORE_KEY).count().groupBy("date").agg(*counts).collect()
+    totals = {fault: sum(day[fault] for day in days) for fault in checks}
+    faults = [f"{count} key(s) {fault}" for fault, count in totals.items() if count]
     if faults:
         raise RejectedRowsError(f"nothing was stored: {', '.join(faults)}")
+    return [day.date for day in days]
