@@ -3,14 +3,13 @@
 However many days a job covers, it reads the logs once and commits once.
 """
 
-from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from shortlist.functions.dates import SERVING_DELAY_DAYS, DateSpan, DayLike, as_day
-from shortlist.operators.activity import events, product_counts
-from shortlist.operators.models import model_lists
+from shortlist.operators.activity import events
+from shortlist.operators.models import lists_from_logs, model_lists
 from shortlist.operators.timeline import counts_before_each_day
 from shortlist.schemas import LIST_SIZE, RECOMMENDATIONS
 from shortlist.sources.inputs import Inputs
@@ -20,7 +19,7 @@ from shortlist.sources.tables import ParquetTable
 
 def current_lists(inputs: Inputs, k: int = LIST_SIZE) -> DataFrame:
     """Both models' undated lists over the whole logs, as a daily run would store them."""
-    return model_lists(product_counts(inputs.advertisers, inputs.ads, inputs.views), k)
+    return lists_from_logs(inputs.ads, inputs.views, inputs.advertisers, k)
 
 
 def rerun(inputs: Inputs, store: Store, day: DayLike, k: int = LIST_SIZE) -> None:
@@ -64,9 +63,10 @@ def backfill_history(
     They replace those days in the table at ``path``. The table is for analysis and not served,
     so its ids may have any length.
     """
-    counts = counts_before_each_day(
-        events(inputs.ads, inputs.views), inputs.advertisers, serving, trailing_days
-    )
+    counts = [
+        counts_before_each_day(log, inputs.advertisers, serving, trailing_days)
+        for log in (events(ads=inputs.ads), events(views=inputs.views))
+    ]
     table = ParquetTable(inputs.spark, path, RECOMMENDATIONS, "date", LOOKUP_ORDER)
-    table.replace(model_lists(counts, k, by=["date"]), serving.days())
+    table.replace(model_lists(*counts, k, by=["date"]), serving.days())
     return table

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shortlist.functions.dates import DayLike, serving_day
-from shortlist.operators.activity import product_counts
 from shortlist.operators.deliveries import FILE, PLACE, RECORD, read_lines
-from shortlist.operators.models import model_lists
+from shortlist.operators.models import lists_from_logs
 from shortlist.schemas import DATE, INT, LIST_SIZE, LOGS, LONG, TEXT, TIMESTAMP, schema_of
-from shortlist.sources.store import RecommendationStore
+from shortlist.sources.store import Store
 from shortlist.sources.tables import ParquetTable
 
 _FILES = "files"
@@ -82,10 +81,10 @@ def run_from_deliveries(
     files: DataFrame,
     advertisers: DataFrame,
     warehouse: LogWarehouse,
-    store: RecommendationStore,
+    store: Store,
     k: int = LIST_SIZE,
 ) -> None:
     """The daily run on raw files: load the new ones, rank all loaded records, store the lists."""
     warehouse.load(files)
-    counts = product_counts(advertisers, warehouse.log("ads_views"), warehouse.log("product_views"))
-    store.upsert_lists(model_lists(counts, k), [serving_day(logical_date)])
+    ads, views = warehouse.log("ads_views"), warehouse.log("product_views")
+    store.upsert_lists(lists_from_logs(ads, views, advertisers, k), [serving_day(logical_date)])

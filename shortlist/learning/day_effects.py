@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 
 from shortlist.functions.dates import DateSpan
 from shortlist.learning.results import Fitted
-from shortlist.operators.activity import AD_MEASURES, count_active, events
+from shortlist.operators.activity import AD_MEASURES, active_groups, events
 from shortlist.operators.merges import sum_by
 from shortlist.schemas import PRODUCT_KEY
-from shortlist.sources.scratch import cached, materialize
+from shortlist.sources.scratch import materialize
 
+_BY_DAY = ["rows_by_day", "clicks_by_day"]
 # No step changes a factor's logarithm by more than this.
 _MAX_STEP = 2.0
 
@@ -41,16 +42,12 @@ def _click_shares(products: DataFrame, factors: np.ndarray) -> np.ndarray:
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((len(factors), len(factors)))
         for batch in batches:
-            cells = batch["days"].flatten()
-            shares = np.zeros((batch.num_rows, len(factors)))
-            place = batch["days"].value_parent_indices().to_numpy(), cells.field("day").to_numpy()
-            shares[place] = cells.field("ad_rows").to_numpy()
-            shares *= factors
+            shares = batch["rows_by_day"].flatten().to_numpy().reshape(-1, len(factors)) * factors
             shares /= shares.sum(axis=1, keepdims=True)
             total += np.einsum("p,pi,pj->ij", batch["click_count"].to_numpy(), shares, shares)
         yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})
 
-    clicked = products.where(F.col("click_count") > 0).select("click_count", "days")
+    clicked = products.where(F.col("click_count") > 0).select("click_count", "rows_by_day")
     cells = sum_by(clicked.mapInArrow(summarize, "cell long, value double"), ["cell"], ["value"])
     matrix = np.zeros(len(factors) ** 2)
     for cell, value in cells.collect():
@@ -98,27 +95,24 @@ def fit_day_effects(
     averages 1 over all rows.
     """
     in_span = events(ads).where(span.contains())
-    numbered = in_span.withColumn("day", F.datediff("date", F.lit(span.first)))
+    is_day = [F.col("date") == day for day in span.days()]
+    clicked = F.col("click_count") > 0
+    per_product = in_span.groupBy(PRODUCT_KEY).agg(
+        *(F.sum(name).alias(name) for name in AD_MEASURES),
+        F.array(*map(F.count_if, is_day)).alias("rows_by_day"),
+        F.array(*(F.count_if(clicked & day) for day in is_day)).alias("clicks_by_day"),
+    )
+    products = materialize(active_groups(per_product, advertisers, in_span), "product-days")
+    cells = products.select(F.posexplode(F.arrays_zip(*_BY_DAY)))
     rows, clicks = np.zeros((2, len(span)))
-    with cached(count_active(numbered, advertisers, ["product_id", "day"], AD_MEASURES)) as cells:
-        products = materialize(
-            cells.groupBy(PRODUCT_KEY).agg(
-                *(F.sum(name).alias(name) for name in AD_MEASURES),
-                F.collect_list(F.struct("day", "ad_rows")).alias("days"),
-            ),
-            "product-days",
-        )
-        for day, ad_rows, click_count in sum_by(cells, ["day"], AD_MEASURES).collect():
-            rows[day], clicks[day] = ad_rows, click_count
+    for day, *totals in sum_by(cells.select("pos", "col.*"), ["pos"], _BY_DAY).collect():
+        rows[day], clicks[day] = totals
 
     factors, report = _fit_factors(products, rows, clicks, tolerance, max_passes)
     if rows.any():
         factors *= rows.sum() / (rows @ factors)
 
-    by_day = F.lit(factors.tolist())
-    exposure = F.aggregate(
-        "days", F.lit(0.0), lambda total, cell: total + cell["ad_rows"] * by_day[cell["day"]]
-    )
+    exposure = sum(F.col("rows_by_day")[day] * factor for day, factor in enumerate(factors.tolist()))
     rate = F.when(F.col("click_count") > 0, F.col("click_count") / exposure).otherwise(0.0)
     table = pa.table({"date": span.days(), "factor": factors}).filter(rows > 0)
     return DayEffects(

@@ -5,29 +5,30 @@ the same features, moved on by one period. No test row reaches a feature or a tr
 """
 
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shortlist.functions.dates import DateSpan
 from shortlist.functions.rates import smoothed_click_rate
-from shortlist.operators.activity import MEASURES, count_active
+from shortlist.operators.activity import AD_MEASURES, MEASURES, active_groups
 from shortlist.operators.joins import skew_safe_join
+from shortlist.operators.merges import sum_by
 from shortlist.schemas import PRODUCT_KEY
 from shortlist.sources.scratch import materialize
 
 VOLUMES = ["ad_rows", "view_count"]
-HALF_LIFE_DAYS = {"fast": 2.0, "slow": 7.0}
+# An event's weight in a decayed volume halves after each of these numbers of days.
+HALF_LIFE_DAYS = {"fast": 2, "slow": 7}
 
 # How many ad rows' worth of trust the market's click rate gets within an advertiser, and the
 # advertiser's rate within a product.
 MARKET_PRIOR_ROWS = 100
 ADVERTISER_PRIOR_ROWS = 30
 
-# Decay weights are whole multiples of 1 / _WEIGHT_UNIT. Their sums are then exact, so products
-# with equal histories get equal scores in any order of summation.
-_WEIGHT_UNIT = 2**16
+# Decay weights are whole numbers of this many bits. Their sums are then exact, so products with
+# equal histories get equal scores in any order of summation.
+_WEIGHT_BITS = 16
 # Added before taking the logarithm of a volume that may be zero.
 _VOLUME_FLOOR = 0.25
 # Missing this many expected events in a row is as good as proof that an advertiser stopped.
@@ -47,48 +48,47 @@ class History:
 
 
 def product_history(events: DataFrame, advertisers: DataFrame, test: DateSpan) -> History:
-    """Build both periods' rows in one pass over ``events``. Undated rows never count."""
-    days = len(test)
-    starts = [test.previous().first, test.first]
-    daily = count_active(
-        events.where(F.col("date") <= test.last), advertisers, ["product_id", "date"]
-    )
-    aged = daily.withColumn("start", F.explode(F.lit(starts))).withColumn(
-        "age", F.datediff("start", "date")
-    )
+    """Build both periods' rows in one aggregation of ``events``. Undated rows never count."""
+    periods = [test.previous(), test]
+    events = events.where(F.col("date") <= test.last)
+    sums = events.groupBy(PRODUCT_KEY).agg(F.array(*map(_product_sums, periods)).alias("periods"))
     products = materialize(
-        aged.where(F.col("age") > -days).groupBy(*PRODUCT_KEY, "start").agg(*_product_sums(days)),
+        active_groups(sums, advertisers, events).select(*PRODUCT_KEY, F.inline("periods")),
         "product-history",
     )
-    owners = products.groupBy("advertiser_id", "start").agg(*_advertiser_sums(days))
+    market_rates = {
+        start: (clicks + 0.5) / (ad_rows + 1)
+        for start, ad_rows, clicks in sum_by(products, ["start"], AD_MEASURES).collect()
+    }
 
-    def period(start: date) -> DataFrame:
-        rows = products.where(F.col("start") == start)
-        clicks, ad_rows = rows.agg(F.sum("click_count"), F.sum("ad_rows")).first()
-        market_rate = ((clicks or 0) + 0.5) / ((ad_rows or 0) + 1)
-        joined = skew_safe_join(rows, owners, ["advertiser_id", "start"])
-        return joined.withColumn("market_rate", F.lit(market_rate))
+    def rows_for(period: DateSpan) -> DataFrame:
+        rows = products.where(F.col("start") == period.first)
+        owners = rows.groupBy("advertiser_id").agg(*_advertiser_sums(len(period)))
+        joined = skew_safe_join(rows, owners, ["advertiser_id"])
+        return joined.withColumn("market_rate", F.lit(market_rates.get(period.first, 0.5)))
 
-    return History(*map(period, starts))
+    return History(*map(rows_for, periods))
 
 
-def _product_sums(days: int) -> list[Column]:
-    """Aggregates over a product's days, where ``age`` is 1 on the day before the period."""
-    age = F.col("age")
-    spans = {"": age > 0, "last_": age.between(1, days), "next_": age <= 0}
+def _product_sums(period: DateSpan) -> Column:
+    """A product's aggregates for one period, where ``age`` is 1 on the day before it."""
+    days, age = len(period), F.datediff(F.lit(period.first), "date")
+    before = age > 0
+    spans = {"": before, "last_": age.between(1, days), "next_": age.between(1 - days, 0)}
     sums = [
-        F.sum(F.when(inside, F.col(name)).otherwise(0)).alias(prefix + name)
+        F.sum(inside.cast("int") * F.col(name)).alias(prefix + name)
         for prefix, inside in spans.items()
         for name in MEASURES
     ]
+    for speed, half_life in HALF_LIFE_DAYS.items():
+        halvings = F.least(((age - 1) / half_life).cast("int"), F.lit(_WEIGHT_BITS + 1))
+        unit = 2**_WEIGHT_BITS
+        weight = F.when(before, F.call_function("shiftright", F.lit(unit), halvings)).otherwise(0)
+        sums += [(F.sum(weight * F.col(name)) / unit).alias(f"{speed}_{name}") for name in VOLUMES]
     for name in VOLUMES:
-        for speed, half_life in HALF_LIFE_DAYS.items():
-            weight = (F.pow(0.5, (age - 1) / half_life) * _WEIGHT_UNIT).cast("long")
-            decayed = F.sum(F.when(age > 0, F.col(name) * weight).otherwise(0)) / _WEIGHT_UNIT
-            sums.append(decayed.alias(f"{speed}_{name}"))
         seen = F.when(age.between(1, 2 * days) & (F.col(name) > 0), age)
         sums += [F.min(seen).alias(f"newest_{name}"), F.max(seen).alias(f"oldest_{name}")]
-    return sums
+    return F.struct(F.lit(period.first).alias("start"), *sums)
 
 
 def _advertiser_sums(days: int) -> list[Column]:

@@ -64,24 +64,34 @@ def _measured(log: DataFrame, **measures: object) -> DataFrame:
     return log.where(present(*PRODUCT_KEY)).select(*PRODUCT_KEY, "date", *columns)
 
 
+def active_groups(groups: DataFrame, advertisers: DataFrame, log: DataFrame) -> DataFrame:
+    """The rows of active advertisers among ``groups``, which were aggregated from ``log``.
+
+    Aggregating before the advertiser list is met means that no raw row is shuffled and that the
+    list is probed once per group. The join is an inner one because Spark would move a semi join
+    back below the aggregation.
+    """
+    return skew_safe_join(groups, active_ids(advertisers), ["advertiser_id"], frequencies=log)
+
+
 def count_active(
     rows: DataFrame,
     advertisers: DataFrame,
     by: Sequence[str] = ("product_id",),
     measures: Sequence[str] = tuple(MEASURES),
 ) -> DataFrame:
-    """Sum the measures of :func:`events` per active advertiser and the columns ``by``.
-
-    The log is aggregated before it meets the advertiser list, so no raw row is shuffled and the
-    list is probed once per group. The join is an inner one because Spark would move a semi
-    join back below the aggregation.
-    """
-    counts = sum_by(rows, ["advertiser_id", *by], measures)
-    return skew_safe_join(counts, active_ids(advertisers), ["advertiser_id"], frequencies=rows)
+    """Sum the measures of :func:`events` per active advertiser and the columns ``by``."""
+    return active_groups(sum_by(rows, ["advertiser_id", *by], measures), advertisers, rows)
 
 
 def product_counts(
     advertisers: DataFrame, ads: DataFrame | None = None, views: DataFrame | None = None
 ) -> DataFrame:
     """``MEASURES`` per product of an active advertiser, over all rows whatever their date."""
-    return count_active(events(ads, views), advertisers)
+    if ads is None or views is None:
+        return count_active(events(ads, views), advertisers)
+    # Counting each log by itself keeps the aggregation inside the scan's generated code. Both
+    # results are partitioned by product, so adding them up needs no further shuffle.
+    shown, viewed = events(ads=ads), events(views=views)
+    counts = sum_by(shown, PRODUCT_KEY, MEASURES).unionByName(sum_by(viewed, PRODUCT_KEY, MEASURES))
+    return active_groups(sum_by(counts, PRODUCT_KEY, MEASURES), advertisers, events(ads, views))

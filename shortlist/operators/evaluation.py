@@ -71,10 +71,10 @@ def served_hit_rates(store: DataFrame, ads: DataFrame, views: DataFrame) -> Data
     model, so neither join has a hot key.
     """
     measures = ["view_count", "click_count"]
-    traffic = events(ads.where(is_click()), views)
     product_day, advertiser_day = [*PRODUCT_KEY, "date"], ["advertiser_id", "date"]
+    traffic = sum_by(events(ads.where(is_click()), views), product_day, measures)
     listed = (
-        store.join(sum_by(traffic, product_day, measures), product_day, "left")
+        store.join(traffic, product_day, "left")
         .groupBy(LIST_KEY)
         .agg(F.sum("view_count").alias("listed_views"), F.sum("click_count").alias("listed_clicks"))
     )

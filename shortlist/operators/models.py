@@ -1,7 +1,8 @@
 """The recommendation models. Each turns counts per product into lists per advertiser.
 
 ``counts`` comes from ``shortlist.operators.activity``. Products are ranked by their unrounded
-score; only the metric that goes into the store is rounded.
+score; only the metric that goes into the store is rounded. With ``by``, an advertiser gets a
+list for each value of those columns.
 """
 
 from collections.abc import Sequence
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shortlist.functions.numbers import round_metric
 from shortlist.functions.rates import Z_95, click_rate, wilson_lower_bound
+from shortlist.operators.activity import product_counts
 from shortlist.operators.ranks import top_k
 from shortlist.schemas import LIST_SIZE, PRODUCT_KEY, TOP_CTR, TOP_PRODUCT
 
@@ -19,18 +21,20 @@ from shortlist.schemas import LIST_SIZE, PRODUCT_KEY, TOP_CTR, TOP_PRODUCT
 FUSION_CONSTANT = 60
 
 
-def rank_by_ctr(counts: DataFrame, k: int = LIST_SIZE, min_rows: int = 1) -> DataFrame:
+def rank_by_ctr(
+    counts: DataFrame, k: int = LIST_SIZE, by: Sequence[str] = (), min_rows: int = 1
+) -> DataFrame:
     """Each advertiser's best products by ``ctr``, among those with ``min_rows`` ad rows.
 
     By default there is no minimum support: one click alone scores 1, and products that were
     never clicked may fill a list.
     """
     shown = counts.where(F.col("ad_rows") >= max(min_rows, 1))
-    return top_k(shown.withColumn("ctr", click_rate()), "ctr", k)
+    return top_k(shown.withColumn("ctr", click_rate()), "ctr", k, ["advertiser_id", *by])
 
 
 def rank_by_views(counts: DataFrame, k: int = LIST_SIZE, by: Sequence[str] = ()) -> DataFrame:
-    """Each advertiser's most viewed products, separately for each value of the columns ``by``."""
+    """Each advertiser's most viewed products."""
     viewed = counts.where(F.col("view_count") > 0)
     return top_k(viewed, "view_count", k, ["advertiser_id", *by])
 
@@ -70,12 +74,35 @@ def stored_metric(score: str) -> Column:
     return round_metric(F.col(score).cast("double")).alias("metric")
 
 
-def model_lists(counts: DataFrame, k: int = LIST_SIZE, by: Sequence[str] = ()) -> DataFrame:
+def rank_by_both(
+    ad_counts: DataFrame, view_counts: DataFrame, k: int = LIST_SIZE, by: Sequence[str] = ()
+) -> DataFrame:
+    """Both models' lists under each other, with ``model``, ``rank`` and the unrounded ``score``."""
+
+    def labelled(ranked: DataFrame, model: str, score: str) -> DataFrame:
+        labels = F.lit(model).alias("model"), "rank", F.col(score).cast("double").alias("score")
+        return ranked.select(*PRODUCT_KEY, *by, *labels)
+
+    by_ctr = labelled(rank_by_ctr(ad_counts, k, by), TOP_CTR, "ctr")
+    return by_ctr.unionByName(labelled(rank_by_views(view_counts, k, by), TOP_PRODUCT, "view_count"))
+
+
+def model_lists(
+    ad_counts: DataFrame, view_counts: DataFrame, k: int = LIST_SIZE, by: Sequence[str] = ()
+) -> DataFrame:
     """The lists of both models, ready to be stored: both ids, ``metric``, ``by`` and ``model``."""
-    ranked = rank_by_each(counts, model_scores(), k, by)
+    ranked = rank_by_both(ad_counts, view_counts, k, by)
     return ranked.select(*PRODUCT_KEY, stored_metric("score"), *by, "model")
 
 
+def lists_from_logs(
+    ads: DataFrame, views: DataFrame, advertisers: DataFrame, k: int = LIST_SIZE
+) -> DataFrame:
+    """:func:`model_lists` over the whole logs, as a daily run computes them."""
+    ad_counts = product_counts(advertisers, ads=ads)
+    return model_lists(ad_counts, product_counts(advertisers, views=views), k)
+
+
 def union_results(ctr_result: DataFrame, views_result: DataFrame) -> DataFrame:
     """The stamped results of both models as rows of the store."""
     ctr = ctr_result.select(*PRODUCT_KEY, stored_metric("ctr"), "date", "model")
@@ -83,14 +110,13 @@ def union_results(ctr_result: DataFrame, views_result: DataFrame) -> DataFrame:
     return ctr.unionByName(views)
 
 
-def blend_models(counts: DataFrame, k: int = LIST_SIZE) -> DataFrame:
+def blend_models(ad_counts: DataFrame, view_counts: DataFrame, k: int = LIST_SIZE) -> DataFrame:
     """One list per advertiser that favours products high in both models' lists."""
 
     def place_in(model: str) -> Column:
         return F.min(F.when(F.col("model") == model, F.col("rank")))
 
-    # At most 2 * k rows per advertiser are left, so one shuffle serves both steps below.
-    listed = rank_by_each(counts, model_scores(), k).repartition("advertiser_id")
+    listed = rank_by_both(ad_counts, view_counts, k)
     fused = listed.groupBy(PRODUCT_KEY).agg(
         place_in(TOP_CTR).alias("ctr_rank"),
         place_in(TOP_PRODUCT).alias("view_rank"),

@@ -27,11 +27,6 @@ def _view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return product_counts(inputs.advertisers, views=inputs.views)
 
 
-def _all_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    inputs = Inputs(spark, data_dir)
-    return product_counts(inputs.advertisers, inputs.ads, inputs.views)
-
-
 def product_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
     """The click rate of every advertised product of an active advertiser, with its counts."""
     return _ad_counts(spark, data_dir).select(*PRODUCT_KEY, *AD_MEASURES, click_rate().alias("ctr"))
@@ -88,7 +83,7 @@ TOP_PRODUCT_SQL = f"""{STAMPED_VIEW_COUNTS_SQL} QUALIFY {place_by("view_count")}
 
 def ranked_lists(spark: SparkSession, data_dir: str, k: int = LIST_SIZE) -> DataFrame:
     """Both models' lists with each product's place and unrounded score."""
-    ranked = models.rank_by_each(_all_counts(spark, data_dir), models.model_scores(), k)
+    ranked = models.rank_by_both(_ad_counts(spark, data_dir), _view_counts(spark, data_dir), k)
     return ranked.select("advertiser_id", "model", "rank", "product_id", "score")
 
 
@@ -141,7 +136,7 @@ FROM bounds QUALIFY rank <= 20"""
 
 def blended_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """One list per advertiser, fused from both models' lists by reciprocal rank."""
-    return models.blend_models(_all_counts(spark, data_dir))
+    return models.blend_models(_ad_counts(spark, data_dir), _view_counts(spark, data_dir))
 
 
 BLENDED_LISTS_SQL = f"""
@@ -178,7 +173,8 @@ FROM weeks WHERE gain > 0 QUALIFY rank <= 20"""
 
 def unadvertised_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products that people view but no ad showed, with their place by views."""
-    return traffic.unadvertised(_all_counts(spark, data_dir))
+    inputs = Inputs(spark, data_dir)
+    return traffic.unadvertised(product_counts(inputs.advertisers, inputs.ads, inputs.views))
 
 
 UNADVERTISED_PRODUCTS_SQL = f"""

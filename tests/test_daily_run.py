@@ -185,5 +185,5 @@ def test_totals_count_a_load_once_and_feed_the_models(spark, inputs, tmp_path):
     assert merge(3, inputs.ads.limit(0), inputs.views)
     assert not merge(7, inputs.ads, inputs.views)
     totals = ProductTotals(spark, str(tmp_path / "t")).read()
-    assert rows_of(model_lists(totals, k=2)) == bag(*LISTS)
+    assert rows_of(model_lists(totals, totals, k=2)) == bag(*LISTS)
     assert rows_of(totals, "last_load") == bag((3,), *[(7,)] * 4)
