@@ -38,7 +38,7 @@ _SYNTHETIC_SIZES = [
 
 
 def _inputs(spark: SparkSession, args: Namespace) -> Inputs:
-    return Inputs(spark, args.inputs, args.format)
+    return Inputs(spark, args.inputs, args.format, multiline=not args.single_line)
 
 
 def _store(spark: SparkSession, args: Namespace) -> Store:
@@ -140,6 +140,7 @@ def _parser() -> ArgumentParser:
     inputs, store, lists, output, today = (ArgumentParser(add_help=False) for _ in range(5))
     inputs.add_argument("--inputs", required=True, help="folder of the input tables")
     inputs.add_argument("--format", choices=["parquet", "csv"], default="parquet")
+    inputs.add_argument("--single-line", action="store_true", help="no CSV value spans lines")
     store.add_argument("--store", required=True, help="folder of the store, or a JDBC URL")
     store.add_argument("--connection", type=Path, help="JSON file of JDBC connection properties")
     lists.add_argument("-k", type=int, default=LIST_SIZE, help="products per list")

@@ -14,20 +14,17 @@ hand-off, nor another run's, nor one whose input has been redone since.
 import logging
 import uuid
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from shortlist.functions.dates import DayLike, serving_day
-from shortlist.operators.activity import MEASURES, active_rows, events
-from shortlist.operators.merges import sum_by
-from shortlist.operators.models import rank_by_ctr, rank_by_views, stamp, union_results
+from shortlist.operators.activity import active_rows, product_counts
+from shortlist.operators.models import ctr_result, union_results, views_result
 from shortlist.schemas import (
     ADS_VIEWS,
     CTR_RESULT,
     LIST_SIZE,
-    PRODUCT_KEY,
     PRODUCT_VIEWS,
     TOP_CTR,
     TOP_PRODUCT,
@@ -64,16 +61,6 @@ class UnfinishedTaskError(RuntimeError):
     """A hand-off was asked for before this run finished the task that writes it."""
 
 
-def ctr_result(counts: DataFrame, day: date, k: int = LIST_SIZE) -> DataFrame:
-    """The click-rate model's hand-off for the serving ``day``."""
-    return stamp(rank_by_ctr(counts, k), "ctr", day, TOP_CTR)
-
-
-def views_result(counts: DataFrame, day: date, k: int = LIST_SIZE) -> DataFrame:
-    """The popularity model's hand-off for the serving ``day``."""
-    return stamp(rank_by_views(counts, k), "view_count", day, TOP_PRODUCT)
-
-
 class DailyRun:
     """The run for one logical date. It ranks the whole logs, whatever the dates of their rows."""
 
@@ -147,10 +134,10 @@ class DailyRun:
         if task == ACTIVE_VIEWS:
             return active_rows(inputs.views, inputs.advertisers)
         if task == TOP_CTR:
-            counts = sum_by(events(ads=self.handoff(ACTIVE_ADS)), PRODUCT_KEY, MEASURES)
+            counts = product_counts(ads=self.handoff(ACTIVE_ADS))
             return ctr_result(counts, self.serving_day, self._k)
         if task == TOP_PRODUCT:
-            counts = sum_by(events(views=self.handoff(ACTIVE_VIEWS)), PRODUCT_KEY, MEASURES)
+            counts = product_counts(views=self.handoff(ACTIVE_VIEWS))
             return views_result(counts, self.serving_day, self._k)
         raise ValueError(f"unknown task {task!r}; the tasks are {list(TASKS)}")
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shortlist.operators.activity import MEASURES, product_counts
+from shortlist.operators.activity import MEASURES, active_product_counts
 from shortlist.schemas import INT, LONG, PRODUCT_KEY, TEXT, schema_of
 from shortlist.sources.tables import ParquetTable
 
@@ -35,7 +35,7 @@ class ProductTotals:
         merged = self.merged_loads()
         if load in merged:
             return False
-        counts = product_counts(advertisers, ads, views).withColumn("last_load", F.lit(load))
+        counts = active_product_counts(advertisers, ads, views).withColumn("last_load", F.lit(load))
         self.table.merge(counts, _add_counts, notes={"loads": [*merged, load]})
         return True
 

@@ -2,6 +2,10 @@
 
 Logs are bags. They have no event id, so equal rows are separate events and all count. A row
 counts if both its ids are filled and its advertiser is listed as active.
+
+The list of active advertisers grows with the data, so it is joined as late as possible:
+:func:`only_active` once an advertiser is down to a few rows, :func:`active_groups` for counts per
+product, and :func:`active_rows` only where the log rows themselves are wanted.
 """
 
 from collections.abc import Sequence
@@ -29,6 +33,15 @@ def active_ids(advertisers: DataFrame) -> DataFrame:
     return listed_ids(advertisers).distinct()
 
 
+def only_active(rows: DataFrame, advertisers: DataFrame) -> DataFrame:
+    """The rows of active advertisers, where each has few: a list, or one row per day.
+
+    Such a join has no hot key, and after a step per advertiser it needs no shuffle of ``rows``.
+    It is an inner join because Spark would move a semi join down to before that step.
+    """
+    return rows.join(active_ids(advertisers), "advertiser_id")
+
+
 def active_rows(log: DataFrame, advertisers: DataFrame) -> DataFrame:
     """The log rows of active advertisers, unchanged and as often as they occur."""
     named = log.where(present("advertiser_id"))
@@ -68,8 +81,7 @@ def active_groups(groups: DataFrame, advertisers: DataFrame, log: DataFrame) ->
     """The rows of active advertisers among ``groups``, which were aggregated from ``log``.
 
     Aggregating before the advertiser list is met means that no raw row is shuffled and that the
-    list is probed once per group. The join is an inner one because Spark would move a semi join
-    back below the aggregation.
+    list is probed once per group.
     """
     return skew_safe_join(groups, active_ids(advertisers), ["advertiser_id"], frequencies=log)
 
@@ -84,14 +96,18 @@ def count_active(
     return active_groups(sum_by(rows, ["advertiser_id", *by], measures), advertisers, rows)
 
 
-def product_counts(
-    advertisers: DataFrame, ads: DataFrame | None = None, views: DataFrame | None = None
-) -> DataFrame:
-    """``MEASURES`` per product of an active advertiser, over all rows whatever their date."""
+def product_counts(ads: DataFrame | None = None, views: DataFrame | None = None) -> DataFrame:
+    """``MEASURES`` per product of any advertiser, over all rows whatever their date."""
     if ads is None or views is None:
-        return count_active(events(ads, views), advertisers)
+        return sum_by(events(ads, views), PRODUCT_KEY, MEASURES)
     # Counting each log by itself keeps the aggregation inside the scan's generated code. Both
     # results are partitioned by product, so adding them up needs no further shuffle.
-    shown, viewed = events(ads=ads), events(views=views)
-    counts = sum_by(shown, PRODUCT_KEY, MEASURES).unionByName(sum_by(viewed, PRODUCT_KEY, MEASURES))
-    return active_groups(sum_by(counts, PRODUCT_KEY, MEASURES), advertisers, events(ads, views))
+    counts = product_counts(ads=ads).unionByName(product_counts(views=views))
+    return sum_by(counts, PRODUCT_KEY, MEASURES)
+
+
+def active_product_counts(
+    advertisers: DataFrame, ads: DataFrame | None = None, views: DataFrame | None = None
+) -> DataFrame:
+    """:func:`product_counts` of the active advertisers."""
+    return active_groups(product_counts(ads, views), advertisers, events(ads, views))

@@ -23,6 +23,9 @@ PLACE = ["file_key", "line_no", "dataset"]
 # The ad log's columns include those of the site log.
 RECORD = ADS_VIEWS.names
 
+# The lines of a file above this size are parsed by many tasks instead of the one that read it.
+LARGE_FILE_BYTES = 8 * 2**20
+
 
 def _open_files(files: DataFrame) -> DataFrame:
     """Each file with its ``lines``, its header's ``names`` and the names its log ``needed``."""
@@ -46,32 +49,39 @@ def _open_files(files: DataFrame) -> DataFrame:
     )
 
 
-def read_lines(files: DataFrame) -> DataFrame:
-    """One row per file's header and per non-empty line of an accepted file.
-
-    A row has its ``line_no`` from 1, its ``line_text``, the ``reason`` if it is rejected, the
-    typed ``RECORD`` columns, and its file's ``FILE`` columns and number of ``data_lines``.
-    """
+def _numbered_lines(files: DataFrame) -> DataFrame:
+    """Headers and non-empty lines, each with the ``positions`` of ``RECORD`` in its file."""
     accepted = F.col("missing_columns") == 0
     positions = [
         F.when(F.array_contains("needed", name), F.array_position("names", name).cast("int") - 1)
         for name in RECORD
     ]
+    readable = F.when(accepted, F.col("lines")).otherwise(F.array("header"))
     bound = _open_files(files).select(
         *FILE,
         "data_lines",
         accepted.alias("accepted"),
         F.size("names").alias("width"),
         F.array(*positions).alias("positions"),
-        F.when(accepted, F.col("lines")).otherwise(F.array("header")).alias("lines"),
+        (F.octet_length("body") > LARGE_FILE_BYTES).alias("is_large"),
+        readable.alias("lines"),
     )
     lines = (
         bound.select("*", F.posexplode("lines").alias("offset", "line_text"))
         .drop("lines")
         .where((F.col("offset") == 0) | (F.col("line_text") != ""))
-        .withColumn("fields", split_fields(F.col("line_text")))
     )
+    spread = lines.where("is_large").repartition("file_key", "offset")
+    return lines.where(~F.col("is_large")).unionByName(spread)
 
+
+def read_lines(files: DataFrame) -> DataFrame:
+    """One row per file's header and per non-empty line of an accepted file.
+
+    A row has its ``line_no`` from 1, its ``line_text``, the ``reason`` if it is rejected, the
+    typed ``RECORD`` columns, and its file's ``FILE`` columns and number of ``data_lines``.
+    """
+    lines = _numbered_lines(files).withColumn("fields", split_fields(F.col("line_text")))
     reason = (
         F.when(F.col("offset") == 0, F.when(~F.col("accepted"), BAD_HEADER))
         .when(F.col("fields").isNull(), BAD_QUOTING)

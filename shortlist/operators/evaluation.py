@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shortlist.functions.dates import DateSpan
 from shortlist.functions.text import is_click
-from shortlist.operators.activity import MEASURES, count_active, events
+from shortlist.operators.activity import MEASURES, events, only_active
 from shortlist.operators.merges import sum_by
 from shortlist.operators.models import model_scores, rank_by_each
 from shortlist.schemas import LIST_KEY, LIST_SIZE, PRODUCT_KEY
@@ -35,7 +35,7 @@ def backtest(
             (1 - before).alias("gain"),
         )
     )
-    counts = count_active(rows, advertisers, measures=[*MEASURES, "gain"])
+    counts = sum_by(rows, PRODUCT_KEY, [*MEASURES, "gain"])
     ranked = rank_by_each(counts, {**model_scores(), _HINDSIGHT: F.col("gain")}, k)
     lists = ranked.groupBy("advertiser_id", "model").agg(
         F.sum("gain").alias("caught_clicks"), discounted_gain("gain").alias("dcg")
@@ -55,7 +55,8 @@ def backtest(
             ),
         )
     )
-    return per_advertiser.select("*", F.inline("models")).select(
+    per_model = only_active(per_advertiser, advertisers).select("*", F.inline("models"))
+    return per_model.select(
         "advertiser_id",
         "model",
         "test_clicks",

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shortlist.functions.numbers import round_metric
 from shortlist.functions.rates import Z_95, click_rate, wilson_lower_bound
-from shortlist.operators.activity import product_counts
+from shortlist.operators.activity import only_active, product_counts
 from shortlist.operators.ranks import top_k
 from shortlist.schemas import LIST_SIZE, PRODUCT_KEY, TOP_CTR, TOP_PRODUCT
 
@@ -69,6 +69,16 @@ def stamp(ranked: DataFrame, score: str, day: date, model: str) -> DataFrame:
     return ranked.select(*PRODUCT_KEY, score, F.lit(day).alias("date"), F.lit(model).alias("model"))
 
 
+def ctr_result(counts: DataFrame, day: date, k: int = LIST_SIZE) -> DataFrame:
+    """The click-rate model's result for the serving ``day``."""
+    return stamp(rank_by_ctr(counts, k), "ctr", day, TOP_CTR)
+
+
+def views_result(counts: DataFrame, day: date, k: int = LIST_SIZE) -> DataFrame:
+    """The popularity model's result for the serving ``day``."""
+    return stamp(rank_by_views(counts, k), "view_count", day, TOP_PRODUCT)
+
+
 def stored_metric(score: str) -> Column:
     """A score as the store holds it: a rounded double named ``metric``."""
     return round_metric(F.col(score).cast("double")).alias("metric")
@@ -98,9 +108,9 @@ def model_lists(
 def lists_from_logs(
     ads: DataFrame, views: DataFrame, advertisers: DataFrame, k: int = LIST_SIZE
 ) -> DataFrame:
-    """:func:`model_lists` over the whole logs, as a daily run computes them."""
-    ad_counts = product_counts(advertisers, ads=ads)
-    return model_lists(ad_counts, product_counts(advertisers, views=views), k)
+    """The active advertisers' :func:`model_lists` over the whole logs, as in a daily run."""
+    lists = model_lists(product_counts(ads=ads), product_counts(views=views), k)
+    return only_active(lists, advertisers)
 
 
 def union_results(ctr_result: DataFrame, views_result: DataFrame) -> DataFrame:

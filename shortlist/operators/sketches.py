@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shortlist.functions.numbers import is_finite
-from shortlist.operators.activity import active_ids, events
+from shortlist.operators.activity import events, only_active
 from shortlist.schemas import PRODUCT_KEY
 
 # HyperLogLog with 2**n registers has a standard error of about 1.04 / sqrt(2**n):
@@ -37,7 +37,7 @@ def catalog_sizes(ads: DataFrame, views: DataFrame, advertisers: DataFrame) -> D
         .groupBy("advertiser_id")
         .agg(products_with("ad_rows").alias("shown"), products_with("view_count").alias("viewed"))
     )
-    return sketches.join(active_ids(advertisers), "advertiser_id").select(
+    return only_active(sketches, advertisers).select(
         "advertiser_id",
         F.hll_sketch_estimate("shown").alias("ad_products"),
         F.hll_sketch_estimate("viewed").alias("viewed_products"),
@@ -64,7 +64,7 @@ def dominant_products(views: DataFrame, advertisers: DataFrame, share: float = 0
         .agg(frequent.alias("frequent"), F.count("*").alias("advertiser_views"))
     )
     return (
-        summaries.join(active_ids(advertisers), "advertiser_id")
+        only_active(summaries, advertisers)
         .select(
             "advertiser_id",
             F.inline("frequent").alias("product_id", "view_estimate"),

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 
 from shortlist.functions.dates import DateSpan, week_start
 from shortlist.functions.rates import click_rate
-from shortlist.operators.activity import AD_MEASURES, MEASURES, active_ids, count_active, events
+from shortlist.operators.activity import (
+    AD_MEASURES,
+    MEASURES,
+    active_ids,
+    count_active,
+    events,
+    only_active,
+)
 from shortlist.operators.merges import sum_by
 from shortlist.operators.ranks import rank_all, top_k
 from shortlist.schemas import LIST_SIZE, PRODUCT_KEY
@@ -82,17 +89,17 @@ def click_spikes(
     ads: DataFrame, advertisers: DataFrame, min_clicks: int = 5, min_z_score: float = 4.0
 ) -> DataFrame:
     """Days with far more clicks than the advertiser's rate on all its other days predicts."""
-    daily = count_active(events(ads).dropna(subset="date"), advertisers, ["date"], AD_MEASURES)
+    daily = sum_by(events(ads).dropna(subset="date"), ["advertiser_id", "date"], AD_MEASURES)
 
     def on_other_days(name: str) -> Column:
         return F.sum(name).over(Window.partitionBy("advertiser_id")) - F.col(name)
 
+    smoothed = (on_other_days("click_count") + 1) / (on_other_days("ad_rows") + 2)
     usual = F.col("usual_ctr")
     expected = F.col("ad_rows") * usual
     return (
-        daily.withColumn(
-            "usual_ctr", (on_other_days("click_count") + 1) / (on_other_days("ad_rows") + 2)
-        )
+        only_active(daily, advertisers)
+        .withColumn("usual_ctr", smoothed)
         .withColumn("z_score", (F.col("click_count") - expected) / F.sqrt(expected * (1 - usual)))
         .where((F.col("click_count") >= min_clicks) & (F.col("z_score") > min_z_score))
     )
@@ -108,11 +115,11 @@ def trending(
         .where(DateSpan(recent.previous().first, recent.last).contains())
         .withColumns({name: span.contains().cast("int") for name, span in spans.items()})
     )
-    gains = count_active(rows, advertisers, measures=list(spans)).withColumn(
+    gains = sum_by(rows, PRODUCT_KEY, list(spans)).withColumn(
         "gain", F.col("recent_views") - F.col("earlier_views")
     )
     ranked = top_k(gains.where(F.col("gain") > 0), "gain", k)
-    return ranked.select(*PRODUCT_KEY, "rank", *spans, "gain")
+    return only_active(ranked.select(*PRODUCT_KEY, "rank", *spans, "gain"), advertisers)
 
 
 def unadvertised(counts: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from shortlist.learning.results import Fitted
 from shortlist.learning.segments import segment_advertisers
 from shortlist.learning.shrinkage import shrink_click_rates
 from shortlist.operators import sketches
-from shortlist.operators.activity import product_counts
+from shortlist.operators.activity import active_product_counts
 from shortlist.plans.defaults import LAST_WEEK, SCHEDULE
 from shortlist.sources.files import Folder
 from shortlist.sources.inputs import Inputs
@@ -55,7 +55,7 @@ def approx_metric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def ctr_shrinkage_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product's click rate, shrunk towards a prior fitted to all products."""
     inputs = Inputs(spark, data_dir)
-    counts = product_counts(inputs.advertisers, ads=inputs.ads)
+    counts = active_product_counts(inputs.advertisers, ads=inputs.ads)
     return _reported(shrink_click_rates(counts), "shrinkage")
 
 

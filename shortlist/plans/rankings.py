@@ -1,35 +1,41 @@
 """Scores per product, and the lists that the models make of them."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shortlist.functions.dates import DateSpan
 from shortlist.functions.rates import click_rate
-from shortlist.jobs.daily import ctr_result, views_result
 from shortlist.operators import models, traffic
-from shortlist.operators.activity import AD_MEASURES, product_counts
+from shortlist.operators.activity import (
+    AD_MEASURES,
+    active_product_counts,
+    only_active,
+    product_counts,
+)
 from shortlist.operators.evaluation import backtest
 from shortlist.plans.common_sql import COUNTED_ROWS, MODEL_LISTS, place_by, rounded
 from shortlist.plans.defaults import LAST_WEEK, SERVING
 from shortlist.plans.workspace import through_csv
-from shortlist.schemas import LIST_SIZE, PRODUCT_KEY, TOP_CTR, TOP_PRODUCT
+from shortlist.schemas import PRODUCT_KEY, TOP_CTR, TOP_PRODUCT
 from shortlist.sources.inputs import Inputs
 
 
-def _ad_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    inputs = Inputs(spark, data_dir)
-    return product_counts(inputs.advertisers, ads=inputs.ads)
-
-
-def _view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def _active_lists(
+    spark: SparkSession, data_dir: str, rank: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
+    """The active advertisers' part of ``rank(ad counts, view counts)``."""
     inputs = Inputs(spark, data_dir)
-    return product_counts(inputs.advertisers, views=inputs.views)
+    lists = rank(product_counts(ads=inputs.ads), product_counts(views=inputs.views))
+    return only_active(lists, inputs.advertisers)
 
 
 def product_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
     """The click rate of every advertised product of an active advertiser, with its counts."""
-    return _ad_counts(spark, data_dir).select(*PRODUCT_KEY, *AD_MEASURES, click_rate().alias("ctr"))
+    inputs = Inputs(spark, data_dir)
+    counts = active_product_counts(inputs.advertisers, ads=inputs.ads)
+    return counts.select(*PRODUCT_KEY, *AD_MEASURES, click_rate().alias("ctr"))
 
 
 PRODUCT_CTR_SQL = f"WITH {COUNTED_ROWS} SELECT * FROM ad_counts"
@@ -37,7 +43,9 @@ PRODUCT_CTR_SQL = f"WITH {COUNTED_ROWS} SELECT * FROM ad_counts"
 
 def product_view_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of views of every viewed product of an active advertiser."""
-    return _view_counts(spark, data_dir).select(*PRODUCT_KEY, "view_count")
+    inputs = Inputs(spark, data_dir)
+    counts = active_product_counts(inputs.advertisers, views=inputs.views)
+    return counts.select(*PRODUCT_KEY, "view_count")
 
 
 PRODUCT_VIEW_COUNT_SQL = f"WITH {COUNTED_ROWS} SELECT * FROM view_counts"
@@ -55,7 +63,7 @@ SELECT advertiser_id, product_id, ctr, {rounded("ctr")} AS metric FROM ad_counts
 
 def stamped_view_counts(spark: SparkSession, data_dir: str, day: date = SERVING.last) -> DataFrame:
     """All view counts, uncut, as a result of the popularity model for one serving day."""
-    return models.stamp(_view_counts(spark, data_dir), "view_count", day, TOP_PRODUCT)
+    return models.stamp(product_view_count(spark, data_dir), "view_count", day, TOP_PRODUCT)
 
 
 STAMPED_VIEW_COUNTS_SQL = f"""
@@ -64,7 +72,9 @@ WITH {COUNTED_ROWS} SELECT *, DATE '2024-12-20' AS date, 'top_product' AS model
 
 def top_ctr(spark: SparkSession, data_dir: str, day: date = SERVING.last) -> DataFrame:
     """The click-rate model's result for one serving day, as read from its CSV hand-off."""
-    return through_csv(ctr_result(_ad_counts(spark, data_dir), day), TOP_CTR)
+    inputs = Inputs(spark, data_dir)
+    result = models.ctr_result(product_counts(ads=inputs.ads), day)
+    return through_csv(only_active(result, inputs.advertisers), TOP_CTR)
 
 
 TOP_CTR_SQL = f"""
@@ -75,15 +85,17 @@ FROM ad_counts QUALIFY {place_by("ctr")} <= 20"""
 
 def top_product(spark: SparkSession, data_dir: str, day: date = SERVING.last) -> DataFrame:
     """The popularity model's result for one serving day, as read from its CSV hand-off."""
-    return through_csv(views_result(_view_counts(spark, data_dir), day), TOP_PRODUCT)
+    inputs = Inputs(spark, data_dir)
+    result = models.views_result(product_counts(views=inputs.views), day)
+    return through_csv(only_active(result, inputs.advertisers), TOP_PRODUCT)
 
 
 TOP_PRODUCT_SQL = f"""{STAMPED_VIEW_COUNTS_SQL} QUALIFY {place_by("view_count")} <= 20"""
 
 
-def ranked_lists(spark: SparkSession, data_dir: str, k: int = LIST_SIZE) -> DataFrame:
+def ranked_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both models' lists with each product's place and unrounded score."""
-    ranked = models.rank_by_both(_ad_counts(spark, data_dir), _view_counts(spark, data_dir), k)
+    ranked = _active_lists(spark, data_dir, models.rank_by_both)
     return ranked.select("advertiser_id", "model", "rank", "product_id", "score")
 
 
@@ -93,10 +105,11 @@ WITH {MODEL_LISTS} SELECT advertiser_id, model, place AS rank, product_id, score
 
 def united_results(spark: SparkSession, data_dir: str, day: date = SERVING.last) -> DataFrame:
     """Both models' results for one serving day as rows for the store, without storing them."""
-    return models.union_results(
-        ctr_result(_ad_counts(spark, data_dir), day),
-        views_result(_view_counts(spark, data_dir), day),
-    )
+
+    def unite(ads: DataFrame, views: DataFrame) -> DataFrame:
+        return models.union_results(models.ctr_result(ads, day), models.views_result(views, day))
+
+    return _active_lists(spark, data_dir, unite)
 
 
 UNITED_RESULTS_SQL = f"""
@@ -106,8 +119,9 @@ SELECT advertiser_id, product_id, metric, DATE '2024-12-20' AS date, model FROM
 
 def top_ctr_min_support(spark: SparkSession, data_dir: str, min_rows: int = 30) -> DataFrame:
     """Click-rate lists in which only products shown at least ``min_rows`` times compete."""
-    ranked = models.rank_by_ctr(_ad_counts(spark, data_dir), min_rows=min_rows)
-    return ranked.select(*PRODUCT_KEY, "rank", "ad_rows", "ctr")
+    inputs = Inputs(spark, data_dir)
+    ranked = models.rank_by_ctr(product_counts(ads=inputs.ads), min_rows=min_rows)
+    return only_active(ranked.select(*PRODUCT_KEY, "rank", "ad_rows", "ctr"), inputs.advertisers)
 
 
 TOP_CTR_MIN_SUPPORT_SQL = f"""
@@ -118,8 +132,10 @@ FROM ad_counts WHERE ad_rows >= 30 QUALIFY rank <= 20"""
 
 def top_ctr_confidence_bound(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lists by the lower end of the click rate's 95% confidence interval."""
-    ranked = models.rank_by_ctr_bound(_ad_counts(spark, data_dir))
-    return ranked.select(*PRODUCT_KEY, "rank", *AD_MEASURES, "lower_bound")
+    inputs = Inputs(spark, data_dir)
+    ranked = models.rank_by_ctr_bound(product_counts(ads=inputs.ads))
+    lists = ranked.select(*PRODUCT_KEY, "rank", *AD_MEASURES, "lower_bound")
+    return only_active(lists, inputs.advertisers)
 
 
 TOP_CTR_CONFIDENCE_BOUND_SQL = f"""
@@ -136,7 +152,7 @@ FROM bounds QUALIFY rank <= 20"""
 
 def blended_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """One list per advertiser, fused from both models' lists by reciprocal rank."""
-    return models.blend_models(_ad_counts(spark, data_dir), _view_counts(spark, data_dir))
+    return _active_lists(spark, data_dir, models.blend_models)
 
 
 BLENDED_LISTS_SQL = f"""
@@ -174,7 +190,7 @@ FROM weeks WHERE gain > 0 QUALIFY rank <= 20"""
 def unadvertised_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products that people view but no ad showed, with their place by views."""
     inputs = Inputs(spark, data_dir)
-    return traffic.unadvertised(product_counts(inputs.advertisers, inputs.ads, inputs.views))
+    return traffic.unadvertised(active_product_counts(inputs.advertisers, inputs.ads, inputs.views))
 
 
 UNADVERTISED_PRODUCTS_SQL = f"""
@@ -185,7 +201,9 @@ ANTI JOIN ad_counts USING (advertiser_id, product_id)"""
 
 def view_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each advertiser's demand a list covers, and how many products cover 80%."""
-    return traffic.concentration(_view_counts(spark, data_dir))
+    inputs = Inputs(spark, data_dir)
+    shares = traffic.concentration(product_counts(views=inputs.views))
+    return only_active(shares, inputs.advertisers)
 
 
 VIEW_CONCENTRATION_SQL = f"""

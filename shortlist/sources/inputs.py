@@ -16,18 +16,20 @@ _BINARY_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint,
 class Inputs:
     """A folder that holds each table as ``<name>.parquet`` or as ``<name>.csv``.
 
-    Either may be one file or a folder of files. Columns bind by name in both formats.
+    Either may be one file or a folder of files. Columns bind by name in both formats. Without
+    ``multiline``, no CSV value may hold a line end, and large files are split between tasks.
     """
 
     spark: SparkSession
     folder: str
     file_format: Literal["parquet", "csv"] = "parquet"
+    multiline: bool = True
 
     def table(self, name: str) -> DataFrame:
         """One of the tables in ``shortlist.schemas.TABLES``."""
         schema, path = TABLES[name], f"{self.folder}/{name}.{self.file_format}"
         if self.file_format == "csv":
-            return read_csv(self.spark, path, schema)
+            return read_csv(self.spark, path, schema, multiline=self.multiline)
         return self.spark.read.schema(schema).parquet(path).select(schema.names)
 
     @property

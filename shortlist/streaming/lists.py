@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shortlist.operators.activity import AD_MEASURES, active_rows, count_active, events
+from shortlist.operators.activity import AD_MEASURES, events, only_active
+from shortlist.operators.joins import skew_safe_join
 from shortlist.operators.merges import sum_by
 from shortlist.operators.models import rank_by_ctr, rank_by_views
 from shortlist.schemas import DATE, DOUBLE, INT, LIST_SIZE, LONG, PRODUCT_KEY, TEXT, schema_of
@@ -39,15 +40,14 @@ class LiveTopCtr(StreamJob):
         return events(ads).select(*PRODUCT_KEY, *AD_MEASURES)
 
     def apply(self, increment: DataFrame, number: int) -> None:
-        with cached(count_active(increment, self._advertisers, measures=AD_MEASURES)) as counts:
+        with cached(sum_by(increment, PRODUCT_KEY, AD_MEASURES)) as counts:
             add_once(self._totals, counts, PRODUCT_KEY, number)
-            changed = counts.select("advertiser_id").distinct()
-            fresh = rank_by_ctr(active_rows(self._totals.read(), changed), self._k)
-            self._lists.rewrite(
-                lambda stored: stored.join(changed, "advertiser_id", "left_anti").unionByName(
-                    fresh.select(stored.columns)
-                )
-            )
+            self._lists.merge(counts.select("advertiser_id").distinct(), self._rank_again)
+
+    def _rank_again(self, listed: DataFrame, changed: DataFrame) -> DataFrame:
+        totals = skew_safe_join(self._totals.read(), changed, ["advertiser_id"], "left_semi")
+        fresh = only_active(rank_by_ctr(totals, self._k).select(listed.columns), self._advertisers)
+        return listed.join(changed, "advertiser_id", "left_anti").unionByName(fresh)
 
     def result(self) -> DataFrame:
         return self._lists.read()
@@ -75,8 +75,7 @@ class LiveDailyTopProducts(StreamJob):
         return sum_by(dated, [*PRODUCT_KEY, "date"], ["view_count"])
 
     def apply(self, increment: DataFrame, number: int) -> None:
-        with cached(increment):
-            self._lists.merge(active_rows(increment, self._advertisers), self._rank_again)
+        self._lists.merge(increment, self._rank_again)
 
     def _rank_again(self, listed: DataFrame, changed: DataFrame) -> DataFrame:
         candidates = (
@@ -85,7 +84,7 @@ class LiveDailyTopProducts(StreamJob):
             .groupBy(*PRODUCT_KEY, "date")
             .agg(F.max("view_count").alias("view_count"))
         )
-        return rank_by_views(candidates, self._k, by=["date"])
+        return only_active(rank_by_views(candidates, self._k, by=["date"]), self._advertisers)
 
     def result(self) -> DataFrame:
         return self._lists.read()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shortlist.operators.activity import AD_MEASURES, MEASURES, count_active, events, listed_ids
+from shortlist.operators.activity import AD_MEASURES, MEASURES, count_active, events, only_active
 from shortlist.operators.calls import LOOKUP_ENDPOINT, hourly_misses, logged_calls
 from shortlist.operators.merges import overlay, sum_by
 from shortlist.operators.serving import stored_lists
@@ -44,9 +44,10 @@ class SlidingClickRates(StreamJob):
         return sum_by(events(ads).dropna(subset="date"), _ADVERTISER_DAY, AD_MEASURES)
 
     def apply(self, increment: DataFrame, number: int) -> None:
-        with cached(increment):
-            changed = increment.join(listed_ids(self._advertisers), "advertiser_id", "left_semi")
-            self._daily.merge(changed, lambda stored, new: overlay(stored, new, _ADVERTISER_DAY))
+        self._daily.merge(increment, self._update)
+
+    def _update(self, stored: DataFrame, changed: DataFrame) -> DataFrame:
+        return overlay(stored, only_active(changed, self._advertisers), _ADVERTISER_DAY)
 
     def result(self) -> DataFrame:
         return sliding_click_rates(self._daily.read(), self._days)
@@ -65,7 +66,9 @@ class DailyFunnel(StreamJob):
         self._counts = ParquetTable(spark, f"{folder}/counts", _PRODUCT_DAYS, "date", PRODUCT_KEY)
 
     def transform(self, ads: DataFrame, views: DataFrame) -> DataFrame:
-        return events(ads, views).dropna(subset="date")
+        # Other ad rows only add to their advertiser's total, so they share one row per day.
+        product = F.when(F.col("view_count") + F.col("click_count") > 0, F.col("product_id"))
+        return events(ads, views).dropna(subset="date").withColumn("product_id", product)
 
     def apply(self, increment: DataFrame, number: int) -> None:
         counts = count_active(increment, self._advertisers, ["product_id", "date"])

@@ -2,11 +2,13 @@
 
 import random
 import re
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from shortlist.operators import serving
+from shortlist.operators.deliveries import LARGE_FILE_BYTES, read_records
 from shortlist.operators.joins import fits_broadcast, skew_safe_join
 from shortlist.operators.ranks import rank_all, top_k
 from shortlist.plans import rankings
@@ -97,6 +99,17 @@ def test_lists_are_cut_before_they_are_shuffled(spark, small_dir, capsys, sessio
     assert "row_number(), 20, Partial" in plan
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|SinglePartition", plan)
     assert not re.search("ReadSchema: .*date", plan)
+    assert plan.count("ads_views.parquet") == plan.count("product_views.parquet") == 1
+
+
+def test_the_lines_of_a_large_file_are_parsed_by_many_tasks(spark):
+    line = "A," + "p" * 1000 + ",2024-12-01\n"
+    count = LARGE_FILE_BYTES // len(line) + 1
+    body = "advertiser_id,product_id,date\n" + line * count
+    files = frame(spark, "log_files", [("big", "product_views", datetime(2024, 12, 2), body)])
+    with settings(spark, KEEP_PARTITIONS):
+        per_task = dict(read_records(files).groupBy(F.spark_partition_id()).count().collect())
+    assert sum(per_task.values()) == count and max(per_task.values()) < count / 4
 
 
 def test_date_ranges_reach_the_scan(spark, small_dir, capsys):
