@@ -16,9 +16,13 @@ def present(*columns: str) -> Column:
 
 def too_long(*columns: str) -> Column:
     """True if a column has more code points than the store takes. Never null."""
-    return reduce(
-        or_, (F.col(name).isNotNull() & (F.length(name) > MAX_ID_LENGTH) for name in columns)
-    )
+
+    def exceeds(name: str) -> Column:
+        # The number of bytes is known without a scan, and settles almost every case.
+        many_bytes = F.col(name).isNotNull() & (F.octet_length(name) > MAX_ID_LENGTH)
+        return many_bytes & (F.length(name) > MAX_ID_LENGTH)
+
+    return reduce(or_, map(exceeds, columns))
 
 
 def is_click(event_type: str = "type") -> Column:

@@ -13,14 +13,13 @@ hand-off, nor another run's, nor one whose input has been redone since.
 
 import logging
 import uuid
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from shortlist.functions.dates import DayLike, serving_day
 from shortlist.operators.activity import active_rows, product_counts
-from shortlist.operators.models import ctr_result, union_results, views_result
+from shortlist.operators.models import ctr_result, lists_from_logs, union_results, views_result
 from shortlist.schemas import (
     ADS_VIEWS,
     CTR_RESULT,
@@ -30,6 +29,7 @@ from shortlist.schemas import (
     TOP_PRODUCT,
     VIEWS_RESULT,
 )
+from shortlist.session import side_by_side
 from shortlist.sources.csv_files import read_written_csv, write_csv
 from shortlist.sources.files import Folder
 from shortlist.sources.inputs import Inputs
@@ -91,19 +91,16 @@ class DailyRun:
         self.resume()
 
     def resume(self) -> list[str]:
-        """Do the unfinished tasks, the two branches side by side, and return their names."""
+        """Do the unfinished tasks, and return their names."""
+        return self.finish(*TASKS[PUBLISH]) + self.finish(PUBLISH)
 
-        def finish(task: str) -> list[str]:
-            if self.is_finished(task):
-                return []
-            done = [name for needed in TASKS[task] for name in finish(needed)]
-            self.run_task(task)
-            return [*done, task]
+    def finish(self, *tasks: str) -> list[str]:
+        """Finish tasks of different branches side by side, with whatever they still need.
 
-        with ThreadPoolExecutor() as pool:
-            in_thread = inheritable_thread_target(self._inputs.spark)
-            branches = [pool.submit(in_thread(finish), model) for model in TASKS[PUBLISH]]
-        return [task for branch in branches for task in branch.result()] + finish(PUBLISH)
+        Returns the names of the tasks that had to be done.
+        """
+        branches = [partial(self._finish_branch, task) for task in tasks]
+        return [task for done in side_by_side(self._inputs.spark, *branches) for task in done]
 
     def run_task(self, task: str) -> None:
         """Do one task. Publishing raises ``RejectedRowsError`` if the store refuses the lists."""
@@ -127,6 +124,13 @@ class DailyRun:
         path = f"{self._folder.uri}/{task}"
         return read_written_csv(self._inputs.spark, path, HANDOFF_SCHEMAS[task])
 
+    def _finish_branch(self, task: str) -> list[str]:
+        if self.is_finished(task):
+            return []
+        done = [name for needed in TASKS[task] for name in self._finish_branch(needed)]
+        self.run_task(task)
+        return [*done, task]
+
     def _result_of(self, task: str) -> DataFrame:
         inputs = self._inputs
         if task == ACTIVE_ADS:
@@ -164,5 +168,13 @@ class DailyRun:
             self._folder.write_json(_receipt_file(task), {})
 
 
+def run_in_one_plan(
+    logical_date: DayLike, inputs: Inputs, store: Store, k: int = LIST_SIZE
+) -> None:
+    """Store what :class:`DailyRun` would, reading each log once and handing nothing on."""
+    lists = lists_from_logs(inputs.ads, inputs.views, inputs.advertisers, k)
+    store.upsert_lists(lists, [serving_day(logical_date)])
+
+
 def _receipt_file(task: str) -> str:
     return f"receipts/{task}.json"

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shortlist.operators.logs import in_date_order
 from shortlist.operators.serving import response_documents
 from shortlist.operators.sketches import daily_reach_summaries
+from shortlist.session import shuffle_partitions
 from shortlist.sources.csv_files import read_written_csv, write_csv
 from shortlist.sources.scratch import write_and_reread
 from shortlist.sources.tables import ParquetTable
@@ -20,7 +21,7 @@ _MAX_ORDERED_PARTS = 100_000
 def export_log(log: DataFrame, path: str) -> DataFrame:
     """Write a log as CSV files that, in name order, hold it by date. Returns it as written."""
     spark = log.sparkSession
-    too_many = int(spark.conf.get("spark.sql.shuffle.partitions")) > _MAX_ORDERED_PARTS
+    too_many = shuffle_partitions(spark) > _MAX_ORDERED_PARTS
     write_csv(in_date_order(log, _MAX_ORDERED_PARTS if too_many else None), path)
     return read_written_csv(spark, path, log.schema)
 

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from shortlist.functions.dates import DateSpan
 from shortlist.jobs.exports import export_log
-from shortlist.operators.activity import MEASURES, events, flag_active
+from shortlist.operators.activity import MEASURES, events, flag_active, product_counts
 from shortlist.operators.merges import sum_by
-from shortlist.schemas import PRODUCT_KEY
 from shortlist.sources.csv_files import write_csv
 from shortlist.sources.inputs import Inputs
 from shortlist.sources.synthetic import SyntheticLogs
@@ -20,10 +19,9 @@ _STRAY_SHARE = 0.005
 
 def sized_like(inputs: Inputs, seed: int = SyntheticLogs.seed) -> SyntheticLogs:
     """Synthetic logs with as many advertisers, products, days, rows and clicks as ``inputs``."""
-    rows = events(inputs.ads, inputs.views)
-    products = sum_by(rows, PRODUCT_KEY, MEASURES).withColumn("products", F.lit(1))
+    products = product_counts(inputs.ads, inputs.views).withColumn("products", F.lit(1))
     counts = [*MEASURES, "products"]
-    advertisers = flag_active(sum_by(products, ["advertiser_id"], counts), inputs.advertisers, rows)
+    advertisers = flag_active(sum_by(products, ["advertiser_id"], counts), inputs.advertisers)
     size = advertisers.agg(
         F.count("*").alias("advertisers"),
         F.count_if("is_active").alias("active"),
@@ -34,7 +32,7 @@ def sized_like(inputs: Inputs, seed: int = SyntheticLogs.seed) -> SyntheticLogs:
         F.date_from_unix_date(F.percentile(F.unix_date("date"), share, F.col("count")).cast("int"))
         for share in (_STRAY_SHARE, 1 - _STRAY_SHARE)
     ]
-    first, last = rows.groupBy("date").count().agg(*ends).first()
+    first, last = events(inputs.ads, inputs.views).groupBy("date").count().agg(*ends).first()
     return SyntheticLogs(
         active_advertisers=size.active,
         inactive_advertisers=size.advertisers - size.active,

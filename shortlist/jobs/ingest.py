@@ -1,72 +1,85 @@
 """Loading raw CSV deliveries into typed logs, each file exactly once."""
 
+import uuid
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shortlist.functions.dates import DayLike, serving_day
-from shortlist.operators.deliveries import FILE, PLACE, RECORD, read_lines
+from shortlist.operators.deliveries import file_verdicts, read_lines, records, rejections
+from shortlist.operators.joins import fits_broadcast
 from shortlist.operators.models import lists_from_logs
-from shortlist.schemas import DATE, INT, LIST_SIZE, LOGS, LONG, TEXT, TIMESTAMP, schema_of
+from shortlist.schemas import BOOLEAN, INT, LIST_SIZE, LOGS, LONG, TEXT, TIMESTAMP, schema_of
+from shortlist.session import side_by_side
+from shortlist.sources.commits import commit, latest_version
+from shortlist.sources.files import Folder
+from shortlist.sources.scratch import cached, materialize
 from shortlist.sources.store import Store
-from shortlist.sources.tables import ParquetTable
+from shortlist.sources.tables import read_folders
 
-_FILES = "files"
+_REGISTER = "files"
 _QUARANTINE = "quarantine"
-_COLUMNS = schema_of(
-    table=TEXT,
-    file_key=TEXT,
-    line_no=INT,
-    dataset=TEXT,
-    landed_at=TIMESTAMP,
-    advertiser_id=TEXT,
-    product_id=TEXT,
-    type=TEXT,
-    date=DATE,
-    reason=TEXT,
-    line_text=TEXT,
-    data_lines=LONG,
-)
+
+_ORIGIN = schema_of(file_key=TEXT, line_no=INT)
+_SCHEMAS = {
+    **{dataset: StructType([*_ORIGIN, *columns]) for dataset, columns in LOGS.items()},
+    _QUARANTINE: StructType([*_ORIGIN, *schema_of(dataset=TEXT, reason=TEXT, line_text=TEXT)]),
+    _REGISTER: schema_of(
+        file_key=TEXT, dataset=TEXT, landed_at=TIMESTAMP, accepted=BOOLEAN, data_lines=LONG
+    ),
+}
 
 
 class LogWarehouse:
     """A typed table for each log, a quarantine, and the register of loaded files.
 
-    The four are written in one pass over the deliveries and share one commit. A file is thus
-    registered exactly if its lines are stored, which is what makes loading repeatable.
+    Every load adds the folder ``<table>/load=<id>`` to each of the four, and one commit makes
+    them count together. A file is thus registered exactly if its lines are stored, which is what
+    makes loading repeatable.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._tables = ParquetTable(spark, path, _COLUMNS, partition_by="table")
+        self._spark = spark
+        self._root = Folder(spark, path)
 
     def load(self, files: DataFrame) -> None:
-        """Load the deliveries whose ``file_key`` is not registered yet."""
-        lines = read_lines(files.join(self.files().select("file_key"), "file_key", "left_anti"))
-        is_header, is_rejected = F.col("line_no") == 1, F.col("reason").isNotNull()
-        tables = (
-            F.when(is_header & is_rejected, F.lit([_FILES, _QUARANTINE]))
-            .when(is_header, F.lit([_FILES]))
-            .when(is_rejected, F.lit([_QUARANTINE]))
-            .otherwise(F.array("dataset"))
-        )
-        routed = lines.withColumn("table", F.explode(tables))
-        self._tables.append(routed.withColumn("line_text", F.when(is_rejected, F.col("line_text"))))
+        """Load the deliveries whose ``file_key`` is not registered yet, parsing each once."""
+        base = latest_version(self._root)
+        load = f"load=l{uuid.uuid4().hex}"
+
+        def write(table: str, rows: DataFrame) -> None:
+            rows.to(_SCHEMAS[table]).write.parquet(f"{self._root.uri}/{table}/{load}")
+
+        with cached(read_lines(self._not_loaded(files))) as lines:
+            tables = {
+                **{name: records(lines).where(F.col("dataset") == name) for name in LOGS},
+                _QUARANTINE: rejections(lines),
+                _REGISTER: file_verdicts(lines),
+            }
+            side_by_side(self._spark, *(partial(write, *table) for table in tables.items()))
+        commit(self._root, base, [*base.folders, load])
 
     def log(self, dataset: str) -> DataFrame:
         """One typed log, each record with the file and line that it came from."""
-        return self._tables.read([dataset]).select(*PLACE, *LOGS[dataset].names)
+        return self._read(dataset)
 
     def records(self) -> DataFrame:
-        """Both logs under each other; ``type`` is null for product views."""
-        return self._tables.read(list(LOGS)).select(*PLACE, *RECORD)
+        """Both logs under each other, with their ``dataset``. Views have no ``type``."""
+        ads, views = (
+            self.log(name).select(*_ORIGIN.names, F.lit(name).alias("dataset"), *columns.names)
+            for name, columns in LOGS.items()
+        )
+        return ads.unionByName(views, allowMissingColumns=True)
 
     def quarantine(self) -> DataFrame:
         """Rejected lines, and the headers of rejected files, with their reasons."""
-        return self._tables.read([_QUARANTINE]).select(*PLACE, "reason", "line_text")
+        return self._read(_QUARANTINE)
 
     def files(self) -> DataFrame:
         """Every file seen, whether it was ``accepted``, and its number of ``data_lines``."""
-        accepted = F.col("reason").isNull().alias("accepted")
-        return self._tables.read([_FILES]).select(*FILE, accepted, "data_lines")
+        return self._read(_REGISTER)
 
     def account(self) -> DataFrame:
         """Per file, the records found in the logs and the data lines that are not there."""
@@ -75,6 +88,18 @@ class LogWarehouse:
         rejected = (F.col("data_lines") - F.col("loaded_rows")).alias("rejected_lines")
         return files.select("file_key", "dataset", "accepted", "loaded_rows", rejected)
 
+    def _read(self, table: str) -> DataFrame:
+        loads = latest_version(self._root).folders
+        return read_folders(self._spark, f"{self._root.uri}/{table}", loads, _SCHEMAS[table])
+
+    def _not_loaded(self, files: DataFrame) -> DataFrame:
+        loaded = self.files().select("file_key")
+        if not fits_broadcast(loaded):
+            # Few of the offered keys are known as a rule, and then no body has to be shuffled.
+            offered = loaded.join(files.select("file_key"), "file_key", "left_semi")
+            loaded = materialize(offered, "loaded-files")
+        return files.join(loaded, "file_key", "left_anti")
+
 
 def run_from_deliveries(
     logical_date: DayLike,

@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shortlist.operators.activity import MEASURES, active_product_counts
-from shortlist.schemas import INT, LONG, PRODUCT_KEY, TEXT, schema_of
+from shortlist.functions.dates import DayLike, serving_day
+from shortlist.operators.activity import MEASURES, active_rows, only_active, product_counts
+from shortlist.operators.models import model_lists
+from shortlist.schemas import INT, LIST_SIZE, LONG, PRODUCT_KEY, TEXT, schema_of
+from shortlist.sources.store import Store
 from shortlist.sources.tables import ParquetTable
 
 _COLUMNS = schema_of(
@@ -13,20 +16,23 @@ _COLUMNS = schema_of(
 
 
 class ProductTotals:
-    """A stored table of counts that every model in ``shortlist.operators.models`` can rank."""
+    """A stored table with each product's counts, and the highest load that had a row of it.
+
+    Inactive advertisers are counted too, so one that becomes active has its whole history.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = ParquetTable(spark, path, _COLUMNS)
 
-    def read(self) -> DataFrame:
-        """One row per product: its counts, and the highest load that had a row of it."""
-        return self.table.read()
+    def read(self, advertisers: DataFrame) -> DataFrame:
+        """The stored rows of the active advertisers."""
+        return active_rows(self.table.read(), advertisers)
 
     def merged_loads(self) -> list[int]:
         """The loads counted so far, in the order in which they were merged."""
         return self.table.version().notes.get("loads", [])
 
-    def merge(self, load: int, ads: DataFrame, views: DataFrame, advertisers: DataFrame) -> bool:
+    def merge(self, load: int, ads: DataFrame, views: DataFrame) -> bool:
         """Add one load's log rows, unless it is merged already. Returns whether it was new.
 
         The load's number is committed together with the new totals, so a job that is stopped
@@ -35,8 +41,9 @@ class ProductTotals:
         merged = self.merged_loads()
         if load in merged:
             return False
-        counts = active_product_counts(advertisers, ads, views).withColumn("last_load", F.lit(load))
-        self.table.merge(counts, _add_counts, notes={"loads": [*merged, load]})
+        counts = product_counts(ads=ads).unionByName(product_counts(views=views))
+        numbered = counts.withColumn("last_load", F.lit(load))
+        self.table.merge(numbered, _add_counts, notes={"loads": [*merged, load]})
         return True
 
 
@@ -44,3 +51,16 @@ def _add_counts(stored: DataFrame, new: DataFrame) -> DataFrame:
     sums = [F.sum(name).alias(name) for name in MEASURES]
     products = stored.unionByName(new).groupBy(PRODUCT_KEY)
     return products.agg(*sums, F.max("last_load").alias("last_load"))
+
+
+def run_from_totals(
+    logical_date: DayLike,
+    totals: ProductTotals,
+    advertisers: DataFrame,
+    store: Store,
+    k: int = LIST_SIZE,
+) -> None:
+    """Store the lists that a daily run over all merged loads would, without reading any log."""
+    counts = totals.table.read()
+    lists = only_active(model_lists(counts, counts, k), advertisers)
+    store.upsert_lists(lists, [serving_day(logical_date)])

@@ -17,6 +17,7 @@ from shortlist.operators.activity import events
 from shortlist.operators.evaluation import discounted_gain
 from shortlist.operators.models import model_scores, rank_by_each
 from shortlist.schemas import LIST_SIZE, PRODUCT_KEY
+from shortlist.sources.scratch import materialize
 
 LEARNED = "learned"
 
@@ -116,12 +117,10 @@ def learn_lists(
             log_volume("slow_view_count"),
         ],
     )
-    candidates = history.test.where(known)
-    learned = {LEARNED: F.exp(log_clicks)}
-    worth = rank_by_each(candidates, {**learned, **model_scores()}, k).groupBy("model")
-    report = {
-        f"{model}_worth": value
-        for model, value in sorted(worth.agg(discounted_gain("next_click_count")).collect())
-    }
-    lists = rank_by_each(candidates, learned, k)
-    return Fitted(lists.select("advertiser_id", "rank", "product_id", "score"), report)
+    scores = {LEARNED: F.exp(log_clicks), **model_scores()}
+    listed = ["advertiser_id", "rank", "product_id", "score"]
+    ranked = rank_by_each(history.test.where(known), scores, k)
+    lists = materialize(ranked.select(*listed, "model", "next_click_count"), "learned-lists")
+    worth = lists.groupBy("model").agg(discounted_gain("next_click_count")).collect()
+    report = {f"{model}_worth": value for model, value in sorted(worth)}
+    return Fitted(lists.where(F.col("model") == LEARNED).select(listed), report)

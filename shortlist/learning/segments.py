@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from shortlist.functions.rates import click_rate
 from shortlist.learning.results import Fitted
-from shortlist.operators.activity import MEASURES, events, only_active
-from shortlist.operators.merges import sum_by
+from shortlist.operators.activity import event_counts, only_active
 from shortlist.sources.scratch import materialize
 
 SEGMENTS = 5
@@ -48,7 +47,7 @@ def segment_advertisers(
     Volumes enter as logarithms, since they span orders of magnitude, and all three features
     are standardized so that each weighs the same.
     """
-    counts = sum_by(events(ads, views), ["advertiser_id"], MEASURES)
+    counts = event_counts(["advertiser_id"], ads, views)
     totals = only_active(counts, advertisers).select(
         "advertiser_id", "ad_rows", "view_count", F.coalesce(click_rate(), F.lit(0.0)).alias("ctr")
     )

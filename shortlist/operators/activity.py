@@ -49,13 +49,10 @@ def active_rows(log: DataFrame, advertisers: DataFrame) -> DataFrame:
     return kept.select(log.columns)
 
 
-def flag_active(
-    rows: DataFrame, advertisers: DataFrame, frequencies: DataFrame | None = None
-) -> DataFrame:
-    """``rows`` with the column ``is_active``."""
+def flag_active(rows: DataFrame, advertisers: DataFrame) -> DataFrame:
+    """``rows`` with the column ``is_active``, where each advertiser has few of them."""
     flags = active_ids(advertisers).withColumn("is_active", F.lit(True))
-    flagged = skew_safe_join(rows, flags, ["advertiser_id"], "left", frequencies=frequencies)
-    return flagged.fillna(False, "is_active")
+    return rows.join(flags, "advertiser_id", "left").fillna(False, "is_active")
 
 
 def events(ads: DataFrame | None = None, views: DataFrame | None = None) -> DataFrame:
@@ -96,14 +93,21 @@ def count_active(
     return active_groups(sum_by(rows, ["advertiser_id", *by], measures), advertisers, rows)
 
 
-def product_counts(ads: DataFrame | None = None, views: DataFrame | None = None) -> DataFrame:
-    """``MEASURES`` per product of any advertiser, over all rows whatever their date."""
+def event_counts(
+    key: Sequence[str], ads: DataFrame | None = None, views: DataFrame | None = None
+) -> DataFrame:
+    """``MEASURES`` of either or both logs per ``key``, for any advertiser."""
     if ads is None or views is None:
-        return sum_by(events(ads, views), PRODUCT_KEY, MEASURES)
+        return sum_by(events(ads, views), key, MEASURES)
     # Counting each log by itself keeps the aggregation inside the scan's generated code. Both
-    # results are partitioned by product, so adding them up needs no further shuffle.
-    counts = product_counts(ads=ads).unionByName(product_counts(views=views))
-    return sum_by(counts, PRODUCT_KEY, MEASURES)
+    # results are partitioned by the key, so adding them up needs no further shuffle.
+    counts = event_counts(key, ads=ads).unionByName(event_counts(key, views=views))
+    return sum_by(counts, key, MEASURES)
+
+
+def product_counts(ads: DataFrame | None = None, views: DataFrame | None = None) -> DataFrame:
+    """``MEASURES`` per product of any advertiser, over all rows whatever their date."""
+    return event_counts(PRODUCT_KEY, ads, views)
 
 
 def active_product_counts(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shortlist.functions.dates import history_start
 from shortlist.operators.joins import skew_safe_join
-from shortlist.operators.serving import stored_lists
+from shortlist.operators.serving import gather_lists, list_calendars, stored_lists
 from shortlist.schemas import HISTORY_DAYS, LIST_KEY
 from shortlist.sources.scratch import materialize
 
@@ -35,14 +35,8 @@ def _status() -> Column:
 
 
 def _with_stored_dates(calls: DataFrame, store: DataFrame, owner: list[str]) -> DataFrame:
-    """Calls with the array ``stored_dates`` of their owner: at most one entry per day."""
-    calendars = (
-        store.select(*owner, "date")
-        .distinct()
-        .groupBy(owner)
-        .agg(F.collect_list("date").alias("stored_dates"))
-    )
-    return skew_safe_join(calls, calendars, owner, "left")
+    """Calls with the ``stored_dates`` of their owner; null if it has no list."""
+    return skew_safe_join(calls, list_calendars(store, owner), owner, "left")
 
 
 def answer_lookups(requests: DataFrame, store: DataFrame) -> DataFrame:
@@ -79,9 +73,11 @@ def answer_with_fallback(requests: DataFrame, store: DataFrame) -> DataFrame:
 
     # Ascending by this key puts high metrics first. NaN sorts last, and null joins it there.
     badness = F.coalesce(-F.col("metric"), F.lit(float("nan")))
-    in_order = F.sort_array(F.collect_list(F.struct(badness, "product_id")))
-    lists = store.groupBy("advertiser_id", "model", F.col("date").alias("list_date")).agg(
-        in_order["product_id"].alias("product_ids")
+    lists = gather_lists(store, F.struct(badness, "product_id")).select(
+        "advertiser_id",
+        "model",
+        F.col("date").alias("list_date"),
+        F.col("items.product_id").alias("product_ids"),
     )
     return skew_safe_join(resolved, lists, ["advertiser_id", "model", "list_date"], "left").select(
         "request_id",

@@ -1,0 +1,14 @@
+"""Control over where Spark evaluates costly columns."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def evaluated_once(rows: DataFrame, *columns: str) -> DataFrame:
+    """The same rows, with ``columns`` computed once per row however later steps use them.
+
+    Spark pushes a filter below the step that computes its columns by copying their expressions,
+    so a parser would run again for every mention. A filter cannot pass a generator.
+    """
+    others = [name for name in rows.columns if name not in columns]
+    return rows.select(*others, F.inline(F.array(F.struct(*columns)))).select(rows.columns)

@@ -5,11 +5,12 @@ rejected whole; otherwise only lines with broken quoting or surplus fields are.
 impossible dates are records with nulls. Files of unknown datasets are ignored.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shortlist.functions.csv_fields import drop_bom, split_fields, split_lines, unquote
 from shortlist.functions.dates import parse_iso_day
+from shortlist.operators.columns import evaluated_once
 from shortlist.operators.joins import skew_safe_join
 from shortlist.schemas import ADS_VIEWS, LOGS
 from shortlist.sources.scratch import materialize
@@ -66,8 +67,9 @@ def _numbered_lines(files: DataFrame) -> DataFrame:
         (F.octet_length("body") > LARGE_FILE_BYTES).alias("is_large"),
         readable.alias("lines"),
     )
+    # A file has at least one line. For the plain generator, Spark would split it again to check.
     lines = (
-        bound.select("*", F.posexplode("lines").alias("offset", "line_text"))
+        bound.select("*", F.posexplode_outer("lines").alias("offset", "line_text"))
         .drop("lines")
         .where((F.col("offset") == 0) | (F.col("line_text") != ""))
     )
@@ -78,10 +80,12 @@ def _numbered_lines(files: DataFrame) -> DataFrame:
 def read_lines(files: DataFrame) -> DataFrame:
     """One row per file's header and per non-empty line of an accepted file.
 
-    A row has its ``line_no`` from 1, its ``line_text``, the ``reason`` if it is rejected, the
-    typed ``RECORD`` columns, and its file's ``FILE`` columns and number of ``data_lines``.
+    A row has its ``line_no`` from 1, the typed ``RECORD`` columns, and its file's ``FILE``
+    columns and number of ``data_lines``. If it is rejected, it has a ``reason`` and keeps its
+    ``line_text``.
     """
-    lines = _numbered_lines(files).withColumn("fields", split_fields(F.col("line_text")))
+    split = _numbered_lines(files).withColumn("fields", split_fields(F.col("line_text")))
+    lines = evaluated_once(split, "fields")
     reason = (
         F.when(F.col("offset") == 0, F.when(~F.col("accepted"), BAD_HEADER))
         .when(F.col("fields").isNull(), BAD_QUOTING)
@@ -95,35 +99,40 @@ def read_lines(files: DataFrame) -> DataFrame:
         *FILE,
         "data_lines",
         (F.col("offset") + 1).alias("line_no"),
-        "line_text",
+        F.when(reason.isNotNull(), F.col("line_text")).alias("line_text"),
         reason.alias("reason"),
         *(value.alias(name) for name, value in values.items()),
     ).withColumn("date", parse_iso_day(F.col("date")))
 
 
-def read_records(files: DataFrame) -> DataFrame:
-    """The records of all files, repeats and resent files included."""
+def records(lines: DataFrame) -> DataFrame:
+    """The records among :func:`read_lines`, repeats and resent files included."""
     is_record = (F.col("line_no") > 1) & F.col("reason").isNull()
-    return read_lines(files).where(is_record).select(*PLACE, "landed_at", *RECORD)
+    return lines.where(is_record).select(*PLACE, "landed_at", *RECORD)
 
 
-def read_rejections(files: DataFrame) -> DataFrame:
-    """One row per rejected line, and one for the header of each rejected file."""
-    rejected = read_lines(files).where(F.col("reason").isNotNull())
-    return rejected.select(*PLACE, "reason", "line_text")
+def rejections(lines: DataFrame) -> DataFrame:
+    """The rejected lines among :func:`read_lines`. A rejected file has its header there."""
+    return lines.where(F.col("reason").isNotNull()).select(*PLACE, "reason", "line_text")
+
+
+def file_verdicts(lines: DataFrame) -> DataFrame:
+    """Per file of :func:`read_lines`, whether it is ``accepted``, and its ``data_lines``."""
+    accepted = F.col("reason").isNull().alias("accepted")
+    return lines.where(F.col("line_no") == 1).select(*FILE, accepted, "data_lines")
 
 
 def log_as_delivered(files: DataFrame, dataset: str) -> DataFrame:
     """One log's records, dated by the day on which their file landed instead of their own."""
-    records = read_records(files.where(F.col("dataset") == dataset))
-    return records.withColumn("date", F.to_date("landed_at")).select(LOGS[dataset].names)
+    log = records(read_lines(files.where(F.col("dataset") == dataset)))
+    return log.withColumn("date", F.to_date("landed_at")).select(LOGS[dataset].names)
 
 
 def delivery_delays(files: DataFrame) -> DataFrame:
     """Records and files per log, landing day and number of days that the records came late."""
     landing_date = F.to_date("landed_at")
     per_file = (
-        read_records(files)
+        records(read_lines(files))
         .groupBy(
             "dataset",
             landing_date.alias("landing_date"),

@@ -1,14 +1,15 @@
 """How well lists catch the traffic that followed them."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shortlist.functions.dates import DateSpan
-from shortlist.functions.text import is_click
-from shortlist.operators.activity import MEASURES, events, only_active
+from shortlist.operators.activity import MEASURES, active_rows, event_counts, events, only_active
+from shortlist.operators.joins import shuffled
 from shortlist.operators.merges import sum_by
 from shortlist.operators.models import model_scores, rank_by_each
-from shortlist.schemas import LIST_KEY, LIST_SIZE, PRODUCT_KEY
+from shortlist.schemas import CLICK, LIST_KEY, LIST_SIZE, PRODUCT_KEY
+from shortlist.sources.scratch import materialize
 
 _HINDSIGHT = "hindsight"
 
@@ -18,6 +19,15 @@ def discounted_gain(gain: str) -> Column:
     return F.sum(F.col(gain) / F.log2(F.col("rank") + 1))
 
 
+def _counts_and_gains(ads: DataFrame, views: DataFrame, test: DateSpan) -> DataFrame:
+    """Per product, its ``MEASURES`` before ``test``, and as ``gain`` its clicks during it."""
+    before, gained = F.col("date") < test.first, test.contains() & (F.col("click_count") > 0)
+    split = [F.when(before, F.col(name)).otherwise(0).alias(name) for name in MEASURES]
+    rows = events(ads, views).where(before | gained)
+    measured = rows.select(*PRODUCT_KEY, *split, gained.cast("int").alias("gain"))
+    return materialize(sum_by(measured, PRODUCT_KEY, [*MEASURES, "gain"]), "backtest-counts")
+
+
 def backtest(
     ads: DataFrame, views: DataFrame, advertisers: DataFrame, test: DateSpan, k: int = LIST_SIZE
 ) -> DataFrame:
@@ -25,44 +35,45 @@ def backtest(
 
     The ideal list that normalizes ``ndcg`` is ranked in the same pass, as a third model.
     """
-    before = (F.col("date") < test.first).cast("int")
-    rows = (
-        events(ads, views)
-        .where((F.col("date") < test.first) | (test.contains() & (F.col("click_count") > 0)))
-        .select(
-            *PRODUCT_KEY,
-            *((F.col(name) * before).alias(name) for name in MEASURES),
-            (1 - before).alias("gain"),
-        )
+    counts = _counts_and_gains(ads, views, test)
+    hindsight = F.when(F.col("gain") > 0, F.col("gain"))
+    is_ideal = F.col("model") == _HINDSIGHT
+    ideal_dcg = F.max(F.when(is_ideal, F.col("dcg"))).over(Window.partitionBy("advertiser_id"))
+    lists = (
+        rank_by_each(counts, {**model_scores(), _HINDSIGHT: hindsight}, k)
+        .groupBy("advertiser_id", "model")
+        .agg(F.sum("gain").alias("caught_clicks"), discounted_gain("gain").alias("dcg"))
+        .withColumn("ndcg", F.col("dcg") / ideal_dcg)
+        .where(~is_ideal)
     )
-    counts = sum_by(rows, PRODUCT_KEY, [*MEASURES, "gain"])
-    ranked = rank_by_each(counts, {**model_scores(), _HINDSIGHT: F.col("gain")}, k)
-    lists = ranked.groupBy("advertiser_id", "model").agg(
-        F.sum("gain").alias("caught_clicks"), discounted_gain("gain").alias("dcg")
+    totals = counts.groupBy("advertiser_id").agg(F.sum("gain").alias("test_clicks"))
+    return lists.join(only_active(totals, advertisers), "advertiser_id").select(
+        "advertiser_id", "model", "test_clicks", "caught_clicks", "ndcg"
     )
 
-    test_clicks = events(ads).where(test.contains() & (F.col("click_count") > 0))
-    totals = test_clicks.groupBy("advertiser_id").agg(F.count("*").alias("test_clicks"))
-    is_ideal = F.col("model") == _HINDSIGHT
-    per_advertiser = (
-        lists.unionByName(totals, allowMissingColumns=True)
-        .groupBy("advertiser_id")
-        .agg(
-            F.coalesce(F.max("test_clicks"), F.lit(0)).alias("test_clicks"),
-            F.max(F.when(is_ideal, F.col("dcg"))).alias("ideal_dcg"),
-            F.collect_list(F.when(~is_ideal, F.struct("model", "caught_clicks", "dcg"))).alias(
-                "models"
-            ),
-        )
+
+def clicks_by_list_size(
+    ads: DataFrame, views: DataFrame, advertisers: DataFrame, test: DateSpan, longest: int
+) -> DataFrame:
+    """Per model and ``list_size`` up to ``longest``, what lists built before ``test`` caught.
+
+    A list contains all shorter ones, so one ranking and a running sum over its places answer
+    every size. Sizes that no advertiser's list reaches are absent.
+    """
+    counts = active_rows(_counts_and_gains(ads, views, test), advertisers)
+    places = (
+        rank_by_each(counts, model_scores(), longest)
+        .groupBy("model", F.col("rank").alias("list_size"))
+        .agg(F.count("*").alias("products"), F.sum("gain").alias("clicks"))
     )
-    per_model = only_active(per_advertiser, advertisers).select("*", F.inline("models"))
-    return per_model.select(
-        "advertiser_id",
+    so_far = Window.partitionBy("model").orderBy("list_size")
+    all_clicks = counts.agg(F.sum("gain")).scalar()
+    return places.select(
         "model",
-        "test_clicks",
-        "caught_clicks",
-        F.try_divide("dcg", "ideal_dcg").alias("ndcg"),
-    )
+        "list_size",
+        F.sum("products").over(so_far).alias("listed_products"),
+        F.sum("clicks").over(so_far).alias("caught_clicks"),
+    ).withColumn("caught_share", F.try_divide("caught_clicks", all_clicks))
 
 
 def served_hit_rates(store: DataFrame, ads: DataFrame, views: DataFrame) -> DataFrame:
@@ -73,9 +84,9 @@ def served_hit_rates(store: DataFrame, ads: DataFrame, views: DataFrame) -> Data
     """
     measures = ["view_count", "click_count"]
     product_day, advertiser_day = [*PRODUCT_KEY, "date"], ["advertiser_id", "date"]
-    traffic = sum_by(events(ads.where(is_click()), views), product_day, measures)
+    traffic = event_counts(product_day, ads.where(F.col("type") == CLICK), views)
     listed = (
-        store.join(traffic, product_day, "left")
+        store.join(shuffled(traffic), product_day, "left")
         .groupBy(LIST_KEY)
         .agg(F.sum("view_count").alias("listed_views"), F.sum("click_count").alias("listed_clicks"))
     )

@@ -1,27 +1,33 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that check what they broadcast, and stay balanced when one key has many of the rows."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key with more rows than this is spread over several tasks.
-ROWS_PER_SLICE = 100_000
-# At most this many keys are spread, so each of the others holds under 1/50,000 of the rows.
-# It also bounds the broadcast list of spread keys, at two numbers a key.
-MAX_HOT_KEYS = 50_000
-MAX_SLICES = 100_000
+from shortlist.session import broadcast_limit, estimated_bytes, shuffle_partitions
 
-_ROW_PRESERVING_JOINS = ("inner", "left", "left_semi", "left_anti")
+# Size estimates come from compressed files. Rows are taken to grow this much when decoded.
+_DECODED_GROWTH = 4
+# A key is hot if it has more than an eighth of one task's fair share of the rows. So there are
+# fewer than eight hot keys per task, whatever the size of the data.
+_SLICES_PER_TASK = 8
+MIN_SLICE_ROWS = 1000
 
+_HASHABLE_LEFT_JOINS = ("inner", "left")
+_ROW_PRESERVING_JOINS = (*_HASHABLE_LEFT_JOINS, "left_semi", "left_anti")
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate, which for a scan is the size of its files."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
+def fits_broadcast(rows: DataFrame, parts: int = 1) -> bool:
+    """Whether ``rows``, or one of their equal ``parts``, is within the session's limit."""
+    return estimated_bytes(rows) * _DECODED_GROWTH / parts <= broadcast_limit(rows.sparkSession)
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Mark a join side that grows with the data and has few rows per key: it is never broadcast.
+
+    Each task hashes its share while that is small, and otherwise sorts it, which can spill.
+    """
+    small_share = fits_broadcast(rows, shuffle_partitions(rows.sparkSession))
+    return rows.hint("shuffle_hash" if small_share else "merge")
 
 
 def skew_safe_join(
@@ -31,24 +37,26 @@ def skew_safe_join(
     how: str = "inner",
     *,
     frequencies: DataFrame | None = None,
-    rows_per_slice: int = ROWS_PER_SLICE,
+    min_slice_rows: int = MIN_SLICE_ROWS,
 ) -> DataFrame:
     """``many.join(few, keys, how)``, where a key may have any number of rows in ``many``.
 
-    While a side is small, this is the plain join and Spark broadcasts by its own size check.
-    Beyond that, each hot key's rows are cut into slices, and only that key's rows of ``few``
-    are repeated once per slice. Adaptive skew handling is not enough here: Spark skips it
-    whenever a following aggregation or window can reuse the join's partitioning.
+    ``few`` is broadcast while it fits. Beyond that, each hot key's rows are cut into slices, and
+    only that key's rows of ``few`` are repeated once per slice. Adaptive skew handling is not
+    enough here: Spark skips it whenever a later step can reuse the join's partitioning.
 
     Hot keys are counted in ``frequencies`` if it is given. Pass the log that ``many`` was
-    aggregated from to avoid aggregating it twice.
+    aggregated from to avoid aggregating it twice. It affects the balance, never the result.
     """
     if how not in _ROW_PRESERVING_JOINS:
         raise ValueError(f"a {how} join would return the repeated rows")
-    if fits_broadcast(few) or fits_broadcast(many):
-        return many.join(few, keys, how)
+    if fits_broadcast(few):
+        return many.join(F.broadcast(few), keys, how)
+    if how in _HASHABLE_LEFT_JOINS and fits_broadcast(many):
+        # All of ``many`` fits into one task, so no key can overload one.
+        return shuffled(many).join(few, keys, how)
 
-    hot = F.broadcast(_hot_keys(many if frequencies is None else frequencies, keys, rows_per_slice))
+    hot = F.broadcast(hot_keys(many if frequencies is None else frequencies, keys, min_slice_rows))
     is_hot = F.xxhash64(*keys) == F.col("_key_hash")
     slices = F.coalesce("_slices", F.lit(1))
     # The partition id parts identical rows. Unlike a random number it is the same on a retry.
@@ -59,17 +67,13 @@ def skew_safe_join(
     repeated = few.join(hot, is_hot, "left").select(
         *few.columns, F.explode(F.sequence(F.lit(0), slices - 1)).alias("_slice")
     )
-    return sliced.join(repeated, [*keys, "_slice"], how).drop("_slice")
-
-
-def _hot_keys(rows: DataFrame, keys: list[str], rows_per_slice: int) -> DataFrame:
-    """Hashes of the most frequent keys, with the number of slices that each needs."""
-    slices = F.least(F.ceil(F.col("count") / rows_per_slice), F.lit(MAX_SLICES))
-    return (
-        rows.groupBy(F.xxhash64(*keys).alias("_key_hash"))
-        .count()
-        .where(F.col("count") > rows_per_slice)
-        .orderBy(F.desc("count"), "_key_hash")
-        .limit(MAX_HOT_KEYS)
-        .select("_key_hash", slices.alias("_slices"))
-    )
+    return sliced.join(repeated.hint("merge"), [*keys, "_slice"], how).drop("_slice")
+
+
+def hot_keys(rows: DataFrame, keys: list[str], min_slice_rows: int = MIN_SLICE_ROWS) -> DataFrame:
+    """The hash of each hot key, with the number of slices that it needs."""
+    counts = rows.groupBy(F.xxhash64(*keys).alias("_key_hash")).count()
+    all_slices = _SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    slice_rows = counts.agg(F.greatest(F.sum("count") / all_slices, F.lit(min_slice_rows)))
+    slices = F.ceil(F.col("count") / slice_rows.scalar())
+    return counts.select("_key_hash", slices.alias("_slices")).where(F.col("_slices") > 1)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shortlist.functions.text import is_click, present, too_long
 from shortlist.operators.activity import flag_active
-from shortlist.schemas import CLICK, IMPRESSION, PRODUCT_KEY
+from shortlist.schemas import IMPRESSION, PRODUCT_KEY
 
 PREVIEW_ROWS = 20
 
@@ -36,34 +36,46 @@ def _stack(ads: DataFrame, views: DataFrame) -> DataFrame:
     )
 
 
+def _oldest_days(log: DataFrame, rows: int) -> DataFrame:
+    """The log's rows of as many of its first days as it takes to have ``rows`` rows.
+
+    The last such day is found from the date column alone. As a filter, it lets the scan of the
+    other columns skip most of a log that lies roughly in date order.
+    """
+    days = log.select("date").dropna().orderBy("date").take(rows)
+    return log.where(F.col("date") <= days[-1].date) if 0 < rows == len(days) else log
+
+
 def preview(ads: DataFrame, views: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
     """The first rows of each log in date order, numbered from 1. No log is sorted whole."""
 
     def order(log: DataFrame) -> list[Column]:
         return [F.asc_nulls_last(name) for name in dict.fromkeys(["date", *log.columns])]
 
-    heads = _stack(*(log.orderBy(order(log)).limit(rows) for log in (ads, views)))
+    heads = [_oldest_days(log, rows).orderBy(order(log)).limit(rows) for log in (ads, views)]
     row_no = F.row_number().over(Window.partitionBy("dataset").orderBy(order(ads)))
-    return heads.select("dataset", row_no.alias("row_no"), *ads.columns)
+    return _stack(*heads).select("dataset", row_no.alias("row_no"), *ads.columns)
 
 
 def quality_profile(ads: DataFrame, views: DataFrame, advertisers: DataFrame) -> DataFrame:
     """Per log and day, the rows that the models drop or misread or that could fail a run."""
-    usual_type = F.coalesce(F.col("type").isin(CLICK, IMPRESSION), F.lit(False))
-    rows = _stack(ads.withColumn("odd_type", ~usual_type), views)
-    per_advertiser = rows.groupBy("dataset", "date", "advertiser_id").agg(
-        F.count("*").alias("rows"),
-        F.count_if(~present("product_id")).alias("no_product"),
-        F.count_if(too_long(*PRODUCT_KEY)).alias("long_ids"),
-        F.count_if("odd_type").alias("odd_types"),
-    )
+
+    def advertiser_days(log: DataFrame, odd_type: Column) -> DataFrame:
+        return log.groupBy("date", "advertiser_id").agg(
+            F.count("*").alias("rows"),
+            F.count_if(~present("product_id")).alias("no_product"),
+            F.count_if(too_long(*PRODUCT_KEY)).alias("long_ids"),
+            F.count_if(odd_type).alias("odd_types"),
+        )
 
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("rows")).otherwise(0))
 
+    odd_type = ~is_click() & ~F.col("type").eqNullSafe(IMPRESSION)
+    counts = _stack(advertiser_days(ads, odd_type), advertiser_days(views, F.lit(False)))
     named = present("advertiser_id")
     return (
-        flag_active(per_advertiser, advertisers, frequencies=rows)
+        flag_active(counts, advertisers)
         .groupBy("dataset", "date")
         .agg(
             F.sum("rows").alias("row_count"),

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 
 def overlay(stored: DataFrame, new: DataFrame, key: list[str]) -> DataFrame:
-    """All new rows, and the stored rows whose key no new row has."""
-    return stored.join(new.select(key), key, "left_anti").unionByName(new)
+    """All new rows, and the stored rows whose key no new row has. Each side is computed once."""
+    values = F.struct(*(name for name in stored.columns if name not in key))
+    old = stored.select(*key, values.alias("old"))
+    both = old.join(new.select(*key, values.alias("new")), key, "full")
+    return both.select(*key, F.coalesce("new", "old").alias("kept")).select(*key, "kept.*")
 
 
 def sum_by(rows: DataFrame, key: Sequence[str], measures: Sequence[str]) -> DataFrame:

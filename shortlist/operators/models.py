@@ -51,17 +51,16 @@ def model_scores() -> dict[str, Column]:
     return {TOP_CTR: click_rate(), TOP_PRODUCT: F.when(views > 0, views)}
 
 
-def rank_by_each(
-    counts: DataFrame, scores: dict[str, Column], k: int = LIST_SIZE, by: Sequence[str] = ()
-) -> DataFrame:
-    """The lists of several models from one ranking pass, with ``model``, ``score`` and ``rank``.
-
-    A product competes in a model if its score there is not null.
-    """
+def score_by_each(counts: DataFrame, scores: dict[str, Column]) -> DataFrame:
+    """A row per product and ``model`` in which it competes: those where ``score`` is not null."""
     pairs = [part for name, score in scores.items() for part in (F.lit(name), score.cast("double"))]
     scored = counts.select("*", F.stack(F.lit(len(scores)), *pairs).alias("model", "score"))
-    competing = scored.where(F.col("score").isNotNull())
-    return top_k(competing, "score", k, ["advertiser_id", "model", *by])
+    return scored.where(F.col("score").isNotNull())
+
+
+def rank_by_each(counts: DataFrame, scores: dict[str, Column], k: int = LIST_SIZE) -> DataFrame:
+    """The lists of several models from one ranking pass, with ``model``, ``score`` and ``rank``."""
+    return top_k(score_by_each(counts, scores), "score", k, ["advertiser_id", "model"])
 
 
 def stamp(ranked: DataFrame, score: str, day: date, model: str) -> DataFrame:

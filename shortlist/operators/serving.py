@@ -2,12 +2,16 @@
 
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shortlist.functions.dates import DayLike, history_start, today_or
 from shortlist.functions.numbers import is_finite
+from shortlist.operators.joins import shuffled
 from shortlist.schemas import HISTORY_DAYS, LIST_KEY, PRODUCT_KEY
+from shortlist.sources.scratch import materialize
+
+_PRODUCT_DAY = [*PRODUCT_KEY, "date"]
 
 
 def lookup(
@@ -51,6 +55,26 @@ def stored_lists(store: DataFrame) -> DataFrame:
     return store.select(LIST_KEY).distinct()
 
 
+def list_calendars(store: DataFrame, owner: list[str]) -> DataFrame:
+    """Per ``owner``, the dates of its lists as the ascending array ``stored_dates``.
+
+    An array has at most one entry per day. The result is far smaller than the store, and is
+    materialized so that joins know it.
+    """
+    days = store.select(*owner, "date").distinct()
+    calendars = days.groupBy(owner).agg(F.sort_array(F.collect_list("date")).alias("stored_dates"))
+    return materialize(calendars, "calendars")
+
+
+def gather_lists(store: DataFrame, item: Column) -> DataFrame:
+    """One row per list, with the ``item`` of each of its rows in the ascending array ``items``.
+
+    Gathering shrinks nothing, so rows are shuffled as they are and not as partial arrays.
+    """
+    lists = store.repartition(*LIST_KEY).groupBy(LIST_KEY)
+    return lists.agg(F.sort_array(F.collect_list(item)).alias("items"))
+
+
 def count_advertisers(store: DataFrame) -> DataFrame:
     """One row with the exact number of advertisers ever served."""
     return store.agg(F.count_distinct("advertiser_id").alias("advertiser_count"))
@@ -59,36 +83,27 @@ def count_advertisers(store: DataFrame) -> DataFrame:
 def match_pairs(store: DataFrame) -> DataFrame:
     """Ordered pairs of different models that list one product for one advertiser and day.
 
-    The store's key allows such a group one row per model, so the pairs of a group do not grow
-    with the data. One aggregation finds the groups, in place of a self join.
+    The store's key allows such a product one row per model, so its pairs do not grow with the
+    data and the join has no hot key. Both sides share one scan and one shuffle.
     """
-    group = [*PRODUCT_KEY, "date"]
-    shared = (
-        store.groupBy(group)
-        .agg(F.collect_list(F.struct("model", "metric")).alias("listings"))
-        .where(F.size("listings") > 1)
-        .withColumn("a", F.explode("listings"))
-    )
-    others = F.filter("listings", lambda listing: listing["model"] != F.col("a.model"))
-    return shared.withColumn("b", F.explode(others)).select(
-        *group,
-        F.col("a.model").alias("model_a"),
-        F.col("b.model").alias("model_b"),
-        F.col("a.metric").alias("metric_a"),
-        F.col("b.metric").alias("metric_b"),
+    first, second = (
+        store.withColumnsRenamed({"model": f"model_{side}", "metric": f"metric_{side}"})
+        for side in "ab"
     )
+    pairs = first.join(shuffled(second), _PRODUCT_DAY).where(F.col("model_a") != F.col("model_b"))
+    return pairs.select(*_PRODUCT_DAY, "model_a", "model_b", "metric_a", "metric_b")
+
+
+def _matches_of_everyone(store: DataFrame) -> DataFrame:
+    """Each advertiser's ``match_count``, 0 included. A product in n models has n(n - 1) pairs."""
+    models = F.col("count")
+    products = store.groupBy(_PRODUCT_DAY).count()
+    return products.groupBy("advertiser_id").agg(F.sum(models * (models - 1)).alias("match_count"))
 
 
 def match_counts(store: DataFrame) -> DataFrame:
     """The number of :func:`match_pairs` per advertiser that has any, without forming them."""
-    models = F.col("count")
-    return (
-        store.groupBy(*PRODUCT_KEY, "date")
-        .count()
-        .where(models > 1)
-        .groupBy("advertiser_id")
-        .agg(F.sum(models * (models - 1)).alias("match_count"))
-    )
+    return _matches_of_everyone(store).where(F.col("match_count") > 0)
 
 
 def most_matches_first(counts: DataFrame) -> DataFrame:
@@ -99,12 +114,15 @@ def most_matches_first(counts: DataFrame) -> DataFrame:
 def stats(store: DataFrame) -> DataFrame:
     """:func:`match_counts`, highest first, each row with the store's ``advertiser_count``.
 
-    If no advertiser has a match, one row carries the count alone.
+    If no advertiser has a match, one row carries the count alone. All parts come from the same
+    aggregation, so the store is read once.
     """
-    matches = match_counts(store)
-    nobody = matches.agg(F.sum("match_count").alias("match_count")).where("match_count IS NULL")
-    rows = most_matches_first(matches.unionByName(nobody, allowMissingColumns=True))
-    return rows.select("*", count_advertisers(store).scalar().alias("advertiser_count"))
+    everyone = _matches_of_everyone(store)
+    any_match = F.nullif(F.sum("match_count"), F.lit(0)).alias("match_count")
+    nobody = everyone.agg(any_match).where(F.col("match_count").isNull())
+    rows = match_counts(store).unionByName(nobody, allowMissingColumns=True)
+    advertisers = everyone.agg(F.count("match_count")).scalar()
+    return most_matches_first(rows).withColumn("advertiser_count", advertisers)
 
 
 def run_sql(store: DataFrame, query: str, args: dict[str, Any] | list | None = None) -> DataFrame:
@@ -122,7 +140,7 @@ def response_documents(store: DataFrame) -> DataFrame:
     """Every list as the JSON text that a lookup answers with. Non-finite metrics are null."""
     metric = F.col("metric")
     item = F.struct("product_id", F.when(is_finite(metric), metric).alias("metric"), "date")
-    lists = store.groupBy(LIST_KEY).agg(F.sort_array(F.collect_list(item)).alias("recommendations"))
+    lists = gather_lists(store, item).withColumnRenamed("items", "recommendations")
     return lists.select(
         *LIST_KEY,
         F.size("recommendations").cast("long").alias("product_count"),

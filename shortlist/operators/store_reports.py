@@ -11,7 +11,7 @@ from shortlist.functions.numbers import is_finite
 from shortlist.functions.text import present
 from shortlist.operators.activity import flag_active
 from shortlist.operators.joins import skew_safe_join
-from shortlist.operators.serving import stored_dates, stored_lists
+from shortlist.operators.serving import list_calendars, stored_dates, stored_lists
 from shortlist.schemas import LIST_KEY, LIST_SIZE, PRODUCT_KEY, TEXT_KEY, TOP_CTR, TOP_PRODUCT
 
 SERIES = ["advertiser_id", "model"]
@@ -36,7 +36,7 @@ def audit_lists(store: DataFrame, advertisers: DataFrame, k: int = LIST_SIZE) ->
         F.count("*").alias("product_count"),
         F.count_if(~_metric_is_possible()).alias("bad_metrics"),
     )
-    return flag_active(lists, advertisers, frequencies=store).where(
+    return flag_active(lists, advertisers).where(
         (F.col("product_count") > k) | (F.col("bad_metrics") > 0) | ~F.col("is_active")
     )
 
@@ -103,10 +103,10 @@ def streaks(store: DataFrame) -> DataFrame:
     Along a run, the list's number and the product's own count of listings rise together, so
     their difference names the run.
     """
-    numbered = stored_lists(store).withColumn("list_no", F.row_number().over(_over_time(SERIES)))
     run = F.col("list_no") - F.row_number().over(_over_time(TEXT_KEY))
     return (
-        skew_safe_join(store, numbered, LIST_KEY)
+        skew_safe_join(store, list_calendars(store, SERIES), SERIES)
+        .withColumn("list_no", F.array_position("stored_dates", F.col("date")))
         .withColumn("run", run)
         .groupBy(*TEXT_KEY, "run")
         .agg(
@@ -163,23 +163,18 @@ def coverage(
     store: DataFrame, advertisers: DataFrame, ads: DataFrame, views: DataFrame
 ) -> DataFrame:
     """Every advertiser known to any table: whether it is active, has traffic and is served."""
-    sightings = (
-        store.select("advertiser_id", "date")
-        .distinct()
-        .select("advertiser_id", F.lit("store").alias("seen_in"), "date")
-    )
-    for name, table in {"list": advertisers, "ads": ads, "views": views}.items():
-        seen = table.select("advertiser_id", F.lit(name).alias("seen_in"))
-        sightings = sightings.unionByName(seen, allowMissingColumns=True)
-    seen_in = F.col("seen_in")
-    return (
-        sightings.where(present("advertiser_id"))
-        .groupBy("advertiser_id")
-        .agg(
-            F.bool_or(seen_in == "list").alias("is_active"),
-            F.count_if(seen_in == "ads").alias("ad_rows"),
-            F.count_if(seen_in == "views").alias("view_rows"),
-            F.count("date").alias("served_days"),
-            F.max("date").alias("last_served"),
-        )
-    )
+
+    def facts(table: DataFrame, **columns: Column) -> DataFrame:
+        named = table.where(present("advertiser_id")).groupBy("advertiser_id")
+        return named.agg(*(column.alias(name) for name, column in columns.items()))
+
+    # Each table is cut down to one row per advertiser before the four meet.
+    known = facts(advertisers, is_active=F.count("*") > 0)
+    for more in (
+        facts(ads, ad_rows=F.count("*")),
+        facts(views, view_rows=F.count("*")),
+        facts(store, served_days=F.count_distinct("date"), last_served=F.max("date")),
+    ):
+        known = known.unionByName(more, allowMissingColumns=True)
+    merged = [F.max(name).alias(name) for name in known.columns[1:]]
+    return known.groupBy("advertiser_id").agg(*merged).fillna(0).fillna(False)

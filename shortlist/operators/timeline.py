@@ -37,14 +37,15 @@ def counts_before_each_day(
         F.struct(F.date_add(day, after).alias("since"), F.lit(sign).alias("sign"))
         for after, sign in steps
     ]
-    # The default frame of an ordered window takes in all changes of the same day.
+    # Of two changes on the same day, the first is in force on no day and the second sums both.
     in_order = Window.partitionBy(PRODUCT_KEY).orderBy("since")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     totals = daily.select(*PRODUCT_KEY, *MEASURES, F.inline(F.array(*changes))).select(
         *PRODUCT_KEY,
         F.greatest("since", F.lit(serving.first)).alias("first"),
         F.least(F.date_sub(F.lead("since").over(in_order), 1), F.lit(serving.last)).alias("last"),
-        F.sum("sign").over(in_order).alias("days_counted"),
-        *(F.sum(F.col(name) * F.col("sign")).over(in_order).alias(name) for name in MEASURES),
+        F.sum("sign").over(so_far).alias("days_counted"),
+        *(F.sum(F.col(name) * F.col("sign")).over(so_far).alias(name) for name in MEASURES),
     )
     in_force = totals.where((F.col("days_counted") > 0) & (F.col("first") <= F.col("last")))
     return in_force.select(

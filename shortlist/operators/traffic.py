@@ -13,6 +13,7 @@ from shortlist.operators.activity import (
     MEASURES,
     active_ids,
     count_active,
+    event_counts,
     events,
     only_active,
 )
@@ -29,7 +30,7 @@ def daily_report(
     """Every active advertiser on every day of ``span``: counts, click rate and 7-day rate."""
     with_lead_in = DateSpan(span.first - timedelta(WEEK - 1), span.last)
     key = ["advertiser_id", "date"]
-    daily = sum_by(events(ads, views).where(with_lead_in.contains()), key, MEASURES)
+    daily = event_counts(key, ads, views).where(with_lead_in.contains())
     calendar = active_ids(advertisers).withColumn("date", with_lead_in.each_day())
     last_week = Window.partitionBy("advertiser_id").orderBy("date").rowsBetween(1 - WEEK, 0)
     weekly_rate = F.try_divide(

@@ -21,7 +21,7 @@ DELIVERED_RECORDS_SQL = f"WITH {DELIVERED_LINES} SELECT * EXCLUDE (landed_at) FR
 
 def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files and lines that cannot be read, as written to a quarantine folder."""
-    rejected = deliveries.read_rejections(Inputs(spark, data_dir).log_files)
+    rejected = deliveries.rejections(deliveries.read_lines(Inputs(spark, data_dir).log_files))
     return write_and_reread(rejected, f"{scratch_folder(spark, 'report')}/quarantine")
 
 

@@ -1,13 +1,15 @@
 """Filtering, exporting, profiling and reporting on the two logs."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shortlist.functions.dates import DateSpan
 from shortlist.jobs.daily import ACTIVE_ADS, ACTIVE_VIEWS
 from shortlist.jobs.exports import export_log
-from shortlist.operators import logs, traffic
-from shortlist.operators.activity import active_rows
-from shortlist.plans.common_sql import COUNTED_ROWS, calendar
+from shortlist.operators import id_checks, logs, traffic
+from shortlist.operators.activity import active_product_counts, active_rows
+from shortlist.plans.common_sql import COUNTED_ROWS, MODEL_LISTS, calendar
 from shortlist.plans.defaults import SCHEDULE
 from shortlist.plans.workspace import through_csv
 from shortlist.sources.inputs import Inputs
@@ -103,6 +105,53 @@ SELECT dataset, date, count(*) AS row_count,
 FROM both_logs GROUP BY ALL"""
 
 
+def misspelled_advertisers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find traffic that the active filter drops only because of case or outer spaces.
+
+    Ids compare exactly, so a wrongly written id, in a log or in the list, silently costs an
+    advertiser rows or its whole list. One row per such logged id, with the listed id that it
+    resembles and its ad rows, clicks and views.
+    """
+    inputs = Inputs(spark, data_dir)
+    return id_checks.misspelled_advertisers(inputs.ads, inputs.views, inputs.advertisers)
+
+
+_SPELLING = f"translate(trim(advertiser_id, ' '), '{ascii_lowercase}', '{ascii_uppercase}')"
+
+MISSPELLED_ADVERTISERS_SQL = f"""
+WITH {_BOTH_LOGS},
+listed AS (
+    SELECT {_SPELLING} AS spelling, min(advertiser_id) AS listed_id
+    FROM advertiser_ids WHERE advertiser_id <> '' GROUP BY ALL)
+SELECT advertiser_id, listed_id, count(*) FILTER (dataset = 'ads_views') AS ad_rows,
+       count(*) FILTER (type = 'click') AS click_count,
+       count(*) FILTER (dataset = 'product_views') AS view_count
+FROM both_logs JOIN listed ON spelling = {_SPELLING}
+WHERE advertiser_id <> '' AND product_id <> '' AND ({_IS_ACTIVE}) IS NOT TRUE GROUP BY ALL"""
+
+
+def overlong_id_risks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the products that fail the daily run, or that would if they rose into a list.
+
+    One listed id over 20 characters makes a run store nothing for anybody. One row per model and
+    overlong product of an active advertiser, with its score, the score at the end of the list,
+    and whether it is listed now.
+    """
+    inputs = Inputs(spark, data_dir)
+    counts = active_product_counts(inputs.advertisers, inputs.ads, inputs.views)
+    return id_checks.overlong_contenders(counts)
+
+
+OVERLONG_CONTENDERS_SQL = f"""
+WITH {MODEL_LISTS},
+ends AS (SELECT advertiser_id, model, min(score) AS last_listed_score FROM lists GROUP BY ALL)
+SELECT advertiser_id, product_id, model, scores.score, last_listed_score,
+       place IS NOT NULL AS fails_run
+FROM scores JOIN ends USING (advertiser_id, model)
+LEFT JOIN lists USING (advertiser_id, product_id, model)
+WHERE length(advertiser_id) > 20 OR length(product_id) > 20"""
+
+
 def advertiser_daily_report(
     spark: SparkSession, data_dir: str, span: DateSpan = SCHEDULE
 ) -> DataFrame:

@@ -14,7 +14,7 @@ from shortlist.operators.activity import (
     only_active,
     product_counts,
 )
-from shortlist.operators.evaluation import backtest
+from shortlist.operators.evaluation import backtest, clicks_by_list_size
 from shortlist.plans.common_sql import COUNTED_ROWS, MODEL_LISTS, place_by, rounded
 from shortlist.plans.defaults import LAST_WEEK, SERVING
 from shortlist.plans.workspace import through_csv
@@ -226,24 +226,48 @@ def model_backtest(spark: SparkSession, data_dir: str, test: DateSpan = LAST_WEE
     return backtest(inputs.ads, inputs.views, inputs.advertisers, test)
 
 
-MODEL_BACKTEST_SQL = f"""
-WITH {COUNTED_ROWS},
+_EARLIER_PLACES = f"""{COUNTED_ROWS},
 scores AS (
     SELECT advertiser_id, product_id, 'top_ctr' AS model, sum(click) / count(*) AS score
     FROM ads WHERE date < '2024-12-13' GROUP BY ALL
     UNION ALL
     SELECT advertiser_id, product_id, 'top_product', count(*)
     FROM views WHERE date < '2024-12-13' GROUP BY ALL),
-lists AS (
-    SELECT *, {place_by("score", "advertiser_id, model")} AS place FROM scores QUALIFY place <= 20),
+places AS (SELECT *, {place_by("score", "advertiser_id, model")} AS place FROM scores),
 gains AS (
     SELECT advertiser_id, product_id, sum(click) AS gain
-    FROM ads WHERE date BETWEEN '2024-12-13' AND '2024-12-19' GROUP BY ALL),
+    FROM ads WHERE date BETWEEN '2024-12-13' AND '2024-12-19' GROUP BY ALL)"""
+
+MODEL_BACKTEST_SQL = f"""
+WITH {_EARLIER_PLACES},
 ideals AS (
-    SELECT advertiser_id, sum(gain) AS total, sum(gain / log2(best + 1)) FILTER (best <= 20) AS ideal
+    SELECT advertiser_id, sum(gain) AS total,
+           sum(gain / log2(best + 1)) FILTER (best <= 20) AS ideal
     FROM (SELECT *, {place_by("gain")} AS best FROM gains) GROUP BY ALL)
 SELECT advertiser_id, model, coalesce(max(total), 0)::BIGINT AS test_clicks,
        coalesce(sum(gain), 0)::BIGINT AS caught_clicks,
        coalesce(sum(gain / log2(place + 1)), 0) / nullif(max(ideal), 0) AS ndcg
-FROM lists LEFT JOIN gains USING (advertiser_id, product_id) LEFT JOIN ideals USING (advertiser_id)
-GROUP BY ALL"""
+FROM places LEFT JOIN gains USING (advertiser_id, product_id) LEFT JOIN ideals USING (advertiser_id)
+WHERE place <= 20 GROUP BY ALL"""
+
+
+def list_size_curve(
+    spark: SparkSession, data_dir: str, test: DateSpan = LAST_WEEK, longest: int = 100
+) -> DataFrame:
+    """Show what longer or shorter lists would gain, to choose the list size on evidence.
+
+    For each model and each size up to ``longest``: how many products lists from the days before
+    ``test`` hold, and the number and share of the clicks during it that go to those products.
+    """
+    inputs = Inputs(spark, data_dir)
+    return clicks_by_list_size(inputs.ads, inputs.views, inputs.advertisers, test, longest)
+
+
+CLICKS_BY_LIST_SIZE_SQL = f"""
+WITH {_EARLIER_PLACES},
+sizes AS (SELECT DISTINCT model, place AS list_size FROM places WHERE place <= 100)
+SELECT model, list_size, count(*) AS listed_products,
+       coalesce(sum(gain), 0)::BIGINT AS caught_clicks,
+       caught_clicks / (SELECT nullif(sum(gain), 0) FROM gains) AS caught_share
+FROM places LEFT JOIN gains USING (advertiser_id, product_id) JOIN sizes USING (model)
+WHERE place <= list_size GROUP BY model, list_size"""

@@ -1,16 +1,17 @@
 """The daily run and the ways to repeat it: restarts, reruns, catch-ups and backfills."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shortlist.functions.dates import SERVING_DELAY_DAYS, DateSpan, DayLike
+from shortlist.functions.dates import SERVING_DELAY_DAYS, DateSpan, DayLike, as_day
 from shortlist.jobs import backfill
-from shortlist.jobs.daily import ACTIVE_ADS, ACTIVE_VIEWS, DailyRun
+from shortlist.jobs.daily import ACTIVE_VIEWS, DailyRun, run_in_one_plan
 from shortlist.jobs.ingest import LogWarehouse, run_from_deliveries
-from shortlist.jobs.totals import ProductTotals
+from shortlist.jobs.totals import ProductTotals, run_from_totals
 from shortlist.operators.activity import events
 from shortlist.operators.deliveries import log_as_delivered
 from shortlist.operators.models import rank_by_views
@@ -26,7 +27,8 @@ from shortlist.plans.common_sql import (
 )
 from shortlist.plans.defaults import RERUN_DAY, SCHEDULE, SERVING
 from shortlist.plans.workspace import copied_store, empty_store, failure_reported
-from shortlist.schemas import PRODUCT_KEY, TOP_CTR
+from shortlist.schemas import PRODUCT_KEY, TOP_CTR, TOP_PRODUCT
+from shortlist.session import side_by_side
 from shortlist.sources.inputs import Inputs
 from shortlist.sources.scratch import scratch_folder
 
@@ -42,10 +44,16 @@ def daily_recommendation_run(
     spark: SparkSession, data_dir: str, logical_date: DayLike = SCHEDULE.last
 ) -> DataFrame:
     """The whole store after the daily run has upserted the next day's lists into a copy of it."""
-    inputs = Inputs(spark, data_dir)
-    store = copied_store(inputs)
+    inputs, store = Inputs(spark, data_dir), empty_store(spark)
+    run = DailyRun(logical_date, inputs, scratch_folder(spark, "handoffs"), store)
+    # Only the last task needs the store, so it is copied while the first four are done.
+    side_by_side(
+        spark,
+        lambda: run.finish(TOP_CTR, TOP_PRODUCT),
+        lambda: store.adopt(inputs.recommendations),
+    )
     with failure_reported("the daily run"):
-        DailyRun(logical_date, inputs, scratch_folder(spark, "handoffs"), store).run()
+        run.resume()
     return store.read()
 
 
@@ -57,19 +65,34 @@ def daily_run_restart(
     spark: SparkSession,
     data_dir: str,
     logical_date: DayLike = SCHEDULE.last,
-    stop_after: Sequence[str] = (ACTIVE_ADS, ACTIVE_VIEWS, TOP_CTR),
+    stop_after: Sequence[str] = (TOP_CTR, ACTIVE_VIEWS),
 ) -> DataFrame:
-    """A new store after a run that stopped between tasks was finished from its hand-offs."""
+    """A new store after a run that stopped between tasks was finished from its hand-offs.
+
+    ``stop_after`` names the last task that each branch finished before the stop.
+    """
     inputs, store = Inputs(spark, data_dir), empty_store(spark)
     handoffs = scratch_folder(spark, "handoffs")
-    stopped = DailyRun(logical_date, inputs, handoffs, store)
-    for task in stop_after:
-        stopped.run_task(task)
+    DailyRun(logical_date, inputs, handoffs, store).finish(*stop_after)
     with failure_reported("the restarted run"):
         DailyRun(logical_date, inputs, handoffs, store).resume()
     return store.read()
 
 
+def daily_run_in_one_plan(
+    spark: SparkSession, data_dir: str, logical_date: DayLike = SCHEDULE.last
+) -> DataFrame:
+    """Do the daily run without CSV hand-offs, and return a new store with its lists.
+
+    The lists are the same, but no copy of the logs is written and read. Prefer this form for
+    large logs unless another system needs the hand-offs.
+    """
+    store = empty_store(spark)
+    with failure_reported("the daily run"):
+        run_in_one_plan(logical_date, Inputs(spark, data_dir), store)
+    return store.read()
+
+
 LISTS_OF_ONE_RUN_SQL = f"""WITH {MODEL_LISTS} {_lists_dated("DATE '2024-12-20'")}"""
 
 
@@ -121,6 +144,28 @@ def catchup_backfill(
 LISTS_FOR_EVERY_DAY_SQL = f"""WITH {MODEL_LISTS} {_lists_dated("day")}, {_SERVING_DAYS}"""
 
 
+def catchup_over_stored_days(
+    spark: SparkSession,
+    data_dir: str,
+    first: DayLike = SCHEDULE.first,
+    last: DayLike = SCHEDULE.last,
+) -> DataFrame:
+    """Repeat the runs of a range of logical dates on a copy of the store, and return all of it.
+
+    This is the repair after the logs were corrected: stored days take the new metrics and lose
+    no row, and missing days are filled.
+    """
+    inputs = Inputs(spark, data_dir)
+    store = copied_store(inputs)
+    with failure_reported("the catch-up"):
+        backfill.catch_up(inputs, store, first, last)
+    return store.read()
+
+
+STORE_AFTER_CATCH_UP_SQL = f"""
+WITH {MODEL_LISTS}, fresh AS ({_lists_dated("day")}, {_SERVING_DAYS}) {upserted("fresh")}"""
+
+
 def catchup_resume(spark: SparkSession, data_dir: str, serving: DateSpan = SERVING) -> DataFrame:
     """The rows added to a copy of the store by filling the serving days that it lacks."""
     inputs = Inputs(spark, data_dir)
@@ -191,29 +236,49 @@ counts AS (
 SELECT * FROM counts QUALIFY {place_by("view_count", "advertiser_id, date")} <= 20"""
 
 
+def _merged_totals(inputs: Inputs, cuts: Sequence[date], offered: Iterable[int]) -> ProductTotals:
+    """New totals after the logs, cut into loads at the dates ``cuts``, were offered to them."""
+    totals = ProductTotals(inputs.spark, scratch_folder(inputs.spark, "totals"))
+    ads, views, day = inputs.ads, inputs.views, F.col("date")
+    loads = [
+        day.isNull() | (day < cuts[0]),
+        *((day >= start) & (day < end) for start, end in pairwise(cuts)),
+        day >= cuts[-1],
+    ]
+    for load in offered:
+        totals.merge(load, ads.where(loads[load]), views.where(loads[load]))
+    return totals
+
+
+def daily_run_from_totals(
+    spark: SparkSession, data_dir: str, logical_date: DayLike = SCHEDULE.last
+) -> DataFrame:
+    """Do the daily run from running totals, and return a new store with its lists.
+
+    The logs before ``logical_date`` are merged first and the rest as the day's load. The lists
+    equal those of a full run, but a day then costs its own rows and not the whole history.
+    """
+    inputs, store = Inputs(spark, data_dir), empty_store(spark)
+    totals = _merged_totals(inputs, [as_day(logical_date)], offered=(0, 1))
+    with failure_reported("the daily run"):
+        run_from_totals(logical_date, totals, inputs.advertisers, store)
+    return store.read()
+
+
 def incremental_score_merge(
     spark: SparkSession,
     data_dir: str,
     cuts: Sequence[date] = _LAST_THREE_DAYS,
     offered: Sequence[int] = (0, 1, 2, 2, 3),
 ) -> DataFrame:
-    """Running totals per product after the logs were merged load by load.
+    """Merge the logs load by load into stored totals, so that no run has to reread old logs.
 
     Load 0 is everything undated or before the first of ``cuts``, and each cut starts the next
-    load. Loads come in the order ``offered``; one that comes again is not counted again.
+    load. Loads come in the order ``offered``; one that comes again is not counted again. Returns
+    the ad rows, clicks, views and last load of every product of an active advertiser.
     """
     inputs = Inputs(spark, data_dir)
-    totals = ProductTotals(spark, scratch_folder(spark, "totals"))
-    day = F.col("date")
-    loads = [
-        day.isNull() | (day < cuts[0]),
-        *((day >= start) & (day < end) for start, end in zip(cuts, cuts[1:])),
-        day >= cuts[-1],
-    ]
-    for load in offered:
-        rows = loads[load]
-        totals.merge(load, inputs.ads.where(rows), inputs.views.where(rows), inputs.advertisers)
-    return totals.read()
+    return _merged_totals(inputs, cuts, offered).read(inputs.advertisers)
 
 
 PRODUCT_TOTALS_SQL = f"""

@@ -93,7 +93,7 @@ WHERE date IS NOT NULL GROUP BY advertiser_id, date"""
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account of every delivered file after all have streamed into the typed logs."""
     job = FileIngest(spark, scratch_folder(spark, "stream"))
-    return replay(job, Inputs(spark, data_dir).log_files)
+    return replay(job, Inputs(spark, data_dir).table("log_files"))
 
 
 FILE_ACCOUNT_SQL = f"""
@@ -108,8 +108,9 @@ SELECT * EXCLUDE (filled), filled - loaded_rows AS rejected_lines FROM counted""
 
 def stream_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new store after all staged score lines have streamed into it."""
+    inputs = Inputs(spark, data_dir)
     job = LivePublisher(spark, scratch_folder(spark, "stream"))
-    return replay(job, *Inputs(spark, data_dir).staged)
+    return replay(job, inputs.table("staged_ctr"), inputs.table("staged_views"))
 
 
 NEWEST_SCORES_SQL = f"""WITH {STAGED_LINES} {last_rows("checked WHERE reason IS NULL")}"""

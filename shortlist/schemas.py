@@ -1,6 +1,7 @@
 """Declared schemas, keys and limits shared by all jobs."""
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DateType,
     DoubleType,
@@ -12,6 +13,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+BOOLEAN = BooleanType()
 TEXT = StringType()
 DATE = DateType()
 INT = IntegerType()

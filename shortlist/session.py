@@ -1,9 +1,14 @@
-"""A Spark session with settings that suit these jobs.
+"""Building a Spark session, asking one for its limits, and running jobs side by side in it.
 
-The library works in any session; this one is for the command line and for tests.
+The library works in any session; the one built here is for the command line and for tests.
 """
 
-from pyspark.sql import SparkSession
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -13,6 +18,8 @@ SETTINGS = {
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     # Recording the Python call site of every column expression slows plan building down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams and iterative fits repeat their plans. Code that stays cached stays optimized.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -26,3 +33,34 @@ def build_session(app_name: str = "shortlist", local_cores: int | None = None) -
             .config("spark.driver.memory", "8g")
         )
     return builder.getOrCreate()
+
+
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether all tasks run in the application's own process, as in tests and demos."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if nothing may be broadcast."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's size estimate, which for a scan is the size of its files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent actions at once, so that each fills the cores that the others leave idle.
+
+    Returns their results in order. A failure is raised only after all of them have ended.
+    """
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

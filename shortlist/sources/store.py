@@ -11,10 +11,10 @@ from shortlist.functions.dates import DayLike, as_day
 from shortlist.functions.text import present, too_long
 from shortlist.operators.merges import overlay
 from shortlist.schemas import MAX_ID_LENGTH, RECOMMENDATIONS, STORE_KEY, TEXT_KEY
-from shortlist.sources.scratch import cached
+from shortlist.sources.scratch import materialize
 from shortlist.sources.tables import ParquetTable
 
-# The order of rows within a date. A lookup then finds its list in one or two files.
+# The order of rows within a date. A lookup then finds its list in one stretch of one file.
 LOOKUP_ORDER = ["advertiser_id", "model", "product_id"]
 
 
@@ -32,8 +32,8 @@ class Store(ABC):
         """Create the table unless it exists. Any change does that too."""
 
     @abstractmethod
-    def read(self) -> DataFrame:
-        """The stored rows."""
+    def read(self, days: Collection[DayLike] | None = None) -> DataFrame:
+        """The stored rows, of all serving dates or of the given ones."""
 
     @abstractmethod
     def dates(self) -> list[date]:
@@ -47,18 +47,21 @@ class Store(ABC):
         """
 
     def upsert(self, rows: DataFrame) -> None:
-        """Add new keys and give existing keys their new metric, or raise ``RejectedRowsError``."""
-        with cached(rows):
-            self.adopt(rows, _checked_dates(rows))
+        """Add new keys and give existing keys their new metric, or raise ``RejectedRowsError``.
+
+        The rows are read twice, to check and to store them.
+        """
+        self.create()
+        self.adopt(rows, _checked_dates(rows))
 
     def upsert_lists(self, lists: DataFrame, days: Collection[date]) -> None:
-        """Upsert the same undated lists under each of ``days``, computing and checking them once."""
+        """Upsert the same undated lists under each of ``days``, computing them only once."""
+        self.create()
         if not days:
-            self.create()
             return
-        with cached(lists):
-            _checked_dates(lists.withColumn("date", F.lit(min(days))))
-            self.adopt(lists.withColumn("date", F.explode(F.lit(sorted(set(days))))), days)
+        lists = materialize(lists, "lists")
+        _checked_dates(lists.withColumn("date", F.lit(min(days))))
+        self.adopt(lists.withColumn("date", F.explode(F.lit(sorted(set(days))))), days)
 
 
 class RecommendationStore(Store):
@@ -72,7 +75,6 @@ class RecommendationStore(Store):
         self.table.create()
 
     def read(self, days: Collection[DayLike] | None = None) -> DataFrame:
-        """The stored rows, of all serving dates or of the given ones."""
         return self.table.read(None if days is None else [as_day(day) for day in days])
 
     def dates(self) -> list[date]:

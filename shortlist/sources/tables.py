@@ -1,53 +1,55 @@
 """Parquet tables whose changes become visible whole or not at all.
 
-Overwriting partitions in place deletes the old files before the new ones are all there, so a
-failure in between loses rows. Here Spark writes every change to a new folder, and a small
-numbered commit file then lists the folders that make up the table::
+Spark reads and writes all rows; ``shortlist.sources.commits`` records which folders count::
 
     <table>/data/write=<id>/date=2024-12-20/part-....parquet
     <table>/commits/00000007.json
 
-Nothing is deleted, so a DataFrame keeps reading the version it was opened on. A table expects
-one writer at a time; a writer that finds itself overtaken fails instead of undoing the other's
-change.
+A table expects one writer at a time. A writer that finds itself overtaken fails instead of
+undoing the other's change.
 """
 
+import math
 import uuid
-from bisect import bisect_left
-from collections.abc import Callable, Collection, Iterable, Sequence
-from dataclasses import dataclass, field
+from collections import Counter
+from collections.abc import Callable, Collection, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shortlist.session import shuffle_partitions
+from shortlist.sources.commits import Notes, Version, commit, latest_version
 from shortlist.sources.files import Folder
 from shortlist.sources.scratch import cached
 
-Notes = dict[str, Any]
+# Values of the partition column; ``None`` stands for all of them.
+Partitions = Collection[Any] | None
+Change = Callable[[DataFrame], DataFrame]
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
+# A write that does not name its partitions is laid out for about a month of dates.
+_USUAL_PARTITIONS = 30
 
-class ConcurrentWriteError(RuntimeError):
-    """Another writer changed the table first. The table holds that writer's version."""
 
-
-@dataclass(frozen=True)
-class Version:
-    """A committed state: the folders with the table's rows, and its writers' bookkeeping."""
-
-    number: int = 0
-    folders: list[str] = field(default_factory=list)
-    notes: Notes = field(default_factory=dict)
+def read_folders(
+    spark: SparkSession, parent: str, folders: Sequence[str], schema: StructType
+) -> DataFrame:
+    """The Parquet rows in some ``name=value`` folders below ``parent``, which may be none."""
+    if not folders:
+        nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
+        return spark.range(0).select(nulls).limit(0)
+    reader = spark.read.schema(schema).option("basePath", parent)
+    return reader.parquet(*(f"{parent}/{name}" for name in folders)).select(schema.names)
 
 
 class ParquetTable:
     """A table at ``path``, partitioned by at most one column of non-null dates or plain words.
 
-    With ``cluster_by``, rows are range-partitioned and sorted before they are written. That
-    spreads a large partition over many tasks and lets readers skip files by their statistics.
-    ``notes`` passed to a change are committed together with its rows.
+    With ``cluster_by``, rows that agree in the first of those columns share a file, and files are
+    sorted, so that readers can skip most of a partition by its statistics. ``notes`` passed to a
+    change are committed together with its rows.
     """
 
     def __init__(
@@ -65,22 +67,14 @@ class ParquetTable:
         self._cluster_by = list(cluster_by)
 
     def version(self) -> Version:
-        """The newest version. Versions are numbered without gaps, so no listing is needed."""
-        bound = 1
-        while self._root.has(_commit_file(bound)):
-            bound *= 2
-        number = bisect_left(
-            range(1, bound), True, key=lambda n: not self._root.has(_commit_file(n))
-        )
-        if number == 0:
-            return Version()
-        return Version(number, **self._root.read_json(_commit_file(number)))
+        """The newest version."""
+        return latest_version(self._root)
 
     def partitions(self) -> list[str]:
         """The partition values that have rows, as sorted text. Reads no data."""
-        return sorted({_partition_of(folder) for folder in self.version().folders})
+        return sorted(set(map(_partition_of, self.version().folders)))
 
-    def read(self, partitions: Collection[Any] | None = None) -> DataFrame:
+    def read(self, partitions: Partitions = None) -> DataFrame:
         """The current rows, of all partitions or of the given ones."""
         return self._scan(_split(self.version().folders, partitions)[0])
 
@@ -88,27 +82,27 @@ class ParquetTable:
         """Commit an empty table unless one exists."""
         base = self.version()
         if base.number == 0:
-            self._commit(base, [])
+            commit(self._root, base, [])
 
-    def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
-        """Add rows without reading the stored ones."""
+    def append(self, rows: DataFrame, notes: Notes | None = None) -> DataFrame:
+        """Add rows without reading the stored ones, and return them as written."""
         base = self.version()
-        self._commit(base, base.folders + self._write(rows), notes)
+        added = self._write(rows)
+        commit(self._root, base, base.folders + added, notes)
+        return self._scan(added)
 
-    def replace(self, rows: DataFrame, partitions: Collection[Any] | None = None) -> None:
+    def replace(self, rows: DataFrame, partitions: Partitions = None) -> None:
         """Make ``rows`` the content of the given partitions, or of the whole table."""
         self.rewrite(lambda stored: rows, partitions)
 
     def rewrite(
-        self,
-        change: Callable[[DataFrame], DataFrame],
-        partitions: Collection[Any] | None = None,
-        notes: Notes | None = None,
+        self, change: Change, partitions: Partitions = None, notes: Notes | None = None
     ) -> None:
         """Replace the rows of the given partitions, or of all, by ``change(stored rows)``."""
         base = self.version()
         touched, untouched = _split(base.folders, partitions)
-        self._commit(base, untouched + self._write(change(self._scan(touched))), notes)
+        written = self._write(change(self._scan(touched)), partitions)
+        commit(self._root, base, untouched + written, notes)
 
     def merge(self, changes: DataFrame, combine: Combine, notes: Notes | None = None) -> None:
         """Rewrite the partitions that ``changes`` has rows for as ``combine(stored, changes)``."""
@@ -119,65 +113,66 @@ class ParquetTable:
             touched = [row[0] for row in changes.select(self._partition_by).distinct().collect()]
             self.rewrite(lambda stored: combine(stored, changes), touched, notes)
 
+    def compact(self, condense: Change, max_writes: int) -> None:
+        """Rewrite each partition made of over ``max_writes`` appends as ``condense(its rows)``."""
+        writes = Counter(map(_partition_of, self.version().folders))
+        crowded = [partition for partition, count in writes.items() if count > max_writes]
+        if crowded:
+            self.rewrite(condense, crowded)
+
     def hand_over(self, partitions: Collection[Any], receive: Callable[[DataFrame], None]) -> None:
         """Pass the partitions' rows to ``receive``; once it returns, they leave the table."""
         base = self.version()
         leaving, staying = _split(base.folders, partitions)
         receive(self._scan(leaving))
-        self._commit(base, staying)
+        commit(self._root, base, staying)
 
     def superseded_folders(self) -> list[str]:
         """Data folders that the current version does not use.
 
         They can be removed once no running job reads an older version or writes a new one.
         """
-        folders = self._root.subfolders("data")
-        if self._partition_by:
-            folders = [part for write in folders for part in self._partition_folders(write)]
-        unused = set(folders) - set(self.version().folders)
-        return [f"{self._root.uri}/data/{folder}" for folder in sorted(unused)]
+        writes = self._root.subfolders("data")
+        unused = {name for write in writes for name in self._folders_of(write)}
+        unused -= set(self.version().folders)
+        return [f"{self._root.uri}/data/{name}" for name in sorted(unused)]
 
     def _scan(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema]
-            return self.spark.range(0).select(nulls).limit(0)
-        data = f"{self._root.uri}/data"
-        reader = self.spark.read.schema(self.schema).option("basePath", data)
-        return reader.parquet(*(f"{data}/{name}" for name in folders)).select(self.schema.names)
-
-    def _write(self, rows: DataFrame) -> list[str]:
+        return read_folders(self.spark, f"{self._root.uri}/data", folders, self.schema)
+
+    def _write(self, rows: DataFrame, partitions: Partitions = None) -> list[str]:
         """Write rows where no reader looks yet, and return the new folders."""
-        rows = rows.select(self.schema.names).to(self.schema)
+        rows = rows.to(self.schema)
         if self._cluster_by:
-            order = self._partition_by + self._cluster_by
-            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+            rows = self._clustered(rows, len(partitions) if partitions else _USUAL_PARTITIONS)
         write = f"write=w{uuid.uuid4().hex}"
         rows.write.parquet(f"{self._root.uri}/data/{write}", partitionBy=self._partition_by)
-        return self._partition_folders(write) if self._partition_by else [write]
+        return self._folders_of(write)
 
-    def _partition_folders(self, write: str) -> list[str]:
-        return [f"{write}/{name}" for name in self._root.subfolders(f"data/{write}")]
-
-    def _commit(self, base: Version, folders: list[str], notes: Notes | None = None) -> None:
-        content = {"folders": folders, "notes": {**base.notes, **(notes or {})}}
-        try:
-            self._root.publish_json(_commit_file(base.number + 1), content)
-        except FileExistsError as error:
-            raise ConcurrentWriteError(
-                f"{self._root.uri} changed after version {base.number} was read"
-            ) from error
+    def _clustered(self, rows: DataFrame, partition_count: int) -> DataFrame:
+        """Cut every partition into enough shares to occupy all tasks, and sort the shares.
 
+        Spark merges small shares and splits large ones. A range sort would do as well, but it
+        computes its input a second time to sample it.
+        """
+        shares = math.ceil(2 * shuffle_partitions(self.spark) / partition_count)
+        share = F.pmod(F.xxhash64(self._cluster_by[0]), F.lit(shares))
+        dealt = rows.withColumn("_share", share).hint("rebalance", *self._partition_by, "_share")
+        return dealt.drop("_share").sortWithinPartitions(*self._partition_by, *self._cluster_by)
 
-def _commit_file(number: int) -> str:
-    return f"commits/{number:08d}.json"
+    def _folders_of(self, write: str) -> list[str]:
+        if not self._partition_by:
+            return [write]
+        return [f"{write}/{name}" for name in self._root.subfolders(f"data/{write}")]
 
 
 def _partition_of(folder: str) -> str:
-    return folder.rpartition("=")[2]
+    """The value in ``write=<id>/<column>=<value>``; empty for a table without partitions."""
+    return folder.partition("/")[2].partition("=")[2]
 
 
-def _split(folders: list[str], partitions: Iterable[Any] | None) -> tuple[list[str], list[str]]:
-    """The folders inside and outside the given partitions; ``None`` stands for all."""
+def _split(folders: list[str], partitions: Partitions) -> tuple[list[str], list[str]]:
+    """The folders inside and outside the given partitions."""
     if partitions is None:
         return folders, []
     wanted = {str(value) for value in partitions}

@@ -11,9 +11,6 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shortlist.operators.merges import sum_by
-from shortlist.sources.tables import ParquetTable
-
 # State that never expires belongs on disk, not on the executors' heaps.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -21,7 +18,6 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_LAST_INCREMENT = "last_increment"
 
 
 class StreamJob(ABC):
@@ -76,24 +72,3 @@ def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     finally:
         for name in unset:
             spark.conf.unset(name)
-
-
-def _is_new(table: ParquetTable, number: int) -> bool:
-    return number > table.version().notes.get(_LAST_INCREMENT, -1)
-
-
-def append_once(table: ParquetTable, rows: DataFrame, number: int) -> None:
-    """Append increment ``number``, unless the table has it."""
-    if _is_new(table, number):
-        table.append(rows, {_LAST_INCREMENT: number})
-
-
-def add_once(table: ParquetTable, counts: DataFrame, key: list[str], number: int) -> None:
-    """Add the counts of increment ``number`` to the table's, unless the table has them."""
-    measures = [name for name in table.schema.names if name not in key]
-    if _is_new(table, number):
-        table.merge(
-            counts,
-            lambda stored, new: sum_by(stored.unionByName(new), key, measures),
-            {_LAST_INCREMENT: number},
-        )

@@ -8,15 +8,16 @@ from shortlist.operators.joins import skew_safe_join
 from shortlist.operators.merges import sum_by
 from shortlist.operators.models import rank_by_ctr, rank_by_views
 from shortlist.schemas import DATE, DOUBLE, INT, LIST_SIZE, LONG, PRODUCT_KEY, TEXT, schema_of
-from shortlist.sources.scratch import cached
 from shortlist.sources.tables import ParquetTable
-from shortlist.streaming.job import StreamJob, add_once
+from shortlist.streaming.job import StreamJob
+from shortlist.streaming.tables import RunningCounts
 
 _AD_TOTALS = schema_of(advertiser_id=TEXT, product_id=TEXT, ad_rows=LONG, click_count=LONG)
 _CTR_LISTS = schema_of(advertiser_id=TEXT, product_id=TEXT, rank=INT, ctr=DOUBLE)
 _DAILY_LISTS = schema_of(
     advertiser_id=TEXT, product_id=TEXT, date=DATE, rank=INT, view_count=LONG
 )
+_LIST_ORDER = ["advertiser_id", "rank"]
 
 
 class LiveTopCtr(StreamJob):
@@ -33,16 +34,16 @@ class LiveTopCtr(StreamJob):
         super().__init__(spark, folder)
         self._advertisers = advertisers
         self._k = k
-        self._totals = ParquetTable(spark, f"{folder}/totals", _AD_TOTALS)
+        totals = ParquetTable(spark, f"{folder}/totals", _AD_TOTALS)
+        self._totals = RunningCounts(totals, PRODUCT_KEY)
         self._lists = ParquetTable(spark, f"{folder}/lists", _CTR_LISTS)
 
     def transform(self, ads: DataFrame) -> DataFrame:
         return events(ads).select(*PRODUCT_KEY, *AD_MEASURES)
 
     def apply(self, increment: DataFrame, number: int) -> None:
-        with cached(sum_by(increment, PRODUCT_KEY, AD_MEASURES)) as counts:
-            add_once(self._totals, counts, PRODUCT_KEY, number)
-            self._lists.merge(counts.select("advertiser_id").distinct(), self._rank_again)
+        counts = self._totals.add(sum_by(increment, PRODUCT_KEY, AD_MEASURES), number)
+        self._lists.merge(counts.select("advertiser_id").distinct(), self._rank_again)
 
     def _rank_again(self, listed: DataFrame, changed: DataFrame) -> DataFrame:
         totals = skew_safe_join(self._totals.read(), changed, ["advertiser_id"], "left_semi")
@@ -68,7 +69,7 @@ class LiveDailyTopProducts(StreamJob):
         super().__init__(spark, folder)
         self._advertisers = advertisers
         self._k = k
-        self._lists = ParquetTable(spark, f"{folder}/lists", _DAILY_LISTS, "date", ["advertiser_id"])
+        self._lists = ParquetTable(spark, f"{folder}/lists", _DAILY_LISTS, "date", _LIST_ORDER)
 
     def transform(self, views: DataFrame) -> DataFrame:
         dated = events(views=views).dropna(subset="date")

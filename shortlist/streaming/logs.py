@@ -6,7 +6,8 @@ from shortlist.jobs.ingest import LogWarehouse
 from shortlist.operators.activity import active_rows
 from shortlist.schemas import LOGS
 from shortlist.sources.tables import ParquetTable
-from shortlist.streaming.job import StreamJob, append_once
+from shortlist.streaming.job import StreamJob
+from shortlist.streaming.tables import AppendedRows
 
 
 class ActiveLog(StreamJob):
@@ -17,16 +18,16 @@ class ActiveLog(StreamJob):
     ) -> None:
         super().__init__(spark, folder)
         self._advertisers = advertisers
-        self._table = ParquetTable(spark, f"{folder}/rows", LOGS[dataset])
+        self._rows = AppendedRows(ParquetTable(spark, f"{folder}/rows", LOGS[dataset]))
 
     def transform(self, log: DataFrame) -> DataFrame:
         return log
 
     def apply(self, increment: DataFrame, number: int) -> None:
-        append_once(self._table, active_rows(increment, self._advertisers), number)
+        self._rows.add(active_rows(increment, self._advertisers), number)
 
     def result(self) -> DataFrame:
-        return self._table.read()
+        return self._rows.read()
 
 
 class FileIngest(StreamJob):

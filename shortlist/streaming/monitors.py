@@ -3,17 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shortlist.operators.activity import AD_MEASURES, MEASURES, count_active, events, only_active
+from shortlist.operators.activity import AD_MEASURES, MEASURES, events, only_active
 from shortlist.operators.calls import LOOKUP_ENDPOINT, hourly_misses, logged_calls
-from shortlist.operators.merges import overlay, sum_by
+from shortlist.operators.merges import sum_by
 from shortlist.operators.serving import stored_lists
 from shortlist.operators.traffic import WEEK, daily_funnel, sliding_click_rates
 from shortlist.schemas import DATE, INT, LONG, PRODUCT_KEY, TEXT, schema_of
 from shortlist.sources.scratch import cached
 from shortlist.sources.tables import ParquetTable
-from shortlist.streaming.job import StreamJob, add_once
+from shortlist.streaming.job import StreamJob
+from shortlist.streaming.tables import RunningCounts
 
 _ADVERTISER_DAY = ["advertiser_id", "date"]
+_PRODUCT_DAY = [*PRODUCT_KEY, "date"]
+_HOUR = ["date", "hour_of_day"]
+
 _ADVERTISER_DAYS = schema_of(advertiser_id=TEXT, date=DATE, ad_rows=LONG, click_count=LONG)
 _PRODUCT_DAYS = schema_of(
     advertiser_id=TEXT, product_id=TEXT, date=DATE, **dict.fromkeys(MEASURES, LONG)
@@ -36,21 +40,17 @@ class SlidingClickRates(StreamJob):
         super().__init__(spark, folder)
         self._advertisers = advertisers
         self._days = days
-        self._daily = ParquetTable(
-            spark, f"{folder}/days", _ADVERTISER_DAYS, "date", ["advertiser_id"]
-        )
+        table = ParquetTable(spark, f"{folder}/days", _ADVERTISER_DAYS)
+        self._daily = RunningCounts(table, _ADVERTISER_DAY, combine=F.max)
 
     def transform(self, ads: DataFrame) -> DataFrame:
         return sum_by(events(ads).dropna(subset="date"), _ADVERTISER_DAY, AD_MEASURES)
 
     def apply(self, increment: DataFrame, number: int) -> None:
-        self._daily.merge(increment, self._update)
-
-    def _update(self, stored: DataFrame, changed: DataFrame) -> DataFrame:
-        return overlay(stored, only_active(changed, self._advertisers), _ADVERTISER_DAY)
+        self._daily.add(increment, number)
 
     def result(self) -> DataFrame:
-        return sliding_click_rates(self._daily.read(), self._days)
+        return sliding_click_rates(only_active(self._daily.read(), self._advertisers), self._days)
 
 
 class DailyFunnel(StreamJob):
@@ -63,7 +63,8 @@ class DailyFunnel(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, advertisers: DataFrame) -> None:
         super().__init__(spark, folder)
         self._advertisers = advertisers
-        self._counts = ParquetTable(spark, f"{folder}/counts", _PRODUCT_DAYS, "date", PRODUCT_KEY)
+        table = ParquetTable(spark, f"{folder}/counts", _PRODUCT_DAYS, "date", ["advertiser_id"])
+        self._counts = RunningCounts(table, _PRODUCT_DAY)
 
     def transform(self, ads: DataFrame, views: DataFrame) -> DataFrame:
         # Other ad rows only add to their advertiser's total, so they share one row per day.
@@ -71,11 +72,10 @@ class DailyFunnel(StreamJob):
         return events(ads, views).dropna(subset="date").withColumn("product_id", product)
 
     def apply(self, increment: DataFrame, number: int) -> None:
-        counts = count_active(increment, self._advertisers, ["product_id", "date"])
-        add_once(self._counts, counts, [*PRODUCT_KEY, "date"], number)
+        self._counts.add(sum_by(increment, _PRODUCT_DAY, MEASURES), number)
 
     def result(self) -> DataFrame:
-        return daily_funnel(self._counts.read())
+        return only_active(daily_funnel(self._counts.read()), self._advertisers)
 
 
 class LookupMonitor(StreamJob):
@@ -84,7 +84,7 @@ class LookupMonitor(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, store: DataFrame) -> None:
         super().__init__(spark, folder)
         self._store = store
-        self._hours = ParquetTable(spark, f"{folder}/hours", _HOURS)
+        self._hours = RunningCounts(ParquetTable(spark, f"{folder}/hours", _HOURS), _HOUR)
 
     def transform(self, requests: DataFrame) -> DataFrame:
         return logged_calls(requests, LOOKUP_ENDPOINT).dropDuplicates(["request_id"])
@@ -94,7 +94,7 @@ class LookupMonitor(StreamJob):
             # Naming the days lets the scan of the store skip all others.
             days = [row.date for row in increment.select("date").distinct().collect()]
             lists = stored_lists(self._store.where(F.col("date").isin(days)))
-            add_once(self._hours, hourly_misses(increment, lists), ["date", "hour_of_day"], number)
+            self._hours.add(hourly_misses(increment, lists), number)
 
     def result(self) -> DataFrame:
         return self._hours.read().withColumn("miss_rate", F.col("miss_count") / F.col("call_count"))

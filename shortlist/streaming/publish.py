@@ -5,10 +5,11 @@ from pyspark.sql.types import StructType
 
 from shortlist.operators.staged import check_lines, last_per_key, rejected_lines, sound_rows
 from shortlist.schemas import LONG, RECOMMENDATIONS, TEXT, schema_of
-from shortlist.sources.scratch import cached
+from shortlist.session import side_by_side
 from shortlist.sources.store import LOOKUP_ORDER
 from shortlist.sources.tables import ParquetTable
-from shortlist.streaming.job import StreamJob, append_once
+from shortlist.streaming.job import StreamJob
+from shortlist.streaming.tables import AppendedRows
 
 _LINE = schema_of(source=TEXT, line_id=LONG, batch_id=LONG)
 _AS_DELIVERED = schema_of(
@@ -16,6 +17,10 @@ _AS_DELIVERED = schema_of(
 )
 
 
+def _newest(stored: DataFrame, new: DataFrame) -> DataFrame:
+    return last_per_key(stored.unionByName(new))
+
+
 class LivePublisher(StreamJob):
     """Keeps a store in which every key has its newest score, in any order of arrival.
 
@@ -28,18 +33,19 @@ class LivePublisher(StreamJob):
         self._store = ParquetTable(
             spark, f"{folder}/store", StructType([*RECOMMENDATIONS, *_LINE]), "date", LOOKUP_ORDER
         )
-        self._rejected = ParquetTable(
-            spark, f"{folder}/rejected", StructType([*_LINE, *_AS_DELIVERED])
+        self._rejected = AppendedRows(
+            ParquetTable(spark, f"{folder}/rejected", StructType([*_LINE, *_AS_DELIVERED]))
         )
 
     def transform(self, staged_ctr: DataFrame, staged_views: DataFrame) -> DataFrame:
         return check_lines(staged_ctr, staged_views)
 
     def apply(self, increment: DataFrame, number: int) -> None:
-        with cached(increment):
-            append_once(self._rejected, rejected_lines(increment), number)
-            sound = sound_rows(increment)
-            self._store.merge(sound, lambda stored, new: last_per_key(stored.unionByName(new)))
+        side_by_side(
+            self.spark,
+            lambda: self._rejected.add(rejected_lines(increment), number),
+            lambda: self._store.merge(sound_rows(increment), _newest),
+        )
 
     def result(self) -> DataFrame:
         return self._store.read().select(RECOMMENDATIONS.names)

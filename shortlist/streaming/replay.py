@@ -1,8 +1,11 @@
-"""Running a streaming job over stored tables, to try it on past data or to check it against them."""
+"""Running a streaming job over stored tables, to try it on past data before it goes live."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shortlist.session import side_by_side
 from shortlist.sources.files import Folder
 from shortlist.sources.scratch import scratch_folder
 from shortlist.streaming.job import StreamJob
@@ -15,17 +18,23 @@ def replay(job: StreamJob, *tables: DataFrame, increments: int = 3) -> DataFrame
     and restarted from its checkpoint between increments.
     """
     spark = job.spark
-    root = Folder(spark, scratch_folder(spark, "replay"))
-    turn = F.pmod(F.monotonically_increasing_id(), F.lit(increments))
-    streams = []
-    for index, table in enumerate(tables):
-        dealt = table.withColumn("increment", turn)
-        dealt.write.partitionBy("increment").parquet(f"{root.uri}/waiting/{index}")
-        streams.append(spark.readStream.schema(table.schema).parquet(f"{root.uri}/landed/{index}/*"))
-
+    folders = side_by_side(spark, *(partial(_deal_out, table, increments) for table in tables))
+    streams = [
+        spark.readStream.schema(table.schema).parquet(f"{folder.uri}/landed/*")
+        for table, folder in zip(tables, folders)
+    ]
     for number in range(increments):
-        for index in range(len(tables)):
-            if root.has(f"waiting/{index}/increment={number}"):
-                root.rename(f"waiting/{index}/increment={number}", f"landed/{index}/{number}")
+        for folder in folders:
+            if folder.has(f"waiting/increment={number}"):
+                folder.rename(f"waiting/increment={number}", f"landed/{number}")
         job.catch_up(*streams)
     return job.result()
+
+
+def _deal_out(table: DataFrame, increments: int) -> Folder:
+    """A scratch folder in which each increment of the table waits for its turn."""
+    spark = table.sparkSession
+    folder = Folder(spark, scratch_folder(spark, "replay"))
+    dealt = table.withColumn("increment", F.monotonically_increasing_id() % increments)
+    dealt.write.partitionBy("increment").parquet(f"{folder.uri}/waiting")
+    return folder

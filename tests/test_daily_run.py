@@ -179,11 +179,11 @@ def test_history_sees_events_from_the_next_day_for_as_long_as_asked(inputs, tmp_
 
 def test_totals_count_a_load_once_and_feed_the_models(spark, inputs, tmp_path):
     def merge(load, ads, views):
-        return ProductTotals(spark, str(tmp_path / "t")).merge(load, ads, views, inputs.advertisers)
+        return ProductTotals(spark, str(tmp_path / "t")).merge(load, ads, views)
 
     assert merge(7, inputs.ads, inputs.views.limit(0))
     assert merge(3, inputs.ads.limit(0), inputs.views)
     assert not merge(7, inputs.ads, inputs.views)
-    totals = ProductTotals(spark, str(tmp_path / "t")).read()
+    totals = ProductTotals(spark, str(tmp_path / "t")).read(inputs.advertisers)
     assert rows_of(model_lists(totals, totals, k=2)) == bag(*LISTS)
     assert rows_of(totals, "last_load") == bag((3,), *[(7,)] * 4)

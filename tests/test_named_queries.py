@@ -19,9 +19,12 @@ STATEMENTS = {
     runs.daily_recommendation_run: runs.STORE_AFTER_DAILY_RUN_SQL,
     runs.daily_run_from_raw_files: runs.LISTS_FROM_DELIVERIES_SQL,
     runs.daily_run_restart: runs.LISTS_OF_ONE_RUN_SQL,
+    runs.daily_run_in_one_plan: runs.LISTS_OF_ONE_RUN_SQL,
+    runs.daily_run_from_totals: runs.LISTS_OF_ONE_RUN_SQL,
     runs.manual_rerun: runs.DAY_AFTER_RERUN_SQL,
     runs.catchup_backfill: runs.LISTS_FOR_EVERY_DAY_SQL,
     runs.catchup_resume: runs.LISTS_FOR_MISSING_DAYS_SQL,
+    runs.catchup_over_stored_days: runs.STORE_AFTER_CATCH_UP_SQL,
     runs.backfill_point_in_time: runs.POINT_IN_TIME_LISTS_SQL,
     runs.backfill_trailing_week: runs.TRAILING_WEEK_LISTS_SQL,
     runs.backfill_as_delivered: runs.LISTS_AS_DELIVERED_SQL,
@@ -38,6 +41,7 @@ STATEMENTS = {
     rankings.unadvertised_products: rankings.UNADVERTISED_PRODUCTS_SQL,
     rankings.view_concentration: rankings.VIEW_CONCENTRATION_SQL,
     rankings.model_backtest: rankings.MODEL_BACKTEST_SQL,
+    rankings.list_size_curve: rankings.CLICKS_BY_LIST_SIZE_SQL,
     rankings.ranked_lists: rankings.RANKED_LISTS_SQL,
     rankings.stamped_view_counts: rankings.STAMPED_VIEW_COUNTS_SQL,
     rankings.united_results: rankings.UNITED_RESULTS_SQL,
@@ -47,6 +51,8 @@ STATEMENTS = {
     logs.export_log_by_date: logs.AD_LOG_AS_CSV_SQL,
     logs.log_head: logs.LOG_HEAD_SQL,
     logs.log_quality_profile: logs.QUALITY_PROFILE_SQL,
+    logs.misspelled_advertisers: logs.MISSPELLED_ADVERTISERS_SQL,
+    logs.overlong_id_risks: logs.OVERLONG_CONTENDERS_SQL,
     logs.advertiser_daily_report: logs.DAILY_REPORT_SQL,
     logs.traffic_rollup: logs.TRAFFIC_ROLLUP_SQL,
     logs.click_spike_days: logs.CLICK_SPIKES_SQL,

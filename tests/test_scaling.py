@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shortlist.operators import serving
-from shortlist.operators.deliveries import LARGE_FILE_BYTES, read_records
+from shortlist.operators.deliveries import LARGE_FILE_BYTES, read_lines, records
 from shortlist.operators.joins import fits_broadcast, skew_safe_join
 from shortlist.operators.ranks import rank_all, top_k
 from shortlist.plans import rankings
@@ -36,7 +36,7 @@ def many(spark):
 def test_a_sliced_join_equals_the_plain_one(spark, many, how):
     few = frame(spark, "key long, tag string", [(0, "a"), (0, "b"), (3, "c"), (None, "d")])
     with settings(spark, NO_BROADCASTS):
-        sliced = rows_of(skew_safe_join(many, few, ["key"], how, rows_per_slice=50))
+        sliced = rows_of(skew_safe_join(many, few, ["key"], how, min_slice_rows=50))
     assert sliced == rows_of(many.join(few, "key", how))
 
 
@@ -47,7 +47,7 @@ def test_a_sliced_join_spreads_identical_rows(spark, many):
     few = spark.range(101).toDF("key")
     with settings(spark, {**NO_BROADCASTS, **KEEP_PARTITIONS}):
         assert largest_share(many.join(few, "key")) > 0.5
-        assert largest_share(skew_safe_join(many, few, ["key"], rows_per_slice=100)) < 0.25
+        assert largest_share(skew_safe_join(many, few, ["key"], min_slice_rows=100)) < 0.25
 
 
 def test_broadcasts_follow_the_sessions_limit(spark, small_dir):
@@ -108,7 +108,8 @@ def test_the_lines_of_a_large_file_are_parsed_by_many_tasks(spark):
     body = "advertiser_id,product_id,date\n" + line * count
     files = frame(spark, "log_files", [("big", "product_views", datetime(2024, 12, 2), body)])
     with settings(spark, KEEP_PARTITIONS):
-        per_task = dict(read_records(files).groupBy(F.spark_partition_id()).count().collect())
+        parsed = records(read_lines(files))
+        per_task = dict(parsed.groupBy(F.spark_partition_id()).count().collect())
     assert sum(per_task.values()) == count and max(per_task.values()) < count / 4
 
 

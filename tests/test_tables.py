@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shortlist.schemas import PRODUCT_VIEWS
-from shortlist.sources.tables import ConcurrentWriteError, ParquetTable
+from shortlist.sources.commits import ConcurrentWriteError
+from shortlist.sources.tables import ParquetTable
 from tests.building import bag, dec, frame, rows_of
 
 FIRST, SECOND, THIRD = ("A", "p", dec(1)), ("A", "q", dec(2)), ("B", "r", dec(2))
