@@ -32,6 +32,11 @@ class DayEffects(Fitted):
 
     factors: DataFrame
 
+    def save_findings(self, folder: str) -> None:
+        """Write the table ``factors`` beside the report."""
+        self.factors.write.parquet(f"{folder}/factors")
+        super().save_findings(folder)
+
 
 def _click_shares(products: DataFrame, factors: np.ndarray) -> np.ndarray:
     """The sum over products of clicks * s * s', where s is their expected split over the days.
@@ -112,7 +117,8 @@ def fit_day_effects(
     if rows.any():
         factors *= rows.sum() / (rows @ factors)
 
-    exposure = sum(F.col("rows_by_day")[day] * factor for day, factor in enumerate(factors.tolist()))
+    shown = F.col("rows_by_day")
+    exposure = sum(shown[day] * factor for day, factor in enumerate(factors.tolist()))
     rate = F.when(F.col("click_count") > 0, F.col("click_count") / exposure).otherwise(0.0)
     table = pa.table({"date": span.days(), "factor": factors}).filter(rows > 0)
     return DayEffects(

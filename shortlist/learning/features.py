@@ -4,6 +4,7 @@ Models learn on the period just before the test period and then predict the test
 the same features, moved on by one period. No test row reaches a feature or a training label.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -11,13 +12,11 @@ from pyspark.sql import functions as F
 
 from shortlist.functions.dates import DateSpan
 from shortlist.functions.rates import smoothed_click_rate
-from shortlist.operators.activity import AD_MEASURES, MEASURES, active_groups
+from shortlist.operators.activity import active_groups
 from shortlist.operators.joins import skew_safe_join
-from shortlist.operators.merges import sum_by
 from shortlist.schemas import PRODUCT_KEY
 from shortlist.sources.scratch import materialize
 
-VOLUMES = ["ad_rows", "view_count"]
 # An event's weight in a decayed volume halves after each of these numbers of days.
 HALF_LIFE_DAYS = {"fast": 2, "slow": 7}
 
@@ -39,70 +38,81 @@ _MAX_MISSED_EVENTS = 8
 class History:
     """One row per product for each of the two periods.
 
-    Each of ``MEASURES`` is there as its total before the period, as ``last_<measure>`` for the
-    period before, and as the label ``next_<measure>`` for the period itself.
+    Each measure is there as its total before the period, with ``advertiser_`` and ``market_``
+    before its name for the wider totals, and as the label ``next_<measure>`` for the period
+    itself. A trended measure also has ``last_<measure>`` for the period before, and what
+    :func:`volume_features` needs.
     """
 
     training: DataFrame
     test: DataFrame
 
 
-def product_history(events: DataFrame, advertisers: DataFrame, test: DateSpan) -> History:
+def product_history(
+    events: DataFrame,
+    advertisers: DataFrame,
+    test: DateSpan,
+    measures: Sequence[str],
+    trended: Sequence[str] = (),
+) -> History:
     """Build both periods' rows in one aggregation of ``events``. Undated rows never count."""
     periods = [test.previous(), test]
     events = events.where(F.col("date") <= test.last)
-    sums = events.groupBy(PRODUCT_KEY).agg(F.array(*map(_product_sums, periods)).alias("periods"))
+    per_period = F.array(*(_product_sums(period, measures, trended) for period in periods))
+    sums = events.groupBy(PRODUCT_KEY).agg(per_period.alias("periods"))
     products = materialize(
         active_groups(sums, advertisers, events).select(*PRODUCT_KEY, F.inline("periods")),
         "product-history",
     )
-    market_rates = {
-        start: (clicks + 0.5) / (ad_rows + 1)
-        for start, ad_rows, clicks in sum_by(products, ["start"], AD_MEASURES).collect()
-    }
-
-    def rows_for(period: DateSpan) -> DataFrame:
-        rows = products.where(F.col("start") == period.first)
-        owners = rows.groupBy("advertiser_id").agg(*_advertiser_sums(len(period)))
-        joined = skew_safe_join(rows, owners, ["advertiser_id"])
-        return joined.withColumn("market_rate", F.lit(market_rates.get(period.first, 0.5)))
-
-    return History(*map(rows_for, periods))
+    owner_sums = [F.sum(name).alias(f"advertiser_{name}") for name in measures]
+    owner_signs = [sign for name in trended for sign in _start_and_stop_signs(name, len(test))]
+    owners = materialize(
+        products.groupBy("start", "advertiser_id").agg(*owner_sums, *owner_signs),
+        "advertiser-history",
+    )
+    market_sums = [F.sum(f"advertiser_{name}").alias(f"market_{name}") for name in measures]
+    # The market has one row per period.
+    market = F.broadcast(owners.groupBy("start").agg(*market_sums))
+    rows = skew_safe_join(products, owners, ["start", "advertiser_id"]).join(market, "start")
+    return History(*(rows.where(F.col("start") == period.first) for period in periods))
 
 
-def _product_sums(period: DateSpan) -> Column:
+def _product_sums(period: DateSpan, measures: Sequence[str], trended: Sequence[str]) -> Column:
     """A product's aggregates for one period, where ``age`` is 1 on the day before it."""
     days, age = len(period), F.datediff(F.lit(period.first), "date")
-    before = age > 0
-    spans = {"": before, "last_": age.between(1, days), "next_": age.between(1 - days, 0)}
-    sums = [
-        F.sum(inside.cast("int") * F.col(name)).alias(prefix + name)
-        for prefix, inside in spans.items()
-        for name in MEASURES
-    ]
-    for speed, half_life in HALF_LIFE_DAYS.items():
-        halvings = F.least(((age - 1) / half_life).cast("int"), F.lit(_WEIGHT_BITS + 1))
-        unit = 2**_WEIGHT_BITS
-        weight = F.when(before, F.call_function("shiftright", F.lit(unit), halvings)).otherwise(0)
-        sums += [(F.sum(weight * F.col(name)) / unit).alias(f"{speed}_{name}") for name in VOLUMES]
-    for name in VOLUMES:
-        seen = F.when(age.between(1, 2 * days) & (F.col(name) > 0), age)
-        sums += [F.min(seen).alias(f"newest_{name}"), F.max(seen).alias(f"oldest_{name}")]
-    return F.struct(F.lit(period.first).alias("start"), *sums)
+    before, during, just_before = age > 0, age.between(1 - days, 0), age.between(1, days)
 
+    def total(value: Column, included: Column) -> Column:
+        return F.sum(F.when(included, value).otherwise(0))
 
-def _advertiser_sums(days: int) -> list[Column]:
-    """Aggregates over an advertiser's products: its click counts, and signs of a start or stop."""
-    sums = [F.sum(name).alias(f"advertiser_{name}") for name in ("ad_rows", "click_count")]
-    for name in VOLUMES:
-        silent_days = F.least(F.min(f"newest_{name}") - 1, F.lit(days))
-        known_days = F.least(F.max(f"oldest_{name}"), F.lit(days))
-        daily_volume = (F.sum(f"last_{name}") + 1) / F.greatest(known_days - silent_days, F.lit(1))
-        sums += [
-            F.least(silent_days * daily_volume, F.lit(_MAX_MISSED_EVENTS)).alias(f"missed_{name}"),
-            F.log(days / known_days).alias(f"ramp_{name}"),
-        ]
-    return sums
+    def decayed(name: str, half_life: int) -> Column:
+        halvings = F.least(((age - 1) / half_life).cast("int"), F.lit(_WEIGHT_BITS + 1))
+        weight = F.call_function("shiftright", F.lit(2**_WEIGHT_BITS), halvings)
+        return total(weight * F.col(name), before) / 2**_WEIGHT_BITS
+
+    sums = {}
+    for name in measures:
+        sums[name] = total(F.col(name), before)
+        sums[f"next_{name}"] = total(F.col(name), during)
+    for name in trended:
+        seen = F.when(age.between(1, 2 * days) & (F.col(name) > 0), age)
+        sums[f"last_{name}"] = total(F.col(name), just_before)
+        sums[f"newest_{name}"], sums[f"oldest_{name}"] = F.min(seen), F.max(seen)
+        for speed, half_life in HALF_LIFE_DAYS.items():
+            sums[f"{speed}_{name}"] = decayed(name, half_life)
+    named = (column.alias(name) for name, column in sums.items())
+    return F.struct(F.lit(period.first).alias("start"), *named)
+
+
+def _start_and_stop_signs(name: str, days: int) -> list[Column]:
+    """Aggregates over an advertiser's products that show whether it just stopped or started."""
+    silent_days = F.least(F.min(f"newest_{name}") - 1, F.lit(days))
+    known_days = F.least(F.max(f"oldest_{name}"), F.lit(days))
+    daily_volume = (F.sum(f"last_{name}") + 1) / F.greatest(known_days - silent_days, F.lit(1))
+    return [
+        F.least(silent_days * daily_volume, F.lit(_MAX_MISSED_EVENTS)).alias(f"missed_{name}"),
+        F.log(days / known_days).alias(f"ramp_{name}"),
+    ]
 
 
 def log_volume(column: str) -> Column:
@@ -111,15 +121,20 @@ def log_volume(column: str) -> Column:
 
 
 def volume_features(measure: str) -> list[Column]:
-    """What predicts one of ``VOLUMES``: level, trend, and the advertiser stopping or starting."""
+    """What predicts a trended measure: level, trend, and the advertiser stopping or starting."""
     level = log_volume(f"slow_{measure}")
     trend = log_volume(f"fast_{measure}") - level
     return [level, trend, F.col(f"missed_{measure}"), F.col(f"ramp_{measure}")]
 
 
+def market_rate() -> Column:
+    """The click rate of all advertisers so far, kept strictly between 0 and 1."""
+    return (F.col("market_click_count") + 0.5) / (F.col("market_ad_rows") + 1)
+
+
 def advertiser_rate() -> Column:
     """The advertiser's click rate so far, shrunk towards the market's."""
-    clicks = F.col("advertiser_click_count") + MARKET_PRIOR_ROWS * F.col("market_rate")
+    clicks = F.col("advertiser_click_count") + MARKET_PRIOR_ROWS * market_rate()
     return clicks / (F.col("advertiser_ad_rows") + MARKET_PRIOR_ROWS)
 
 

@@ -7,13 +7,14 @@ from shortlist.functions.dates import DateSpan
 from shortlist.learning.features import (
     advertiser_rate,
     log_volume,
+    market_rate,
     product_history,
     product_rate,
     volume_features,
 )
 from shortlist.learning.regression import fit_linear_predictor
 from shortlist.learning.results import Fitted
-from shortlist.operators.activity import events
+from shortlist.operators.activity import MEASURES, events
 from shortlist.operators.evaluation import discounted_gain
 from shortlist.operators.models import model_scores, rank_by_each
 from shortlist.schemas import LIST_SIZE, PRODUCT_KEY
@@ -36,11 +37,11 @@ def predict_clicks(
 
     The report compares its log loss with that of always predicting the earlier click share.
     """
-    history = product_history(events(ads, views), advertisers, test)
+    history = product_history(events(ads, views), advertisers, test, MEASURES)
     product, advertiser = _log_odds(product_rate()), _log_odds(advertiser_rate())
     features = [
         product - advertiser,
-        advertiser - _log_odds(F.col("market_rate")),
+        advertiser - _log_odds(market_rate()),
         log_volume("ad_rows"),
         log_volume("view_count"),
     ]
@@ -53,7 +54,7 @@ def predict_clicks(
         F.col("next_ad_rows").alias("test_rows"),
         F.col("next_click_count").alias("test_clicks"),
         (1 / (1 + F.exp(-bounded))).alias("p_click"),
-        "market_rate",
+        market_rate().alias("market_rate"),
     )
 
     def log_loss(chance: str) -> Column:
@@ -73,7 +74,8 @@ def forecast_views(views: DataFrame, advertisers: DataFrame, test: DateSpan) ->
     The forecast is the median of the fitted Poisson distribution, which minimizes absolute
     error. The report compares that error with the one of repeating the previous period.
     """
-    history = product_history(events(views=views), advertisers, test)
+    viewed = ["view_count"]
+    history = product_history(events(views=views), advertisers, test, viewed, trended=viewed)
     known = F.col("view_count") > 0
     log_mean = fit_linear_predictor(
         history.training.where(known),
@@ -105,7 +107,8 @@ def learn_lists(
 
     The report gives the discounted clicks caught by these lists and by both fixed models.
     """
-    history = product_history(events(ads, views), advertisers, test)
+    volumes = ["ad_rows", "view_count"]
+    history = product_history(events(ads, views), advertisers, test, MEASURES, trended=volumes)
     known = F.col("ad_rows") + F.col("view_count") > 0
     log_clicks = fit_linear_predictor(
         history.training.where(known),

@@ -1,9 +1,14 @@
 """What a fit hands back."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from shortlist.sources.files import Folder
+
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Fitted:
@@ -11,3 +16,9 @@ class Fitted:
 
     rows: DataFrame
     report: dict[str, float | int | bool | None]
+
+    def save_findings(self, folder: str) -> None:
+        """Write the report to ``report.json`` and log it, as a warning if the fit is unsettled."""
+        Folder(self.rows.sparkSession, folder).write_json("report.json", self.report)
+        level = logging.INFO if self.report.get("converged", True) else logging.WARNING
+        log.log(level, "%s/report.json: %s", folder, self.report)

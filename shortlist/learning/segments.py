@@ -11,28 +11,27 @@ from shortlist.operators.activity import event_counts, only_active
 from shortlist.sources.scratch import materialize
 
 SEGMENTS = 5
-# K-means can end with an empty segment. It then starts over with the next seed.
+# K-means can end with an empty segment, or leave over half of the variance unexplained. It then
+# starts over with the next seed.
 _MAX_STARTS = 8
+_MAX_UNEXPLAINED = 0.5
 
 
-def _cluster(points: DataFrame, segments: int, seed: int) -> KMeansModel:
-    """K-means with as many filled segments as there are different points for."""
-    possible = None
+def _cluster(points: DataFrame, variance: float, segments: int, seed: int) -> KMeansModel:
+    """The best k-means found, with as many filled segments as there are different points for."""
+
+    def filled(model: KMeansModel) -> int:
+        return sum(size > 0 for size in model.summary.clusterSizes)
+
+    possible = len(points.select("ad_rows", "view_count", "ctr").distinct().take(segments))
+    kmeans = KMeans(k=segments, maxIter=100, tol=1e-3, predictionCol="segment")
+    models = []
     for start in range(_MAX_STARTS):
-        model = KMeans(
-            k=segments,
-            seed=seed + start,
-            initSteps=2 + start,
-            maxIter=100,
-            tol=1e-3,
-            predictionCol="segment",
-        ).fit(points)
-        filled = sum(size > 0 for size in model.summary.clusterSizes)
-        if filled < segments and possible is None:
-            possible = points.select("ad_rows", "view_count", "ctr").distinct().count()
-        if filled in (segments, possible):
-            break
-    return model
+        model = kmeans.setSeed(seed + start).setInitSteps(2 + start).fit(points)
+        if filled(model) == possible and model.summary.trainingCost <= _MAX_UNEXPLAINED * variance:
+            return model
+        models.append(model)
+    return min(models, key=lambda model: (-filled(model), model.summary.trainingCost))
 
 
 def segment_advertisers(
@@ -66,9 +65,10 @@ def segment_advertisers(
         return Fitted(totals.withColumn("segment", F.lit(0)), report)
 
     points = totals.withColumn("features", array_to_vector(F.array(*varying)))
-    model = _cluster(points, segments, seed)
+    variance = count * len(varying)
+    model = _cluster(points, variance, segments, seed)
     report = {
         "iterations": model.summary.numIter,
-        "unexplained_variance": model.summary.trainingCost / (count * len(varying)),
+        "unexplained_variance": model.summary.trainingCost / variance,
     }
     return Fitted(model.transform(points).drop("features"), report)

@@ -13,6 +13,7 @@ from shortlist.functions.dates import parse_iso_day
 from shortlist.operators.columns import evaluated_once
 from shortlist.operators.joins import skew_safe_join
 from shortlist.schemas import ADS_VIEWS, LOGS
+from shortlist.session import estimated_bytes
 from shortlist.sources.scratch import materialize
 
 BAD_HEADER = "bad_header"
@@ -24,7 +25,9 @@ PLACE = ["file_key", "line_no", "dataset"]
 # The ad log's columns include those of the site log.
 RECORD = ADS_VIEWS.names
 
-# The lines of a file above this size are parsed by many tasks instead of the one that read it.
+# The lines of a large file are parsed by many tasks instead of the one that read it. Between
+# these two sizes, a file is large if it is more than one core's share of all files.
+_SMALL_FILE_BYTES = 256 * 2**10
 LARGE_FILE_BYTES = 8 * 2**20
 
 
@@ -57,6 +60,8 @@ def _numbered_lines(files: DataFrame) -> DataFrame:
         F.when(F.array_contains("needed", name), F.array_position("names", name).cast("int") - 1)
         for name in RECORD
     ]
+    core_share = estimated_bytes(files) // files.sparkSession.sparkContext.defaultParallelism
+    size_limit = min(max(core_share, _SMALL_FILE_BYTES), LARGE_FILE_BYTES)
     readable = F.when(accepted, F.col("lines")).otherwise(F.array("header"))
     bound = _open_files(files).select(
         *FILE,
@@ -64,7 +69,7 @@ def _numbered_lines(files: DataFrame) -> DataFrame:
         accepted.alias("accepted"),
         F.size("names").alias("width"),
         F.array(*positions).alias("positions"),
-        (F.octet_length("body") > LARGE_FILE_BYTES).alias("is_large"),
+        (F.octet_length("body") > size_limit).alias("is_large"),
         readable.alias("lines"),
     )
     # A file has at least one line. For the plain generator, Spark would split it again to check.

@@ -93,7 +93,8 @@ def rank_by_both(
         return ranked.select(*PRODUCT_KEY, *by, *labels)
 
     by_ctr = labelled(rank_by_ctr(ad_counts, k, by), TOP_CTR, "ctr")
-    return by_ctr.unionByName(labelled(rank_by_views(view_counts, k, by), TOP_PRODUCT, "view_count"))
+    by_views = labelled(rank_by_views(view_counts, k, by), TOP_PRODUCT, "view_count")
+    return by_ctr.unionByName(by_views)
 
 
 def model_lists(

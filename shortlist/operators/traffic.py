@@ -55,7 +55,7 @@ def sliding_click_rates(daily: DataFrame, days: int = WEEK) -> DataFrame:
 
 
 def daily_funnel(product_days: DataFrame) -> DataFrame:
-    """From counts per product and day: those per advertiser, and its products viewed and clicked."""
+    """Sum counts per product and day to advertisers, and count the products viewed and clicked."""
     both = (F.col("view_count") > 0) & (F.col("click_count") > 0)
     flagged = product_days.withColumn("viewed_and_clicked", both.cast("int"))
     measures = ["view_count", *AD_MEASURES, "viewed_and_clicked"]

@@ -86,7 +86,8 @@ staged AS (
     SELECT 'staged_views', line_id, batch_id, advertiser_id, product_id, view_count, date, model
     FROM staged_views),
 trimmed AS (
-    SELECT *, trim(score_text, ' ') AS number, regexp_extract(trim(date_text, ' '), '^[^ T]*') AS day
+    SELECT *, trim(score_text, ' ') AS number,
+           regexp_extract(trim(date_text, ' '), '^[^ T]*') AS day
     FROM staged),
 parsed AS (
     SELECT *,
@@ -109,7 +110,8 @@ checked AS (
     FROM parsed),
 valid AS (SELECT * FROM checked WHERE reason IS NULL OR reason = 'too_long'),
 committed_rows AS (
-    SELECT * FROM valid WHERE batch_id NOT IN (SELECT batch_id FROM valid WHERE reason IS NOT NULL))"""
+    SELECT * FROM valid
+    WHERE batch_id NOT IN (SELECT batch_id FROM valid WHERE reason IS NOT NULL))"""
 
 
 def last_rows(source: str) -> str:

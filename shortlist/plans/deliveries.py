@@ -10,7 +10,12 @@ from shortlist.sources.scratch import scratch_folder, write_and_reread
 
 
 def ingest_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of both typed logs after all deliveries were loaded."""
+    """Load the raw CSV deliveries into one typed table per log, and return their records.
+
+    Producers differ, so each file is bound by its own header, and ids stay text exactly as
+    written. A record keeps its file and line, unreadable input goes to a quarantine, and loading
+    a file again adds nothing.
+    """
     warehouse = LogWarehouse(spark, scratch_folder(spark, "warehouse"))
     warehouse.load(Inputs(spark, data_dir).log_files)
     return warehouse.records()
@@ -20,7 +25,11 @@ DELIVERED_RECORDS_SQL = f"WITH {DELIVERED_LINES} SELECT * EXCLUDE (landed_at) FR
 
 
 def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files and lines that cannot be read, as written to a quarantine folder."""
+    """Write the files and lines that cannot be read to a quarantine, and return them from there.
+
+    Each has its place, text and reason, so that its producer can fix it: ``bad_header`` for a
+    whole file, ``bad_quoting`` or ``too_many_fields`` for a line.
+    """
     rejected = deliveries.rejections(deliveries.read_lines(Inputs(spark, data_dir).log_files))
     return write_and_reread(rejected, f"{scratch_folder(spark, 'report')}/quarantine")
 
@@ -35,7 +44,11 @@ FROM data_lines WHERE accepted AND (fields IS NULL OR len(fields) > len(names))"
 
 
 def log_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per delivered file: schema drift, size, and whether it repeats an earlier file."""
+    """Check each delivered file for missing or extra columns, emptiness and repeated delivery.
+
+    A file sent again under a new name would count twice, so ``copy_of`` names the earliest file
+    of its log with the same content. Run this before loading.
+    """
     return deliveries.audit_files(Inputs(spark, data_dir).log_files)
 
 
@@ -51,7 +64,11 @@ FROM headers h"""
 
 
 def late_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per log and landing day, how many records came how many days late."""
+    """Count records and files per log, landing day and number of days that they came late.
+
+    A record cannot be in a run before it lands, so this shows which runs missed how much. Records
+    without a usable date have a null delay.
+    """
     return deliveries.delivery_delays(Inputs(spark, data_dir).log_files)
 
 

@@ -1,7 +1,5 @@
 """Approximate answers and fitted models. Their results are bounded or measured, not fixed."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from shortlist.functions.dates import DateSpan
@@ -14,70 +12,94 @@ from shortlist.learning.shrinkage import shrink_click_rates
 from shortlist.operators import sketches
 from shortlist.operators.activity import active_product_counts
 from shortlist.plans.defaults import LAST_WEEK, SCHEDULE
-from shortlist.sources.files import Folder
 from shortlist.sources.inputs import Inputs
 from shortlist.sources.scratch import scratch_folder
 
-log = logging.getLogger(__name__)
-
 
 def _reported(fitted: Fitted, model: str) -> DataFrame:
     """The model's rows, after its report went to the log and to a scratch folder."""
-    spark = fitted.rows.sparkSession
-    log.info("%s: %s", model, fitted.report)
-    Folder(spark, scratch_folder(spark, model)).write_json("report.json", fitted.report)
+    fitted.save_findings(scratch_folder(fitted.rows.sparkSession, model))
     return fitted.rows
 
 
 def approx_catalog_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many products each advertiser has in ads, on its site and in all."""
+    """Estimate how many products each active advertiser has in ads, on its site and in all.
+
+    Sketches replace a shuffle of every product id. Their standard error is about 1.6%.
+    """
     inputs = Inputs(spark, data_dir)
     return sketches.catalog_sizes(inputs.ads, inputs.views, inputs.advertisers)
 
 
 def approx_weekly_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many advertisers and products each model served in the week up to each date."""
+    """Estimate how many advertisers and products each model served in the week up to each date.
+
+    One small summary per date and model is stored, and weeks are answered from those alone, so
+    the figures outlive the store's retention. Their standard error is about 0.8%.
+    """
     store = Inputs(spark, data_dir).recommendations
     return sketches.trailing_reach(summarize_reach(store, scratch_folder(spark, "reach")).read())
 
 
 def approx_top_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The products that take 2% or more of their advertiser's views."""
+    """Find the products that dominate each active advertiser's views, in bounded memory.
+
+    Every product with 2% of the views is reported and none with under 1%, however large the
+    catalog. Estimates are off by at most 0.5% of the advertiser's views.
+    """
     inputs = Inputs(spark, data_dir)
     return sketches.dominant_products(inputs.views, inputs.advertisers)
 
 
 def approx_metric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median and upper quantiles of the stored metrics per day and model."""
+    """Approximate the median and upper quantiles of the stored metrics per day and model.
+
+    A drift in a model's scores shows here before anybody looks at single lists. Only finite
+    metrics count.
+    """
     return sketches.metric_quantiles(Inputs(spark, data_dir).recommendations)
 
 
 def ctr_shrinkage_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every product's click rate, shrunk towards a prior fitted to all products."""
+    """Fit one beta prior to all products' clicks, and shrink each product's rate towards it.
+
+    A rarely shown product ends up near the market's rate and an often shown one near its own,
+    which makes their rates comparable. The report says whether the fit converged.
+    """
     inputs = Inputs(spark, data_dir)
     counts = active_product_counts(inputs.advertisers, ads=inputs.ads)
     return _reported(shrink_click_rates(counts), "shrinkage")
 
 
 def day_adjusted_ctr(spark: SparkSession, data_dir: str, span: DateSpan = SCHEDULE) -> DataFrame:
-    """Every product's click rate without the effect of the days on which it was shown."""
+    """Separate each product's click rate from the effect of the days on which it was shown.
+
+    A product that ran only on good days then no longer looks better for it. The days' factors are
+    written to a table, beside a report of whether the fit converged.
+    """
     inputs = Inputs(spark, data_dir)
-    effects = fit_day_effects(inputs.ads, inputs.advertisers, span)
-    effects.factors.write.parquet(f"{scratch_folder(spark, 'day-factors')}/factors")
-    return _reported(effects, "day-effects")
+    return _reported(fit_day_effects(inputs.ads, inputs.advertisers, span), "day-effects")
 
 
 def click_probability_model(
     spark: SparkSession, data_dir: str, test: DateSpan = LAST_WEEK
 ) -> DataFrame:
-    """The predicted chance of a click for every product shown in the last week."""
+    """Predict from earlier days the chance of a click for every product shown during ``test``.
+
+    Unlike a raw rate, it is usable for rare and for new products. The report puts its log loss
+    beside that of the overall click share.
+    """
     inputs = Inputs(spark, data_dir)
     fitted = predictions.predict_clicks(inputs.ads, inputs.views, inputs.advertisers, test)
     return _reported(fitted, "click-model")
 
 
 def view_forecast(spark: SparkSession, data_dir: str, test: DateSpan = LAST_WEEK) -> DataFrame:
-    """Every product's views in the last week, as forecast from the days before it."""
+    """Forecast every product's views during ``test`` from the days before it.
+
+    Popularity lists can then look ahead instead of back. The report puts the absolute error
+    beside that of repeating the previous week.
+    """
     inputs = Inputs(spark, data_dir)
     fitted = predictions.forecast_views(inputs.views, inputs.advertisers, test)
     return _reported(fitted, "view-forecast")
@@ -86,13 +108,20 @@ def view_forecast(spark: SparkSession, data_dir: str, test: DateSpan = LAST_WEEK
 def learned_recommendations(
     spark: SparkSession, data_dir: str, test: DateSpan = LAST_WEEK
 ) -> DataFrame:
-    """Lists for the last week by expected clicks, learned from both logs' earlier days."""
+    """Learn a third model from both logs: 20 products by the clicks expected during ``test``.
+
+    It weighs rate against volume, where each fixed model sees only one. The report puts the
+    clicks that its lists caught beside those of both fixed models.
+    """
     inputs = Inputs(spark, data_dir)
     fitted = predictions.learn_lists(inputs.ads, inputs.views, inputs.advertisers, test)
     return _reported(fitted, "learned-lists")
 
 
 def advertiser_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every active advertiser with traffic, assigned to one of five peer groups."""
+    """Group the active advertisers into five segments by ad volume, site traffic and click rate.
+
+    An advertiser's figures can then be compared with its peers' instead of the whole market's.
+    """
     inputs = Inputs(spark, data_dir)
     return _reported(segment_advertisers(inputs.ads, inputs.views, inputs.advertisers), "segments")

@@ -19,7 +19,11 @@ _IS_ACTIVE = "advertiser_id IN (SELECT nullif(advertiser_id, '') FROM advertiser
 
 
 def export_log_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole ad log, as read from CSV files that hold it in date order."""
+    """Export the whole ad log as CSV files in date order, and return it as read from them.
+
+    The export can be the input of another run. Taken by name, the files go from the oldest day to
+    the undated rows. Values are unchanged, except that empty text comes back as null.
+    """
     path = f"{scratch_folder(spark, 'export')}/ads_views.csv"
     return export_log(Inputs(spark, data_dir).ads, path)
 
@@ -31,7 +35,11 @@ FROM ads_views"""
 
 
 def active_ads_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ad log rows of active advertisers, as read from their CSV hand-off."""
+    """Keep the ad rows of active advertisers, hand them on as CSV, and return them from there.
+
+    This is the first task of the click-rate branch of the daily run. Ids compare exactly,
+    repeated events all stay, and an advertiser that is listed twice does not double them.
+    """
     inputs = Inputs(spark, data_dir)
     return through_csv(active_rows(inputs.ads, inputs.advertisers), ACTIVE_ADS)
 
@@ -40,7 +48,11 @@ ACTIVE_ADS_SQL = f"{AD_LOG_AS_CSV_SQL} WHERE {_IS_ACTIVE}"
 
 
 def active_product_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The site log rows of active advertisers, as read from their CSV hand-off."""
+    """Keep the site views of active advertisers, hand them on as CSV, and return them from there.
+
+    This is the first task of the popularity branch of the daily run. Ids compare exactly,
+    repeated events all stay, and an advertiser that is listed twice does not double them.
+    """
     inputs = Inputs(spark, data_dir)
     return through_csv(active_rows(inputs.views, inputs.advertisers), ACTIVE_VIEWS)
 
@@ -51,7 +63,7 @@ FROM product_views WHERE {_IS_ACTIVE}"""
 
 
 def ad_log_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole ad log in date order."""
+    """Give the whole ad log in date order, undated rows last, for readers that need it so."""
     return logs.in_date_order(Inputs(spark, data_dir).ads)
 
 
@@ -59,7 +71,10 @@ AD_LOG_BY_DATE_SQL = "SELECT * FROM ads_views ORDER BY date NULLS LAST"
 
 
 def flagged_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole ad log, each row marked as the click-rate model reads it."""
+    """Mark every ad row as the click-rate model reads it.
+
+    Types such as ``Click`` or null are non-clicks, which explains a rate that looks too low.
+    """
     return logs.with_click_flag(Inputs(spark, data_dir).ads)
 
 
@@ -67,7 +82,10 @@ FLAGGED_CLICKS_SQL = "SELECT *, if(type = 'click', 1, 0) AS is_click FROM ads_vi
 
 
 def log_head(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first rows of each log in date order."""
+    """Preview the 20 oldest rows of each log.
+
+    It is a quick look at a new delivery, in which stray old dates come up first.
+    """
     inputs = Inputs(spark, data_dir)
     return logs.preview(inputs.ads, inputs.views)
 
@@ -88,7 +106,12 @@ FROM both_logs QUALIFY row_no <= 20"""
 
 
 def log_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per log and day, the rows with missing, unknown, overlong or odd values."""
+    """Count per log and day the rows that the models drop or misread, or that could fail a run.
+
+    Those are rows without an advertiser, of an inactive one, without a product, with an overlong
+    id, or of an unknown type. The models pass over them silently, so a broken feed shows up here
+    first.
+    """
     inputs = Inputs(spark, data_dir)
     return logs.quality_profile(inputs.ads, inputs.views, inputs.advertisers)
 
@@ -155,7 +178,11 @@ WHERE length(advertiser_id) > 20 OR length(product_id) > 20"""
 def advertiser_daily_report(
     spark: SparkSession, data_dir: str, span: DateSpan = SCHEDULE
 ) -> DataFrame:
-    """A gapless daily series of traffic and click rates for every active advertiser."""
+    """Give every active advertiser's traffic and click rates for each day of ``span``.
+
+    Days without traffic have zeros, so the series can be charted as it is. ``ctr_7d`` smooths the
+    daily rate over the week up to that day.
+    """
     inputs = Inputs(spark, data_dir)
     return traffic.daily_report(inputs.ads, inputs.views, inputs.advertisers, span)
 
@@ -174,7 +201,11 @@ GROUP BY a.advertiser_id, day"""
 
 
 def traffic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ad traffic by advertiser and week, with subtotals for each and a grand total."""
+    """Sum ad traffic by advertiser and week, with subtotals for each and a grand total.
+
+    Rates and distinct products cannot be added up afterwards, so a dashboard gets every ``grain``
+    ready-made. Weeks start on Monday, and undated rows form a week of their own.
+    """
     inputs = Inputs(spark, data_dir)
     return traffic.weekly_rollup(inputs.ads, inputs.advertisers)
 
@@ -191,7 +222,11 @@ GROUP BY CUBE (advertiser_id, week_start) HAVING count(*) > 0"""
 
 
 def click_spike_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which an advertiser got far more clicks than usual."""
+    """Flag the days on which an advertiser got far more clicks than its other days predict.
+
+    Such bursts distort the click-rate lists. A day is flagged if it has at least five clicks and
+    lies more than four standard deviations above the expected number.
+    """
     inputs = Inputs(spark, data_dir)
     return traffic.click_spikes(inputs.ads, inputs.advertisers)
 
@@ -203,7 +238,8 @@ days AS (
     FROM ads WHERE date IS NOT NULL GROUP BY ALL),
 usual AS (
     SELECT *, (SELECT (coalesce(sum(o.click_count), 0) + 1) / (coalesce(sum(o.ad_rows), 0) + 2)
-               FROM days o WHERE o.advertiser_id = d.advertiser_id AND o.date <> d.date) AS usual_ctr
+               FROM days o
+               WHERE o.advertiser_id = d.advertiser_id AND o.date <> d.date) AS usual_ctr
     FROM days d)
 SELECT *,
        (click_count - ad_rows * usual_ctr) / sqrt(ad_rows * usual_ctr * (1 - usual_ctr)) AS z_score

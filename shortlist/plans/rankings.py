@@ -32,7 +32,11 @@ def _active_lists(
 
 
 def product_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The click rate of every advertised product of an active advertiser, with its counts."""
+    """Give the click rate of every advertised product of an active advertiser, with its counts.
+
+    This is what the click-rate model chooses from. The rate is clicks over all of the product's
+    ad rows, unrounded, and only the exact type ``click`` is a click.
+    """
     inputs = Inputs(spark, data_dir)
     counts = active_product_counts(inputs.advertisers, ads=inputs.ads)
     return counts.select(*PRODUCT_KEY, *AD_MEASURES, click_rate().alias("ctr"))
@@ -42,7 +46,11 @@ PRODUCT_CTR_SQL = f"WITH {COUNTED_ROWS} SELECT * FROM ad_counts"
 
 
 def product_view_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of views of every viewed product of an active advertiser."""
+    """Count the views of every viewed product of an active advertiser.
+
+    This is what the popularity model chooses from. Equal log rows are separate views, and the
+    same product id under another advertiser is another product.
+    """
     inputs = Inputs(spark, data_dir)
     counts = active_product_counts(inputs.advertisers, views=inputs.views)
     return counts.select(*PRODUCT_KEY, "view_count")
@@ -52,7 +60,11 @@ PRODUCT_VIEW_COUNT_SQL = f"WITH {COUNTED_ROWS} SELECT * FROM view_counts"
 
 
 def rounded_click_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every product's click rate beside the metric that the store would hold for it."""
+    """Put every product's click rate beside the metric that the store would hold for it.
+
+    Stored metrics have five decimals, so this explains why they can tie where the ranking did
+    not.
+    """
     return product_ctr(spark, data_dir).select(*PRODUCT_KEY, "ctr", models.stored_metric("ctr"))
 
 
@@ -62,7 +74,10 @@ SELECT advertiser_id, product_id, ctr, {rounded("ctr")} AS metric FROM ad_counts
 
 
 def stamped_view_counts(spark: SparkSession, data_dir: str, day: date = SERVING.last) -> DataFrame:
-    """All view counts, uncut, as a result of the popularity model for one serving day."""
+    """Give all view counts, uncut, in the shape of the popularity model's result for ``day``.
+
+    It serves consumers that want to cut the lists themselves.
+    """
     return models.stamp(product_view_count(spark, data_dir), "view_count", day, TOP_PRODUCT)
 
 
@@ -71,7 +86,12 @@ WITH {COUNTED_ROWS} SELECT *, DATE '2024-12-20' AS date, 'top_product' AS model
 
 
 def top_ctr(spark: SparkSession, data_dir: str, day: date = SERVING.last) -> DataFrame:
-    """The click-rate model's result for one serving day, as read from its CSV hand-off."""
+    """Pick each active advertiser's 20 products with the best click rate, stamped for ``day``.
+
+    These are the products whose ads work best. Log dates play no part, there is no minimum
+    support, and ties go to the smallest product id. The result is written as CSV and returned
+    from there.
+    """
     inputs = Inputs(spark, data_dir)
     result = models.ctr_result(product_counts(ads=inputs.ads), day)
     return through_csv(only_active(result, inputs.advertisers), TOP_CTR)
@@ -84,7 +104,11 @@ FROM ad_counts QUALIFY {place_by("ctr")} <= 20"""
 
 
 def top_product(spark: SparkSession, data_dir: str, day: date = SERVING.last) -> DataFrame:
-    """The popularity model's result for one serving day, as read from its CSV hand-off."""
+    """Pick each active advertiser's 20 most viewed products, stamped for ``day``.
+
+    These are the products that its visitors want most. Log dates play no part, and ties go to the
+    smallest product id. The result is written as CSV and returned from there.
+    """
     inputs = Inputs(spark, data_dir)
     result = models.views_result(product_counts(views=inputs.views), day)
     return through_csv(only_active(result, inputs.advertisers), TOP_PRODUCT)
@@ -94,7 +118,10 @@ TOP_PRODUCT_SQL = f"""{STAMPED_VIEW_COUNTS_SQL} QUALIFY {place_by("view_count")}
 
 
 def ranked_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both models' lists with each product's place and unrounded score."""
+    """Give both models' lists with each product's place and unrounded score.
+
+    The store keeps neither, so this is where to look for why a product stands where it does.
+    """
     ranked = _active_lists(spark, data_dir, models.rank_by_both)
     return ranked.select("advertiser_id", "model", "rank", "product_id", "score")
 
@@ -104,7 +131,10 @@ WITH {MODEL_LISTS} SELECT advertiser_id, model, place AS rank, product_id, score
 
 
 def united_results(spark: SparkSession, data_dir: str, day: date = SERVING.last) -> DataFrame:
-    """Both models' results for one serving day as rows for the store, without storing them."""
+    """Give both models' results for ``day`` as rows for the store, without storing them.
+
+    It previews exactly what a daily run would try to upsert.
+    """
 
     def unite(ads: DataFrame, views: DataFrame) -> DataFrame:
         return models.union_results(models.ctr_result(ads, day), models.views_result(views, day))
@@ -118,7 +148,11 @@ SELECT advertiser_id, product_id, metric, DATE '2024-12-20' AS date, model FROM
 
 
 def top_ctr_min_support(spark: SparkSession, data_dir: str, min_rows: int = 30) -> DataFrame:
-    """Click-rate lists in which only products shown at least ``min_rows`` times compete."""
+    """Rank by click rate among the products shown at least ``min_rows`` times.
+
+    In the plain model, one click on a product shown once wins the list. Here such flukes do not
+    compete, at the price that an advertiser with little traffic may get no list.
+    """
     inputs = Inputs(spark, data_dir)
     ranked = models.rank_by_ctr(product_counts(ads=inputs.ads), min_rows=min_rows)
     return only_active(ranked.select(*PRODUCT_KEY, "rank", "ad_rows", "ctr"), inputs.advertisers)
@@ -131,7 +165,11 @@ FROM ad_counts WHERE ad_rows >= 30 QUALIFY rank <= 20"""
 
 
 def top_ctr_confidence_bound(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lists by the lower end of the click rate's 95% confidence interval."""
+    """Rank by the lower end of the click rate's 95% Wilson interval.
+
+    Little evidence lowers a product's score instead of excluding it, so small advertisers get
+    sound lists too.
+    """
     inputs = Inputs(spark, data_dir)
     ranked = models.rank_by_ctr_bound(product_counts(ads=inputs.ads))
     lists = ranked.select(*PRODUCT_KEY, "rank", *AD_MEASURES, "lower_bound")
@@ -151,7 +189,11 @@ FROM bounds QUALIFY rank <= 20"""
 
 
 def blended_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One list per advertiser, fused from both models' lists by reciprocal rank."""
+    """Fuse both models' lists into one per advertiser, for slots that can show only one.
+
+    A product scores 1 / (60 + place) in each list that holds it. That favours products strong in
+    both, and needs no common scale for rates and counts.
+    """
     return _active_lists(spark, data_dir, models.blend_models)
 
 
@@ -170,7 +212,11 @@ FROM fused QUALIFY rank <= 20"""
 def trending_products(
     spark: SparkSession, data_dir: str, recent: DateSpan = LAST_WEEK
 ) -> DataFrame:
-    """Each advertiser's products whose views grew most from the week before to the last week."""
+    """Pick each advertiser's 20 products whose views gained most on the period before ``recent``.
+
+    All-time popularity is slow to notice a rising product. Only gains count, and a new product
+    starts from zero.
+    """
     inputs = Inputs(spark, data_dir)
     return traffic.trending(inputs.views, inputs.advertisers, recent)
 
@@ -188,7 +234,11 @@ FROM weeks WHERE gain > 0 QUALIFY rank <= 20"""
 
 
 def unadvertised_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products that people view but no ad showed, with their place by views."""
+    """Find the products that people view on a site but that no ad ever showed.
+
+    The click-rate model cannot discover them. Each comes with its place by views among all its
+    advertiser's products, to show which deserve a first ad.
+    """
     inputs = Inputs(spark, data_dir)
     return traffic.unadvertised(active_product_counts(inputs.advertisers, inputs.ads, inputs.views))
 
@@ -200,7 +250,10 @@ ANTI JOIN ad_counts USING (advertiser_id, product_id)"""
 
 
 def view_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each advertiser's demand a list covers, and how many products cover 80%."""
+    """Measure per advertiser the share of views on its top 20, and how many products cover 80%.
+
+    This tells for whom a list of 20 is too short.
+    """
     inputs = Inputs(spark, data_dir)
     shares = traffic.concentration(product_counts(views=inputs.views))
     return only_active(shares, inputs.advertisers)
@@ -221,7 +274,11 @@ FROM ranked GROUP BY advertiser_id"""
 
 
 def model_backtest(spark: SparkSession, data_dir: str, test: DateSpan = LAST_WEEK) -> DataFrame:
-    """Per advertiser, how well each model's list from earlier days caught the last week's clicks."""
+    """Compare the models per advertiser on the clicks during ``test``.
+
+    Lists are built only from earlier rows. Each gets the clicks that its products caught, and its
+    NDCG against the best list in hindsight, which is null without any click.
+    """
     inputs = Inputs(spark, data_dir)
     return backtest(inputs.ads, inputs.views, inputs.advertisers, test)
 

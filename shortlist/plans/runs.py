@@ -43,7 +43,13 @@ def _lists_dated(day: str) -> str:
 def daily_recommendation_run(
     spark: SparkSession, data_dir: str, logical_date: DayLike = SCHEDULE.last
 ) -> DataFrame:
-    """The whole store after the daily run has upserted the next day's lists into a copy of it."""
+    """Do the whole daily run on a copy of the store, and return that store.
+
+    Both logs are cut down to active advertisers, each model picks 20 products per advertiser, and
+    all four results are handed on as CSV. The lists are then upserted together under the day
+    after ``logical_date``, when they will be served. If a listed id is too long for the store,
+    the run is logged as failed and stores nothing.
+    """
     inputs, store = Inputs(spark, data_dir), empty_store(spark)
     run = DailyRun(logical_date, inputs, scratch_folder(spark, "handoffs"), store)
     # Only the last task needs the store, so it is copied while the first four are done.
@@ -67,9 +73,11 @@ def daily_run_restart(
     logical_date: DayLike = SCHEDULE.last,
     stop_after: Sequence[str] = (TOP_CTR, ACTIVE_VIEWS),
 ) -> DataFrame:
-    """A new store after a run that stopped between tasks was finished from its hand-offs.
+    """Stop a daily run between its tasks, restart it, and return the new store that it fills.
 
-    ``stop_after`` names the last task that each branch finished before the stop.
+    The restart takes over the finished hand-offs, so an outage costs only the unfinished tasks,
+    and the lists are those of an unbroken run. ``stop_after`` names the last task that each
+    branch finished before the stop.
     """
     inputs, store = Inputs(spark, data_dir), empty_store(spark)
     handoffs = scratch_folder(spark, "handoffs")
@@ -99,7 +107,11 @@ LISTS_OF_ONE_RUN_SQL = f"""WITH {MODEL_LISTS} {_lists_dated("DATE '2024-12-20'")
 def daily_run_from_raw_files(
     spark: SparkSession, data_dir: str, logical_date: DayLike = SCHEDULE.last
 ) -> DataFrame:
-    """A new store after the daily run on the raw CSV deliveries."""
+    """Do the daily run on the raw CSV deliveries, and return the new store that it fills.
+
+    The files are first loaded into typed logs. Unreadable files and lines go to a quarantine with
+    a reason, so that one bad delivery does not cost everybody their lists.
+    """
     inputs, store = Inputs(spark, data_dir), empty_store(spark)
     warehouse = LogWarehouse(spark, scratch_folder(spark, "warehouse"))
     with failure_reported("the daily run"):
@@ -115,7 +127,11 @@ product_views AS (SELECT * FROM records WHERE dataset = 'product_views'),
 
 
 def manual_rerun(spark: SparkSession, data_dir: str, day: DayLike = RERUN_DAY) -> DataFrame:
-    """A stored day's rows after fresh lists were upserted over them, in a copy of the store."""
+    """Upsert fresh lists over a stored day in a copy of the store, and return that day's rows.
+
+    This is the repair for one bad day. ``day`` is the serving day itself and may carry a time.
+    Known products take the new metric and none is deleted, so a list can grow beyond 20 rows.
+    """
     inputs = Inputs(spark, data_dir)
     store = copied_store(inputs)
     with failure_reported("the rerun"):
@@ -134,7 +150,11 @@ def catchup_backfill(
     first: DayLike = SCHEDULE.first,
     last: DayLike = SCHEDULE.last,
 ) -> DataFrame:
-    """A new store after catching up on every logical date of the schedule."""
+    """Store the lists of every logical date from ``first`` to ``last``, and return the new store.
+
+    A new schedule starts this way. Daily runs ignore log dates, so all days get the same lists,
+    and the logs are ranked once instead of once per day.
+    """
     store = empty_store(spark)
     with failure_reported("the catch-up"):
         backfill.catch_up(Inputs(spark, data_dir), store, first, last)
@@ -167,7 +187,11 @@ WITH {MODEL_LISTS}, fresh AS ({_lists_dated("day")}, {_SERVING_DAYS}) {upserted(
 
 
 def catchup_resume(spark: SparkSession, data_dir: str, serving: DateSpan = SERVING) -> DataFrame:
-    """The rows added to a copy of the store by filling the serving days that it lacks."""
+    """Fill the serving days that a copy of the store lacks, and return the added rows.
+
+    The gaps are found in the store itself, so nobody has to remember which runs an outage cost.
+    Days that have any row stay as they are, and resuming again adds nothing.
+    """
     inputs = Inputs(spark, data_dir)
     store = copied_store(inputs)
     filled: list[date] = []
@@ -196,7 +220,11 @@ FROM scores QUALIFY {place_by("score", "advertiser_id, model, day")} <= 20"""
 def backfill_point_in_time(
     spark: SparkSession, data_dir: str, serving: DateSpan = SERVING
 ) -> DataFrame:
-    """Each serving day's lists from only the events dated before that day."""
+    """Write both models' lists for each serving day from only the events dated before it.
+
+    Unlike a catch-up, no list knows its own future, so this history is fit for evaluating the
+    models. Undated events never count. Returns the written table.
+    """
     path = scratch_folder(spark, "history")
     return backfill.backfill_history(Inputs(spark, data_dir), path, serving).read()
 
@@ -207,7 +235,11 @@ POINT_IN_TIME_LISTS_SQL = _lists_from_rows_where("date < day")
 def backfill_trailing_week(
     spark: SparkSession, data_dir: str, serving: DateSpan = SERVING, days: int = 7
 ) -> DataFrame:
-    """Each serving day's lists from only the events of the week before that day."""
+    """Write both models' lists for each serving day from only the ``days`` days before it.
+
+    Such lists follow current demand: a product without a row in that time leaves them. Returns
+    the written table.
+    """
     path = scratch_folder(spark, "history")
     return backfill.backfill_history(Inputs(spark, data_dir), path, serving, days).read()
 
@@ -218,7 +250,11 @@ TRAILING_WEEK_LISTS_SQL = _lists_from_rows_where("date BETWEEN day - 7 AND day -
 def backfill_as_delivered(
     spark: SparkSession, data_dir: str, serving: DateSpan = SERVING
 ) -> DataFrame:
-    """Each serving day's popularity lists from the files that had landed when it began."""
+    """Rebuild each serving day's popularity lists from the files that had landed when it began.
+
+    A record counts from the day after its file arrived, whatever its own date. That shows what
+    each run could actually have known.
+    """
     inputs = Inputs(spark, data_dir)
     views = events(views=log_as_delivered(inputs.log_files, "product_views"))
     counts = counts_before_each_day(views, inputs.advertisers, serving)
@@ -291,7 +327,10 @@ GROUP BY ALL"""
 
 
 def serving_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day with ad traffic as a run's logical date, with the day its lists are served on."""
+    """List each day with ad traffic as a logical date, with the day that its lists are served on.
+
+    The number of ad rows beside it shows which range a catch-up should cover.
+    """
     days = Inputs(spark, data_dir).ads.dropna(subset="date").groupBy("date").count()
     return days.select(
         F.col("date").alias("logical_date"),

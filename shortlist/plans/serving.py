@@ -29,7 +29,11 @@ def recommendations_lookup(
     model: str = TOP_CTR,
     today: DayLike = TODAY,
 ) -> DataFrame:
-    """Today's products for one advertiser and model."""
+    """Give today's products for one advertiser and model, which is what an ad server asks for.
+
+    All stored rows of that list are returned. Without one the result is empty: no older day
+    stands in.
+    """
     return serving.lookup(_store(spark, data_dir), advertiser_id, model, today)
 
 
@@ -41,7 +45,11 @@ WHERE (advertiser_id, model, date) = ('{ADVERTISER}', 'top_ctr', DATE '2024-12-1
 def recommendations_history(
     spark: SparkSession, data_dir: str, advertiser_id: str = ADVERTISER, today: DayLike = TODAY
 ) -> DataFrame:
-    """One advertiser's rows from seven days ago onward, newest first."""
+    """Give one advertiser's rows of all models from seven days ago onward, newest first.
+
+    It shows an advertiser how its lists developed. Days that are already stored ahead of
+    ``today`` are included.
+    """
     return serving.history(_store(spark, data_dir), advertiser_id, today)
 
 
@@ -53,7 +61,7 @@ WHERE advertiser_id = '{ADVERTISER}' AND date >= DATE '2024-12-09'"""
 def recent_rows_newest_first(
     spark: SparkSession, data_dir: str, today: DayLike = TODAY
 ) -> DataFrame:
-    """Every advertiser's history in one table, newest date first."""
+    """Give every advertiser's history in one table, newest date first, to load a cache with."""
     return serving.newest_first(serving.within_history(_store(spark, data_dir), today))
 
 
@@ -61,7 +69,7 @@ RECENT_ROWS_SQL = "SELECT * FROM recommendations WHERE date >= DATE '2024-12-09'
 
 
 def advertiser_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of advertisers in the store."""
+    """Count the advertisers that the store has ever served, exactly."""
     return serving.count_advertisers(_store(spark, data_dir))
 
 
@@ -70,7 +78,11 @@ SELECT count(*) AS advertiser_count FROM (SELECT advertiser_id FROM recommendati
 
 
 def model_match_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products that two models list for the same advertiser and day, with both metrics."""
+    """List the products that two models recommend to the same advertiser on the same day.
+
+    These are the rows behind the agreement statistics, with both metrics. Every pair appears in
+    both orders.
+    """
     return serving.match_pairs(_store(spark, data_dir))
 
 
@@ -82,12 +94,18 @@ WHERE a.model <> b.model"""
 
 
 def model_match_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often the models agree, for each advertiser for which they ever do."""
+    """Count how often the models agree, for each advertiser for which they ever do.
+
+    Pairs are ordered, so a product that two models list on one day counts twice.
+    """
     return serving.match_counts(_store(spark, data_dir))
 
 
 def match_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Advertisers in the order of how often the models agree for them."""
+    """Order the advertisers by how often the models agree for them.
+
+    For those at the top, the choice of model matters least.
+    """
     return serving.most_matches_first(model_match_count(spark, data_dir))
 
 
@@ -96,7 +114,11 @@ SELECT advertiser_id, count(*) AS match_count FROM ({MATCH_PAIRS_SQL}) GROUP BY
 
 
 def stats_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The store's statistics: its number of advertisers, and the models' agreement for each."""
+    """Give the store's statistics: its number of advertisers, and the models' agreement for each.
+
+    This answers the statistics endpoint. Advertisers come by descending ``match_count``, and
+    those without a match only count towards ``advertiser_count``.
+    """
     return serving.stats(_store(spark, data_dir))
 
 
@@ -106,7 +128,7 @@ FROM ({ADVERTISER_COUNT_SQL}) LEFT JOIN ({MATCH_COUNTS_SQL}) ON true"""
 
 
 def recommendation_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dates that have recommendations."""
+    """List the dates that have recommendations, to see which runs arrived."""
     return serving.stored_dates(_store(spark, data_dir))
 
 
@@ -114,12 +136,19 @@ STORED_DATES_SQL = "SELECT date FROM recommendations GROUP BY date"
 
 
 def adhoc_sql_query(spark: SparkSession, data_dir: str, query: str = STORED_DATES_SQL) -> DataFrame:
-    """The result of any SQL query on the store; by default, its dates."""
+    """Run any SQL query on the store, for the questions that no endpoint answers.
+
+    The store is called ``recommendations`` in it and cannot be changed. The result has the
+    query's own columns. The default query lists the stored dates.
+    """
     return serving.run_sql(_store(spark, data_dir), query)
 
 
 def model_sizes_since(spark: SparkSession, data_dir: str, since: DayLike = TODAY) -> DataFrame:
-    """Rows and advertisers per model from a date onward, asked in SQL with a bound parameter."""
+    """Count each model's rows and advertisers from a date onward, to see how widely it is used.
+
+    It asks in SQL, with the date bound as a parameter instead of being pasted into the text.
+    """
     query = """
         SELECT model, count(*) AS row_count, count(DISTINCT advertiser_id) AS advertiser_count
         FROM recommendations WHERE date >= :since GROUP BY model"""
@@ -134,13 +163,21 @@ GROUP BY ALL"""
 
 
 def serving_documents_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored list as a ready JSON response, as read from its export."""
+    """Export every stored list as a ready JSON response, and return the export.
+
+    A cache loaded from it answers lookups without touching the store. There is one folder per
+    date, and metrics that JSON cannot hold become null.
+    """
     path = f"{scratch_folder(spark, 'export')}/documents"
     return export_documents(_store(spark, data_dir), path)
 
 
 def bulk_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The answer to every logged lookup call, from the list of the call's own day."""
+    """Answer every logged lookup call from the list of the call's own day.
+
+    It reconstructs what callers were served. A call has one row per product with status 200, or a
+    single row with 404. A call that was logged twice is answered once.
+    """
     return calls.answer_lookups(*_calls_and_store(spark, data_dir))
 
 
@@ -152,7 +189,11 @@ FROM lookups c LEFT JOIN recommendations r
 
 
 def bulk_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The answer to every logged history call, counted from the call's own day."""
+    """Answer every logged history call, reaching back seven days from the call's own day.
+
+    It replays the endpoint for all callers at once. A call has one row per stored row with status
+    200, or a single row with 404.
+    """
     return calls.answer_histories(*_calls_and_store(spark, data_dir))
 
 
@@ -165,18 +206,26 @@ WHERE endpoint = 'history'"""
 
 
 def history_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every logged history call with its day and the oldest date that it reaches."""
+    """Give every logged history call with its day and the oldest date that it reaches.
+
+    Retention must keep those dates in the store.
+    """
     asked = calls.distinct_calls(Inputs(spark, data_dir).requests, calls.HISTORY_ENDPOINT)
     today = F.col("date")
     return asked.select("request_id", today.alias("today"), history_start(today).alias("since"))
 
 
 HISTORY_RANGES_SQL = f"""
-WITH {CALLS} SELECT request_id, day AS today, day - 7 AS since FROM calls WHERE endpoint = 'history'"""
+WITH {CALLS}
+SELECT request_id, day AS today, day - 7 AS since FROM calls WHERE endpoint = 'history'"""
 
 
 def lookup_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The answer to every logged lookup call, from the newest list available on its day."""
+    """Answer every logged lookup call with the newest list that existed on its day.
+
+    Served this way, a missed run would not leave callers empty-handed. A call gets that list's
+    date, its age in days and its products, best first.
+    """
     return calls.answer_with_fallback(*_calls_and_store(spark, data_dir))
 
 
@@ -184,7 +233,8 @@ FALLBACK_ANSWERS_SQL = f"""
 WITH {CALLS},
 lists AS (
     SELECT advertiser_id, model, date,
-           list(product_id ORDER BY if(isnan(metric), NULL, metric) DESC NULLS LAST, product_id) AS ids
+           list(product_id
+                ORDER BY if(isnan(metric), NULL, metric) DESC NULLS LAST, product_id) AS ids
     FROM recommendations GROUP BY ALL)
 SELECT request_id, l.date AS list_date, (c.day - l.date)::INTEGER AS age_days,
        coalesce(ids, []) AS product_ids
@@ -193,7 +243,11 @@ FROM lookups c ASOF LEFT JOIN lists l
 
 
 def lookup_miss_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, how many lookup calls found a list, and why the others did not."""
+    """Count per day the lookup calls that found a list, and why the others did not.
+
+    ``unknown_advertiser`` and ``unknown_model`` point at the caller, ``no_run`` at an outage, and
+    ``no_list`` at an advertiser that the day's run left out.
+    """
     return calls.explain_lookups(*_calls_and_store(spark, data_dir))
 
 

@@ -25,7 +25,11 @@ successive AS (
 
 
 def store_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dry run: how fresh lists differ from those of the newest stored date."""
+    """Compare freshly computed lists with those of the newest stored date, storing nothing.
+
+    It shows what a rerun would do: each product is ``new``, ``stale``, the ``same`` or
+    ``changed``.
+    """
     inputs = Inputs(spark, data_dir)
     return store_reports.reconcile(inputs.recommendations, current_lists(inputs))
 
@@ -42,7 +46,11 @@ FROM newest s FULL JOIN lists f USING (advertiser_id, product_id, model)"""
 
 
 def store_list_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored lists that are too long, hold impossible metrics or serve nobody active."""
+    """Find the stored lists that are too long, hold impossible metrics or serve nobody active.
+
+    Upserts never delete, so such lists stay and are served until somebody looks. Sound lists are
+    left out.
+    """
     inputs = Inputs(spark, data_dir)
     return store_reports.audit_lists(inputs.recommendations, inputs.advertisers)
 
@@ -59,7 +67,11 @@ WHERE product_count > 20 OR bad_metrics > 0 OR NOT is_active"""
 
 
 def store_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of days on which an advertiser had no list, and the missed runs in them."""
+    """Find the stretches of days between two lists of an advertiser and model.
+
+    ``outage_days`` are those on which the store has no row at all. They tell a missed run from a
+    gap of the advertiser's own.
+    """
     return store_reports.gaps(Inputs(spark, data_dir).recommendations)
 
 
@@ -80,7 +92,11 @@ def store_retention(
     data_dir: str,
     run_on: Sequence[DayLike] = (TODAY - timedelta(1), TODAY, TODAY),
 ) -> DataFrame:
-    """Where each row of a copy of the store is kept after clean-ups on the days ``run_on``."""
+    """Move the days that no endpoint can reach any more from a copy of the store to an archive.
+
+    That keeps the store at about a week of lists without losing any. The clean-up runs for each
+    day of ``run_on``. Returns the rows of both tables, with ``kept_in`` saying where each is.
+    """
     store, archive = copied_store(Inputs(spark, data_dir)), empty_store(spark)
     for today in run_on:
         archive_old_dates(store, archive, today)
@@ -93,7 +109,10 @@ SELECT *, if(date < DATE '2024-12-09', 'archive', 'store') AS kept_in FROM recom
 
 
 def advertiser_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every known advertiser, whether it is active, has traffic and is being served."""
+    """Show for every known advertiser whether it is active, has traffic and is being served.
+
+    It finds customers who get no lists, and lists that go to former customers.
+    """
     inputs = Inputs(spark, data_dir)
     return store_reports.coverage(
         inputs.recommendations, inputs.advertisers, inputs.ads, inputs.views
@@ -108,13 +127,18 @@ SELECT id AS advertiser_id,
        EXISTS (FROM advertiser_ids t WHERE t.advertiser_id = id) AS is_active,
        (SELECT count(*) FROM ads_views t WHERE t.advertiser_id = id) AS ad_rows,
        (SELECT count(*) FROM product_views t WHERE t.advertiser_id = id) AS view_rows,
-       (SELECT count(DISTINCT date) FROM recommendations t WHERE t.advertiser_id = id) AS served_days,
+       (SELECT count(DISTINCT date) FROM recommendations t
+        WHERE t.advertiser_id = id) AS served_days,
        (SELECT max(date) FROM recommendations t WHERE t.advertiser_id = id) AS last_served
 FROM known WHERE id <> ''"""
 
 
 def model_agreement_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per advertiser and day, how far the two models' lists overlap."""
+    """Measure per advertiser and day how far the two models' lists overlap.
+
+    ``jaccard`` is the shared products over all listed ones. Where it is low, the choice of model
+    matters.
+    """
     return store_reports.daily_agreement(Inputs(spark, data_dir).recommendations)
 
 
@@ -127,7 +151,10 @@ FROM recommendations WHERE model IN ('top_ctr', 'top_product') GROUP BY advertis
 
 
 def list_churn(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each stored list changed since the one before it."""
+    """Count the products that each list kept, gained and dropped since the list before it.
+
+    A sudden change points at a problem with the logs, and no change at all at a stalled feed.
+    """
     return store_reports.churn(Inputs(spark, data_dir).recommendations)
 
 
@@ -141,7 +168,11 @@ FROM successive WHERE previous_date IS NOT NULL"""
 
 
 def recommendation_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periods during which a product stayed in an advertiser's list."""
+    """Condense the daily lists into the periods during which a product stayed recommended.
+
+    That is a far shorter history than the snapshots. A list without the product ends a period; a
+    day without any list does not.
+    """
     return store_reports.streaks(Inputs(spark, data_dir).recommendations)
 
 
@@ -158,7 +189,11 @@ FROM started GROUP BY ALL"""
 
 
 def served_list_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day and model, the share of views and clicks that went to recommended products."""
+    """Measure per day and model the share of views and clicks that went to recommended products.
+
+    It judges the lists that were really served. Only the traffic of advertisers that had a list
+    counts.
+    """
     inputs = Inputs(spark, data_dir)
     return served_hit_rates(inputs.recommendations, inputs.ads, inputs.views)
 

@@ -12,18 +12,26 @@ from shortlist.plans.common_sql import (
 )
 from shortlist.sources.inputs import Inputs
 from shortlist.sources.scratch import scratch_folder
+from shortlist.streaming.job import StreamJob
 from shortlist.streaming.lists import LiveDailyTopProducts, LiveTopCtr
-from shortlist.streaming.logs import ActiveLog, FileIngest
+from shortlist.streaming.logs import ActiveAds, FileIngest
 from shortlist.streaming.monitors import DailyFunnel, LookupMonitor, SlidingClickRates
 from shortlist.streaming.publish import LivePublisher
 from shortlist.streaming.replay import replay
 
 
+def _replayed(job_class: type[StreamJob], inputs: Inputs) -> DataFrame:
+    job = job_class.over(inputs, scratch_folder(inputs.spark, "stream"))
+    return replay(job, *map(inputs.table, job.streamed_tables))
+
+
 def stream_active_ads_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of active advertisers' ad rows after the whole log has streamed in."""
-    inputs = Inputs(spark, data_dir)
-    job = ActiveLog(spark, scratch_folder(spark, "stream"), inputs.advertisers)
-    return replay(job, inputs.ads)
+    """Filter the ad log to active advertisers as it arrives, and return the resulting table.
+
+    Later steps need not wait for the daily filter. Every event is appended exactly once, however
+    late it comes and wherever the job stops.
+    """
+    return _replayed(ActiveAds, Inputs(spark, data_dir))
 
 
 ACTIVE_AD_ROWS_SQL = """
@@ -31,22 +39,26 @@ SELECT * FROM ads_views SEMI JOIN advertiser_ids USING (advertiser_id) WHERE adv
 
 
 def stream_top_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live click-rate lists after the whole ad log has streamed in."""
-    inputs = Inputs(spark, data_dir)
-    job = LiveTopCtr(spark, scratch_folder(spark, "stream"), inputs.advertisers)
-    return replay(job, inputs.ads)
+    """Keep the click-rate lists current while ad rows arrive, and return the final lists.
+
+    They are updated after each increment instead of once a day, and end up equal to the batch
+    model's.
+    """
+    return _replayed(LiveTopCtr, Inputs(spark, data_dir))
 
 
 RANKED_CTR_SQL = f"""
 WITH {COUNTED_ROWS}
-SELECT advertiser_id, product_id, {place_by("ctr")} AS rank, ctr FROM ad_counts QUALIFY rank <= 20"""
+SELECT advertiser_id, product_id, {place_by("ctr")} AS rank, ctr
+FROM ad_counts QUALIFY rank <= 20"""
 
 
 def stream_top_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's live popularity lists after the whole site log has streamed in."""
-    inputs = Inputs(spark, data_dir)
-    job = LiveDailyTopProducts(spark, scratch_folder(spark, "stream"), inputs.advertisers)
-    return replay(job, inputs.views)
+    """Keep each day's most viewed products current while views arrive, and return the final lists.
+
+    A late view corrects the list of its own day, however old that is.
+    """
+    return _replayed(LiveDailyTopProducts, Inputs(spark, data_dir))
 
 
 DAILY_TOP_PRODUCTS_SQL = f"""
@@ -58,10 +70,12 @@ QUALIFY rank <= 20"""
 
 
 def stream_sliding_week_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Click rates over sliding seven-day periods after the whole ad log has streamed in."""
-    inputs = Inputs(spark, data_dir)
-    job = SlidingClickRates(spark, scratch_folder(spark, "stream"), inputs.advertisers)
-    return replay(job, inputs.ads)
+    """Track each advertiser's click rate over sliding weeks while ad rows arrive.
+
+    A period starts on every calendar day, which shows a drift without the weekly rhythm. Returns
+    every period that has a row.
+    """
+    return _replayed(SlidingClickRates, Inputs(spark, data_dir))
 
 
 SLIDING_CLICK_RATES_SQL = f"""
@@ -72,10 +86,12 @@ FROM ads, range(7) t(back) WHERE date IS NOT NULL GROUP BY ALL"""
 
 
 def stream_daily_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily views, ad rows and clicks per advertiser after both logs have streamed in."""
-    inputs = Inputs(spark, data_dir)
-    job = DailyFunnel(spark, scratch_folder(spark, "stream"), inputs.advertisers)
-    return replay(job, inputs.ads, inputs.views)
+    """Combine both live logs into daily views, ad rows and clicks per advertiser.
+
+    ``viewed_and_clicked`` counts the products with both a view and a click on that day, whichever
+    arrived first. It shows whether the ads meet the demand.
+    """
+    return _replayed(DailyFunnel, Inputs(spark, data_dir))
 
 
 DAILY_FUNNEL_SQL = f"""
@@ -91,9 +107,12 @@ WHERE date IS NOT NULL GROUP BY advertiser_id, date"""
 
 
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The account of every delivered file after all have streamed into the typed logs."""
-    job = FileIngest(spark, scratch_folder(spark, "stream"))
-    return replay(job, Inputs(spark, data_dir).table("log_files"))
+    """Load CSV deliveries into the typed logs as they land, and account for every file.
+
+    Each file is loaded exactly once. Its rows are counted in the written tables, so the account
+    shows what really arrived there.
+    """
+    return _replayed(FileIngest, Inputs(spark, data_dir))
 
 
 FILE_ACCOUNT_SQL = f"""
@@ -107,20 +126,24 @@ SELECT * EXCLUDE (filled), filled - loaded_rows AS rejected_lines FROM counted""
 
 
 def stream_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A new store after all staged score lines have streamed into it."""
-    inputs = Inputs(spark, data_dir)
-    job = LivePublisher(spark, scratch_folder(spark, "stream"))
-    return replay(job, inputs.table("staged_ctr"), inputs.table("staged_views"))
+    """Upsert score lines into a new store as they arrive, and return that store.
+
+    Scores are served without waiting for a whole batch, and the newest wins in any order of
+    arrival. Faulty lines are set aside one by one.
+    """
+    return _replayed(LivePublisher, Inputs(spark, data_dir))
 
 
 NEWEST_SCORES_SQL = f"""WITH {STAGED_LINES} {last_rows("checked WHERE reason IS NULL")}"""
 
 
 def stream_lookup_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly lookup calls and misses after the whole call log has streamed in."""
-    inputs = Inputs(spark, data_dir)
-    job = LookupMonitor(spark, scratch_folder(spark, "stream"), inputs.recommendations)
-    return replay(job, inputs.requests)
+    """Watch the serving calls live, and return the lookups and misses of every hour.
+
+    A rising miss rate is the first sign of a missed run. A call that was logged twice counts
+    once, however far apart its copies arrive.
+    """
+    return _replayed(LookupMonitor, Inputs(spark, data_dir))
 
 
 HOURLY_MISSES_SQL = f"""

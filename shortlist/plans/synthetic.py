@@ -7,25 +7,25 @@ from shortlist.sources.inputs import Inputs
 
 
 def synthetic_advertisers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """As many active and inactive advertisers as the logs have."""
+    """Generate as many active and inactive advertisers as the logs have."""
     return sized_like(Inputs(spark, data_dir)).advertisers(spark)
 
 
 def synthetic_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A catalog of the logs' average size for each synthetic advertiser."""
+    """Generate a catalog of the logs' average size for each synthetic advertiser."""
     return sized_like(Inputs(spark, data_dir)).catalog(spark)
 
 
 def synthetic_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The consecutive days that hold the logs' traffic, stray dates aside."""
+    """Generate the consecutive days that hold the logs' traffic, stray dates aside."""
     return sized_like(Inputs(spark, data_dir)).calendar(spark)
 
 
 def synthetic_product_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A site log as long as the real one."""
+    """Generate a site log as long as the real one, for load tests."""
     return sized_like(Inputs(spark, data_dir)).product_views(spark)
 
 
 def synthetic_ads_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An ad log as long as the real one, with its share of clicks."""
+    """Generate an ad log as long as the real one and with its share of clicks, for load tests."""
     return sized_like(Inputs(spark, data_dir)).ads_views(spark)

@@ -25,10 +25,15 @@ _WRITE_OPTIONS = {
 _READ_OPTIONS = {**_DIALECT, "multiLine": True, "enforceSchema": False}
 
 
-def write_csv(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
-    """Write ``rows`` as a folder of CSV files, each with a header, replacing earlier output."""
+def write_csv(
+    rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE, *, replace: bool = True
+) -> None:
+    """Write ``rows`` as a folder of CSV files, each with a header.
+
+    Earlier output is replaced. Without ``replace``, it is an error if the folder exists.
+    """
     writer = rows.write.options(**_WRITE_OPTIONS, maxRecordsPerFile=rows_per_file)
-    writer.mode("overwrite").csv(path)
+    writer.mode("overwrite" if replace else "errorifexists").csv(path)
 
 
 def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -32,6 +32,14 @@ class Inputs:
             return read_csv(self.spark, path, schema, multiline=self.multiline)
         return self.spark.read.schema(schema).parquet(path).select(schema.names)
 
+    def stream(self, name: str, max_files: int | None = None) -> DataFrame:
+        """A table as the stream of the files that land in its folder, ``max_files`` at a time."""
+        if self.file_format != "parquet":
+            raise ValueError("only Parquet tables stream; read CSV with read_landing_folder")
+        limit = {"maxFilesPerTrigger": max_files} if max_files else {}
+        reader = self.spark.readStream.schema(TABLES[name]).options(**limit)
+        return reader.parquet(f"{self.folder}/{name}.parquet")
+
     @property
     def ads(self) -> DataFrame:
         """The ad log: one row per impression or click."""

@@ -6,17 +6,20 @@ No job sets a watermark, because no row may be dropped for being late.
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import Any
+from typing import Any, ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from shortlist.sources.inputs import Inputs
+
 # State that never expires belongs on disk, not on the executors' heaps.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -27,12 +30,20 @@ class StreamJob(ABC):
     the last increment again if it may have been cut short, so :meth:`apply` must be repeatable.
     """
 
-    output_mode = "append"
+    # The input tables that :meth:`transform` takes as streams, and that the constructor takes.
+    streamed_tables: ClassVar[tuple[str, ...]]
+    fixed_tables: ClassVar[tuple[str, ...]] = ()
+    output_mode: ClassVar[str] = "append"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
 
+    @classmethod
+    def over(cls, inputs: Inputs, folder: str) -> Self:
+        """The job with its fixed tables taken from a data folder."""
+        return cls(inputs.spark, folder, *map(inputs.table, cls.fixed_tables))
+
     @abstractmethod
     def transform(self, *streams: DataFrame) -> DataFrame:
         """The streaming part of the job, whose output is cut into increments."""

@@ -28,6 +28,9 @@ class LiveTopCtr(StreamJob):
     advertisers with new rows are ranked again.
     """
 
+    streamed_tables = ("ads_views",)
+    fixed_tables = ("advertiser_ids",)
+
     def __init__(
         self, spark: SparkSession, folder: str, advertisers: DataFrame, k: int = LIST_SIZE
     ) -> None:
@@ -61,6 +64,8 @@ class LiveDailyTopProducts(StreamJob):
     list is always among the old list and the changed products, and nothing else is read.
     """
 
+    streamed_tables = ("product_views",)
+    fixed_tables = ("advertiser_ids",)
     output_mode = "update"
 
     def __init__(

@@ -4,24 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shortlist.jobs.ingest import LogWarehouse
 from shortlist.operators.activity import active_rows
-from shortlist.schemas import LOGS
+from shortlist.schemas import ADS_VIEWS
 from shortlist.sources.tables import ParquetTable
 from shortlist.streaming.job import StreamJob
 from shortlist.streaming.tables import AppendedRows
 
 
-class ActiveLog(StreamJob):
-    """Appends the rows of active advertisers in one log to a table, each exactly once."""
+class ActiveAds(StreamJob):
+    """Appends the ad rows of active advertisers to a table, each exactly once."""
 
-    def __init__(
-        self, spark: SparkSession, folder: str, advertisers: DataFrame, dataset: str = "ads_views"
-    ) -> None:
+    streamed_tables = ("ads_views",)
+    fixed_tables = ("advertiser_ids",)
+
+    def __init__(self, spark: SparkSession, folder: str, advertisers: DataFrame) -> None:
         super().__init__(spark, folder)
         self._advertisers = advertisers
-        self._rows = AppendedRows(ParquetTable(spark, f"{folder}/rows", LOGS[dataset]))
+        self._rows = AppendedRows(ParquetTable(spark, f"{folder}/rows", ADS_VIEWS))
 
-    def transform(self, log: DataFrame) -> DataFrame:
-        return log
+    def transform(self, ads: DataFrame) -> DataFrame:
+        return ads
 
     def apply(self, increment: DataFrame, number: int) -> None:
         self._rows.add(active_rows(increment, self._advertisers), number)
@@ -33,6 +34,8 @@ class ActiveLog(StreamJob):
 class FileIngest(StreamJob):
     """Loads CSV deliveries into a :class:`LogWarehouse` as they land."""
 
+    streamed_tables = ("log_files",)
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.warehouse = LogWarehouse(spark, f"{folder}/warehouse")

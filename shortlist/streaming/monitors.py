@@ -32,6 +32,8 @@ class SlidingClickRates(StreamJob):
     and not one for each period that it falls into.
     """
 
+    streamed_tables = ("ads_views",)
+    fixed_tables = ("advertiser_ids",)
     output_mode = "update"
 
     def __init__(
@@ -60,6 +62,9 @@ class DailyFunnel(StreamJob):
     view and a click, whichever came first, without a join that would have to keep every row.
     """
 
+    streamed_tables = ("ads_views", "product_views")
+    fixed_tables = ("advertiser_ids",)
+
     def __init__(self, spark: SparkSession, folder: str, advertisers: DataFrame) -> None:
         super().__init__(spark, folder)
         self._advertisers = advertisers
@@ -81,6 +86,9 @@ class DailyFunnel(StreamJob):
 class LookupMonitor(StreamJob):
     """Counts lookup calls and misses per hour. A call that is logged twice counts once."""
 
+    streamed_tables = ("api_requests",)
+    fixed_tables = ("recommendations",)
+
     def __init__(self, spark: SparkSession, folder: str, store: DataFrame) -> None:
         super().__init__(spark, folder)
         self._store = store

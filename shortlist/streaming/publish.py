@@ -28,6 +28,8 @@ class LivePublisher(StreamJob):
     A stream has no complete batches to fail, so lines with overlong ids are set aside singly.
     """
 
+    streamed_tables = ("staged_ctr", "staged_views")
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self._store = ParquetTable(

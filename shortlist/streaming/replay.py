@@ -1,9 +1,9 @@
 """Running a streaming job over stored tables, to try it on past data before it goes live."""
 
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shortlist.session import side_by_side
 from shortlist.sources.files import Folder
@@ -11,30 +11,36 @@ from shortlist.sources.scratch import scratch_folder
 from shortlist.streaming.job import StreamJob
 
 
+class _Feed:
+    """A scratch copy of a table, whose files land in a watched folder a few at a time."""
+
+    def __init__(self, table: DataFrame, increments: int) -> None:
+        spark = table.sparkSession
+        self._increments = increments
+        self._folder = Folder(spark, scratch_folder(spark, "replay"))
+        waiting = f"{self._folder.uri}/waiting"
+        rows_per_increment = math.ceil(table.count() / increments)
+        table.write.option("maxRecordsPerFile", rows_per_increment).parquet(waiting)
+        paths = spark.read.schema(table.schema).parquet(waiting).inputFiles()
+        self._files = sorted(path.rpartition("/")[2] for path in paths)
+        self.stream = spark.readStream.schema(table.schema).parquet(f"{self._folder.uri}/landed/*")
+
+    def land(self, number: int) -> None:
+        """Let the files of one increment arrive."""
+        start, end = (len(self._files) * step // self._increments for step in (number, number + 1))
+        for name in self._files[start:end]:
+            self._folder.rename(f"waiting/{name}", f"landed/{number}/{name}")
+
+
 def replay(job: StreamJob, *tables: DataFrame, increments: int = 3) -> DataFrame:
     """Deliver all rows of ``tables`` to a new job as file streams, and return its result.
 
-    Rows are dealt out in turn, so every increment is late for every date, and the job is stopped
-    and restarted from its checkpoint between increments.
+    Rows arrive in the order in which the tables hold them, so a log's late rows are late again.
+    The job is stopped and restarted from its checkpoint between increments.
     """
-    spark = job.spark
-    folders = side_by_side(spark, *(partial(_deal_out, table, increments) for table in tables))
-    streams = [
-        spark.readStream.schema(table.schema).parquet(f"{folder.uri}/landed/*")
-        for table, folder in zip(tables, folders)
-    ]
+    feeds = side_by_side(job.spark, *(partial(_Feed, table, increments) for table in tables))
     for number in range(increments):
-        for folder in folders:
-            if folder.has(f"waiting/increment={number}"):
-                folder.rename(f"waiting/increment={number}", f"landed/{number}")
-        job.catch_up(*streams)
+        for feed in feeds:
+            feed.land(number)
+        job.catch_up(*(feed.stream for feed in feeds))
     return job.result()
-
-
-def _deal_out(table: DataFrame, increments: int) -> Folder:
-    """A scratch folder in which each increment of the table waits for its turn."""
-    spark = table.sparkSession
-    folder = Folder(spark, scratch_folder(spark, "replay"))
-    dealt = table.withColumn("increment", F.monotonically_increasing_id() % increments)
-    dealt.write.partitionBy("increment").parquet(f"{folder.uri}/waiting")
-    return folder

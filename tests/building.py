@@ -137,10 +137,11 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         + (pick([*_ADVERTISERS, "nobody"]), pick([*_MODELS, "other", None]))
         for number in range(250)
     ]
+    listed = [ADVERTISER, "A", "A", "A ", "0071", "idle", "", None]
     return {
-        "advertiser_ids": [(name,) for name in [ADVERTISER, "A", "A", "A ", "0071", "idle", "", None]],
+        "advertiser_ids": [(name,) for name in listed],
         "ads_views": [
-            *((pick(_ADVERTISERS), pick(products), pick(types), pick(log_days)) for _ in range(2500)),
+            *(tuple(map(pick, (_ADVERTISERS, products, types, log_days))) for _ in range(2500)),
             *[("A", "p", "click", dec(5))] * 40,
         ],
         "product_views": [

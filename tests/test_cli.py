@@ -1,11 +1,17 @@
 """The command line, from generated CSV inputs to served lists."""
 
 import json
+import uuid
 
 import pytest
 
 from shortlist.cli import main
+from shortlist.jobs.fitting import MODELS
 from shortlist.jobs.ingest import LogWarehouse
+from shortlist.plans.catalog import named_queries
+from shortlist.sources.inputs import Inputs
+from shortlist.sources.store import RecommendationStore
+from tests.building import bag, dec, frame, rows_of, write_tables
 
 
 @pytest.fixture
@@ -17,6 +23,22 @@ def run(spark, capsys):
     return command
 
 
+@pytest.fixture
+def inputs(tmp_path):
+    return write_tables(
+        tmp_path / "inputs",
+        advertiser_ids=["A"],
+        ads_views=[("A", "p", "click", dec(1)), ("A", "p", None, dec(2)), ("Z", "p", None, None)],
+        product_views=[("A", "q", dec(1))],
+    )
+
+
+@pytest.fixture
+def stored(spark, tmp_path):
+    store = RecommendationStore(spark, str(tmp_path / "store"))
+    return lambda: rows_of(store.read(), "product_id", "metric", "date")
+
+
 def test_from_generated_inputs_to_served_lists(run, tmp_path):
     sizes = ["--active-advertisers", 2, "--view-rows", 300, "--ad-rows", 300]
     run("generate", "--out", tmp_path / "in", *sizes)
@@ -30,7 +52,8 @@ def test_from_generated_inputs_to_served_lists(run, tmp_path):
     run("archive", *store, "--archive", tmp_path / "archive", "--today", "2024-12-20")
     assert len(run("superseded", *store)) == 3
 
-    (line,) = run("sql", *store, "SELECT min(advertiser_id) AS id, count(*) AS n FROM recommendations")
+    query = "SELECT min(advertiser_id) AS id, count(*) AS n FROM recommendations"
+    (line,) = run("sql", *store, query)
     advertiser, rows = json.loads(line).values()
     assert rows == 2 * 2 * 3 * 8
     assert len(run("lookup", *store, "--today", "2024-12-20", advertiser, "top_ctr")) == 3
@@ -53,3 +76,85 @@ def test_ingesting_a_landing_folder_twice(run, spark, tmp_path):
     for _ in range(2):
         run("ingest", "--landing", folder.parent, "--warehouse", tmp_path / "logs")
     assert LogWarehouse(spark, str(tmp_path / "logs")).records().count() == 1
+
+
+def test_a_daily_run_from_a_landing_folder(run, inputs, stored, tmp_path):
+    folder = tmp_path / "landing" / "product_views"
+    folder.mkdir(parents=True)
+    (folder / "1.csv").write_text("date,product_id,advertiser_id\n,r,A\n,r,A\n,r,Z\n")
+    files = ["--landing", folder.parent, "--warehouse", tmp_path / "logs"]
+    job = ["--inputs", inputs, "--store", tmp_path / "store", "--date", "2024-12-02"]
+    run("daily-from-files", *files, *job)
+    assert stored() == bag(("r", 2.0, dec(3)))
+
+
+def test_daily_runs_from_totals_count_each_load_once(run, inputs, stored, tmp_path):
+    job = ["--inputs", inputs, "--store", tmp_path / "store", "--totals", tmp_path / "totals"]
+    for load in (1, 2, 2):
+        run("daily-from-totals", *job, "--load", load, "--date", dec(load))
+    expected = [("p", 0.5, dec(2)), ("q", 1.0, dec(2)), ("p", 0.5, dec(3)), ("q", 2.0, dec(3))]
+    assert stored() == bag(*expected)
+
+
+def test_history_is_backfilled_and_exported(run, spark, inputs, stored, tmp_path):
+    days = ["--first", dec(2), "--last", dec(4), "--trailing-days", 1]
+    run("backfill-history", "--inputs", inputs, "--table", tmp_path / "store", *days)
+    assert stored() == bag(("p", 1.0, dec(2)), ("q", 1.0, dec(2)), ("p", 0.0, dec(3)))
+
+    run("export-documents", "--store", tmp_path / "store", "--out", tmp_path / "out")
+    run("export-log", "ads_views", "--inputs", inputs, "--out", tmp_path / "out")
+    assert spark.read.parquet(str(tmp_path / "out" / "documents")).count() == 3
+    exported = Inputs(spark, str(tmp_path / "out"), "csv")
+    assert rows_of(exported.ads) == rows_of(Inputs(spark, inputs).ads)
+
+
+def test_a_run_into_a_database_is_served_from_there(run, inputs):
+    store = ["--store", f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"]
+    run("daily", "--inputs", inputs, *store, "--date", dec(2))
+    (line,) = run("lookup", "A", "top_ctr", *store, "--today", dec(3))
+    assert json.loads(line) == {"product_id": "p", "metric": 0.5, "date": "2024-12-03"}
+    query = 'SELECT COUNT(*) AS "n" FROM recommendations;'
+    assert run("sql", query, *store, "--in-database") == ['{"n":2}']
+
+
+def test_a_stream_takes_only_the_files_that_are_new(run, spark, tmp_path):
+    frame(spark, "advertiser_ids", ["A"]).write.parquet(str(tmp_path / "advertiser_ids.parquet"))
+    job = ["top-ctr", "--inputs", tmp_path, "--state", tmp_path / "state"]
+    for kinds, ctr in [(["click"], 1.0), (["impression"] * 3, 0.25)]:
+        ads = frame(spark, "ads_views", [("A", "p", kind, None) for kind in kinds])
+        ads.write.mode("append").parquet(str(tmp_path / "ads_views.parquet"))
+        run("stream", *job, "--max-files", 2)
+        assert [json.loads(line)["ctr"] for line in run("stream-result", *job)] == [ctr]
+
+
+@pytest.mark.parametrize("model", MODELS)
+def test_a_fit_leaves_its_rows_and_its_report(run, spark, small_dir, tmp_path, model):
+    days = ["--first", dec(13), "--last", dec(19)]
+    run("fit", model, "--inputs", small_dir, *days, "--out", tmp_path)
+    assert spark.read.parquet(str(tmp_path / "rows")).count() > 0
+    assert json.loads((tmp_path / "report.json").read_text())
+    assert (tmp_path / "factors").exists() == (model == "day-effects")
+
+
+def test_named_queries_are_listed_and_never_replace_a_folder(run, spark, inputs, tmp_path):
+    assert [line.partition(":")[0] for line in run("queries")] == list(named_queries())
+    query = ["query", "product_view_count", "--inputs", inputs, "--out", tmp_path / "out"]
+    run(*query, "--out-format", "parquet")
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        run(*query)
+    assert rows_of(spark.read.parquet(str(tmp_path / "out"))) == bag(("A", "q", 1))
+
+
+@pytest.mark.parametrize(
+    "words",
+    [
+        "daily --inputs in --store out --date 2024-12-01 --resume",
+        "daily --inputs in --store out --date soon",
+        "catch-up --inputs in --store out --first 2024-12-02 --last 2024-12-01",
+        "rerun --inputs in --store out --date 2024-12-01 -k 0",
+        "sql --store out --in-database VALUES(1)",
+    ],
+)
+def test_wrong_use_is_refused(spark, words):
+    with pytest.raises(SystemExit, match="2"):
+        main(words.split())

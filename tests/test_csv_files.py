@@ -43,7 +43,8 @@ def test_writing_replaces_earlier_output(spark, tmp_path):
 
 @pytest.mark.parametrize("multiline", [True, False])
 def test_foreign_files_bind_by_name(spark, tmp_path, multiline):
-    lines = ["\ufeffdate,x,product_id,advertiser_id", '2024-12-01,,"x""y,z",001234', "soon,,12e3,NA"]
+    header = "\ufeffdate,x,product_id,advertiser_id"
+    lines = [header, '2024-12-01,,"x""y,z",001234', "soon,,12e3,NA"]
     (tmp_path / "views.csv").write_bytes("\r\n".join(lines).encode())
     rows = read_csv(spark, str(tmp_path / "views.csv"), PRODUCT_VIEWS, multiline=multiline)
     assert rows_of(rows) == bag(("001234", 'x"y,z', dec(1)), ("NA", "12e3", None))

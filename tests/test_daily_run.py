@@ -13,8 +13,9 @@ from shortlist.jobs.daily import (
     TASKS,
     DailyRun,
     UnfinishedTaskError,
+    run_in_one_plan,
 )
-from shortlist.jobs.totals import ProductTotals
+from shortlist.jobs.totals import ProductTotals, run_from_totals
 from shortlist.operators.models import model_lists
 from shortlist.plans import runs
 from shortlist.schemas import TOP_CTR, TOP_PRODUCT
@@ -83,6 +84,11 @@ def test_running_twice_stores_the_lists_once(new_run, store):
     assert ("A", "p1", 1 / 3, SERVING_DAY, TOP_CTR) in rows_of(new_run().handoff(TOP_CTR))
 
 
+def test_the_run_in_one_plan_stores_the_same_lists(inputs, store):
+    run_in_one_plan(LOGICAL_DATE, inputs, store, k=2)
+    assert rows_of(store.read()) == lists_for(SERVING_DAY)
+
+
 def test_the_run_can_publish_to_a_database(spark, inputs, tmp_path):
     database = SqlDatabase.embedded(spark)
     DailyRun(LOGICAL_DATE, inputs, str(tmp_path / "handoffs"), database, k=2).run()
@@ -99,6 +105,11 @@ def test_a_restart_does_only_what_is_left(new_run, store, finished):
     assert rows_of(store.read()) == lists_for(SERVING_DAY)
 
 
+def test_finishing_a_task_does_what_it_needs_and_no_more(new_run):
+    assert new_run().finish(TOP_CTR, ACTIVE_VIEWS) == [ACTIVE_ADS, TOP_CTR, ACTIVE_VIEWS]
+    assert new_run().resume() == [TOP_PRODUCT, PUBLISH]
+
+
 def test_a_task_refuses_to_start_before_its_inputs_are_finished(new_run):
     for task in (TOP_CTR, PUBLISH):
         with pytest.raises(UnfinishedTaskError):
@@ -127,7 +138,8 @@ def test_a_receipt_that_is_cut_off_does_not_count(new_run, tmp_path):
 
 def test_an_overlong_id_fails_the_run_only_if_it_is_kept(spark, store, tmp_path):
     def run_with(advertiser):
-        inputs = make_inputs(spark, tmp_path / advertiser, [*TRAFFIC, (advertiser, "x" * 21, [], 1)])
+        traffic = [*TRAFFIC, (advertiser, "x" * 21, [], 1)]
+        inputs = make_inputs(spark, tmp_path / advertiser, traffic)
         DailyRun(LOGICAL_DATE, inputs, str(tmp_path / "handoffs"), store, k=2).run()
 
     with pytest.raises(RejectedRowsError):
@@ -187,3 +199,12 @@ def test_totals_count_a_load_once_and_feed_the_models(spark, inputs, tmp_path):
     totals = ProductTotals(spark, str(tmp_path / "t")).read(inputs.advertisers)
     assert rows_of(model_lists(totals, totals, k=2)) == bag(*LISTS)
     assert rows_of(totals, "last_load") == bag((3,), *[(7,)] * 4)
+
+
+def test_an_advertiser_that_becomes_active_has_its_whole_totals(spark, inputs, store, tmp_path):
+    totals = ProductTotals(spark, str(tmp_path / "totals"))
+    totals.merge(0, inputs.ads, inputs.views)
+    run_from_totals(LOGICAL_DATE, totals, inputs.advertisers, store, k=2)
+    run_from_totals(dec(1), totals, frame(spark, "advertiser_ids", ["Z"]), store, k=2)
+    newcomer = bag(("Z", "p1", 1.0, dec(2), TOP_CTR), ("Z", "p1", 9.0, dec(2), TOP_PRODUCT))
+    assert rows_of(store.read()) == lists_for(SERVING_DAY) + newcomer

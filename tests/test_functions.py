@@ -33,7 +33,8 @@ def test_rounding_of_all_small_fractions_and_of_near_ties(spark):
     draw = random.Random(1).randrange
     ties = [(draw(10 ** draw(1, 18)) * 10 + 5) / 1e6 for _ in range(30_000)]
     values = [clicks / rows for rows in range(1, 400) for clicks in range(rows + 1)]
-    values += [near for x in ties for near in (x, -x, math.nextafter(x, 0), math.nextafter(x, 9e99))]
+    for tie in ties:
+        values += [tie, -tie, math.nextafter(tie, 0), math.nextafter(tie, 9e99)]
     assert evaluate(spark, "double", values, round_metric) == [round(x, 5) for x in values]
 
 
@@ -50,7 +51,8 @@ def test_rounding_refuses_more_decimals_than_it_is_exact_for(spark):
 
 def test_scores_are_plain_finite_decimals(spark):
     good = ["+1", ".5", "5.", "4e-06", " 0.25 ", "-1.5E+2", "1e-999", "0" * 5000 + "7"]
-    bad = [None, "", "NaN", "inf", "0,25", "3d", "1e999", "0x1p3", "1\n", "\t1", ".", "e5", "\u0663"]
+    bad = [None, "", "NaN", "inf", "0,25", "3d", "1e999", "0x1p3"]
+    bad += ["1\n", "\t1", ".", "e5", "\u0663"]
     assert evaluate(spark, "string", good, parse_score) == [float(text) for text in good]
     assert evaluate(spark, "string", bad, parse_score) == [None] * len(bad)
 

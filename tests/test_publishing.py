@@ -3,11 +3,14 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from shortlist.jobs.ingest import LogWarehouse
 from shortlist.jobs.publish import publish_to_database, publish_to_store
+from shortlist.operators.deliveries import file_verdicts, read_lines, records
+from shortlist.schemas import LOGS
 from shortlist.sources.database import SqlDatabase
-from shortlist.sources.inputs import read_landing_folder
+from shortlist.sources.inputs import Inputs, read_landing_folder
 from shortlist.sources.store import RecommendationStore
 from tests.building import bag, dec, frame, rows_of
 
@@ -64,6 +67,29 @@ def test_loading_a_file_again_adds_nothing_but_resending_it_does(spark, tmp_path
     )
 
 
+def test_each_log_is_a_plain_table_with_its_own_columns(spark, small_dir, tmp_path):
+    LogWarehouse(spark, str(tmp_path)).load(Inputs(spark, small_dir).log_files)
+    for dataset, columns in LOGS.items():
+        table = spark.read.parquet(str(tmp_path / dataset))
+        assert table.drop("file_key", "line_no", "load").schema == columns and table.count() > 0
+
+
+def test_a_load_that_fails_in_one_table_counts_in_none(spark, small_dir, tmp_path, monkeypatch):
+    files, warehouse = Inputs(spark, small_dir).log_files, LogWarehouse(spark, str(tmp_path))
+
+    def failing(lines):
+        error = F.raise_error(F.lit("lost")).cast("string")
+        return file_verdicts(lines).withColumn("dataset", error)
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="lost"):
+        patch.setattr("shortlist.jobs.ingest.file_verdicts", failing)
+        warehouse.load(files)
+    assert any((tmp_path / "ads_views").iterdir()) and warehouse.records().isEmpty()
+
+    warehouse.load(files)
+    assert warehouse.records().count() == records(read_lines(files)).count()
+
+
 def test_a_landing_folder_reads_as_deliveries(spark, tmp_path):
     (tmp_path / "ads_views").mkdir()
     (tmp_path / "ads_views" / "1.csv").write_bytes(b"caf\xc3\xa9\r\n\xff")

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from shortlist.operators import serving
 from shortlist.operators.deliveries import LARGE_FILE_BYTES, read_lines, records
-from shortlist.operators.joins import fits_broadcast, skew_safe_join
+from shortlist.operators.joins import fits_broadcast, hot_keys, shuffled, skew_safe_join
 from shortlist.operators.ranks import rank_all, top_k
-from shortlist.plans import rankings
+from shortlist.plans import publishing, rankings, runs
+from shortlist.session import estimated_bytes
 from shortlist.sources.inputs import Inputs
 from shortlist.sources.store import RecommendationStore
 from tests.building import NO_BROADCASTS, bag, dec, frame, rows_of, settings
@@ -50,6 +51,33 @@ def test_a_sliced_join_spreads_identical_rows(spark, many):
         assert largest_share(skew_safe_join(many, few, ["key"], min_slice_rows=100)) < 0.25
 
 
+def test_hot_keys_are_few_however_many_keys_are_frequent(spark):
+    def hot(keys):
+        rows = spark.range(64_000).select((F.col("id") % keys).alias("key"))
+        return hot_keys(rows, ["key"], min_slice_rows=1)
+
+    assert rows_of(hot(keys=1), "_slices") == bag((64,))
+    assert rows_of(hot(keys=63), "_slices") == bag(*[(2,)] * 63)
+    assert hot(keys=64).isEmpty()
+
+
+def test_a_growing_side_is_hashed_while_small_and_else_sorted(spark, many, capsys):
+    few = spark.range(101).toDF("key")
+    assert "ShuffledHashJoin" in plan_of(many.join(shuffled(few), "key"), capsys)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10b"}):
+        assert "SortMergeJoin" in plan_of(many.join(shuffled(few), "key"), capsys)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_side_that_fits_only_while_compressed_is_not_broadcast(spark, medium_dir, capsys, how):
+    inputs = Inputs(spark, medium_dir)
+    store = inputs.recommendations
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": estimated_bytes(store)}):
+        joined = skew_safe_join(inputs.advertisers, store, ["advertiser_id"], how)
+        assert re.search("ShuffledHashJoin|SortMergeJoin", plan_of(joined, capsys))
+        assert joined.count() == inputs.advertisers.join(store, "advertiser_id", how).count()
+
+
 def test_broadcasts_follow_the_sessions_limit(spark, small_dir):
     advertisers = Inputs(spark, small_dir).advertisers
     assert fits_broadcast(advertisers)
@@ -124,3 +152,31 @@ def test_a_lookup_reads_one_partition_and_pushes_its_key(spark, small_dir, tmp_p
     plan = plan_of(serving.lookup(store.read(), "A", "top_ctr", dec(16)), capsys)
     assert re.search(r"PartitionFilters: .*date#\d+ = 2024-12-16", plan)
     assert "EqualTo(advertiser_id,A)" in plan and "Exchange" not in plan
+
+
+def test_one_date_is_written_by_many_tasks_and_a_list_by_one(spark, medium_dir, tmp_path):
+    store = RecommendationStore(spark, str(tmp_path))
+    with settings(spark, KEEP_PARTITIONS):
+        store.upsert(Inputs(spark, medium_dir).recommendations.where(F.col("date") == dec(16)))
+    homes = rows_of(store.read().withColumn("file", F.input_file_name()), "advertiser_id", "file")
+    assert len({file for _, file in homes}) > 4
+    assert len({advertiser for advertiser, _ in homes}) == len(homes)
+
+
+@pytest.mark.parametrize("query", [serving.stats, serving.match_pairs])
+def test_agreement_queries_shuffle_the_store_once(spark, small_dir, capsys, query):
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        plan = plan_of(query(Inputs(spark, small_dir).recommendations), capsys)
+    assert plan.count("recommendations.parquet") == 1
+
+
+def test_later_filters_do_not_repeat_the_parsers(spark, small_dir, capsys):
+    for query in (publishing.normalize_recommendations, runs.backfill_as_delivered):
+        filters = re.findall("^Condition : .*", plan_of(query(spark, small_dir), capsys), re.M)
+        assert filters and not re.search("RLIKE|split", " ".join(filters))
+
+
+def test_text_is_dealt_out_only_if_its_scan_leaves_cores_idle(spark, medium_dir, capsys):
+    assert "Exchange" in plan_of(Inputs(spark, medium_dir).log_files, capsys)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        assert "Exchange" not in plan_of(Inputs(spark, medium_dir).log_files, capsys)

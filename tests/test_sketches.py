@@ -43,7 +43,8 @@ def test_weekly_reach(spark, data_dir):
     statement = """
         SELECT d.date, model, count(*), count(DISTINCT advertiser_id),
                count(DISTINCT (advertiser_id, product_id))
-        FROM (SELECT DISTINCT date, model FROM recommendations) d JOIN recommendations r USING (model)
+        FROM (SELECT DISTINCT date, model FROM recommendations) d
+        JOIN recommendations r USING (model)
         WHERE r.date BETWEEN d.date - 6 AND d.date GROUP BY ALL"""
     exact = keyed(run_sql(data_dir, statement), 2)
     found = keyed(estimates.approx_weekly_reach(spark, data_dir).toArrow(), 2)
@@ -54,7 +55,7 @@ def test_weekly_reach(spark, data_dir):
 
 
 def test_renewing_one_days_summary_keeps_the_others(spark, tmp_path):
-    store = frame(spark, "recommendations", [("A", "p", 1.0, dec(1), "m"), ("A", "p", 1.0, dec(2), "m")])
+    store = frame(spark, "recommendations", [("A", "p", 1.0, dec(day), "m") for day in (1, 2)])
     summarize_reach(store, str(tmp_path))
     table = summarize_reach(store.replace("p", "q"), str(tmp_path), days=[dec(2)])
     reach = sketches.trailing_reach(table.read())

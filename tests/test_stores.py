@@ -35,6 +35,15 @@ def test_upserts_replace_metrics_and_delete_nothing(store, stored):
         expected = bag(row("p1", 9), row("p2", 2), row("p3", 8), row("p1", 5, day=2))
         assert rows_of(store.read()) == expected
     assert store.dates() == [dec(1), dec(2)]
+    assert rows_of(store.read(["2024-12-02"])) == bag(row("p1", 5, day=2))
+    assert store.read([]).isEmpty()
+
+
+def test_a_new_null_metric_replaces_a_stored_one(store, stored):
+    unscored = ("A", "p", None, dec(1), "top_ctr")
+    store.upsert(stored(row("p", 1)))
+    store.upsert(stored(unscored))
+    assert rows_of(store.read()) == bag(unscored)
 
 
 def test_creating_again_keeps_the_rows(store, stored):
@@ -77,6 +86,16 @@ def test_a_batch_that_the_database_refuses_leaves_nothing(database, stored):
     assert rows_of(database.read()) == bag(row("p", 1), row("r", 3))
 
 
+@pytest.mark.parametrize("faulty", [row("known", 99), row("new", 99), row("x" * 21, 2)])
+def test_a_refused_update_or_insert_fails_only_its_own_batch(database, stored, faulty):
+    database.upsert(stored(row("known", 1), row("p", 1)))
+    database.execute('ALTER TABLE recommendations ADD CHECK ("metric" < 50)')
+    refused = stored(row("p", 2), row("q", 2), faulty).withColumn("batch_id", F.lit(1))
+    sound = stored(row("r", 3)).withColumn("batch_id", F.lit(2))
+    assert database.upsert_batches(refused.union(sound)) == [1]
+    assert rows_of(database.read()) == bag(row("known", 1), row("p", 1), row("r", 3))
+
+
 def test_rows_staged_twice_by_a_retried_task_are_stored_once(database, stored):
     for metric in (1, 2):
         twice = stored(row("p", metric), row("p", metric)).withColumn("batch_id", F.lit(1))

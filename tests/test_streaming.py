@@ -2,31 +2,47 @@
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from shortlist.plans import streams
+from shortlist.schemas import DATE, LONG, schema_of
 from shortlist.sources.inputs import Inputs, read_landing_folder
+from shortlist.sources.tables import ParquetTable
+from shortlist.streaming.catalog import STREAM_JOBS
 from shortlist.streaming.lists import LiveDailyTopProducts, LiveTopCtr
-from shortlist.streaming.logs import ActiveLog, FileIngest
+from shortlist.streaming.logs import ActiveAds, FileIngest
 from shortlist.streaming.monitors import DailyFunnel, LookupMonitor, SlidingClickRates
 from shortlist.streaming.publish import LivePublisher
 from shortlist.streaming.replay import replay
-from tests.building import bag, frame, rows_of
+from shortlist.streaming.tables import RunningCounts
+from tests.building import bag, dec, frame, rows_of
 from tests.comparing import assert_matches_sql
 
-# Each job with its fixed tables, its streamed tables and the statement of its result.
-JOBS = {
-    ActiveLog: (["advertiser_ids"], ["ads_views"], streams.ACTIVE_AD_ROWS_SQL),
-    LiveTopCtr: (["advertiser_ids"], ["ads_views"], streams.RANKED_CTR_SQL),
-    LiveDailyTopProducts: (["advertiser_ids"], ["product_views"], streams.DAILY_TOP_PRODUCTS_SQL),
-    SlidingClickRates: (["advertiser_ids"], ["ads_views"], streams.SLIDING_CLICK_RATES_SQL),
-    DailyFunnel: (["advertiser_ids"], ["ads_views", "product_views"], streams.DAILY_FUNNEL_SQL),
-    FileIngest: ([], ["log_files"], streams.FILE_ACCOUNT_SQL),
-    LivePublisher: ([], ["staged_ctr", "staged_views"], streams.NEWEST_SCORES_SQL),
-    LookupMonitor: (["recommendations"], ["api_requests"], streams.HOURLY_MISSES_SQL),
+STATEMENTS = {
+    ActiveAds: streams.ACTIVE_AD_ROWS_SQL,
+    LiveTopCtr: streams.RANKED_CTR_SQL,
+    LiveDailyTopProducts: streams.DAILY_TOP_PRODUCTS_SQL,
+    SlidingClickRates: streams.SLIDING_CLICK_RATES_SQL,
+    DailyFunnel: streams.DAILY_FUNNEL_SQL,
+    FileIngest: streams.FILE_ACCOUNT_SQL,
+    LivePublisher: streams.NEWEST_SCORES_SQL,
+    LookupMonitor: streams.HOURLY_MISSES_SQL,
 }
 
+each_job = pytest.mark.parametrize("job_class", STREAM_JOBS.values(), ids=list(STREAM_JOBS))
 
-@pytest.mark.parametrize("job_class", JOBS, ids=lambda job_class: job_class.__name__)
+
+@each_job
+def test_the_order_of_arrival_does_not_matter(spark, small_dir, tmp_path, job_class):
+    inputs = Inputs(spark, small_dir)
+    job = job_class.over(inputs, str(tmp_path))
+    scramble = F.xxhash64(F.monotonically_increasing_id())
+    tables = [inputs.table(name).sortWithinPartitions(scramble) for name in job.streamed_tables]
+    assert_matches_sql(replay(job, *tables), small_dir, STATEMENTS[job_class])
+    assert len(list((tmp_path / "checkpoint" / "commits").glob("[0-9]*"))) == 3
+
+
+@each_job
 def test_an_increment_offered_again_after_a_crash_counts_once(
     spark, awkward_dir, tmp_path, job_class
 ):
@@ -45,12 +61,11 @@ def test_an_increment_offered_again_after_a_crash_counts_once(
                     super().catch_up(*inputs)
             super().catch_up(*inputs)
 
-    fixed, streamed, statement = JOBS[job_class]
-    table = Inputs(spark, awkward_dir).table
-    job = CrashesAfterWriting(spark, str(tmp_path), *map(table, fixed))
-    result = replay(job, *map(table, streamed), increments=2)
+    inputs = Inputs(spark, awkward_dir)
+    job = CrashesAfterWriting.over(inputs, str(tmp_path))
+    result = replay(job, *map(inputs.table, job.streamed_tables), increments=2)
     assert offered == [0, 1, 1]
-    assert_matches_sql(result, awkward_dir, statement)
+    assert_matches_sql(result, awkward_dir, STATEMENTS[job_class])
 
 
 def test_a_product_returns_to_the_list_with_all_its_rows(spark, tmp_path):
@@ -80,9 +95,34 @@ def test_files_are_loaded_from_a_landing_folder_as_they_come(spark, tmp_path):
 
 def test_skipped_score_lines_are_set_aside_and_the_session_is_left_as_it_was(spark, tmp_path):
     before = spark.conf.getAll
-    lines = [(1, 1, "A", "p", "n/a", "2024-12-01", "m"), (2, 1, "A", "x" * 21, "1", "12/01/2024", "m")]
+    lines = [
+        (1, 1, "A", "p", "n/a", "2024-12-01", "m"),
+        (2, 1, "A", "x" * 21, "1", "12/01/2024", "m"),
+    ]
     job = LivePublisher(spark, str(tmp_path))
     stored = replay(job, frame(spark, "staged_ctr", lines), frame(spark, "staged_views", []))
     assert stored.isEmpty()
     assert rows_of(job.rejected(), "line_id", "reason") == bag((1, "bad_metric"), (2, "too_long"))
     assert spark.conf.getAll == before
+
+
+@pytest.mark.parametrize("partition_by", [None, "date"])
+def test_running_counts_are_condensed_without_changing(spark, tmp_path, partition_by):
+    table = ParquetTable(spark, str(tmp_path), schema_of(date=DATE, rows=LONG), partition_by)
+    counts = RunningCounts(table, ["date"], max_pending=2)
+    counts.add(frame(spark, "date date, rows long", [(dec(1), 5)]), 0)
+    for number in (1, 2, 2, 3, 3, 4):
+        counts.add(frame(spark, "date date, rows long", [(dec(2), 1)]), number)
+        assert rows_of(counts.read()) == bag((dec(1), 5), (dec(2), number))
+    assert table.read().count() < 5
+
+
+def test_a_late_row_rewrites_no_stored_count(spark, tmp_path):
+    job = DailyFunnel(spark, str(tmp_path), frame(spark, "advertiser_ids", ["A"]))
+    no_ads = frame(spark, "ads_views", [])
+    for number, days in enumerate([[dec(1), dec(2)], [dec(1)]]):
+        files_before = set(job.result().inputFiles())
+        views = frame(spark, "product_views", [("A", "p", day) for day in days])
+        job.apply(job.transform(no_ads, views), number)
+    assert files_before and files_before < set(job.result().inputFiles())
+    assert rows_of(job.result(), "date", "view_count") == bag((dec(1), 2), (dec(2), 1))

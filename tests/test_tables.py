@@ -77,3 +77,12 @@ def test_superseded_folders_are_listed_but_left_alone(table, views):
     (unused,) = table.superseded_folders()
     assert unused.endswith("date=2024-12-02") and Path(unused).is_dir()
     assert not any(unused in file for file in table.read().inputFiles())
+
+
+def test_compaction_rewrites_only_crowded_partitions(table, views):
+    quiet, _ = table.version().folders
+    for _ in range(2):
+        assert rows_of(table.append(views(THIRD))) == bag(THIRD)
+    table.compact(lambda rows: rows.distinct(), max_writes=2)
+    assert rows_of(table.read()) == bag(FIRST, SECOND, THIRD)
+    assert len(table.version().folders) == 2 and quiet in table.version().folders
