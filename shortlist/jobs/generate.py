@@ -9,6 +9,7 @@ from shortlist.functions.dates import DateSpan
 from shortlist.jobs.exports import export_log
 from shortlist.operators.activity import MEASURES, events, flag_active, product_counts
 from shortlist.operators.merges import sum_by
+from shortlist.session import side_by_side
 from shortlist.sources.csv_files import write_csv
 from shortlist.sources.inputs import Inputs
 from shortlist.sources.synthetic import SyntheticLogs
@@ -22,17 +23,18 @@ def sized_like(inputs: Inputs, seed: int = SyntheticLogs.seed) -> SyntheticLogs:
     products = product_counts(inputs.ads, inputs.views).withColumn("products", F.lit(1))
     counts = [*MEASURES, "products"]
     advertisers = flag_active(sum_by(products, ["advertiser_id"], counts), inputs.advertisers)
-    size = advertisers.agg(
+    sizes = advertisers.agg(
         F.count("*").alias("advertisers"),
         F.count_if("is_active").alias("active"),
         *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts),
-    ).first()
+    )
 
     ends = [
         F.date_from_unix_date(F.percentile(F.unix_date("date"), share, F.col("count")).cast("int"))
         for share in (_STRAY_SHARE, 1 - _STRAY_SHARE)
     ]
-    first, last = events(inputs.ads, inputs.views).groupBy("date").count().agg(*ends).first()
+    span = events(inputs.ads, inputs.views).groupBy("date").count().agg(*ends)
+    size, (first, last) = side_by_side(inputs.spark, sizes.first, span.first)
     return SyntheticLogs(
         active_advertisers=size.active,
         inactive_advertisers=size.advertisers - size.active,

@@ -1,6 +1,8 @@
 """Loading raw CSV deliveries into typed logs, each file exactly once."""
 
+import logging
 import uuid
+from contextlib import AbstractContextManager, nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,10 +17,12 @@ from shortlist.schemas import BOOLEAN, INT, LIST_SIZE, LOGS, LONG, TEXT, TIMESTA
 from shortlist.session import side_by_side
 from shortlist.sources.commits import commit, latest_version
 from shortlist.sources.files import Folder
-from shortlist.sources.scratch import cached, materialize
+from shortlist.sources.scratch import cached, materialized
 from shortlist.sources.store import Store
 from shortlist.sources.tables import read_folders
 
+log = logging.getLogger(__name__)
+
 _REGISTER = "files"
 _QUARANTINE = "quarantine"
 
@@ -48,17 +52,8 @@ class LogWarehouse:
         """Load the deliveries whose ``file_key`` is not registered yet, parsing each once."""
         base = latest_version(self._root)
         load = f"load=l{uuid.uuid4().hex}"
-
-        def write(table: str, rows: DataFrame) -> None:
-            rows.to(_SCHEMAS[table]).write.parquet(f"{self._root.uri}/{table}/{load}")
-
-        with cached(read_lines(self._not_loaded(files))) as lines:
-            tables = {
-                **{name: records(lines).where(F.col("dataset") == name) for name in LOGS},
-                _QUARANTINE: rejections(lines),
-                _REGISTER: file_verdicts(lines),
-            }
-            side_by_side(self._spark, *(partial(write, *table) for table in tables.items()))
+        with self._loaded_keys(files) as loaded:
+            self._write(files.join(loaded, "file_key", "left_anti"), load)
         commit(self._root, base, [*base.folders, load])
 
     def log(self, dataset: str) -> DataFrame:
@@ -92,13 +87,30 @@ class LogWarehouse:
         loads = latest_version(self._root).folders
         return read_folders(self._spark, f"{self._root.uri}/{table}", loads, _SCHEMAS[table])
 
-    def _not_loaded(self, files: DataFrame) -> DataFrame:
-        loaded = self.files().select("file_key")
-        if not fits_broadcast(loaded):
-            # Few of the offered keys are known as a rule, and then no body has to be shuffled.
-            offered = loaded.join(files.select("file_key"), "file_key", "left_semi")
-            loaded = materialize(offered, "loaded-files")
-        return files.join(loaded, "file_key", "left_anti")
+    def _write(self, files: DataFrame, load: str) -> None:
+        def write_table(name: str, rows: DataFrame) -> None:
+            rows.to(_SCHEMAS[name]).write.parquet(f"{self._root.uri}/{name}/{load}")
+
+        with cached(read_lines(files)) as lines:
+            # Counting fills the cache, on which the four writes would otherwise wait.
+            log.info("%s: %d line(s), headers included", load, lines.count())
+            tables = {
+                **{name: records(lines).where(F.col("dataset") == name) for name in LOGS},
+                _QUARANTINE: rejections(lines),
+                _REGISTER: file_verdicts(lines),
+            }
+            side_by_side(self._spark, *(partial(write_table, *table) for table in tables.items()))
+
+    def _loaded_keys(self, files: DataFrame) -> AbstractContextManager[DataFrame]:
+        """Registered keys, among them all those of ``files``.
+
+        A long register is cut down to the offered keys. As a rule few of those are known, and
+        then no file's body has to be shuffled to meet them.
+        """
+        keys = self.files().select("file_key")
+        if fits_broadcast(keys):
+            return nullcontext(keys)
+        return materialized(keys.join(files.select("file_key"), "file_key", "left_semi"), "keys")
 
 
 def run_from_deliveries(

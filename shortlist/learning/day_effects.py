@@ -2,16 +2,15 @@
 
 A row's expected clicks are its product's rate times its day's factor. Given the factors, each
 rate follows directly from the product's own rows, so only the factors are searched for, by
-Newton's method on the Poisson likelihood. A step is one pass without a shuffle over one row per
-clicked product, and what comes back is a matrix of days by days.
+Newton's method on the Poisson likelihood. A step is one aggregation over one row per clicked
+product, and all that is shuffled or comes back is a matrix of days by days.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shortlist.functions.dates import DateSpan
@@ -38,26 +37,30 @@ class DayEffects(Fitted):
         super().save_findings(folder)
 
 
+def _exposure(factors: np.ndarray) -> Column:
+    """A product's ad rows, each weighted with the factor of its day."""
+    weighted = F.zip_with("rows_by_day", F.lit(factors), lambda rows, factor: rows * factor)
+    return F.aggregate(weighted, F.lit(0.0), lambda total, day: total + day)
+
+
 def _click_shares(products: DataFrame, factors: np.ndarray) -> np.ndarray:
     """The sum over products of clicks * s * s', where s is their expected split over the days.
 
     Its row sums are the days' expected clicks, and the rest gives the curvature.
     """
-
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((len(factors), len(factors)))
-        for batch in batches:
-            shares = batch["rows_by_day"].flatten().to_numpy().reshape(-1, len(factors)) * factors
-            shares /= shares.sum(axis=1, keepdims=True)
-            total += np.einsum("p,pi,pj->ij", batch["click_count"].to_numpy(), shares, shares)
-        yield pa.record_batch({"cell": np.arange(total.size), "value": total.ravel()})
-
-    clicked = products.where(F.col("click_count") > 0).select("click_count", "rows_by_day")
-    cells = sum_by(clicked.mapInArrow(summarize, "cell long, value double"), ["cell"], ["value"])
-    matrix = np.zeros(len(factors) ** 2)
-    for cell, value in cells.collect():
-        matrix[cell] = value
-    return matrix.reshape(len(factors), -1)
+    sums = ", ".join(f"sum(weight * rows * rows_by_day[{day}])" for day in range(len(factors)))
+    by_day = (
+        products.where(F.col("click_count") > 0)
+        .withColumn("weight", F.col("click_count") / _exposure(factors) ** 2)
+        .select("*", F.posexplode("rows_by_day").alias("day", "rows"))
+        .where(F.col("rows") > 0)
+        .groupBy("day")
+        .agg(F.expr(f"array({sums})"))
+    )
+    matrix = np.zeros((len(factors), len(factors)))
+    for day, cells in by_day.collect():
+        matrix[day] = cells
+    return matrix * np.outer(factors, factors)
 
 
 def _fit_factors(
@@ -117,9 +120,7 @@ def fit_day_effects(
     if rows.any():
         factors *= rows.sum() / (rows @ factors)
 
-    shown = F.col("rows_by_day")
-    exposure = sum(shown[day] * factor for day, factor in enumerate(factors.tolist()))
-    rate = F.when(F.col("click_count") > 0, F.col("click_count") / exposure).otherwise(0.0)
+    rate = F.when(clicked, F.col("click_count") / _exposure(factors)).otherwise(0.0)
     table = pa.table({"date": span.days(), "factor": factors}).filter(rows > 0)
     return DayEffects(
         rows=products.select(*PRODUCT_KEY, *AD_MEASURES, rate.alias("adjusted_ctr")),

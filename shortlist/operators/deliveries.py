@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from shortlist.functions.csv_fields import drop_bom, split_fields, split_lines, unquote
 from shortlist.functions.dates import parse_iso_day
-from shortlist.operators.columns import evaluated_once
 from shortlist.operators.joins import skew_safe_join
+from shortlist.operators.parsing import evaluated_once
 from shortlist.schemas import ADS_VIEWS, LOGS
-from shortlist.session import estimated_bytes
+from shortlist.session import core_count, estimated_bytes
 from shortlist.sources.scratch import materialize
 
 BAD_HEADER = "bad_header"
@@ -60,7 +60,7 @@ def _numbered_lines(files: DataFrame) -> DataFrame:
         F.when(F.array_contains("needed", name), F.array_position("names", name).cast("int") - 1)
         for name in RECORD
     ]
-    core_share = estimated_bytes(files) // files.sparkSession.sparkContext.defaultParallelism
+    core_share = estimated_bytes(files) // core_count(files.sparkSession)
     size_limit = min(max(core_share, _SMALL_FILE_BYTES), LARGE_FILE_BYTES)
     readable = F.when(accepted, F.col("lines")).otherwise(F.array("header"))
     bound = _open_files(files).select(

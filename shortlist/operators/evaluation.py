@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shortlist.functions.dates import DateSpan
-from shortlist.operators.activity import MEASURES, active_rows, event_counts, events, only_active
+from shortlist.operators.activity import MEASURES, active_rows, events, only_active
 from shortlist.operators.joins import shuffled
 from shortlist.operators.merges import sum_by
 from shortlist.operators.models import model_scores, rank_by_each
-from shortlist.schemas import CLICK, LIST_KEY, LIST_SIZE, PRODUCT_KEY
+from shortlist.operators.serving import stored_lists
+from shortlist.schemas import CLICK, LIST_SIZE, PRODUCT_KEY
 from shortlist.sources.scratch import materialize
 
 _HINDSIGHT = "hindsight"
@@ -82,19 +83,26 @@ def served_hit_rates(store: DataFrame, ads: DataFrame, views: DataFrame) -> Data
     The logs are reduced to one row per join key first, and a key meets one stored row per
     model, so neither join has a hot key.
     """
-    measures = ["view_count", "click_count"]
+    measures, report_key = ["view_count", "click_count"], ["date", "model"]
     product_day, advertiser_day = [*PRODUCT_KEY, "date"], ["advertiser_id", "date"]
-    traffic = event_counts(product_day, ads.where(F.col("type") == CLICK), views)
+    dated = events(ads.where(F.col("type") == CLICK), views).where(F.col("date").isNotNull())
+    traffic = sum_by(dated, product_day, measures)
+
+    owners = stored_lists(store).join(
+        sum_by(traffic, advertiser_day, measures), advertiser_day, "left"
+    )
     listed = (
-        store.join(shuffled(traffic), product_day, "left")
-        .groupBy(LIST_KEY)
+        traffic.join(shuffled(store), product_day)
+        .groupBy(report_key)
         .agg(F.sum("view_count").alias("listed_views"), F.sum("click_count").alias("listed_clicks"))
     )
-    lists = listed.join(sum_by(traffic, advertiser_day, measures), advertiser_day, "left")
-    counts = ["view_count", "listed_views", "click_count", "listed_clicks"]
-    return sum_by(lists.fillna(0, counts), ["date", "model"], counts).withColumns(
-        {
-            "view_hit_rate": F.try_divide("listed_views", "view_count"),
-            "click_hit_rate": F.try_divide("listed_clicks", "click_count"),
-        }
+    counts = sum_by(owners, report_key, measures).join(listed, report_key, "left").fillna(0)
+    return counts.select(
+        *report_key,
+        "view_count",
+        "listed_views",
+        "click_count",
+        "listed_clicks",
+        F.try_divide("listed_views", "view_count").alias("view_hit_rate"),
+        F.try_divide("listed_clicks", "click_count").alias("click_hit_rate"),
     )

@@ -1,8 +1,10 @@
-"""Control over where Spark evaluates costly columns."""
+"""Keeping costly parsers from running twice, or on a single core."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shortlist.session import core_count
+
 
 def evaluated_once(rows: DataFrame, *columns: str) -> DataFrame:
     """The same rows, with ``columns`` computed once per row however later steps use them.
@@ -12,3 +14,12 @@ def evaluated_once(rows: DataFrame, *columns: str) -> DataFrame:
     """
     others = [name for name in rows.columns if name not in columns]
     return rows.select(*others, F.inline(F.array(F.struct(*columns)))).select(rows.columns)
+
+
+def on_all_cores(scan: DataFrame, key: str) -> DataFrame:
+    """Deal rows out by a unique ``key`` if their scan would leave most cores idle.
+
+    That happens with a few files that cannot be split. Other inputs are not shuffled.
+    """
+    cores = core_count(scan.sparkSession)
+    return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() < cores else scan

@@ -69,10 +69,9 @@ def list_calendars(store: DataFrame, owner: list[str]) -> DataFrame:
 def gather_lists(store: DataFrame, item: Column) -> DataFrame:
     """One row per list, with the ``item`` of each of its rows in the ascending array ``items``.
 
-    Gathering shrinks nothing, so rows are shuffled as they are and not as partial arrays.
+    An array is one answer to a lookup. It grows with the list size, not with the traffic.
     """
-    lists = store.repartition(*LIST_KEY).groupBy(LIST_KEY)
-    return lists.agg(F.sort_array(F.collect_list(item)).alias("items"))
+    return store.groupBy(LIST_KEY).agg(F.sort_array(F.collect_list(item)).alias("items"))
 
 
 def count_advertisers(store: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Named queries: every job and report, wired to the tables of one data folder.
 
 Each takes ``(spark, data_dir)`` and returns a DataFrame; further parameters have defaults.
+Unless a query says otherwise, a log row counts if it has both ids and its advertiser is active.
 A query never changes the data folder. Those that write do so in a scratch folder and return
 what they read back, so they are safe to use as rehearsals on production inputs.
 

@@ -2,6 +2,8 @@
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
@@ -75,3 +77,14 @@ class Folder:
         self._fs.mkdirs(self._child(name))
         self._fs.deleteOnExit(self._child(name))
         return f"{self.uri}/{name}"
+
+    @contextmanager
+    def temporary(self, label: str) -> Iterator[str]:
+        """Make a uniquely named subfolder, and remove it again after the block."""
+        uri = self.make_temporary(label)
+        try:
+            yield uri
+        finally:
+            made = self._path_class(uri)
+            self._fs.delete(made, True)
+            self._fs.cancelDeleteOnExit(made)

@@ -6,6 +6,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shortlist.operators.parsing import on_all_cores
 from shortlist.schemas import TABLES
 from shortlist.sources.csv_files import read_csv
 
@@ -58,7 +59,7 @@ class Inputs:
     @property
     def log_files(self) -> DataFrame:
         """Raw CSV deliveries of both logs, one row per file."""
-        return _on_all_cores(self.table("log_files"), "file_key")
+        return on_all_cores(self.table("log_files"), "file_key")
 
     @property
     def recommendations(self) -> DataFrame:
@@ -68,8 +69,7 @@ class Inputs:
     @property
     def staged(self) -> tuple[DataFrame, DataFrame]:
         """Lines of the click-rate and of the popularity score files, waiting to be published."""
-        ctr, views = self.table("staged_ctr"), self.table("staged_views")
-        return _on_all_cores(ctr, "line_id"), _on_all_cores(views, "line_id")
+        return self.table("staged_ctr"), self.table("staged_views")
 
     @property
     def requests(self) -> DataFrame:
@@ -77,15 +77,6 @@ class Inputs:
         return self.table("api_requests")
 
 
-def _on_all_cores(text: DataFrame, key: str) -> DataFrame:
-    """Deal out text that is costly to parse if its scan would leave most cores idle.
-
-    That happens with few files that cannot be split. Other inputs are not shuffled.
-    """
-    cores = text.sparkSession.sparkContext.defaultParallelism
-    return text.repartition(cores, key) if 2 * text.rdd.getNumPartitions() < cores else text
-
-
 def read_landing_folder(spark: SparkSession, folder: str, *, stream: bool = False) -> DataFrame:
     """The files ``<folder>/<dataset>/*.csv`` in the shape of the ``log_files`` table.
 

@@ -2,7 +2,7 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,6 +30,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return Folder(spark, shared_folder(spark)).make_temporary(f"shortlist-{label}")
 
 
+def scratch_space(spark: SparkSession, label: str) -> AbstractContextManager[str]:
+    """A new empty folder in the shared folder, removed after the block."""
+    return Folder(spark, shared_folder(spark)).temporary(f"shortlist-{label}")
+
+
 def write_and_reread(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write ``rows`` as Parquet, replacing earlier output, and return them as read from there."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
@@ -40,11 +45,19 @@ def write_and_reread(rows: DataFrame, path: str, partition_by: str | None = None
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read them from there.
 
-    This cuts the lineage, and later joins are planned by the table's real size.
+    This cuts the lineage, and later joins are planned by the table's real size. The table lasts
+    until the application ends, so that a lazy result may build on it.
     """
     return write_and_reread(rows, f"{scratch_folder(rows.sparkSession, label)}/rows")
 
 
+@contextmanager
+def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for the actions inside the block only."""
+    with scratch_space(rows.sparkSession, label) as folder:
+        yield write_and_reread(rows, f"{folder}/rows")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the actions inside the block. Lost blocks are recomputed."""

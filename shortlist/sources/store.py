@@ -11,7 +11,7 @@ from shortlist.functions.dates import DayLike, as_day
 from shortlist.functions.text import present, too_long
 from shortlist.operators.merges import overlay
 from shortlist.schemas import MAX_ID_LENGTH, RECOMMENDATIONS, STORE_KEY, TEXT_KEY
-from shortlist.sources.scratch import materialize
+from shortlist.sources.scratch import materialized
 from shortlist.sources.tables import ParquetTable
 
 # The order of rows within a date. A lookup then finds its list in one stretch of one file.
@@ -59,9 +59,9 @@ class Store(ABC):
         self.create()
         if not days:
             return
-        lists = materialize(lists, "lists")
-        _checked_dates(lists.withColumn("date", F.lit(min(days))))
-        self.adopt(lists.withColumn("date", F.explode(F.lit(sorted(set(days))))), days)
+        with materialized(lists, "lists") as rows:
+            _checked_dates(rows.withColumn("date", F.lit(min(days))))
+            self.adopt(rows.withColumn("date", F.explode(F.lit(sorted(set(days))))), days)
 
 
 class RecommendationStore(Store):

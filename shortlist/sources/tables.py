@@ -155,10 +155,14 @@ class ParquetTable:
         Spark merges small shares and splits large ones. A range sort would do as well, but it
         computes its input a second time to sample it.
         """
-        shares = math.ceil(2 * shuffle_partitions(self.spark) / partition_count)
-        share = F.pmod(F.xxhash64(self._cluster_by[0]), F.lit(shares))
-        dealt = rows.withColumn("_share", share).hint("rebalance", *self._partition_by, "_share")
-        return dealt.drop("_share").sortWithinPartitions(*self._partition_by, *self._cluster_by)
+        tasks = shuffle_partitions(self.spark)
+        shares = math.ceil(2 * tasks / partition_count)
+        return (
+            rows.withColumn("_share", F.pmod(F.xxhash64(self._cluster_by[0]), F.lit(shares)))
+            .hint("rebalance", max(tasks, 2 * partition_count), *self._partition_by, "_share")
+            .drop("_share")
+            .sortWithinPartitions(*self._partition_by, *self._cluster_by)
+        )
 
     def _folders_of(self, write: str) -> list[str]:
         if not self._partition_by:

@@ -11,6 +11,7 @@ from typing import Any, ClassVar, Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from shortlist.session import core_count, is_single_process
 from shortlist.sources.inputs import Inputs
 
 # State that never expires belongs on disk, not on the executors' heaps.
@@ -64,7 +65,11 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self.apply)
         )
-        with _defaults(self.spark, _STATE_SETTINGS):
+        settings = dict(_STATE_SETTINGS)
+        if is_single_process(self.spark):
+            # Every partition has a state store, and Spark does not merge small ones.
+            settings["spark.sql.shuffle.partitions"] = str(core_count(self.spark))
+        with _defaults(self.spark, settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, *streams: DataFrame) -> None:

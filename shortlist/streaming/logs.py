@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shortlist.jobs.ingest import LogWarehouse
 from shortlist.operators.activity import active_rows
+from shortlist.operators.parsing import on_all_cores
 from shortlist.schemas import ADS_VIEWS
 from shortlist.sources.tables import ParquetTable
 from shortlist.streaming.job import StreamJob
@@ -44,7 +45,7 @@ class FileIngest(StreamJob):
         return files
 
     def apply(self, increment: DataFrame, number: int) -> None:
-        self.warehouse.load(increment)
+        self.warehouse.load(on_all_cores(increment, "file_key"))
 
     def result(self) -> DataFrame:
         return self.warehouse.account()

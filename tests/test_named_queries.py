@@ -1,5 +1,7 @@
 """Every named query with a fixed result against its independent statement in SQL."""
 
+from pathlib import Path
+
 import pytest
 
 from shortlist.plans import (
@@ -12,6 +14,7 @@ from shortlist.plans import (
     store_health,
     streams,
 )
+from shortlist.plans.catalog import named_queries
 from tests.building import NO_BROADCASTS, settings
 from tests.comparing import assert_matches_sql
 
@@ -124,3 +127,9 @@ def test_on_awkward_rows_with_the_plans_of_large_data(spark, awkward_dir, query)
 @each_query
 def test_on_empty_tables(spark, empty_dir, query):
     assert_matches_sql(query(spark, empty_dir), empty_dir, STATEMENTS[query])
+
+
+def test_every_query_is_described():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    for name, query in named_queries().items():
+        assert query.__doc__ and f"`{name}`" in readme, name

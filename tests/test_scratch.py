@@ -1,11 +1,20 @@
 """Intermediate results go to the folder that the cluster shares."""
 
 import tempfile
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
-from shortlist.sources.scratch import SHARED_FOLDER_SETTING, cached, materialize, shared_folder
+from shortlist.sources.database import SqlDatabase
+from shortlist.sources.scratch import (
+    SHARED_FOLDER_SETTING,
+    cached,
+    materialize,
+    materialized,
+    shared_folder,
+)
 
 
 def session(master, **settings):
@@ -24,12 +33,26 @@ def test_only_a_single_process_may_use_a_local_folder():
             shared_folder(session(master))
 
 
+def test_only_a_single_process_may_embed_a_database():
+    with pytest.raises(RuntimeError, match="executors cannot reach"):
+        SqlDatabase.embedded(session("yarn"))
+
+
 def test_materialized_rows_are_read_from_the_shared_folder(spark):
     rows = materialize(spark.range(5), "numbers")
     assert rows.count() == 5
     assert all(shared_folder(spark) in file for file in rows.inputFiles())
 
 
+def test_a_table_made_for_a_block_is_removed_even_if_the_block_fails(spark):
+    lasting = materialize(spark.range(5), "numbers")
+    with pytest.raises(InterruptedError), materialized(spark.range(5), "numbers") as rows:
+        file = Path(urlparse(rows.inputFiles()[0]).path)
+        assert file.exists()
+        raise InterruptedError
+    assert not file.parent.exists() and lasting.count() == 5
+
+
 def test_a_cache_lasts_for_the_outermost_block(spark):
     rows = spark.range(3)
     with cached(rows):

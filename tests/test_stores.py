@@ -1,5 +1,6 @@
 """The Parquet store and the SQL database keep the same promises."""
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -127,6 +128,21 @@ def test_dialects(spark):
     assert "secret" not in SqlDatabase(spark, "jdbc:postgresql://host/db?password=secret").location
 
 
+def test_the_postgresql_upsert_in_a_database_with_the_same_syntax():
+    dialect = DIALECTS["postgresql"]
+    with duckdb.connect() as database:
+        database.execute(dialect.create_statement())
+        database.execute(f"CREATE TABLE staging ({dialect.staging_definitions()})")
+        staged = [(1, "p", 1.0), (1, "p ", 1.0), (2, "p", 2.0), (2, "p", 2.0), (2, "q", 2.0)]
+        insert = "INSERT INTO staging VALUES (?, 'A', ?, 'top_ctr', ?, DATE '2024-12-01')"
+        database.executemany(insert, staged)
+        for batch_id in (1, 2):
+            for statement in dialect.batch_statements("staging", batch_id):
+                database.execute(statement)
+        found = database.execute("SELECT * FROM recommendations").fetchall()
+    assert bag(*found) == bag(row("p", 2), row("p ", 1), row("q", 2))
+
+
 def test_an_interrupted_clean_up_neither_loses_nor_repeats_rows(spark, tmp_path, stored):
     class StopsAfterArchiving(RecommendationStore):
         def adopt(self, rows, days=None):
