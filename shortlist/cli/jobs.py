@@ -3,7 +3,7 @@
 import logging
 from argparse import Namespace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shortlist.cli.options import (
@@ -14,6 +14,8 @@ from shortlist.cli.options import (
     UsageError,
     chosen_days,
     day,
+    existing_parquet_store,
+    existing_store,
     folder,
     open_inputs,
     open_store,
@@ -25,7 +27,7 @@ from shortlist.jobs import backfill, exports
 from shortlist.jobs.daily import TASKS, DailyRun, run_in_one_plan
 from shortlist.jobs.fitting import MODELS, fit_and_save
 from shortlist.jobs.generate import write_inputs
-from shortlist.jobs.ingest import LogWarehouse, run_from_deliveries
+from shortlist.jobs.ingest import run_from_warehouse
 from shortlist.jobs.publish import publish_to_database, publish_to_store
 from shortlist.jobs.retention import archive_old_dates
 from shortlist.jobs.totals import ProductTotals, run_from_totals
@@ -35,6 +37,8 @@ from shortlist.sources.inputs import Inputs, read_landing_folder
 from shortlist.sources.store import RecommendationStore, RejectedRowsError
 from shortlist.sources.synthetic import SyntheticLogs
 from shortlist.streaming.catalog import STREAM_JOBS
+from shortlist.streaming.job import StreamJob
+from shortlist.streaming.logs import FileIngest
 
 log = logging.getLogger(__name__)
 commands = Commands()
@@ -45,6 +49,7 @@ _DELIVERIES = [
     folder("--landing", "folder with <dataset>/*.csv"),
     folder("--warehouse", "folder of the typed logs and the quarantine"),
 ]
+_EVERY = option("--every", "keep running, with an increment this often, such as '10 minutes'")
 _PARQUET_STORE = folder("--store", "folder of the store")
 _SYNTHETIC_SIZES = {
     "active_advertisers": "advertisers in the list of active ones",
@@ -56,6 +61,13 @@ _SYNTHETIC_SIZES = {
 }
 
 
+def _keep_current(job: StreamJob, streams: list[DataFrame], every: str | None) -> None:
+    if every:
+        job.start(*streams, processingTime=every).awaitTermination()
+    else:
+        job.catch_up(*streams)
+
+
 @commands.add(
     *_RANKING,
     _LOGICAL_DATE,
@@ -92,10 +104,10 @@ def daily_from_files(spark: SparkSession, args: Namespace) -> None:
 
     Only the list of active advertisers is taken from --inputs.
     """
-    files = read_landing_folder(spark, args.landing)
-    advertisers = open_inputs(spark, args).advertisers
-    warehouse, store = LogWarehouse(spark, args.warehouse), open_store(spark, args)
-    run_from_deliveries(args.date, files, advertisers, warehouse, store, args.k)
+    advertisers, store = open_inputs(spark, args).advertisers, open_store(spark, args)
+    loader = FileIngest(spark, args.warehouse)
+    loader.catch_up(read_landing_folder(spark, args.landing, stream=True))
+    run_from_warehouse(args.date, loader.warehouse, advertisers, store, args.k)
 
 
 @commands.add(
@@ -164,17 +176,18 @@ def publish(spark: SparkSession, args: Namespace) -> None:
         raise RejectedRowsError(f"some batches were not stored; see {args.report}")
 
 
-@commands.add(*_DELIVERIES)
+@commands.add(*_DELIVERIES, _EVERY)
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Load the new files of a landing folder into typed logs."""
-    LogWarehouse(spark, args.warehouse).load(read_landing_folder(spark, args.landing))
+    files = read_landing_folder(spark, args.landing, stream=True)
+    _keep_current(FileIngest(spark, args.warehouse), [files], args.every)
 
 
 @commands.add(
     option("job", "the streaming job", choices=list(STREAM_JOBS)),
     folder("--inputs", "folder of the tables; new Parquet files land in <table>.parquet/"),
     folder("--state", "folder of the job's checkpoint and tables"),
-    option("--every", "keep running, with this pause between increments, such as '10 minutes'"),
+    _EVERY,
     option("--max-files", "the most files of a table that one increment takes", type=positive),
 )
 def stream(spark: SparkSession, args: Namespace) -> None:
@@ -182,10 +195,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     inputs = Inputs(spark, args.inputs)
     job = STREAM_JOBS[args.job].over(inputs, args.state)
     streams = [inputs.stream(name, args.max_files) for name in job.streamed_tables]
-    if args.every:
-        job.start(*streams, processingTime=args.every).awaitTermination()
-    else:
-        job.catch_up(*streams)
+    _keep_current(job, streams, args.every)
 
 
 @commands.add(
@@ -209,13 +219,14 @@ def export_log(spark: SparkSession, args: Namespace) -> None:
 @commands.add(*STORE, folder("--out", "folder of the export"))
 def export_documents(spark: SparkSession, args: Namespace) -> None:
     """Write every list's JSON response to <out>/documents, replacing an earlier export."""
-    exports.export_documents(open_store(spark, args).read(), f"{args.out}/documents")
+    exports.export_documents(existing_store(spark, args).read(), f"{args.out}/documents")
 
 
 @commands.add(_PARQUET_STORE, folder("--archive", "folder of the archive"), day("--today", "today"))
 def archive(spark: SparkSession, args: Namespace) -> None:
     """Move the dates that history no longer reaches from a Parquet store to an archive."""
-    store, target = RecommendationStore(spark, args.store), RecommendationStore(spark, args.archive)
+    store = existing_parquet_store(spark, args.store)
+    target = RecommendationStore(spark, args.archive)
     log.info("archived %d day(s)", len(archive_old_dates(store, target, args.today)))
 
 

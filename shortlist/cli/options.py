@@ -19,7 +19,7 @@ Option = tuple[str, dict[str, Any]]
 
 
 class UsageError(ValueError):
-    """Options were given that do not go together."""
+    """Options do not go together, or name something that is not there."""
 
 
 class Commands:
@@ -90,3 +90,18 @@ def open_store(spark: SparkSession, args: Namespace) -> Store:
         return RecommendationStore(spark, args.store)
     properties = json.loads(args.connection.read_text()) if args.connection else {}
     return SqlDatabase(spark, args.store, properties)
+
+
+def existing_parquet_store(spark: SparkSession, path: str) -> RecommendationStore:
+    """The Parquet store at ``path``. A mistyped folder must not pass for an empty store."""
+    store = RecommendationStore(spark, path)
+    if not store.table.exists():
+        raise UsageError(f"there is no store at {path}")
+    return store
+
+
+def existing_store(spark: SparkSession, args: Namespace) -> Store:
+    """:func:`open_store` for commands that read. A database reports a missing table itself."""
+    if args.store.startswith("jdbc:"):
+        return open_store(spark, args)
+    return existing_parquet_store(spark, args.store)

@@ -7,14 +7,22 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shortlist.cli.options import STORE, Commands, UsageError, folder, open_store, option
+from shortlist.cli.options import (
+    STORE,
+    Commands,
+    UsageError,
+    existing_parquet_store,
+    existing_store,
+    folder,
+    open_store,
+    option,
+)
 from shortlist.functions.dates import as_day
 from shortlist.operators import serving
 from shortlist.plans.catalog import named_queries
 from shortlist.sources.csv_files import write_csv
 from shortlist.sources.database import SqlDatabase
 from shortlist.sources.inputs import Inputs
-from shortlist.sources.store import RecommendationStore
 from shortlist.streaming.catalog import STREAM_JOBS
 
 commands = Commands()
@@ -43,21 +51,21 @@ def _deliver(rows: DataFrame, args: Namespace) -> None:
 def lookup(spark: SparkSession, args: Namespace) -> None:
     """Give today's products for one advertiser and model."""
     today = args.today or date.today()
-    rows = open_store(spark, args).read([today])
+    rows = existing_store(spark, args).read([today])
     _deliver(serving.lookup(rows, args.advertiser, args.model, today), args)
 
 
 @commands.add(_ADVERTISER, *STORE, _TODAY, *_OUTPUT)
 def history(spark: SparkSession, args: Namespace) -> None:
     """Give one advertiser's rows from seven days ago onward, newest first."""
-    rows = open_store(spark, args).read()
+    rows = existing_store(spark, args).read()
     _deliver(serving.history(rows, args.advertiser, args.today or date.today()), args)
 
 
 @commands.add(*STORE, *_OUTPUT)
 def stats(spark: SparkSession, args: Namespace) -> None:
     """Give the number of advertisers and how often the models agree for each."""
-    _deliver(serving.stats(open_store(spark, args).read()), args)
+    _deliver(serving.stats(existing_store(spark, args).read()), args)
 
 
 @commands.add(
@@ -68,10 +76,9 @@ def stats(spark: SparkSession, args: Namespace) -> None:
 )
 def sql(spark: SparkSession, args: Namespace) -> None:
     """Run a SQL query in which the store is called recommendations."""
-    store = open_store(spark, args)
     if not args.in_database:
-        _deliver(serving.run_sql(store.read(), args.query), args)
-    elif isinstance(store, SqlDatabase):
+        _deliver(serving.run_sql(existing_store(spark, args).read(), args.query), args)
+    elif isinstance(store := open_store(spark, args), SqlDatabase):
         _deliver(store.query(args.query), args)
     else:
         raise UsageError("--in-database needs a JDBC URL as --store")
@@ -102,11 +109,14 @@ def queries(spark: SparkSession, args: Namespace) -> None:
 )
 def stream_result(spark: SparkSession, args: Namespace) -> None:
     """Give a streaming job's current result. The job may be running."""
-    _deliver(STREAM_JOBS[args.job].over(Inputs(spark, args.inputs), args.state).result(), args)
+    job = STREAM_JOBS[args.job].over(Inputs(spark, args.inputs), args.state)
+    if not job.has_started():
+        raise UsageError(f"no job has run in {args.state}")
+    _deliver(job.result(), args)
 
 
 @commands.add(folder("--store", "folder of the store"))
 def superseded(spark: SparkSession, args: Namespace) -> None:
     """List the folders that a Parquet store no longer uses, for a storage clean-up."""
-    for unused in RecommendationStore(spark, args.store).table.superseded_folders():
+    for unused in existing_parquet_store(spark, args.store).table.superseded_folders():
         print(unused)

@@ -113,6 +113,18 @@ class LogWarehouse:
         return materialized(keys.join(files.select("file_key"), "file_key", "left_semi"), "keys")
 
 
+def run_from_warehouse(
+    logical_date: DayLike,
+    warehouse: LogWarehouse,
+    advertisers: DataFrame,
+    store: Store,
+    k: int = LIST_SIZE,
+) -> None:
+    """The daily run on all records loaded so far."""
+    ads, views = warehouse.log("ads_views"), warehouse.log("product_views")
+    store.upsert_lists(lists_from_logs(ads, views, advertisers, k), [serving_day(logical_date)])
+
+
 def run_from_deliveries(
     logical_date: DayLike,
     files: DataFrame,
@@ -123,5 +135,4 @@ def run_from_deliveries(
 ) -> None:
     """The daily run on raw files: load the new ones, rank all loaded records, store the lists."""
     warehouse.load(files)
-    ads, views = warehouse.log("ads_views"), warehouse.log("product_views")
-    store.upsert_lists(lists_from_logs(ads, views, advertisers, k), [serving_day(logical_date)])
+    run_from_warehouse(logical_date, warehouse, advertisers, store, k)

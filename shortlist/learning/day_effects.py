@@ -110,7 +110,7 @@ def fit_day_effects(
         F.array(*map(F.count_if, is_day)).alias("rows_by_day"),
         F.array(*(F.count_if(clicked & day) for day in is_day)).alias("clicks_by_day"),
     )
-    products = materialize(active_groups(per_product, advertisers, in_span), "product-days")
+    products = materialize(active_groups(per_product, advertisers), "product-days")
     cells = products.select(F.posexplode(F.arrays_zip(*_BY_DAY)))
     rows, clicks = np.zeros((2, len(span)))
     for day, *totals in sum_by(cells.select("pos", "col.*"), ["pos"], _BY_DAY).collect():

@@ -61,7 +61,7 @@ def product_history(
     per_period = F.array(*(_product_sums(period, measures, trended) for period in periods))
     sums = events.groupBy(PRODUCT_KEY).agg(per_period.alias("periods"))
     products = materialize(
-        active_groups(sums, advertisers, events).select(*PRODUCT_KEY, F.inline("periods")),
+        active_groups(sums, advertisers).select(*PRODUCT_KEY, F.inline("periods")),
         "product-history",
     )
     owner_sums = [F.sum(name).alias(f"advertiser_{name}") for name in measures]

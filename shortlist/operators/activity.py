@@ -45,7 +45,7 @@ def only_active(rows: DataFrame, advertisers: DataFrame) -> DataFrame:
 def active_rows(log: DataFrame, advertisers: DataFrame) -> DataFrame:
     """The log rows of active advertisers, unchanged and as often as they occur."""
     named = log.where(present("advertiser_id"))
-    kept = skew_safe_join(named, listed_ids(advertisers), ["advertiser_id"], "left_semi")
+    kept = skew_safe_join(named, active_ids(advertisers), ["advertiser_id"], "left_semi")
     return kept.select(log.columns)
 
 
@@ -74,13 +74,13 @@ def _measured(log: DataFrame, **measures: object) -> DataFrame:
     return log.where(present(*PRODUCT_KEY)).select(*PRODUCT_KEY, "date", *columns)
 
 
-def active_groups(groups: DataFrame, advertisers: DataFrame, log: DataFrame) -> DataFrame:
-    """The rows of active advertisers among ``groups``, which were aggregated from ``log``.
+def active_groups(groups: DataFrame, advertisers: DataFrame) -> DataFrame:
+    """The rows of active advertisers among ``groups`` that were aggregated from a log.
 
     Aggregating before the advertiser list is met means that no raw row is shuffled and that the
     list is probed once per group.
     """
-    return skew_safe_join(groups, active_ids(advertisers), ["advertiser_id"], frequencies=log)
+    return skew_safe_join(groups, active_ids(advertisers), ["advertiser_id"], costly=True)
 
 
 def count_active(
@@ -90,7 +90,7 @@ def count_active(
     measures: Sequence[str] = tuple(MEASURES),
 ) -> DataFrame:
     """Sum the measures of :func:`events` per active advertiser and the columns ``by``."""
-    return active_groups(sum_by(rows, ["advertiser_id", *by], measures), advertisers, rows)
+    return active_groups(sum_by(rows, ["advertiser_id", *by], measures), advertisers)
 
 
 def event_counts(
@@ -114,4 +114,4 @@ def active_product_counts(
     advertisers: DataFrame, ads: DataFrame | None = None, views: DataFrame | None = None
 ) -> DataFrame:
     """:func:`product_counts` of the active advertisers."""
-    return active_groups(product_counts(ads, views), advertisers, events(ads, views))
+    return active_groups(product_counts(ads, views), advertisers)

@@ -41,8 +41,9 @@ def _with_stored_dates(calls: DataFrame, store: DataFrame, owner: list[str]) ->
 
 def answer_lookups(requests: DataFrame, store: DataFrame) -> DataFrame:
     """Each lookup call with the rows of its own day's list, or with one row saying not found."""
+    calls = distinct_calls(requests, LOOKUP_ENDPOINT)
     answers = store.withColumn("list_date", F.col("date"))
-    joined = skew_safe_join(distinct_calls(requests, LOOKUP_ENDPOINT), answers, LIST_KEY, "left")
+    joined = skew_safe_join(calls, answers, LIST_KEY, "left", long_groups=True)
     return joined.select(
         "request_id", _status(), "product_id", "metric", F.col("list_date").alias("date")
     )
@@ -59,7 +60,9 @@ def answer_histories(requests: DataFrame, store: DataFrame, days: int = HISTORY_
     wanted = _with_stored_dates(calls, store, ["advertiser_id"]).select(
         "request_id", "advertiser_id", F.explode_outer(in_range).alias("date")
     )
-    joined = skew_safe_join(wanted, store, ["advertiser_id", "date"], "left")
+    joined = skew_safe_join(
+        wanted, store, ["advertiser_id", "date"], "left", costly=True, long_groups=True
+    )
     return joined.select("request_id", _status(), "product_id", "metric", "date", "model")
 
 
@@ -79,7 +82,8 @@ def answer_with_fallback(requests: DataFrame, store: DataFrame) -> DataFrame:
         F.col("date").alias("list_date"),
         F.col("items.product_id").alias("product_ids"),
     )
-    return skew_safe_join(resolved, lists, ["advertiser_id", "model", "list_date"], "left").select(
+    list_key = ["advertiser_id", "model", "list_date"]
+    return skew_safe_join(resolved, lists, list_key, "left", costly=True).select(
         "request_id",
         "list_date",
         F.datediff("date", "list_date").alias("age_days"),
@@ -91,21 +95,16 @@ def explain_lookups(requests: DataFrame, store: DataFrame) -> DataFrame:
     """Lookup calls and their advertisers per day and outcome: a hit, or the reason for a miss."""
     lists = materialize(stored_lists(store), "stored-lists")
     asks = distinct_calls(requests, LOOKUP_ENDPOINT).groupBy(LIST_KEY).count()
-    known_by = {
-        "has_list": LIST_KEY,
-        "has_advertiser": ["advertiser_id"],
-        "has_model": ["model"],
-        "has_run": ["date"],
-    }
-    frequencies = logged_calls(requests, LOOKUP_ENDPOINT)
-    for flag, keys in known_by.items():
-        known = lists.select(keys).distinct().withColumn(flag, F.lit(True))
-        asks = skew_safe_join(asks, known, keys, "left", frequencies=frequencies)
+    # Both sides have one row per list, so this first join has no hot key.
+    asks = asks.join(lists.withColumn("has_list", F.lit(True)), LIST_KEY, "left")
+    for part in LIST_KEY:
+        known = lists.select(part).distinct().withColumn(f"has_{part}", F.lit(True))
+        asks = skew_safe_join(asks, known, [part], "left", costly=True)
     outcome = (
         F.when(F.col("has_list"), "hit")
-        .when(F.col("has_advertiser").isNull(), "unknown_advertiser")
+        .when(F.col("has_advertiser_id").isNull(), "unknown_advertiser")
         .when(F.col("has_model").isNull(), "unknown_model")
-        .when(F.col("has_run").isNull(), "no_run")
+        .when(F.col("has_date").isNull(), "no_run")
         .otherwise("no_list")
     )
     return asks.groupBy("date", outcome.alias("outcome")).agg(

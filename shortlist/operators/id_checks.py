@@ -28,7 +28,7 @@ def misspelled_advertisers(ads: DataFrame, views: DataFrame, advertisers: DataFr
     unlisted = logged.where(~F.col("is_active")).select("*", _usual_spelling())
     spellings = listed_ids(advertisers).groupBy(_usual_spelling())
     listed = spellings.agg(F.min("advertiser_id").alias("listed_id"))
-    matched = skew_safe_join(materialize(unlisted, "unlisted-ids"), listed, ["spelling"])
+    matched = skew_safe_join(unlisted, listed, ["spelling"], costly=True)
     return matched.select("advertiser_id", "listed_id", *MEASURES)
 
 

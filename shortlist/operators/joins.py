@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shortlist.session import broadcast_limit, estimated_bytes, shuffle_partitions
+from shortlist.sources.scratch import materialize
 
 # Size estimates come from compressed files. Rows are taken to grow this much when decoded.
 _DECODED_GROWTH = 4
@@ -21,13 +22,15 @@ def fits_broadcast(rows: DataFrame, parts: int = 1) -> bool:
     return estimated_bytes(rows) * _DECODED_GROWTH / parts <= broadcast_limit(rows.sparkSession)
 
 
-def shuffled(rows: DataFrame) -> DataFrame:
-    """Mark a join side that grows with the data and has few rows per key: it is never broadcast.
-
-    Each task hashes its share while that is small, and otherwise sorts it, which can spill.
-    """
+def _shuffle_strategy(rows: DataFrame) -> str:
+    """Each task hashes its share of ``rows`` while that is small. Sorting can spill instead."""
     small_share = fits_broadcast(rows, shuffle_partitions(rows.sparkSession))
-    return rows.hint("shuffle_hash" if small_share else "merge")
+    return "shuffle_hash" if small_share else "merge"
+
+
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Mark a join side that grows with the data and has few rows per key: it is never broadcast."""
+    return rows.hint(_shuffle_strategy(rows))
 
 
 def skew_safe_join(
@@ -36,7 +39,8 @@ def skew_safe_join(
     keys: list[str],
     how: str = "inner",
     *,
-    frequencies: DataFrame | None = None,
+    costly: bool = False,
+    long_groups: bool = False,
     min_slice_rows: int = MIN_SLICE_ROWS,
 ) -> DataFrame:
     """``many.join(few, keys, how)``, where a key may have any number of rows in ``many``.
@@ -45,8 +49,8 @@ def skew_safe_join(
     only that key's rows of ``few`` are repeated once per slice. Adaptive skew handling is not
     enough here: Spark skips it whenever a later step can reuse the join's partitioning.
 
-    Hot keys are counted in ``frequencies`` if it is given. Pass the log that ``many`` was
-    aggregated from to avoid aggregating it twice. It affects the balance, never the result.
+    Finding the hot keys takes a pass over ``many``; if it is ``costly`` to compute, it is
+    materialized first. Say ``long_groups`` if a key's rows in ``few`` might not fit into memory.
     """
     if how not in _ROW_PRESERVING_JOINS:
         raise ValueError(f"a {how} join would return the repeated rows")
@@ -56,7 +60,9 @@ def skew_safe_join(
         # All of ``many`` fits into one task, so no key can overload one.
         return shuffled(many).join(few, keys, how)
 
-    hot = F.broadcast(hot_keys(many if frequencies is None else frequencies, keys, min_slice_rows))
+    if costly:
+        many = materialize(many, "join-input")
+    hot = F.broadcast(hot_keys(many, keys, min_slice_rows))
     is_hot = F.xxhash64(*keys) == F.col("_key_hash")
     slices = F.coalesce("_slices", F.lit(1))
     # The partition id parts identical rows. Unlike a random number it is the same on a retry.
@@ -67,7 +73,8 @@ def skew_safe_join(
     repeated = few.join(hot, is_hot, "left").select(
         *few.columns, F.explode(F.sequence(F.lit(0), slices - 1)).alias("_slice")
     )
-    return sliced.join(repeated.hint("merge"), [*keys, "_slice"], how).drop("_slice")
+    strategy = "merge" if long_groups else _shuffle_strategy(few)
+    return sliced.join(repeated.hint(strategy), [*keys, "_slice"], how).drop("_slice")
 
 
 def hot_keys(rows: DataFrame, keys: list[str], min_slice_rows: int = MIN_SLICE_ROWS) -> DataFrame:

@@ -11,6 +11,8 @@ from shortlist.schemas import TABLES
 from shortlist.sources.csv_files import read_csv
 
 _BINARY_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
+# By default a file stream passes over files that are dated a week before its newest one.
+_NO_AGE_LIMIT = {"maxFileAge": "100000d"}
 
 
 @dataclass(frozen=True)
@@ -38,7 +40,7 @@ class Inputs:
         if self.file_format != "parquet":
             raise ValueError("only Parquet tables stream; read CSV with read_landing_folder")
         limit = {"maxFilesPerTrigger": max_files} if max_files else {}
-        reader = self.spark.readStream.schema(TABLES[name]).options(**limit)
+        reader = self.spark.readStream.schema(TABLES[name]).options(**_NO_AGE_LIMIT, **limit)
         return reader.parquet(f"{self.folder}/{name}.parquet")
 
     @property
@@ -82,10 +84,11 @@ def read_landing_folder(spark: SparkSession, folder: str, *, stream: bool = Fals
 
     A file's key is ``<dataset>/<name>``, and it landed when it was last modified.
     """
-    reader = spark.readStream.schema(_BINARY_FILE_COLUMNS) if stream else spark.read
+    reader = spark.readStream.options(**_NO_AGE_LIMIT) if stream else spark.read
     key = F.substring_index("path", "/", -2)
     return (
         reader.format("binaryFile")
+        .schema(_BINARY_FILE_COLUMNS)
         .load(f"{folder}/*/*.csv")
         .select(
             key.alias("file_key"),

@@ -70,6 +70,10 @@ class ParquetTable:
         """The newest version."""
         return latest_version(self._root)
 
+    def exists(self) -> bool:
+        """Whether anything was ever committed."""
+        return self.version().number > 0
+
     def partitions(self) -> list[str]:
         """The partition values that have rows, as sorted text. Reads no data."""
         return sorted(set(map(_partition_of, self.version().folders)))
@@ -80,9 +84,8 @@ class ParquetTable:
 
     def create(self) -> None:
         """Commit an empty table unless one exists."""
-        base = self.version()
-        if base.number == 0:
-            commit(self._root, base, [])
+        if not self.exists():
+            commit(self._root, Version(), [])
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> DataFrame:
         """Add rows without reading the stored ones, and return them as written."""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shortlist.session import core_count, is_single_process
+from shortlist.sources.files import Folder
 from shortlist.sources.inputs import Inputs
 
 # State that never expires belongs on disk, not on the executors' heaps.
@@ -72,6 +73,10 @@ class StreamJob(ABC):
         with _defaults(self.spark, settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
+    def has_started(self) -> bool:
+        """Whether a job was ever started on this folder."""
+        return Folder(self.spark, self.folder).has("checkpoint")
+
     def catch_up(self, *streams: DataFrame) -> None:
         """Process everything that has arrived, then stop."""
         self.start(*streams, availableNow=True).awaitTermination()

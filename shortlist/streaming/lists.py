@@ -49,7 +49,8 @@ class LiveTopCtr(StreamJob):
         self._lists.merge(counts.select("advertiser_id").distinct(), self._rank_again)
 
     def _rank_again(self, listed: DataFrame, changed: DataFrame) -> DataFrame:
-        totals = skew_safe_join(self._totals.read(), changed, ["advertiser_id"], "left_semi")
+        counts = skew_safe_join(self._totals.table.read(), changed, ["advertiser_id"], "left_semi")
+        totals = sum_by(counts, PRODUCT_KEY, AD_MEASURES)
         fresh = only_active(rank_by_ctr(totals, self._k).select(listed.columns), self._advertisers)
         return listed.join(changed, "advertiser_id", "left_anti").unionByName(fresh)
 

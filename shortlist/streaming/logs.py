@@ -33,13 +33,16 @@ class ActiveAds(StreamJob):
 
 
 class FileIngest(StreamJob):
-    """Loads CSV deliveries into a :class:`LogWarehouse` as they land."""
+    """Loads CSV deliveries into the :class:`LogWarehouse` at ``folder`` as they land.
+
+    The checkpoint remembers the files that were taken, so old ones are not even opened again.
+    """
 
     streamed_tables = ("log_files",)
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.warehouse = LogWarehouse(spark, f"{folder}/warehouse")
+        self.warehouse = LogWarehouse(spark, folder)
 
     def transform(self, files: DataFrame) -> DataFrame:
         return files

@@ -24,8 +24,9 @@ def _newest(stored: DataFrame, new: DataFrame) -> DataFrame:
 class LivePublisher(StreamJob):
     """Keeps a store in which every key has its newest score, in any order of arrival.
 
-    Each stored row remembers the line it came from, so an older line that arrives late loses.
-    A stream has no complete batches to fail, so lines with overlong ids are set aside singly.
+    The first increment creates the store. Each stored row remembers the line it came from, so an
+    older line that arrives late loses. A stream has no complete batches to fail, so lines with
+    overlong ids are set aside singly.
     """
 
     streamed_tables = ("staged_ctr", "staged_views")

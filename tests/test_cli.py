@@ -153,6 +153,10 @@ def test_named_queries_are_listed_and_never_replace_a_folder(run, spark, inputs,
         "catch-up --inputs in --store out --first 2024-12-02 --last 2024-12-01",
         "rerun --inputs in --store out --date 2024-12-01 -k 0",
         "sql --store out --in-database VALUES(1)",
+        "lookup --store mistyped A top_ctr",
+        "superseded --store mistyped",
+        "export-documents --store mistyped --out out",
+        "stream-result publish --inputs in --state mistyped",
     ],
 )
 def test_wrong_use_is_refused(spark, words):

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shortlist.operators import serving
+from shortlist.operators.activity import active_rows
 from shortlist.operators.deliveries import LARGE_FILE_BYTES, read_lines, records
 from shortlist.operators.joins import fits_broadcast, hot_keys, shuffled, skew_safe_join
 from shortlist.operators.ranks import rank_all, top_k
@@ -78,6 +79,23 @@ def test_a_side_that_fits_only_while_compressed_is_not_broadcast(spark, medium_d
         assert joined.count() == inputs.advertisers.join(store, "advertiser_id", how).count()
 
 
+def test_a_log_is_not_sorted_to_meet_a_list_too_long_to_broadcast(spark, medium_dir, capsys):
+    inputs = Inputs(spark, medium_dir)
+    expected = rows_of(active_rows(inputs.views, inputs.advertisers))
+    limit = {"spark.sql.autoBroadcastJoinThreshold": estimated_bytes(inputs.advertisers)}
+    with settings(spark, limit):
+        kept = active_rows(inputs.views, inputs.advertisers)
+        plan = plan_of(kept, capsys)
+        assert "ShuffledHashJoin" in plan and "Sort" not in plan
+        assert rows_of(kept) == expected
+
+
+def test_counts_are_computed_once_to_find_their_hot_keys(spark, small_dir):
+    with settings(spark, NO_BROADCASTS):
+        files = rankings.product_ctr(spark, small_dir).inputFiles()
+    assert files and not any("ads_views" in file for file in files)
+
+
 def test_broadcasts_follow_the_sessions_limit(spark, small_dir):
     advertisers = Inputs(spark, small_dir).advertisers
     assert fits_broadcast(advertisers)

@@ -1,5 +1,7 @@
 """Streaming jobs give one result however the stream is cut and wherever they fail."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -93,6 +95,17 @@ def test_files_are_loaded_from_a_landing_folder_as_they_come(spark, tmp_path):
         assert job.warehouse.log("product_views").count() == loaded
 
 
+def test_a_file_that_lands_with_an_old_time_stamp_is_not_passed_over(spark, tmp_path):
+    landing = tmp_path / "landing" / "product_views"
+    landing.mkdir(parents=True)
+    job = FileIngest(spark, str(tmp_path / "job"))
+    for name, seconds in {"new.csv": 1_700_000_000, "years-older.csv": 1_000_000_000}.items():
+        (landing / name).write_text("advertiser_id,product_id,date\nA,p,2024-12-01\n")
+        os.utime(landing / name, (seconds, seconds))
+        job.catch_up(read_landing_folder(spark, str(landing.parent), stream=True))
+    assert job.warehouse.files().count() == 2
+
+
 def test_skipped_score_lines_are_set_aside_and_the_session_is_left_as_it_was(spark, tmp_path):
     before = spark.conf.getAll
     lines = [
