@@ -12,6 +12,7 @@ from shortlist.cli.options import UsageError
 from shortlist.jobs.daily import UnfinishedTaskError
 from shortlist.session import build_session
 from shortlist.sources.commits import ConcurrentWriteError
+from shortlist.sources.inputs import MissingTableError
 from shortlist.sources.store import RejectedRowsError
 
 log = logging.getLogger(__name__)
@@ -38,7 +39,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("shortlist").setLevel(logging.INFO)
     try:
         args.action(SparkSession.getActiveSession() or build_session(local_cores=args.local), args)
-    except UsageError as error:
+    except (MissingTableError, UsageError) as error:
         parser.error(str(error))
     except (ConcurrentWriteError, RejectedRowsError, UnfinishedTaskError) as error:
         log.error("%s", error)

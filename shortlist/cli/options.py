@@ -62,7 +62,7 @@ def positive(text: str) -> int:
 
 INPUTS = [
     folder("--inputs", "folder of the input tables"),
-    option("--format", "format of the input tables", choices=["parquet", "csv"], default="parquet"),
+    option("--format", "default: the one that each table has", choices=["parquet", "csv"]),
     option("--single-line", "no CSV value spans lines, so files can be split", action="store_true"),
 ]
 STORE = [

@@ -19,7 +19,7 @@ from shortlist.cli.options import (
 )
 from shortlist.functions.dates import as_day
 from shortlist.operators import serving
-from shortlist.plans.catalog import named_queries
+from shortlist.plans.catalog import named_queries, parse_parameters
 from shortlist.sources.csv_files import write_csv
 from shortlist.sources.database import SqlDatabase
 from shortlist.sources.inputs import Inputs
@@ -33,7 +33,7 @@ _OUTPUT = [
 ]
 _ADVERTISER = option("advertiser", "the advertiser's id, exactly as stored")
 _TODAY = option("--today", "default: this machine's date", type=as_day, metavar="DAY")
-_PARQUET_INPUTS = folder("--inputs", "folder of the input tables, in Parquet")
+_DATA_FOLDER = folder("--inputs", "folder of the input tables")
 
 
 def _deliver(rows: DataFrame, args: Namespace) -> None:
@@ -86,12 +86,24 @@ def sql(spark: SparkSession, args: Namespace) -> None:
 
 @commands.add(
     option("name", "see the command queries", choices=list(named_queries()), metavar="NAME"),
-    _PARQUET_INPUTS,
+    _DATA_FOLDER,
+    option(
+        "--set",
+        "a parameter, such as today=2025-03-01 or span=2025-02-01..2025-02-28",
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+    ),
     *_OUTPUT,
 )
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a named report, or rehearse a job, on a data folder."""
-    _deliver(named_queries()[args.name](spark, args.inputs), args)
+    function = named_queries()[args.name]
+    try:
+        parameters = parse_parameters(function, dict(text.split("=", 1) for text in args.set))
+    except ValueError as error:
+        raise UsageError(f"--set: {error}") from error
+    _deliver(function(spark, args.inputs, **parameters), args)
 
 
 @commands.add()
@@ -103,7 +115,7 @@ def queries(spark: SparkSession, args: Namespace) -> None:
 
 @commands.add(
     option("job", "the streaming job", choices=list(STREAM_JOBS)),
-    _PARQUET_INPUTS,
+    _DATA_FOLDER,
     folder("--state", "folder of the job's checkpoint and tables"),
     *_OUTPUT,
 )
@@ -115,8 +127,8 @@ def stream_result(spark: SparkSession, args: Namespace) -> None:
     _deliver(job.result(), args)
 
 
-@commands.add(folder("--store", "folder of the store"))
+@commands.add(folder("--store", "folder of the store, or of another table that a job rewrites"))
 def superseded(spark: SparkSession, args: Namespace) -> None:
-    """List the folders that a Parquet store no longer uses, for a storage clean-up."""
+    """List the folders that a Parquet table no longer uses, for a storage clean-up."""
     for unused in existing_parquet_store(spark, args.store).table.superseded_folders():
         print(unused)

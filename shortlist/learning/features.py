@@ -20,16 +20,20 @@ from shortlist.sources.scratch import materialize
 # An event's weight in a decayed volume halves after each of these numbers of days.
 HALF_LIFE_DAYS = {"fast": 2, "slow": 7}
 
-# How many ad rows' worth of trust the market's click rate gets within an advertiser, and the
-# advertiser's rate within a product.
+# How many ad rows' worth of trust the market's click rate gets within an advertiser.
 MARKET_PRIOR_ROWS = 100
-ADVERTISER_PRIOR_ROWS = 30
+# How many clicks' worth the advertiser's rate gets within a product. A model can weigh the two.
+WEAK_PRIOR_CLICKS = 2
+STRONG_PRIOR_CLICKS = 10
 
 # Decay weights are whole numbers of this many bits. Their sums are then exact, so products with
 # equal histories get equal scores in any order of summation.
 _WEIGHT_BITS = 16
 # Added before taking the logarithm of a volume that may be zero.
 _VOLUME_FLOOR = 0.25
+# With few events in a period, a count is mostly chance. With many, a change in it is a trend.
+_FEW_EVENTS = 3
+_MANY_EVENTS = 30
 # Missing this many expected events in a row is as good as proof that an advertiser stopped.
 _MAX_MISSED_EVENTS = 8
 
@@ -64,13 +68,18 @@ def product_history(
         active_groups(sums, advertisers).select(*PRODUCT_KEY, F.inline("periods")),
         "product-history",
     )
-    owner_sums = [F.sum(name).alias(f"advertiser_{name}") for name in measures]
+    totals = [
+        *measures,
+        *(f"next_{name}" for name in measures),
+        *(f"{kind}_{name}" for name in trended for kind in ("last", *HALF_LIFE_DAYS)),
+    ]
+    owner_sums = [F.sum(name).alias(f"advertiser_{name}") for name in totals]
     owner_signs = [sign for name in trended for sign in _start_and_stop_signs(name, len(test))]
     owners = materialize(
         products.groupBy("start", "advertiser_id").agg(*owner_sums, *owner_signs),
         "advertiser-history",
     )
-    market_sums = [F.sum(f"advertiser_{name}").alias(f"market_{name}") for name in measures]
+    market_sums = [F.sum(f"advertiser_{name}").alias(f"market_{name}") for name in totals]
     # The market has one row per period.
     market = F.broadcast(owners.groupBy("start").agg(*market_sums))
     rows = skew_safe_join(products, owners, ["start", "advertiser_id"]).join(market, "start")
@@ -115,21 +124,48 @@ def _start_and_stop_signs(name: str, days: int) -> list[Column]:
     ]
 
 
-def log_volume(column: str) -> Column:
+def log_volume(volume: Column) -> Column:
     """The logarithm of a count that may be zero."""
-    return F.log(F.col(column) + _VOLUME_FLOOR)
+    return F.log(volume + _VOLUME_FLOOR)
+
+
+def usual_volume(measure: str, speed: str = "slow") -> Column:
+    """A product's decayed share of a trended measure, applied to the market's last period."""
+    scale = (F.col(f"market_last_{measure}") + 1) / (F.col(f"market_{speed}_{measure}") + 1)
+    return F.col(f"{speed}_{measure}") * scale
+
+
+def market_move(measure: str) -> Column:
+    """The log ratio by which the whole market went on to change. Known only in hindsight."""
+    return F.log((F.col(f"market_next_{measure}") + 1) / (F.col(f"market_last_{measure}") + 1))
 
 
 def volume_features(measure: str) -> list[Column]:
-    """What predicts a trended measure: level, trend, and the advertiser stopping or starting."""
-    level = log_volume(f"slow_{measure}")
-    trend = log_volume(f"fast_{measure}") - level
-    return [level, trend, F.col(f"missed_{measure}"), F.col(f"ramp_{measure}")]
+    """What corrects :func:`usual_volume`: small size, trend, and the advertiser's stop or start.
+
+    None grows with the volume, so a product far larger than any seen in training is still
+    forecast sensibly.
+    """
+    usual = usual_volume(measure)
 
+    def gain(newer: Column, damping: int) -> Column:
+        return F.log((newer + damping) / (usual + damping))
 
-def market_rate() -> Column:
-    """The click rate of all advertisers so far, kept strictly between 0 and 1."""
-    return (F.col("market_click_count") + 0.5) / (F.col("market_ad_rows") + 1)
+    return [
+        *(events / (events + usual) for events in (_FEW_EVENTS, _MANY_EVENTS)),
+        gain(usual_volume(measure, "fast"), 1),
+        gain(F.col(f"last_{measure}"), _MANY_EVENTS),
+        F.col(f"missed_{measure}"),
+        F.col(f"ramp_{measure}"),
+    ]
+
+
+def market_rate(span: str = "") -> Column:
+    """The click rate of all advertisers so far, or with ``next_`` during the period itself.
+
+    It is kept strictly between 0 and 1.
+    """
+    return (F.col(f"market_{span}click_count") + 0.5) / (F.col(f"market_{span}ad_rows") + 1)
 
 
 def advertiser_rate() -> Column:
@@ -138,6 +174,6 @@ def advertiser_rate() -> Column:
     return clicks / (F.col("advertiser_ad_rows") + MARKET_PRIOR_ROWS)
 
 
-def product_rate() -> Column:
+def product_rate(prior_clicks: int = WEAK_PRIOR_CLICKS) -> Column:
     """The product's click rate so far, shrunk towards its advertiser's."""
-    return smoothed_click_rate(ADVERTISER_PRIOR_ROWS * advertiser_rate(), ADVERTISER_PRIOR_ROWS)
+    return smoothed_click_rate(prior_clicks, prior_clicks / advertiser_rate())

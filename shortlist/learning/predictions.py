@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 
 from shortlist.functions.dates import DateSpan
 from shortlist.learning.features import (
+    STRONG_PRIOR_CLICKS,
     advertiser_rate,
     log_volume,
+    market_move,
     market_rate,
     product_history,
     product_rate,
+    usual_volume,
     volume_features,
 )
 from shortlist.learning.regression import fit_linear_predictor
@@ -39,14 +42,21 @@ def predict_clicks(
     """
     history = product_history(events(ads, views), advertisers, test, MEASURES)
     product, advertiser = _log_odds(product_rate()), _log_odds(advertiser_rate())
+    market = _log_odds(market_rate())
     features = [
         product - advertiser,
-        advertiser - _log_odds(market_rate()),
-        log_volume("ad_rows"),
-        log_volume("view_count"),
+        _log_odds(product_rate(STRONG_PRIOR_CLICKS)) - advertiser,
+        advertiser - market,
+        log_volume(F.col("ad_rows")),
+        log_volume(F.col("view_count")),
     ]
     log_odds = fit_linear_predictor(
-        history.training, "next_click_count", product, features, trials="next_ad_rows"
+        history.training,
+        "next_click_count",
+        product,
+        features,
+        trials="next_ad_rows",
+        hindsight=_log_odds(market_rate("next_")) - market,
     )
     bounded = F.greatest(F.least(log_odds, F.lit(_MAX_LOG_ODDS)), F.lit(-_MAX_LOG_ODDS))
     scored = history.test.where(F.col("next_ad_rows") > 0).select(
@@ -71,8 +81,10 @@ def predict_clicks(
 def forecast_views(views: DataFrame, advertisers: DataFrame, test: DateSpan) -> Fitted:
     """The views during ``test`` of every product viewed before it.
 
-    The forecast is the median of the fitted Poisson distribution, which minimizes absolute
-    error. The report compares that error with the one of repeating the previous period.
+    The model learns how products move against the market, and takes the market itself to stay
+    level: one holiday in the training days is no trend. The forecast is the median of the fitted
+    Poisson distribution, which minimizes absolute error. The report compares that error with the
+    one of repeating the previous period.
     """
     viewed = ["view_count"]
     history = product_history(events(views=views), advertisers, test, viewed, trended=viewed)
@@ -80,8 +92,9 @@ def forecast_views(views: DataFrame, advertisers: DataFrame, test: DateSpan) ->
     log_mean = fit_linear_predictor(
         history.training.where(known),
         "next_view_count",
-        log_volume("slow_view_count"),
+        log_volume(usual_volume("view_count")),
         volume_features("view_count"),
+        hindsight=market_move("view_count"),
     )
     rows = history.test.where(known).select(
         *PRODUCT_KEY,
@@ -113,11 +126,11 @@ def learn_lists(
     log_clicks = fit_linear_predictor(
         history.training.where(known),
         "next_click_count",
-        log_volume("slow_ad_rows") + F.log(product_rate()),
+        log_volume(usual_volume("ad_rows")) + F.log(product_rate()),
         [
             *volume_features("ad_rows"),
             F.log(product_rate() / advertiser_rate()),
-            log_volume("slow_view_count"),
+            log_volume(usual_volume("view_count")),
         ],
     )
     scores = {LEARNED: F.exp(log_clicks), **model_scores()}

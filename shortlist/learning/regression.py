@@ -21,18 +21,22 @@ def fit_linear_predictor(
     baseline: Column,
     features: Sequence[Column],
     trials: str | None = None,
+    hindsight: Column | float = 0.0,
 ) -> Column:
     """Learn ``baseline + intercept + weights . features`` and return it as a column.
 
     Without ``trials`` it is the logarithm of the expected ``events`` (Poisson regression). With
     ``trials`` it is the log odds of an event per trial (logistic regression on counts). Being a
     plain expression, it scores any number of rows without a model object or a UDF.
+
+    ``hindsight`` is added to the baseline during the fit only. It stands for what is known to
+    have moved the examples and is not expected to happen again.
     """
     weight = F.col(trials) if trials else F.lit(1)
     table = examples.where(weight > 0).select(
         (F.col(events) / weight).alias("label"),
         weight.cast("double").alias("weight"),
-        baseline.alias("offset"),
+        (baseline + hindsight).alias("offset"),
         array_to_vector(F.array(*features)).alias("features"),
     )
     with cached(table):

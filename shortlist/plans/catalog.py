@@ -1,10 +1,13 @@
-"""Finding the named queries by name."""
+"""Finding the named queries by name, and giving them parameters as text."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shortlist.functions.dates import DateSpan, as_day
 from shortlist.plans import (
     deliveries,
     estimates,
@@ -18,6 +21,8 @@ from shortlist.plans import (
     synthetic,
 )
 
+Query = Callable[[SparkSession, str], DataFrame]
+
 _MODULES = [
     runs,
     rankings,
@@ -32,7 +37,7 @@ _MODULES = [
 ]
 
 
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+def named_queries() -> dict[str, Query]:
     """The public functions of the query modules, in the order in which they are written."""
     return {
         name: member
@@ -42,3 +47,32 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         and member.__module__ == module.__name__
         and not name.startswith("_")
     }
+
+
+def parse_parameters(query: Query, texts: Mapping[str, str]) -> dict[str, Any]:
+    """Values for a query's optional parameters, each of the same kind as its default.
+
+    A span of days is written ``first..last``, and a sequence with commas. Raises ``ValueError``
+    for an unknown name or a text that does not fit.
+    """
+    defaults = {
+        name: parameter.default
+        for name, parameter in inspect.signature(query).parameters.items()
+        if parameter.default not in (parameter.empty, None)
+    }
+    if unknown := sorted(texts.keys() - defaults.keys()):
+        raise ValueError(f"{query.__name__} takes {list(defaults)}, not {unknown}")
+    return {name: _parse_like(defaults[name], text) for name, text in texts.items()}
+
+
+def _parse_like(default: Any, text: str) -> Any:
+    match default:
+        case DateSpan():
+            first, _, last = text.partition("..")
+            return DateSpan(as_day(first), as_day(last))
+        case date():
+            return as_day(text)
+        case tuple():
+            return tuple(_parse_like(default[0], part) for part in text.split(","))
+        case _:
+            return type(default)(text)

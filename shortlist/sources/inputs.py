@@ -9,35 +9,52 @@ from pyspark.sql import functions as F
 from shortlist.operators.parsing import on_all_cores
 from shortlist.schemas import TABLES
 from shortlist.sources.csv_files import read_csv
+from shortlist.sources.files import Folder
+from shortlist.sources.store import RecommendationStore
 
 _BINARY_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 # By default a file stream passes over files that are dated a week before its newest one.
 _NO_AGE_LIMIT = {"maxFileAge": "100000d"}
 
 
+class MissingTableError(FileNotFoundError):
+    """A data folder lacks a table that a job needs."""
+
+
 @dataclass(frozen=True)
 class Inputs:
     """A folder that holds each table as ``<name>.parquet`` or as ``<name>.csv``.
 
-    Either may be one file or a folder of files. Columns bind by name in both formats. Without
+    Either may be one file or a folder of files, and columns bind by name in both. Unless a
+    ``file_format`` is given, each table is read in the one that it has, Parquet first. Without
     ``multiline``, no CSV value may hold a line end, and large files are split between tasks.
+
+    Two tables may instead be the live thing: the store as ``recommendations``, and a landing
+    folder as ``log_files``.
     """
 
     spark: SparkSession
     folder: str
-    file_format: Literal["parquet", "csv"] = "parquet"
+    file_format: Literal["parquet", "csv"] | None = None
     multiline: bool = True
 
     def table(self, name: str) -> DataFrame:
         """One of the tables in ``shortlist.schemas.TABLES``."""
-        schema, path = TABLES[name], f"{self.folder}/{name}.{self.file_format}"
-        if self.file_format == "csv":
-            return read_csv(self.spark, path, schema, multiline=self.multiline)
-        return self.spark.read.schema(schema).parquet(path).select(schema.names)
+        schema, root = TABLES[name], Folder(self.spark, self.folder)
+        path = f"{root.uri}/{name}"
+        if self.file_format != "csv" and root.has(f"{name}.parquet"):
+            return self.spark.read.schema(schema).parquet(f"{path}.parquet").select(schema.names)
+        if self.file_format != "parquet" and root.has(f"{name}.csv"):
+            return read_csv(self.spark, f"{path}.csv", schema, multiline=self.multiline)
+        if name == "recommendations" and RecommendationStore(self.spark, path).table.exists():
+            return RecommendationStore(self.spark, path).read()
+        if name == "log_files" and root.has(name):
+            return read_landing_folder(self.spark, path)
+        raise MissingTableError(f"{self.folder} has no {self.file_format or 'such'} table: {name}")
 
     def stream(self, name: str, max_files: int | None = None) -> DataFrame:
         """A table as the stream of the files that land in its folder, ``max_files`` at a time."""
-        if self.file_format != "parquet":
+        if self.file_format == "csv":
             raise ValueError("only Parquet tables stream; read CSV with read_landing_folder")
         limit = {"maxFilesPerTrigger": max_files} if max_files else {}
         reader = self.spark.readStream.schema(TABLES[name]).options(**_NO_AGE_LIMIT, **limit)

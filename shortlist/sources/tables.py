@@ -136,7 +136,7 @@ class ParquetTable:
         They can be removed once no running job reads an older version or writes a new one.
         """
         writes = self._root.subfolders("data")
-        unused = {name for write in writes for name in self._folders_of(write)}
+        unused = {name for write in writes for name in self._partitions_in(write) or [write]}
         unused -= set(self.version().folders)
         return [f"{self._root.uri}/data/{name}" for name in sorted(unused)]
 
@@ -150,7 +150,7 @@ class ParquetTable:
             rows = self._clustered(rows, len(partitions) if partitions else _USUAL_PARTITIONS)
         write = f"write=w{uuid.uuid4().hex}"
         rows.write.parquet(f"{self._root.uri}/data/{write}", partitionBy=self._partition_by)
-        return self._folders_of(write)
+        return self._partitions_in(write) if self._partition_by else [write]
 
     def _clustered(self, rows: DataFrame, partition_count: int) -> DataFrame:
         """Cut every partition into enough shares to occupy all tasks, and sort the shares.
@@ -167,9 +167,7 @@ class ParquetTable:
             .sortWithinPartitions(*self._partition_by, *self._cluster_by)
         )
 
-    def _folders_of(self, write: str) -> list[str]:
-        if not self._partition_by:
-            return [write]
+    def _partitions_in(self, write: str) -> list[str]:
         return [f"{write}/{name}" for name in self._root.subfolders(f"data/{write}")]
 
 

@@ -6,9 +6,11 @@ import uuid
 import pytest
 
 from shortlist.cli import main
+from shortlist.functions.dates import DateSpan
 from shortlist.jobs.fitting import MODELS
 from shortlist.jobs.ingest import LogWarehouse
-from shortlist.plans.catalog import named_queries
+from shortlist.plans import runs
+from shortlist.plans.catalog import named_queries, parse_parameters
 from shortlist.sources.inputs import Inputs
 from shortlist.sources.store import RecommendationStore
 from tests.building import bag, dec, frame, rows_of, write_tables
@@ -145,6 +147,34 @@ def test_named_queries_are_listed_and_never_replace_a_folder(run, spark, inputs,
     assert rows_of(spark.read.parquet(str(tmp_path / "out"))) == bag(("A", "q", 1))
 
 
+def test_named_queries_read_the_live_store_with_other_parameters(run, tmp_path):
+    run("generate", "--out", tmp_path, "--view-rows", 300, "--ad-rows", 300)
+    store = tmp_path / "recommendations"
+    run("daily", "--date", "2025-03-01", "--inputs", tmp_path, "--store", store)
+    query = ["query", "model_sizes_since", "--inputs", tmp_path, "--set"]
+    assert len(run(*query, "since=2025-03-02")) == 2
+    assert run(*query, "since=2025-03-03") == []
+    for wrong in ("since=soon", "until=2025-03-02", "since"):
+        with pytest.raises(SystemExit, match="2"):
+            run(*query, wrong)
+
+
+def test_named_queries_read_a_landing_folder(run, tmp_path):
+    folder = tmp_path / "log_files" / "ads_views"
+    folder.mkdir(parents=True)
+    (folder / "1.csv").write_text("advertiser_id,product_id,date\n")
+    (line,) = run("query", "log_file_audit", "--inputs", tmp_path)
+    assert json.loads(line)["missing_columns"] == 1
+
+
+def test_parameters_are_parsed_like_their_defaults():
+    texts = {"serving": "2024-12-01..2024-12-03", "days": "3"}
+    parsed = parse_parameters(runs.backfill_trailing_week, texts)
+    assert parsed == {"serving": DateSpan(dec(1), dec(3)), "days": 3}
+    parsed = parse_parameters(runs.incremental_score_merge, {"cuts": "2024-12-01,2024-12-09"})
+    assert parsed == {"cuts": (dec(1), dec(9))}
+
+
 @pytest.mark.parametrize(
     "words",
     [
@@ -154,6 +184,7 @@ def test_named_queries_are_listed_and_never_replace_a_folder(run, spark, inputs,
         "rerun --inputs in --store out --date 2024-12-01 -k 0",
         "sql --store out --in-database VALUES(1)",
         "lookup --store mistyped A top_ctr",
+        "query top_ctr --inputs mistyped",
         "superseded --store mistyped",
         "export-documents --store mistyped --out out",
         "stream-result publish --inputs in --state mistyped",

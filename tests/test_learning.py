@@ -6,6 +6,7 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shortlist.functions.dates import DateSpan
 from shortlist.learning.day_effects import fit_day_effects
@@ -14,7 +15,7 @@ from shortlist.learning.segments import segment_advertisers
 from shortlist.learning.shrinkage import MAX_PARAMETER, MIN_PARAMETER, fit_prior
 from shortlist.plans import estimates
 from shortlist.plans.common_sql import COUNTED_ROWS
-from shortlist.plans.defaults import LAST_WEEK, SCHEDULE
+from shortlist.plans.defaults import ADVERTISER, LAST_WEEK, SCHEDULE
 from shortlist.sources.inputs import Inputs
 from tests.building import awkward_tables, dec, frame, rows_of, write_tables
 from tests.comparing import assert_matches_sql, run_sql
@@ -149,6 +150,19 @@ def test_view_forecasts_beat_repeating_the_last_week(spark, large_dir):
     assert fitted.report == {"absolute_error": ours, "baseline_absolute_error": baseline}
 
 
+def test_a_product_far_larger_than_all_others_is_forecast_sensibly(spark, medium_dir):
+    inputs = Inputs(spark, medium_dir)
+    steady = spark.range(600).select(
+        F.lit(ADVERTISER).alias("advertiser_id"),
+        F.lit("giant").alias("product_id"),
+        SCHEDULE.each_day().alias("date"),
+    )
+    fitted = forecast_views(inputs.views.unionByName(steady), inputs.advertisers, LAST_WEEK)
+    giant = fitted.rows.where(F.col("product_id") == "giant").first()
+    assert giant.predicted_views == pytest.approx(giant.actual_views, rel=0.2)
+    assert fitted.report["absolute_error"] <= 0.9 * fitted.report["baseline_absolute_error"]
+
+
 def test_learned_lists_catch_more_clicks_than_both_models(spark, medium_dir):
     inputs = Inputs(spark, medium_dir)
     fitted = learn_lists(inputs.ads, inputs.views, inputs.advertisers, LAST_WEEK)

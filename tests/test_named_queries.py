@@ -1,5 +1,6 @@
 """Every named query with a fixed result against its independent statement in SQL."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -119,9 +120,12 @@ def test_on_the_sample_tables(spark, medium_dir, query):
 
 
 @each_query
-def test_on_awkward_rows_with_the_plans_of_large_data(spark, awkward_dir, query):
+def test_on_awkward_rows_with_the_plans_of_large_data(spark, awkward_dir, capsys, query):
     with settings(spark, {**NO_BROADCASTS, "spark.sql.session.timeZone": "Pacific/Auckland"}):
-        assert_matches_sql(query(spark, awkward_dir), awkward_dir, STATEMENTS[query])
+        result = query(spark, awkward_dir)
+        assert_matches_sql(result, awkward_dir, STATEMENTS[query])
+        result.explain()
+    assert not re.search("EvalPython|CartesianProduct|NestedLoopJoin", capsys.readouterr().out)
 
 
 @each_query

@@ -86,3 +86,11 @@ def test_compaction_rewrites_only_crowded_partitions(table, views):
     table.compact(lambda rows: rows.distinct(), max_writes=2)
     assert rows_of(table.read()) == bag(FIRST, SECOND, THIRD)
     assert len(table.version().folders) == 2 and quiet in table.version().folders
+
+
+def test_superseded_writes_of_a_table_without_partitions(spark, tmp_path, views):
+    table = ParquetTable(spark, str(tmp_path), PRODUCT_VIEWS)
+    table.replace(views(FIRST))
+    (old,) = table.version().folders
+    table.replace(views(SECOND))
+    assert table.superseded_folders() == [f"{tmp_path}/data/{old}"]
