@@ -39,7 +39,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("shortlist").setLevel(logging.INFO)
     try:
         args.action(SparkSession.getActiveSession() or build_session(local_cores=args.local), args)
-    except (MissingTableError, UsageError) as error:
+    except (FileExistsError, MissingTableError, UsageError) as error:
         parser.error(str(error))
     except (ConcurrentWriteError, RejectedRowsError, UnfinishedTaskError) as error:
         log.error("%s", error)

@@ -33,6 +33,7 @@ from shortlist.jobs.retention import archive_old_dates
 from shortlist.jobs.totals import ProductTotals, run_from_totals
 from shortlist.schemas import LOGS
 from shortlist.sources.database import SqlDatabase
+from shortlist.sources.files import Folder
 from shortlist.sources.inputs import Inputs, read_landing_folder
 from shortlist.sources.store import RecommendationStore, RejectedRowsError
 from shortlist.sources.synthetic import SyntheticLogs
@@ -213,6 +214,8 @@ def fit(spark: SparkSession, args: Namespace) -> None:
 @commands.add(option("log", "the log", choices=list(LOGS)), *INPUTS, folder("--out", "data folder"))
 def export_log(spark: SparkSession, args: Namespace) -> None:
     """Write a log as CSV in date order to <out>/<log>.csv, replacing an earlier export."""
+    if Folder(spark, args.inputs).is_at(args.out):
+        raise UsageError("--out must differ from --inputs, or the export would replace its source")
     exports.export_log(open_inputs(spark, args).table(args.log), f"{args.out}/{args.log}.csv")
 
 

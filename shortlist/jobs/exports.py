@@ -18,11 +18,14 @@ from shortlist.sources.tables import ParquetTable
 _MAX_ORDERED_PARTS = 100_000
 
 
-def export_log(log: DataFrame, path: str) -> DataFrame:
-    """Write a log as CSV files that, in name order, hold it by date. Returns it as written."""
+def export_log(log: DataFrame, path: str, *, replace: bool = True) -> DataFrame:
+    """Write a log as CSV files that, in name order, hold it by date. Returns it as written.
+
+    An earlier export is replaced completely. Without ``replace``, it is an error if there is one.
+    """
     spark = log.sparkSession
     too_many = shuffle_partitions(spark) > _MAX_ORDERED_PARTS
-    write_csv(in_date_order(log, _MAX_ORDERED_PARTS if too_many else None), path)
+    write_csv(in_date_order(log, _MAX_ORDERED_PARTS if too_many else None), path, replace=replace)
     return read_written_csv(spark, path, log.schema)
 
 

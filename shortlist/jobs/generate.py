@@ -9,8 +9,10 @@ from shortlist.functions.dates import DateSpan
 from shortlist.jobs.exports import export_log
 from shortlist.operators.activity import MEASURES, events, flag_active, product_counts
 from shortlist.operators.merges import sum_by
+from shortlist.schemas import LOGS
 from shortlist.session import side_by_side
 from shortlist.sources.csv_files import write_csv
+from shortlist.sources.files import Folder
 from shortlist.sources.inputs import Inputs
 from shortlist.sources.synthetic import SyntheticLogs
 
@@ -48,8 +50,15 @@ def sized_like(inputs: Inputs, seed: int = SyntheticLogs.seed) -> SyntheticLogs:
 
 
 def write_inputs(spark: SparkSession, logs: SyntheticLogs, folder: str) -> Inputs:
-    """Write the three inputs of a daily run as CSV, the logs in date order."""
-    write_csv(logs.advertiser_ids(spark), f"{folder}/advertiser_ids.csv")
-    export_log(logs.product_views(spark), f"{folder}/product_views.csv")
-    export_log(logs.ads_views(spark), f"{folder}/ads_views.csv")
+    """Write the three inputs of a daily run as CSV, the logs in date order.
+
+    Raises ``FileExistsError`` if the folder has any of them, since those may be real.
+    """
+    root = Folder(spark, folder)
+    names = [f"{name}.{kind}" for name in ("advertiser_ids", *LOGS) for kind in ("csv", "parquet")]
+    if taken := list(filter(root.has, names)):
+        raise FileExistsError(f"{folder} already has {', '.join(taken)}")
+    write_csv(logs.advertiser_ids(spark), f"{folder}/advertiser_ids.csv", replace=False)
+    export_log(logs.product_views(spark), f"{folder}/product_views.csv", replace=False)
+    export_log(logs.ads_views(spark), f"{folder}/ads_views.csv", replace=False)
     return Inputs(spark, folder, "csv")

@@ -191,7 +191,7 @@ FROM started GROUP BY ALL"""
 def served_list_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per day and model the share of views and clicks that went to recommended products.
 
-    It judges the lists that were really served. Only the traffic of advertisers that had a list
+    It rates the lists that were really served. Only the traffic of advertisers that had a list
     counts.
     """
     inputs = Inputs(spark, data_dir)

@@ -22,6 +22,12 @@ class Folder:
     def _child(self, name: str) -> Any:
         return self._path_class(self._path, name)
 
+    def is_at(self, uri: str) -> bool:
+        """Whether ``uri`` names this folder, in whatever spelling."""
+        other = self._path_class(uri)
+        in_full = other.getFileSystem(self._fs.getConf()).makeQualified(other)
+        return self._fs.makeQualified(self._path).equals(in_full)
+
     def has(self, name: str) -> bool:
         """Whether a file or folder of that relative name exists."""
         return self._fs.exists(self._child(name))

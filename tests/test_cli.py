@@ -110,6 +110,15 @@ def test_history_is_backfilled_and_exported(run, spark, inputs, stored, tmp_path
     assert rows_of(exported.ads) == rows_of(Inputs(spark, inputs).ads)
 
 
+def test_real_inputs_are_never_replaced(run, tmp_path):
+    log, text = tmp_path / "ads_views.csv", "advertiser_id,product_id,type,date\nA,p,click,\n"
+    log.write_text(text)
+    for words in (["generate"], ["export-log", "ads_views", "--inputs", tmp_path]):
+        with pytest.raises(SystemExit, match="2"):
+            run(*words, "--out", f"{tmp_path.as_uri()}/")
+    assert list(tmp_path.iterdir()) == [log] and log.read_text() == text
+
+
 def test_a_run_into_a_database_is_served_from_there(run, inputs):
     store = ["--store", f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"]
     run("daily", "--inputs", inputs, *store, "--date", dec(2))
