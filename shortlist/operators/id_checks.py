@@ -9,6 +9,7 @@ from shortlist.functions.text import too_long
 from shortlist.operators.activity import MEASURES, event_counts, flag_active, listed_ids
 from shortlist.operators.joins import skew_safe_join
 from shortlist.operators.models import model_scores, rank_by_each, score_by_each
+from shortlist.operators.parsing import evaluated_once
 from shortlist.schemas import LIST_SIZE, PRODUCT_KEY
 from shortlist.sources.scratch import materialize
 
@@ -25,7 +26,8 @@ def misspelled_advertisers(ads: DataFrame, views: DataFrame, advertisers: DataFr
     that the models lose through it.
     """
     logged = flag_active(event_counts(["advertiser_id"], ads, views), advertisers)
-    unlisted = logged.where(~F.col("is_active")).select("*", _usual_spelling())
+    respelled = logged.where(~F.col("is_active")).select("*", _usual_spelling())
+    unlisted = evaluated_once(respelled, "spelling")
     spellings = listed_ids(advertisers).groupBy(_usual_spelling())
     listed = spellings.agg(F.min("advertiser_id").alias("listed_id"))
     matched = skew_safe_join(unlisted, listed, ["spelling"], costly=True)
