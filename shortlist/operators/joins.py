@@ -1,30 +1,43 @@
 """Joins that check what they broadcast, and stay balanced when one key has many of the rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shortlist.session import broadcast_limit, estimated_bytes, shuffle_partitions
 from shortlist.sources.scratch import materialize
 
-# Size estimates come from compressed files. Rows are taken to grow this much when decoded.
-_DECODED_GROWTH = 4
+# What a row and each of its fields cost in a hash table, beyond their content.
+_ROW_BYTES = 40
+_FIELD_BYTES = 8
 # A key is hot if it has more than an eighth of one task's fair share of the rows. So there are
 # fewer than eight hot keys per task, whatever the size of the data.
 _SLICES_PER_TASK = 8
 MIN_SLICE_ROWS = 1000
 
-_HASHABLE_LEFT_JOINS = ("inner", "left")
-_ROW_PRESERVING_JOINS = (*_HASHABLE_LEFT_JOINS, "left_semi", "left_anti")
+_ROW_PRESERVING_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 
-def fits_broadcast(rows: DataFrame, parts: int = 1) -> bool:
-    """Whether ``rows``, or one of their equal ``parts``, is within the session's limit."""
-    return estimated_bytes(rows) * _DECODED_GROWTH / parts <= broadcast_limit(rows.sparkSession)
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` are within the session's limit once they are decoded.
+
+    The optimizer knows only the size of the compressed files, which may be a hundredth of that.
+    So it can only rule a broadcast out. Rows that look small are measured, which is then cheap.
+    """
+    limit = broadcast_limit(rows.sparkSession)
+    if estimated_bytes(rows) > limit:
+        return False
+    row_bytes = sum(map(_field_bytes, rows.columns), F.lit(_ROW_BYTES))
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+
+
+def _field_bytes(name: str) -> Column:
+    return F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) + _FIELD_BYTES
 
 
 def _shuffle_strategy(rows: DataFrame) -> str:
     """Each task hashes its share of ``rows`` while that is small. Sorting can spill instead."""
-    small_share = fits_broadcast(rows, shuffle_partitions(rows.sparkSession))
+    spark = rows.sparkSession
+    small_share = estimated_bytes(rows) / shuffle_partitions(spark) <= broadcast_limit(spark) / 4
     return "shuffle_hash" if small_share else "merge"
 
 
@@ -56,9 +69,6 @@ def skew_safe_join(
         raise ValueError(f"a {how} join would return the repeated rows")
     if fits_broadcast(few):
         return many.join(F.broadcast(few), keys, how)
-    if how in _HASHABLE_LEFT_JOINS and fits_broadcast(many):
-        # All of ``many`` fits into one task, so no key can overload one.
-        return shuffled(many).join(few, keys, how)
 
     if costly:
         many = materialize(many, "join-input")
