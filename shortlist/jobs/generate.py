@@ -1,53 +1,14 @@
-"""Making a folder of synthetic inputs, optionally with the dimensions of real ones."""
-
-import math
+"""Making a folder of synthetic inputs, to try the library without logs of one's own."""
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
-from shortlist.functions.dates import DateSpan
 from shortlist.jobs.exports import export_log
-from shortlist.operators.activity import MEASURES, events, flag_active, product_counts
-from shortlist.operators.merges import sum_by
 from shortlist.schemas import LOGS
-from shortlist.session import side_by_side
 from shortlist.sources.csv_files import write_csv
 from shortlist.sources.files import Folder
 from shortlist.sources.inputs import Inputs
 from shortlist.sources.synthetic import SyntheticLogs
 
-# This share of the rows at either end of the calendar may carry stray dates.
-_STRAY_SHARE = 0.005
-
-
-def sized_like(inputs: Inputs, seed: int = SyntheticLogs.seed) -> SyntheticLogs:
-    """Synthetic logs with as many advertisers, products, days, rows and clicks as ``inputs``."""
-    products = product_counts(inputs.ads, inputs.views).withColumn("products", F.lit(1))
-    counts = [*MEASURES, "products"]
-    advertisers = flag_active(sum_by(products, ["advertiser_id"], counts), inputs.advertisers)
-    sizes = advertisers.agg(
-        F.count("*").alias("advertisers"),
-        F.count_if("is_active").alias("active"),
-        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts),
-    )
-
-    ends = [
-        F.date_from_unix_date(F.percentile(F.unix_date("date"), share, F.col("count")).cast("int"))
-        for share in (_STRAY_SHARE, 1 - _STRAY_SHARE)
-    ]
-    span = events(inputs.ads, inputs.views).groupBy("date").count().agg(*ends)
-    size, (first, last) = side_by_side(inputs.spark, sizes.first, span.first)
-    return SyntheticLogs(
-        active_advertisers=size.active,
-        inactive_advertisers=size.advertisers - size.active,
-        products_per_advertiser=math.ceil(size.products / max(size.advertisers, 1)),
-        days=DateSpan(first, last) if first else SyntheticLogs.days,
-        view_rows=size.view_count,
-        ad_rows=size.ad_rows,
-        click_share=size.click_count / max(size.ad_rows, 1),
-        seed=seed,
-    )
-
 
 def write_inputs(spark: SparkSession, logs: SyntheticLogs, folder: str) -> Inputs:
     """Write the three inputs of a daily run as CSV, the logs in date order.

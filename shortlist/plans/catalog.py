@@ -18,7 +18,6 @@ from shortlist.plans import (
     serving,
     store_health,
     streams,
-    synthetic,
 )
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -33,7 +32,6 @@ _MODULES = [
     store_health,
     streams,
     estimates,
-    synthetic,
 ]
 
 

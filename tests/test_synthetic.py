@@ -5,11 +5,7 @@ from collections import Counter
 
 import pytest
 
-from shortlist.jobs.generate import sized_like
-from shortlist.operators.activity import events
-from shortlist.plans import synthetic
 from shortlist.plans.defaults import SCHEDULE
-from shortlist.sources.inputs import Inputs
 from shortlist.sources.synthetic import SyntheticLogs
 from tests.building import rows_of, settings
 
@@ -41,21 +37,3 @@ def test_rows_depend_on_the_seed_and_not_on_the_partitioning(spark):
             return rows_of(SyntheticLogs(ad_rows=500, seed=seed).ads_views(spark))
 
     assert rows(1, 1) == rows(1, 7) != rows(2, 7)
-
-
-def test_stand_ins_are_as_large_as_the_real_tables(spark, small_dir):
-    inputs = Inputs(spark, small_dir)
-    size = sized_like(inputs)
-    assert size.days == SCHEDULE
-    assert synthetic.synthetic_calendar(spark, small_dir).count() == 30
-    assert synthetic.synthetic_ads_views(spark, small_dir).count() == events(inputs.ads).count()
-    assert synthetic.synthetic_product_views(spark, small_dir).count() == size.view_rows
-    real = events(inputs.ads, inputs.views).select("advertiser_id").distinct().count()
-    assert synthetic.synthetic_advertisers(spark, small_dir).count() == real
-    products = synthetic.synthetic_catalog(spark, small_dir).count()
-    assert products == real * size.products_per_advertiser
-
-
-def test_the_stand_in_of_empty_tables_is_empty(spark, empty_dir):
-    assert synthetic.synthetic_ads_views(spark, empty_dir).collect() == []
-    assert synthetic.synthetic_catalog(spark, empty_dir).collect() == []
