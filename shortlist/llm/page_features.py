@@ -147,7 +147,8 @@ class Layout:
             heads_article = cues == {"header"} and (
                 in_landmark[index] or not node.names.isdisjoint(_ARTICLE_NAMES - {"main"})
             )
-            wraps_page = node.tag in _WRAPPER_TAGS and 2 * chars[index] > chars[0]
+            holds_most = 2 * chars[index] > chars[0]
+            wraps_page = node.tag in (_WRAPPER_TAGS if holds_most else _LANDMARK_TAGS)
             found.append(bool(cues) and not (headlines[index] and (heads_article or wraps_page)))
         return found
 

@@ -33,6 +33,8 @@ _IMPLIED_ENDS = {
 }
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Classes such as "has-sidebar" or "tag-social" say what an element has, not what it is.
+_QUALIFIER = re.compile(r"(?<!\S)(?:category|tag)[-_]\S+|\b(?:has|with|without|no)[-_]\S+")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _TAG_START = re.compile(r"<[a-zA-Z/!?]")
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
@@ -108,7 +110,8 @@ class _TreeBuilder(HTMLParser):
         hidden = hidden or tag in _NOT_PROSE or _is_invisible(given)
         linked = linked or (tag == "a" and "href" in given)
         if tag in _BLOCKS and not hidden:
-            node = self._add_node(tag, names=_names(given))
+            role = given.get("role")
+            node = self._add_node(role if role in _BLOCKS else tag, names=_names(given))
         if tag in _BLOCKS or tag in _NOT_PROSE:
             block_tag = tag
         self._levels_of[tag].append(len(self._open))
@@ -178,4 +181,4 @@ def _is_invisible(attributes: dict[str, str]) -> bool:
 
 def _names(attributes: dict[str, str]) -> frozenset[str]:
     written = " ".join(attributes[name] for name in _NAMING_ATTRIBUTES if name in attributes)
-    return frozenset(map(str.lower, _NAME_PART.findall(written)))
+    return frozenset(map(str.lower, _NAME_PART.findall(_QUALIFIER.sub("", written))))

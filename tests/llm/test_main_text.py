@@ -20,13 +20,15 @@ PAGES = "page_id long, html string"
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(6)) + "</ul>"
 # In a layout, {a} is a sentence of the article, {w} one word of it, and {x} a sentence around it.
 LAYOUTS = {
-    "semantic": "<header><h1>Site</h1><p>{x}</header><nav>MENU</nav><main><article><header><h1>{a}"
-    "</h1></header><p>{a}<h2>{w}</h2><p>{w}<aside><p>{x}</aside><ul><li>{w}<li>{a}</ul><pre>{a}</pre>"
-    "<footer>{x}</footer></article><section id=comments><article><p>{x}<p>{x}<p>{x}<p>{x}<p>{x}"
-    "</article></section></main><footer><p>{x}</footer>",
+    "semantic": "<header><h1>Site</h1><p>{x}</header><nav>MENU</nav><main><article><header>"
+    "<h1>{a}</h1></header><p>{a}<h2>{w}</h2><p>{w}<aside><p>{x}</aside><ul><li>{w}<li>{a}</ul>"
+    "<pre>{a}</pre><footer>{x}</footer></article><section id=comments><article><p>{x}<p>{x}<p>{x}"
+    "<p>{x}<p>{x}</article></section></main><footer><p>{x}</footer>",
     "named divisions": "<div id=topNav>MENU</div><div class=cookie-notice><p>{x}</div><div "
-    "class='page has-sidebar'><div class=post><h1>{a}</h1><p>{a}<div class=ad-slot>{x}</div><p>{a}"
-    "<blockquote>{a}</blockquote></div><div class=sidebar><p>{x}</div></div><div id=footer>{x}</div>",
+    "class=sidebar-layout><div class=post><h1>{a}</h1><p>{a}<div class=ad-slot>{x}</div><p>{a}"
+    "<blockquote>{a}</blockquote></div><div class=sidebar><p>{x}</div></div><div id=footer>{x}",
+    "roles and qualifiers": "<div role=banner><p>{x}</div><div class='page has-sidebar'><div "
+    "role=main class=tag-social><h2>{w}</h2><p>{a}</div><div><p>{x}<p>{x}</div></div>",
     "nameless divisions": "<div>MENU</div><div>{x}</div><div><h1>{a}</h1><p>{a}<p>{w}<p>{a}<p>{a}"
     "<p>{a}<p>{a}</div><div>MENU</div><div>© {x}</div>",
     "table": "<table><tr><td>MENU<td><h2>{w}</h2><p>{a}<p>{a}<p>{a}<td>MENU</table><p>© Site",
@@ -118,7 +120,7 @@ def test_blocks_of_broken_markup(markup, blocks):
 
 
 @settings(max_examples=500)
-@given(st.lists(st.sampled_from([*"<>&#/!-[]'\"= \x00x;", "p", "li", "<p>", "<a ", "<script>", "</"])))
+@given(st.lists(st.sampled_from([*"<>&#/!-[]'\"= \x00x;p", "li", "<p>", "<a ", "<script>", "</"])))
 def test_any_markup_parses(parts):
     nodes = parse_page("".join(parts)).nodes
     assert all(node.parent < index for index, node in enumerate(nodes))
