@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shortlist.functions.numbers import is_finite
 from shortlist.llm.columns import pack, unpack, word_count
 from shortlist.llm.knapsack import fit_budget
 from shortlist.llm.prefix_sums import PrefixSums
@@ -39,10 +40,10 @@ def mix_sources(
     take goes to the others by weight. ``size`` is a document's tokens, by default its words.
     The rows are shuffled once, and the same seed gives the same mix at any partitioning.
 
-    Null is a source like any other. One without a positive weight gets nothing, and weights that
-    repeat a source add up. A null or negative size is 0; such a document is in every whole pass
-    and in no subset. Repeated rows and rows with a null id are documents of their own. No rows
-    give no rows. Columns named like the results are replaced.
+    Null is a source like any other. One without a positive, finite weight gets nothing, and
+    weights that repeat a source add up. A null or negative size is 0; such a document is in every
+    whole pass and in no subset. Repeated rows and rows with a null id are documents of their own.
+    No rows give no rows. Columns named like the results are replaced.
     """
     if budget_share < 0 or max_passes < 1:
         raise ValueError("the budget cannot be negative, and a source allows at least one pass")
@@ -97,13 +98,13 @@ def _targets(
     sizes = slices.groupBy("source").agg(
         F.sum(F.col("size") * F.col("documents")).alias("source_size")
     )
-    wanted = weights.groupBy(_source_key("source").alias("source")).agg(
-        F.sum(F.col("weight").cast("double")).alias("weight")
-    )
-    sources = materialize(
-        sizes.join(wanted, "source", "left").withColumn("weight", F.greatest("weight", F.lit(0.0))),
-        "mix-sources",
+    weight = F.col("weight").cast("double")
+    wanted = (
+        weights.where(is_finite(weight) & (weight > 0))
+        .groupBy(_source_key("source").alias("source"))
+        .agg(F.sum(weight).alias("weight"))
     )
+    sources = materialize(sizes.join(wanted, "source", "left").fillna(0, "weight"), "mix-sources")
     ceiling = F.col("source_size") * max_passes
     target = F.least(ceiling, F.col("weight") * _tokens_per_weight(sources, ceiling, budget_share))
     tokens, one_pass = F.round(target).cast("long"), F.greatest("source_size", F.lit(1))

@@ -1,5 +1,6 @@
 """A mix meets its targets as nearly as whole documents allow, and the same way every time."""
 
+import math
 import random
 from collections import Counter
 from fractions import Fraction
@@ -95,8 +96,10 @@ def test_the_seed_alone_decides_which_documents_are_taken(spark, request):
 def test_odd_rows_and_weights(spark):
     rows = [(1, "a", "x y"), (1, "a", "x y"), (None, "a", "x\u00a0y z"), (2, "a", None)]
     rows += [(3, None, "w " * 300_000), (4, "empty", ""), (5, "unlisted", "x"), (6, "zero", "x")]
-    docs = with_clashing_columns(frame(spark, rows, "doc_id long, source string, text string"), "size")
-    listed = [("a", 1.0), ("a", 1.0), (None, 2.0), ("empty", 1.0), ("zero", None), ("absent", 9.0)]
+    docs = frame(spark, rows, "doc_id long, source string, text string")
+    docs = with_clashing_columns(docs, "size")
+    listed = [("a", 1.0), ("a", 1.0), (None, 2.0), ("empty", 1.0), ("absent", 9.0)]
+    listed += [("zero", weight) for weight in (None, -1.0, math.nan, math.inf)]
     result = mix_sources(docs, frame(spark, listed, "source string, weight double"))
     copies = [(1, 2, 3), (1, 2, 3), (None, 2, 3), (2, 0, 3), (3, 300_000, 1), (4, 0, 0)]
     assert in_any_order(result.select("doc_id", "size", "copies").collect()) == in_any_order(
@@ -113,4 +116,4 @@ def test_a_budget_beyond_all_sources_takes_them_all(spark):
 
 @pytest.mark.parametrize("rows", [[], [(1, "a", 0), (2, None, None)]])
 def test_no_rows_and_no_tokens(spark, rows):
-    assert [(row.target, row.copies) for row in mixed(spark, rows).collect()] == [(0, 0)] * len(rows)
+    assert mixed(spark, rows).select("target", "copies").collect() == [(0, 0)] * len(rows)
