@@ -3,7 +3,7 @@
 import json
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WHITE_SPACE = " \t\n\v\f\r"
@@ -29,6 +29,12 @@ def word_count(text_col: str = "text") -> Column:
     return F.regexp_count(text_or_empty(text_col), F.lit(WORD)).cast("long")
 
 
+def document_key(id_col: str, text_col: str) -> Column:
+    """A struct of ``id`` and a hash of the text, which parts rows that share an id or lack one."""
+    text_hash = F.xxhash64(text_or_empty(text_col)).alias("text_hash")
+    return F.struct(F.col(id_col).alias("id"), text_hash)
+
+
 def long_array(values: list[int]) -> Column:
     """A constant array that is one node of the plan however long it is."""
     return F.from_json(F.lit(json.dumps(values)), "array<long>")
@@ -46,3 +52,11 @@ def unpack(packed: DataFrame, results: dict[str, Column]) -> DataFrame:
     columns = {name.lower(): F.col("row")[name].alias(name) for name in given}
     columns |= {name.lower(): value.alias(name) for name, value in results.items()}
     return packed.select(*columns.values())
+
+
+def one_row_each(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
+    """One of ``rows`` for each ``key`` in the only column of ``wanted``, in a single shuffle."""
+    # Hashing the keys of a partition spares sorting the rows that go.
+    kept = pack(rows, key=key).join(wanted.toDF("key").hint("shuffle_hash"), "key", "left_semi")
+    repeat = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    return unpack(kept.withColumn("repeat", repeat).where(F.col("repeat") == 1), {})

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from shortlist.llm.columns import text_or_empty
+from shortlist.llm.columns import one_row_each, text_or_empty
 from shortlist.llm.skew import with_salt
 from shortlist.sources.scratch import materialize
 
@@ -40,7 +40,7 @@ def exact_duplicates(
     texts = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
     layout = StructType().add("text", "string").add("ids", ArrayType(texts.schema["id"].dataType))
     local = texts.mapInArrow(_combine_locally, layout).withColumn("digest", digest(F.col("text")))
-    salted = with_salt(local, "digest", spread_by=F.col("ids"))
+    salted = with_salt(local, "digest")
     groups = _combine_winners(materialize(_merge_within_salts(salted), "salt-groups"))
     return groups.withColumn("id", F.explode("ids")).select(
         F.col("id").alias(id_col),
@@ -51,6 +51,14 @@ def exact_duplicates(
     )
 
 
+def drop_exact_duplicates(
+    docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """One row, unchanged, for each id that :func:`exact_duplicates` keeps."""
+    keepers = exact_duplicates(docs, id_col=id_col, text_col=text_col).where("kept")
+    return one_row_each(docs, F.col(id_col), keepers.select("keep_id"))
+
+
 def _combine_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = pa.table({"text": pc.ascii_lower(batch["text"]), "id": batch["id"]})

@@ -3,7 +3,14 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shortlist.llm.columns import WHITE_SPACE, ascii_lower, pack, text_or_empty, unpack
+from shortlist.llm.columns import (
+    WHITE_SPACE,
+    ascii_lower,
+    document_key,
+    pack,
+    text_or_empty,
+    unpack,
+)
 from shortlist.session import shuffle_partitions
 from shortlist.sources.scratch import materialize
 
@@ -33,10 +40,8 @@ def drop_common_lines(
     loses every line becomes empty. Rows that repeat an id count as one document. A row with a
     null id counts as none and keeps no common line. Columns named like the results are replaced.
     """
-    text = text_or_empty(text_col)
-    # With the hash, rows that share an id or lack one are not given each other's positions.
-    document = F.struct(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_hash"))
-    rows = pack(docs, document=document, text=F.col(text_col).cast("string"))
+    text = F.col(text_col).cast("string")
+    rows = pack(docs, document=document_key(id_col, text_col), text=text)
 
     lines = materialize(_hashed_lines(rows, min_chars), "line-hashes")
     losses = (

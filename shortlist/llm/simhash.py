@@ -6,11 +6,11 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shortlist.llm.batches import passages, strings
-from shortlist.llm.columns import pack, text_or_empty, unpack
+from shortlist.llm.columns import document_key, one_row_each, text_or_empty
 from shortlist.llm.components import connected_components
 from shortlist.llm.skew import look_up
 from shortlist.llm.trie_join import BITS, hamming_links
@@ -55,8 +55,8 @@ def near_duplicates(
     returned. A row with a null id links others, but names no component. No rows give no rows.
     Other columns are not read.
     """
-    rows = _identified(docs, id_col, text_col)
-    return _components(rows, shingle_words, max_distance).select(
+    printed = _fingerprints(docs, shingle_words, id_col, text_col)
+    return _components(printed, max_distance).select(
         F.col("document.id").alias(id_col), "fingerprint", "component_id"
     )
 
@@ -74,25 +74,20 @@ def drop_near_duplicates(
     Of rows that repeat an id and a text one stays. Rows with a null id stay only where no row of
     their component has an id.
     """
-    rows = _identified(docs, id_col, text_col)
-    keepers = _components(rows, shingle_words, max_distance).where(
-        F.col("document.id").eqNullSafe(F.col("component_id"))
-    )
-    repeat_number = F.row_number().over(Window.partitionBy("document").orderBy("document"))
-    kept = rows.join(keepers.hint("shuffle_hash"), "document", "left_semi")
-    return unpack(kept.withColumn("repeat", repeat_number).where(F.col("repeat") == 1), {})
+    printed = _fingerprints(docs, shingle_words, id_col, text_col)
+    is_first = F.col("document.id").eqNullSafe(F.col("component_id"))
+    keepers = _components(printed, max_distance).where(is_first).select("document")
+    return one_row_each(docs, document_key(id_col, text_col), keepers)
 
 
-def _identified(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    text = text_or_empty(text_col)
-    document = F.struct(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_hash"))
-    return pack(docs, document=document, text=text)
+def _fingerprints(docs: DataFrame, shingle_words: int, id_col: str, text_col: str) -> DataFrame:
+    fingerprint = simhash(text_or_empty(text_col), shingle_words).alias("fingerprint")
+    document = document_key(id_col, text_col).alias("document")
+    return materialize(docs.select(document, fingerprint), "fingerprints")
 
 
-def _components(rows: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """Each row's ``document``, ``fingerprint`` and ``component_id``. The texts are read once."""
-    fingerprint = simhash(F.col("text"), shingle_words).alias("fingerprint")
-    printed = materialize(rows.select("document", fingerprint), "fingerprints")
+def _components(printed: DataFrame, max_distance: int) -> DataFrame:
+    """Each ``document`` and ``fingerprint`` with its ``component_id``."""
     distinct = materialize(
         printed.groupBy("fingerprint").agg(F.min("document.id").alias("first_id")), "distinct"
     )

@@ -1,6 +1,6 @@
 """Spreading hot keys, with slices small enough for rows that stand for whole documents."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shortlist.operators.joins import hot_keys, skew_safe_join
@@ -8,16 +8,18 @@ from shortlist.operators.joins import hot_keys, skew_safe_join
 _MIN_SLICE_ROWS = 16
 
 
-def with_salt(rows: DataFrame, key: str, spread_by: Column) -> DataFrame:
+def with_salt(rows: DataFrame, key: str) -> DataFrame:
     """``rows`` with the number of ``salts`` that their key needs, and their own ``salt``.
 
-    Counting the keys takes a pass over the rows. Only the hot ones are broadcast, and of those
-    there are a few for each task whatever the size of the data.
+    The salt follows the partition, so it suits rows that were combined within their partitions,
+    and a task that is run again gives the same salts in any order of rows. Counting the keys takes
+    a pass. Only the hot ones are broadcast: a few for each task, whatever the size of the data.
     """
     hot = F.broadcast(hot_keys(rows, [key], _MIN_SLICE_ROWS))
     salts = F.coalesce("_slices", F.lit(1))
+    salt = F.pmod(F.spark_partition_id(), salts)
     return rows.join(hot, F.xxhash64(key) == F.col("_key_hash"), "left").select(
-        *rows.columns, salts.alias("salts"), F.pmod(F.xxhash64(spread_by), salts).alias("salt")
+        *rows.columns, salts.alias("salts"), salt.alias("salt")
     )
 
 

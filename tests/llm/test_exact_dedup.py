@@ -6,12 +6,13 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from shortlist.llm.exact_dedup import exact_duplicates
+from shortlist.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from shortlist.llm.skew import with_salt
 from tests.llm.corpus import (
     ASCII_LOWER,
     documents,
     in_any_order,
+    keeps_clashing_columns,
     largest_task_share,
     with_clashing_columns,
 )
@@ -36,8 +37,9 @@ def assert_as_brute_force(docs, rows, **options):
 
 def test_odd_rows(spark):
     long = "word " * 400_000
-    texts = ["Hello", "hELLO", "Hello ", "Ärger", "ärger", "K", "\u212a", None, "", long, long.upper()]
-    rows = [*enumerate([*texts, long + "x"]), (1, "hELLO"), (None, "hello"), (None, "alone")]
+    texts = ["Hello", "hELLO", "Hello ", "Ärger", "ärger", "K", "\u212a", None, ""]
+    rows = [*enumerate([*texts, long, long.upper(), f"{long}x"])]
+    rows += [(1, "hELLO"), (None, "hello"), (None, "alone")]
     docs = with_clashing_columns(documents(spark, rows), "keep_id", "kept", "digest", "ids")
     assert_as_brute_force(docs, rows)
 
@@ -49,11 +51,18 @@ def test_hot_groups_and_colliding_digests(spark, as_on_a_cluster, digest):
 
 
 def test_a_hot_digest_is_spread_over_the_tasks(spark, as_on_a_cluster):
-    rows = spark.range(3000).withColumn("digest", F.when(F.col("id") % 3 > 0, F.col("id")))
-    salted = with_salt(rows, "digest", F.col("id"))
+    digest = F.when(F.col("id") % 3 > 0, F.col("id"))
+    salted = with_salt(spark.range(3000, numPartitions=50).withColumn("digest", digest), "digest")
     assert largest_task_share(salted.repartition("digest", "salt")) < 2 / 16
     assert salted.where("digest IS NOT NULL AND salts > 1").isEmpty()
 
 
+def test_the_last_row_of_each_text_stays_as_it_was(spark):
+    rows = [(1, "Same"), (3, "SAME"), (3, "SAME"), (2, None), (0, "")]
+    kept = drop_exact_duplicates(with_clashing_columns(documents(spark, rows)))
+    assert sorted(kept.select("doc_id", "text").collect()) == [(2, None), (3, "SAME")]
+    assert keeps_clashing_columns(kept)
+
+
 def test_no_rows(spark):
     assert_as_brute_force(documents(spark, []), [])

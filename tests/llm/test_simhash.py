@@ -29,7 +29,8 @@ def signed(bits):
 def fingerprint(text, length=3):
     words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(ASCII_LOWER))
     starts = range(max(1, len(words) - length + 1)) if words else []
-    hashes = [xxhash.xxh64_intdigest(" ".join(words[at : at + length]).encode(), 42) for at in starts]
+    shingles = (" ".join(words[at : at + length]) for at in starts)
+    hashes = [xxhash.xxh64_intdigest(shingle.encode(), 42) for shingle in shingles]
     majority = (bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
     return signed(sum(1 << bit for bit in majority))
 
@@ -96,7 +97,7 @@ def test_components_of_chains_stars_and_loops(spark, as_on_a_cluster):
 @pytest.mark.parametrize("length", [1, 3])
 def test_odd_rows(spark, length):
     long = prose(random.Random(3), 100_000)
-    texts = [None, "", " \n", "One", "one\ttwo", "ONE  two", "É a b", "é a b", "a\u00a0b\x1cc d e"]
+    texts = [None, "", " \n", "One", "one\ttwo", "ONE  two", "É a b", "é a b", "a\u00a0b\x1cc d"]
     rows = [*enumerate([*texts, "x y z " * 9, long, f"{long} end"]), (3, "One"), (None, "one")]
     rows.append((None, "without any id"))
     docs = with_clashing_columns(documents(spark, rows), "fingerprint", "component_id")
@@ -131,5 +132,5 @@ def test_no_rows(spark):
 
 def test_the_sample_corpus(spark, small_dir):
     rows = queries.read_table(spark, small_dir, "documents").select("doc_id", "text").collect()
-    expected = [(doc_id, f"{bits % 2**64:016x}", first) for doc_id, bits, first in brute_force(rows)]
+    expected = [(key, f"{bits % 2**64:016x}", first) for key, bits, first in brute_force(rows)]
     assert in_any_order(queries.simhash_dedup(spark, small_dir).collect()) == in_any_order(expected)
