@@ -11,8 +11,8 @@ _WORD_GAP = re.compile(r"[\x20\x09-\x0D]")
 
 
 def strings(texts: pa.Array) -> Iterator[str]:
-    """The texts one at a time, with null read as the empty text."""
-    return (text.as_py() or "" for text in texts)
+    """The texts one at a time. Null is the empty text, and bytes that are no UTF-8 are U+FFFD."""
+    return ((text.as_py() or b"").decode(errors="replace") for text in texts.cast("large_binary"))
 
 
 def passages(text: str, chars: int = PORTION_CHARS) -> Iterator[str]:

@@ -6,7 +6,7 @@ or a table that is partitioned differently, gives the same ids.
 """
 
 from collections.abc import Iterator, Sequence
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -68,6 +68,19 @@ def decode_pieces(rows: DataFrame, vocabulary: Vocabulary, ids_col: str = "token
     return rows.withColumn("decoded", decode(ids_col))
 
 
+def encode_and_verify(
+    docs: DataFrame, vocabulary: Vocabulary, *, text_col: str = "text", **encoding: Any
+) -> DataFrame:
+    """:func:`encode_pieces` with ``n_tokens``, the ``decoded`` text and whether it is the same."""
+    encoded = encode_pieces(docs, vocabulary, text_col=text_col, **encoding)
+    return decode_pieces(encoded, vocabulary).withColumns(
+        {
+            "n_tokens": F.coalesce(F.array_size("token_ids"), F.lit(0)).cast("long"),
+            "round_trip": F.col("decoded").eqNullSafe(F.col(text_col)),
+        }
+    )
+
+
 class _Stretch(NamedTuple):
     row: int
     offset: int

@@ -14,7 +14,7 @@ from shortlist.llm.main_text import MainTextModel
 from shortlist.llm.mixing import cyclic_weights, mix_sources
 from shortlist.llm.neighbours import BitCodeIndex
 from shortlist.llm.piece_vocabulary import load_vocabulary
-from shortlist.llm.pieces import decode_pieces, encode_pieces
+from shortlist.llm.pieces import encode_and_verify
 from shortlist.llm.sharding import assign_shards, record_bytes
 from shortlist.llm.simhash import near_duplicates
 from shortlist.llm.toxicity import ToxicityModel
@@ -101,14 +101,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token ids under merge dropout, and whether they decode to its text."""
     docs = on_all_cores(read_table(spark, data_dir, "documents"), "doc_id")
-    vocabulary = load_vocabulary()
-    return decode_pieces(encode_pieces(docs, vocabulary), vocabulary).select(
-        "doc_id",
-        "token_ids",
-        F.coalesce(F.array_size("token_ids"), F.lit(0)).cast("long").alias("n_tokens"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-        F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"),
-    )
+    verified = encode_and_verify(docs, load_vocabulary())
+    digest = F.sha2("decoded", 256).alias("decoded_sha256")
+    return verified.select("doc_id", "token_ids", "n_tokens", digest, "round_trip")
 
 
 def byte_shards(spark: SparkSession, data_dir: str) -> DataFrame:

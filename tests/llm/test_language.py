@@ -22,14 +22,15 @@ def model(spark):
     generator = random.Random(0)
     names = ["soft", "hard"] * 100 + ["other"] * 3
     rows = [(n, prose(generator, 30, ALPHABETS[name]), name) for n, name in enumerate(names)]
-    rows += [(900, None, "ghost"), (901, "123", "ghost"), (902, "words", None), (None, "lena", "soft")]
+    rows += [(900, None, "ghost"), (901, "123", "ghost"), (902, "words", None)]
+    rows.append((None, "lena", "soft"))
     return LanguageModel.fit(with_clashing_columns(frame(spark, rows + rows[:5], LAYOUT)))
 
 
 def test_unseen_texts_of_any_length_are_identified(spark, model):
     generator = random.Random(1)
     wanted = [(name, words) for name in ALPHABETS for words in (4, 50, 120_000)]
-    rows = [(n, prose(generator, words, ALPHABETS[name]).upper()) for n, (name, words) in enumerate(wanted)]
+    rows = [*enumerate(prose(generator, words, ALPHABETS[name]).upper() for name, words in wanted)]
     result = model.identify(documents(spark, rows)).drop("text").orderBy("doc_id").collect()
     assert [row.lang_pred for row in result] == [name for name, _ in wanted]
     assert all(1 / 3 < row.score <= 1 for row in result)
@@ -49,7 +50,7 @@ def test_texts_without_a_letter_are_undetermined(spark, model):
     assert keeps_clashing_columns(result) and model.classifier.languages == sorted(ALPHABETS)
 
 
-@pytest.mark.parametrize(("rows", "guess"), [([], ("und", 0.0)), ([(1, "solo", "xx")], ("xx", 1.0))])
+@pytest.mark.parametrize("rows, guess", [([], ("und", 0.0)), ([(1, "solo", "xx")], ("xx", 1.0))])
 def test_no_language_and_one_language(spark, rows, guess):
     model = LanguageModel.fit(frame(spark, rows, LAYOUT))
     assert model.identify(documents(spark, [(0, "anything")])).first()[2:] == guess

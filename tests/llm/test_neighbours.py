@@ -60,11 +60,11 @@ def test_copies_tie_to_the_smaller_id(spark, as_on_a_cluster):
     rows = [(n, [1.0] * 9 if n % 3 == 0 else generator.normal(size=9).tolist()) for n in range(600)]
     table = frame(spark, rows, LAYOUT)
     result = BitCodeIndex.build(table).search(table.where("vec_id = 9")).orderBy("rank").collect()
-    assert [(row.vec_id, row.score) for row in result] == [(n, 0) for n in range(0, 33, 3) if n != 9]
+    assert [row[2:] for row in result] == [(n, 0) for n in range(0, 33, 3) if n != 9]
 
 
 def test_unusable_rows_take_no_part_and_few_candidates_are_all_returned(spark):
-    usable = [(0, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [0.0, -1.0]), (2, [0.0, -1.0]), (3, [1e30, 0.0])]
+    usable = [(0, [1.0, 0.0]), (1, [0.0, 1.0]), *[(2, [0.0, -1.0])] * 2, (3, [1e30, 0.0])]
     broken = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0]]
     rows = [*usable, *enumerate(broken, 10), (None, [1.0, 1.0])]
     table = with_clashing_columns(frame(spark, rows, LAYOUT), "vector", "score", "rank")
@@ -81,7 +81,7 @@ def test_no_rows_one_row_and_rows_at_the_centre(spark, rows):
 
 
 def test_recall_on_the_sample_vectors(spark, large_dir):
-    rows = queries.read_table(spark, large_dir, "embeddings").select("vec_id", "embedding").collect()
+    rows = queries.read_table(spark, large_dir, "embeddings")["vec_id", "embedding"].collect()
     expected = list(brute_force(rows, [row for row in rows if row.vec_id % 100 == 0]))
     result = queries.nearest_neighbours(spark, large_dir).collect()
     assert len(result) == len(expected) and recall(result, expected) >= 0.98

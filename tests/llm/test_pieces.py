@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shortlist.llm import queries
 from shortlist.llm.merge_agenda import keyed_draw
 from shortlist.llm.piece_vocabulary import DEFAULT_MODEL, FOLDER_VARIABLE, load_vocabulary
-from shortlist.llm.pieces import decode_pieces, encode_pieces
+from shortlist.llm.pieces import decode_pieces, encode_and_verify, encode_pieces
 from tests.llm.corpus import (
     documents,
     frame,
@@ -70,7 +70,7 @@ def brute_force(processor, text, key, dropout):
             symbols[index : index + 2] = [(place, processor.id_to_piece(piece))]
 
 
-def test_without_dropout_the_ids_are_those_of_sentencepiece(spark, vocabulary, processor, small_dir):
+def test_without_dropout_the_ids_are_sentencepieces(spark, vocabulary, processor, small_dir):
     texts = [row.text for row in queries.read_table(spark, small_dir, "documents").collect()]
     texts += [*AWKWARD, "  ".join(texts) * 2, "ab" * 140_000]
     assert encoded(spark, vocabulary, texts, dropout=0.0) == processor.encode(texts)
@@ -78,7 +78,7 @@ def test_without_dropout_the_ids_are_those_of_sentencepiece(spark, vocabulary, p
 
 @pytest.mark.parametrize("dropout", [0.1, 0.5, 1.0])
 def test_dropout_skips_the_merges_that_the_hash_names(spark, vocabulary, processor, dropout):
-    texts = ["internationalization is    something", "understanding" * 15, prose(random.Random(1), 40)]
+    texts = ["internationalization is    long", "understanding" * 15, prose(random.Random(1), 40)]
     key = F.xxhash64(F.lit(7), "id")
     keys = [row[0] for row in spark.range(len(texts)).select(key).collect()]
     expected = [brute_force(processor, text, key, dropout) for text, key in zip(texts, keys)]
@@ -110,6 +110,13 @@ def test_nulls_repeats_and_other_columns(spark, vocabulary):
     assert encoded(spark, vocabulary, []) == [] and encoded(spark, vocabulary, [None]) == [None]
 
 
+def test_a_text_that_is_no_utf8_is_encoded_but_fails_the_round_trip(spark, vocabulary):
+    # The damaged text is made up for the test.
+    docs = spark.sql("SELECT 1 AS doc_id, CAST(X'61FF62' AS STRING) AS text")
+    verified = encode_and_verify(docs, vocabulary).first()
+    assert (verified.decoded, verified.round_trip) == ("a\ufffdb", False)
+
+
 def test_stray_ids_spell_nothing(spark, vocabulary, processor):
     half_a_character = processor.piece_to_id("<0xC3>")
     ids = [1, *processor.encode("ok"), None, -1, 10**6, half_a_character, 2]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from shortlist.llm import queries
+from shortlist.llm.__main__ import main
 from shortlist.llm.piece_vocabulary import load_vocabulary
 from shortlist.llm.pieces import decode_pieces
 from shortlist.sources.scratch import materialize
@@ -48,6 +49,14 @@ def test_the_shard_manifest_has_the_checksums_of_the_texts(spark, small_dir):
         assert (row.law, row.grown_shard) == ("bytes", None)
 
 
+def test_the_command_line_writes_a_query_to_a_new_folder(spark, small_dir, tmp_path):
+    words = ["exact_dedup", "--inputs", small_dir, "--out", str(tmp_path / "out")]
+    main(words)
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 200
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        main(words)
+
+
 def test_held_out_labels_change_no_prediction(spark, small_dir, tmp_path):
     docs, labels = (queries.read_table(spark, small_dir, name) for name in ("documents", "labels"))
     lang = F.when(queries.in_fold(2, 4), "xx").otherwise(F.col("lang"))
@@ -92,7 +101,8 @@ def test_every_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     # Document 309 alone still has the shared line, which makes it more than a near copy.
     assert {row.doc_id for row in trimmed} - {row.doc_id for row in unique} == {*range(300, 309)}
     shares = Counter(row.source for row in mixed)
-    assert [shares["s0"], shares["s1"], shares["s2"]] == pytest.approx([168.75, 67.5, 33.75], abs=0.5)
+    assert [shares[f"s{n}"] for n in range(3)] == pytest.approx([168.75, 67.5, 33.75], abs=0.5)
+    assert results[-1].where("NOT round_trip").isEmpty()
     decoded = decode_pieces(results[-1], load_vocabulary()).select("doc_id", "decoded")
     assert in_any_order(decoded.collect()) == in_any_order(row[:2] for row in mixed)
 

@@ -1,6 +1,7 @@
 """Shards are contiguous and balanced, and their slots have no gaps."""
 
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -66,7 +67,7 @@ def test_a_third_of_the_rows_under_one_leading_key_is_still_spread(spark, as_on_
     docs = documents(spark, [(n, "copy" if n % 3 == 0 else f"own {n}") for n in range(6000)])
     sharded = assign_shards(docs, 8, order_by=["text", "doc_id"])
     assert largest_task_share(sharded) < 0.2
-    assert "SinglePartition" not in physical_plan(sharded) and "Python" not in physical_plan(sharded)
+    assert not re.search("SinglePartition|Python|Arrow|from_json", physical_plan(sharded))
     texts = [row.text for row in sharded.orderBy("shard", "slot").collect()]
     assert texts == sorted(texts)
 

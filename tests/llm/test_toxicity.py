@@ -28,7 +28,7 @@ def text_of(generator, words, insults=()):
 def model(spark):
     generator = random.Random(1)
     labels = [(n, int(n % 5 == 0)) for n in range(400)]
-    rows = [(n, text_of(generator, generator.randrange(10, 200), INSULTS * bad)) for n, bad in labels]
+    rows = [(n, text_of(generator, 10 + n * 7 % 190, INSULTS * bad)) for n, bad in labels]
     copied = f"{text_of(generator, 100, INSULTS)} harmless"
     rows += [*((1000 + n, copied) for n in range(50)), (2000, None), (None, "zoxxy"), rows[0]]
     labels += [*((1000 + n, 1) for n in range(50)), (2000, 0), (None, 1), (7, None), (5000, 1)]
