@@ -5,16 +5,19 @@ folder for any other table. All but the last return the columns that they were g
 is written as Parquet and read again, so that a lost executor never costs more than one stage.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shortlist.llm.line_dedup import drop_common_lines
 from shortlist.llm.mixing import cyclic_weights, mix_sources, repeat_copies
 from shortlist.llm.piece_vocabulary import load_vocabulary
-from shortlist.llm.pieces import encode_pieces
+from shortlist.llm.pieces import encode_and_verify
 from shortlist.llm.queries import SOURCE_WEIGHTS, read_table, toxicity_model
 from shortlist.llm.simhash import drop_near_duplicates
 from shortlist.operators.parsing import on_all_cores
+from shortlist.session import build_session
 from shortlist.sources.scratch import materialize
 
 
@@ -42,9 +45,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every row with token ids in place of its text, which they decode to without loss."""
-    n_tokens = F.coalesce(F.array_size("token_ids"), F.lit(0)).cast("long")
-    return encode_pieces(docs, load_vocabulary()).withColumn("n_tokens", n_tokens).drop("text")
+    """Every row with token ids in place of its text, and whether they decode to that text."""
+    return encode_and_verify(docs, load_vocabulary()).drop("text", "decoded")
 
 
 STAGES = [
@@ -62,3 +64,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--inputs", required=True, help="folder with the documents and labels")
+    parser.add_argument("--out", required=True, help="a new folder for the encoded rows")
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
+    args = parser.parse_args()
+    run(build_session("corpus-pipeline", args.local), args.inputs).write.parquet(args.out)
