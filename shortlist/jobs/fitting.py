@@ -27,7 +27,7 @@ MODELS: dict[str, Callable[[Inputs, DateSpan], Fitted]] = {
     "shrinkage": _shrinkage,
     "segments": _segments,
     "day-effects": lambda data, days: fit_day_effects(data.ads, data.advertisers, days),
-    "clicks": lambda data, days: predict_clicks(data.ads, data.views, data.advertisers, days),
+    "clicks": lambda data, days: predict_clicks(data.ads, data.advertisers, days),
     "views": lambda data, days: forecast_views(data.views, data.advertisers, days),
     "lists": lambda data, days: learn_lists(data.ads, data.views, data.advertisers, days),
 }

@@ -1,7 +1,8 @@
 """What was known about each product before a period, beside what happened during it.
 
-Models learn on the period just before the test period and then predict the test period from
-the same features, moved on by one period. No test row reaches a feature or a training label.
+Models learn from several cut-offs before the test period and then predict the test period from
+the same features. Time is counted in days that the log covers, so a missing week neither empties
+the training labels nor lowers the level. No test row reaches a feature or a training label.
 """
 
 from collections.abc import Sequence
@@ -12,11 +13,16 @@ from pyspark.sql import functions as F
 
 from shortlist.functions.dates import DateSpan
 from shortlist.functions.rates import smoothed_click_rate
+from shortlist.learning.logged_days import LoggedDays
 from shortlist.operators.activity import active_groups
 from shortlist.operators.joins import skew_safe_join
 from shortlist.schemas import PRODUCT_KEY
 from shortlist.sources.scratch import materialize
 
+# The training cut-offs, in lengths of the test period before it. The first has only part of a
+# period for its labels, and lets a log of a single period be learned from.
+CUT_OFFS = (0.5, 1, 2)
+
 # An event's weight in a decayed volume halves after each of these numbers of days.
 HALF_LIFE_DAYS = {"fast": 2, "slow": 7}
 
@@ -40,12 +46,12 @@ _MAX_MISSED_EVENTS = 8
 
 @dataclass(frozen=True)
 class History:
-    """One row per product for each of the two periods.
+    """One row per product and cut-off, which lies ``shift`` logged days before the test period.
 
-    Each measure is there as its total before the period, with ``advertiser_`` and ``market_``
-    before its name for the wider totals, and as the label ``next_<measure>`` for the period
-    itself. A trended measure also has ``last_<measure>`` for the period before, and what
-    :func:`volume_features` needs.
+    Each measure is there as its total before the cut-off, with ``advertiser_`` and ``market_``
+    before its name for the wider totals, and as the label ``next_<measure>`` for the period after
+    it. A trended measure also has ``previous_<measure>`` for the calendar period before the test,
+    and what :func:`volume_features` needs.
     """
 
     training: DataFrame
@@ -59,10 +65,16 @@ def product_history(
     measures: Sequence[str],
     trended: Sequence[str] = (),
 ) -> History:
-    """Build both periods' rows in one aggregation of ``events``. Undated rows never count."""
-    periods = [test.previous(), test]
-    events = events.where(F.col("date") <= test.last)
-    per_period = F.array(*(_product_sums(period, measures, trended) for period in periods))
+    """Build the rows of all cut-offs in one aggregation of ``events``. Undated rows never count.
+
+    The first of the ``measures`` decides which days were logged.
+    """
+    logged = LoggedDays.of(events, advertisers, measures[0], test.first)
+    # A cut-off that the log does not reach moves up to where one logged day lies before it.
+    reach = len(logged.days) - 1
+    shifts = [0, *sorted({max(1, min(int(back * len(test)), reach)) for back in CUT_OFFS})]
+    events = events.where(F.col("date") <= test.last).withColumn("age", logged.age())
+    per_period = F.array(*(_product_sums(test, shift, measures, trended) for shift in shifts))
     sums = events.groupBy(PRODUCT_KEY).agg(per_period.alias("periods"))
     products = materialize(
         active_groups(sums, advertisers).select(*PRODUCT_KEY, F.inline("periods")),
@@ -74,22 +86,27 @@ def product_history(
         *(f"{kind}_{name}" for name in trended for kind in ("last", *HALF_LIFE_DAYS)),
     ]
     owner_sums = [F.sum(name).alias(f"advertiser_{name}") for name in totals]
-    owner_signs = [sign for name in trended for sign in _start_and_stop_signs(name, len(test))]
+    recent_days = F.least(len(logged.days) - F.col("shift"), F.lit(len(test)))
+    recent_days = F.greatest(recent_days, F.lit(1))
+    signs = [sign for name in trended for sign in _start_and_stop_signs(name, recent_days)]
     owners = materialize(
-        products.groupBy("start", "advertiser_id").agg(*owner_sums, *owner_signs),
-        "advertiser-history",
+        products.groupBy("shift", "advertiser_id").agg(*owner_sums, *signs), "advertiser-history"
     )
     market_sums = [F.sum(f"advertiser_{name}").alias(f"market_{name}") for name in totals]
-    # The market has one row per period.
-    market = F.broadcast(owners.groupBy("start").agg(*market_sums))
-    rows = skew_safe_join(products, owners, ["start", "advertiser_id"]).join(market, "start")
-    return History(*(rows.where(F.col("start") == period.first) for period in periods))
+    # The market has one row per cut-off.
+    market = F.broadcast(owners.groupBy("shift").agg(*market_sums))
+    rows = skew_safe_join(products, owners, ["shift", "advertiser_id"]).join(market, "shift")
+    rows = rows.withColumn("recent_days", recent_days)
+    return History(rows.where(F.col("shift") > 0), rows.where(F.col("shift") == 0))
 
 
-def _product_sums(period: DateSpan, measures: Sequence[str], trended: Sequence[str]) -> Column:
-    """A product's aggregates for one period, where ``age`` is 1 on the day before it."""
-    days, age = len(period), F.datediff(F.lit(period.first), "date")
-    before, during, just_before = age > 0, age.between(1 - days, 0), age.between(1, days)
+def _product_sums(
+    test: DateSpan, shift: int, measures: Sequence[str], trended: Sequence[str]
+) -> Column:
+    """A product's aggregates for one cut-off, where ``age`` is 1 on the logged day before it."""
+    days, age = len(test), F.col("age") - shift
+    label_days = min(shift, days) or days
+    before, during, just_before = age > 0, age.between(1 - label_days, 0), age.between(1, days)
 
     def total(value: Column, included: Column) -> Column:
         return F.sum(F.when(included, value).otherwise(0))
@@ -106,17 +123,18 @@ def _product_sums(period: DateSpan, measures: Sequence[str], trended: Sequence[s
     for name in trended:
         seen = F.when(age.between(1, 2 * days) & (F.col(name) > 0), age)
         sums[f"last_{name}"] = total(F.col(name), just_before)
+        sums[f"previous_{name}"] = total(F.col(name), test.previous().contains())
         sums[f"newest_{name}"], sums[f"oldest_{name}"] = F.min(seen), F.max(seen)
         for speed, half_life in HALF_LIFE_DAYS.items():
             sums[f"{speed}_{name}"] = decayed(name, half_life)
     named = (column.alias(name) for name, column in sums.items())
-    return F.struct(F.lit(period.first).alias("start"), *named)
+    return F.struct(F.lit(shift).alias("shift"), *named)
 
 
-def _start_and_stop_signs(name: str, days: int) -> list[Column]:
+def _start_and_stop_signs(name: str, days: Column) -> list[Column]:
     """Aggregates over an advertiser's products that show whether it just stopped or started."""
-    silent_days = F.least(F.min(f"newest_{name}") - 1, F.lit(days))
-    known_days = F.least(F.max(f"oldest_{name}"), F.lit(days))
+    silent_days = F.least(F.min(f"newest_{name}") - 1, days)
+    known_days = F.least(F.max(f"oldest_{name}"), days)
     daily_volume = (F.sum(f"last_{name}") + 1) / F.greatest(known_days - silent_days, F.lit(1))
     return [
         F.least(silent_days * daily_volume, F.lit(_MAX_MISSED_EVENTS)).alias(f"missed_{name}"),
@@ -130,7 +148,7 @@ def log_volume(volume: Column) -> Column:
 
 
 def usual_volume(measure: str, speed: str = "slow") -> Column:
-    """A product's decayed share of a trended measure, applied to the market's last period."""
+    """A product's decayed share of a trended measure, applied to the market's ``recent_days``."""
     scale = (F.col(f"market_last_{measure}") + 1) / (F.col(f"market_{speed}_{measure}") + 1)
     return F.col(f"{speed}_{measure}") * scale
 
@@ -140,8 +158,8 @@ def market_move(measure: str) -> Column:
     return F.log((F.col(f"market_next_{measure}") + 1) / (F.col(f"market_last_{measure}") + 1))
 
 
-def volume_features(measure: str) -> list[Column]:
-    """What corrects :func:`usual_volume`: small size, trend, and the advertiser's stop or start.
+def volume_features(measure: str, *names: str) -> list[Column]:
+    """Some of what corrects :func:`usual_volume`: size, trend, the advertiser's stop or start.
 
     None grows with the volume, so a product far larger than any seen in training is still
     forecast sensibly.
@@ -151,13 +169,15 @@ def volume_features(measure: str) -> list[Column]:
     def gain(newer: Column, damping: int) -> Column:
         return F.log((newer + damping) / (usual + damping))
 
-    return [
-        *(events / (events + usual) for events in (_FEW_EVENTS, _MANY_EVENTS)),
-        gain(usual_volume(measure, "fast"), 1),
-        gain(F.col(f"last_{measure}"), _MANY_EVENTS),
-        F.col(f"missed_{measure}"),
-        F.col(f"ramp_{measure}"),
-    ]
+    candidates = {
+        "tiny": _FEW_EVENTS / (_FEW_EVENTS + usual),
+        "small": _MANY_EVENTS / (_MANY_EVENTS + usual),
+        "last_days": gain(usual_volume(measure, "fast"), 1),
+        "last_period": gain(F.col(f"last_{measure}"), _MANY_EVENTS),
+        "stopped": F.col(f"missed_{measure}"),
+        "started": F.col(f"ramp_{measure}"),
+    }
+    return [candidates[name] for name in names]
 
 
 def market_rate(span: str = "") -> Column:

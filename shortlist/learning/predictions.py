@@ -1,4 +1,7 @@
-"""Models that predict a test period from the days before it, each measured against a baseline."""
+"""Models that predict a test period from the days before it, each measured against a baseline.
+
+Their features were chosen on a validation week that ends before the test period begins.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +20,7 @@ from shortlist.learning.features import (
 )
 from shortlist.learning.regression import fit_linear_predictor
 from shortlist.learning.results import Fitted
-from shortlist.operators.activity import MEASURES, events
+from shortlist.operators.activity import AD_MEASURES, MEASURES, events
 from shortlist.operators.evaluation import discounted_gain
 from shortlist.operators.models import model_scores, rank_by_each
 from shortlist.schemas import LIST_SIZE, PRODUCT_KEY
@@ -33,22 +36,18 @@ def _log_odds(probability: Column) -> Column:
     return F.log(probability / (1 - probability))
 
 
-def predict_clicks(
-    ads: DataFrame, views: DataFrame, advertisers: DataFrame, test: DateSpan
-) -> Fitted:
+def predict_clicks(ads: DataFrame, advertisers: DataFrame, test: DateSpan) -> Fitted:
     """The chance of a click for every product shown during ``test``, seen before or not.
 
     The report compares its log loss with that of always predicting the earlier click share.
     """
-    history = product_history(events(ads, views), advertisers, test, MEASURES)
+    history = product_history(events(ads), advertisers, test, AD_MEASURES)
     product, advertiser = _log_odds(product_rate()), _log_odds(advertiser_rate())
     market = _log_odds(market_rate())
     features = [
         product - advertiser,
         _log_odds(product_rate(STRONG_PRIOR_CLICKS)) - advertiser,
         advertiser - market,
-        log_volume(F.col("ad_rows")),
-        log_volume(F.col("view_count")),
     ]
     log_odds = fit_linear_predictor(
         history.training,
@@ -58,7 +57,7 @@ def predict_clicks(
         trials="next_ad_rows",
         hindsight=_log_odds(market_rate("next_")) - market,
     )
-    bounded = F.greatest(F.least(log_odds, F.lit(_MAX_LOG_ODDS)), F.lit(-_MAX_LOG_ODDS))
+    bounded = F.greatest(F.least(log_odds.value, F.lit(_MAX_LOG_ODDS)), F.lit(-_MAX_LOG_ODDS))
     scored = history.test.where(F.col("next_ad_rows") > 0).select(
         *PRODUCT_KEY,
         F.col("next_ad_rows").alias("test_rows"),
@@ -75,7 +74,7 @@ def predict_clicks(
     losses = scored.agg(
         log_loss("p_click").alias("log_loss"), log_loss("market_rate").alias("baseline_log_loss")
     )
-    return Fitted(scored.drop("market_rate"), losses.first().asDict())
+    return Fitted(scored.drop("market_rate"), losses.first().asDict() | log_odds.report)
 
 
 def forecast_views(views: DataFrame, advertisers: DataFrame, test: DateSpan) -> Fitted:
@@ -93,14 +92,15 @@ def forecast_views(views: DataFrame, advertisers: DataFrame, test: DateSpan) ->
         history.training.where(known),
         "next_view_count",
         log_volume(usual_volume("view_count")),
-        volume_features("view_count"),
+        volume_features("view_count", "tiny", "last_days", "stopped", "started"),
         hindsight=market_move("view_count"),
     )
+    mean = F.exp(log_mean.value) * len(test) / F.col("recent_days")
     rows = history.test.where(known).select(
         *PRODUCT_KEY,
-        F.col("last_view_count").alias("last_week_views"),
+        F.col("previous_view_count").alias("last_week_views"),
         F.col("next_view_count").alias("actual_views"),
-        F.floor(F.exp(log_mean) + 1 / 3).cast("double").alias("predicted_views"),
+        F.floor(mean + 1 / 3).cast("double").alias("predicted_views"),
     )
 
     def error(forecast: str) -> Column:
@@ -110,7 +110,7 @@ def forecast_views(views: DataFrame, advertisers: DataFrame, test: DateSpan) ->
         error("predicted_views").alias("absolute_error"),
         error("last_week_views").alias("baseline_absolute_error"),
     )
-    return Fitted(rows, errors.first().asDict())
+    return Fitted(rows, errors.first().asDict() | log_mean.report)
 
 
 def learn_lists(
@@ -128,15 +128,16 @@ def learn_lists(
         "next_click_count",
         log_volume(usual_volume("ad_rows")) + F.log(product_rate()),
         [
-            *volume_features("ad_rows"),
+            *volume_features("ad_rows", "small", "last_period", "stopped"),
             F.log(product_rate() / advertiser_rate()),
-            log_volume(usual_volume("view_count")),
+            log_volume(F.col("slow_view_count")),
         ],
+        hindsight=market_move("ad_rows"),
     )
-    scores = {LEARNED: F.exp(log_clicks), **model_scores()}
+    scores = {LEARNED: F.exp(log_clicks.value), **model_scores()}
     listed = ["advertiser_id", "rank", "product_id", "score"]
     ranked = rank_by_each(history.test.where(known), scores, k)
     lists = materialize(ranked.select(*listed, "model", "next_click_count"), "learned-lists")
     worth = lists.groupBy("model").agg(discounted_gain("next_click_count")).collect()
-    report = {f"{model}_worth": value for model, value in sorted(worth)}
+    report = {f"{model}_worth": value for model, value in sorted(worth)} | log_clicks.report
     return Fitted(lists.where(F.col("model") == LEARNED).select(listed), report)

@@ -1,6 +1,7 @@
 """Generalized linear models that correct a rule of thumb."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -9,12 +10,23 @@ from pyspark.sql import functions as F
 
 from shortlist.sources.scratch import cached
 
-# With fewer events than this to learn from, the rule of thumb stands uncorrected.
-MIN_EVENTS = 20
 # The precision of a normal prior on the coefficients. It steadies small fits and fades in large.
 PRIOR_PRECISION = 4.0
 
 
+@dataclass(frozen=True)
+class LinearPredictor:
+    """A model as a plain expression, which scores any number of rows without a UDF."""
+
+    value: Column
+    examples: int
+
+    @property
+    def report(self) -> dict[str, int | bool]:
+        """Whether a fit ran, and on how many labelled rows."""
+        return {"fitted": self.examples > 0, "training_examples": self.examples}
+
+
 def fit_linear_predictor(
     examples: DataFrame,
     events: str,
@@ -22,34 +34,47 @@ def fit_linear_predictor(
     features: Sequence[Column],
     trials: str | None = None,
     hindsight: Column | float = 0.0,
-) -> Column:
-    """Learn ``baseline + intercept + weights . features`` and return it as a column.
+) -> LinearPredictor:
+    """Learn ``baseline + intercept + weights . features``, from however few examples there are.
 
     Without ``trials`` it is the logarithm of the expected ``events`` (Poisson regression). With
-    ``trials`` it is the log odds of an event per trial (logistic regression on counts). Being a
-    plain expression, it scores any number of rows without a model object or a UDF.
+    ``trials`` it is the log odds of an event per trial (logistic regression on counts). Only
+    without any example does the baseline stand alone.
 
     ``hindsight`` is added to the baseline during the fit only. It stands for what is known to
     have moved the examples and is not expected to happen again.
     """
     weight = F.col(trials) if trials else F.lit(1)
     table = examples.where(weight > 0).select(
-        (F.col(events) / weight).alias("label"),
-        weight.cast("double").alias("weight"),
-        (baseline + hindsight).alias("offset"),
-        array_to_vector(F.array(*features)).alias("features"),
+        _row(F.col(events) / weight, weight, baseline + hindsight, features)
+    )
+    # Two imagined rows that on average bear the baseline out keep the intercept finite, even if
+    # the examples hold no event or nothing but events.
+    imagined_label = (F.col("id") + 0.5) / (2 if trials else 1)
+    imagined = examples.sparkSession.range(2, numPartitions=1).select(
+        _row(imagined_label, F.lit(1), F.lit(0.0), [F.lit(0.0)] * len(features))
     )
     with cached(table):
-        seen, tried = table.agg(F.sum(F.col("label") * F.col("weight")), F.sum("weight")).first()
-        evidence = min(seen, tried - seen) if seen and trials else seen or 0
-        if evidence < MIN_EVENTS:
-            return baseline
+        rows, seen, tried = table.agg(
+            F.count("*"), F.sum(F.col("label") * F.col("weight")), F.sum("weight")
+        ).first()
+        if not rows:
+            return LinearPredictor(baseline, 0)
         model = GeneralizedLinearRegression(
             family="binomial" if trials else "poisson",
             weightCol="weight",
             offsetCol="offset",
-            regParam=PRIOR_PRECISION / evidence,
+            regParam=PRIOR_PRECISION / (1 + (min(seen, tried - seen) if trials else seen)),
             tol=1e-4,
-        ).fit(table)
+        ).fit(table.unionByName(imagined))
     terms = (float(weight) * feature for weight, feature in zip(model.coefficients, features))
-    return sum(terms, baseline + model.intercept)
+    return LinearPredictor(sum(terms, baseline + model.intercept), rows)
+
+
+def _row(label: Column, weight: Column, offset: Column, features: Sequence[Column]) -> list[Column]:
+    return [
+        label.alias("label"),
+        weight.cast("double").alias("weight"),
+        offset.alias("offset"),
+        array_to_vector(F.array(*features)).alias("features"),
+    ]

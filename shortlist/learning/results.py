@@ -18,7 +18,8 @@ class Fitted:
     report: dict[str, float | int | bool | None]
 
     def save_findings(self, folder: str) -> None:
-        """Write the report to ``report.json`` and log it, as a warning if the fit is unsettled."""
+        """Write the report to ``report.json`` and log it, as a warning if no fit settled."""
         Folder(self.rows.sparkSession, folder).write_json("report.json", self.report)
-        level = logging.INFO if self.report.get("converged", True) else logging.WARNING
+        settled = self.report.get("fitted", True) and self.report.get("converged", True)
+        level = logging.INFO if settled else logging.WARNING
         log.log(level, "%s/report.json: %s", folder, self.report)

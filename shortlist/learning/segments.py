@@ -17,8 +17,10 @@ _MAX_STARTS = 8
 _MAX_UNEXPLAINED = 0.5
 
 
-def _cluster(points: DataFrame, variance: float, segments: int, seed: int) -> KMeansModel:
-    """The best k-means found, with as many filled segments as there are different points for."""
+def _cluster(
+    points: DataFrame, variance: float, segments: int, seed: int
+) -> tuple[KMeansModel, bool]:
+    """The best k-means found, and whether it fills every segment it can and explains enough."""
 
     def filled(model: KMeansModel) -> int:
         return sum(size > 0 for size in model.summary.clusterSizes)
@@ -29,9 +31,9 @@ def _cluster(points: DataFrame, variance: float, segments: int, seed: int) -> KM
     for start in range(_MAX_STARTS):
         model = kmeans.setSeed(seed + start).setInitSteps(2 + start).fit(points)
         if filled(model) == possible and model.summary.trainingCost <= _MAX_UNEXPLAINED * variance:
-            return model
+            return model, True
         models.append(model)
-    return min(models, key=lambda model: (-filled(model), model.summary.trainingCost))
+    return min(models, key=lambda model: (-filled(model), model.summary.trainingCost)), False
 
 
 def segment_advertisers(
@@ -44,7 +46,8 @@ def segment_advertisers(
     """Assign every active advertiser with traffic to a ``segment`` from 0.
 
     Volumes enter as logarithms, since they span orders of magnitude, and all three features
-    are standardized so that each weighs the same.
+    are standardized so that each weighs the same. If no start of the search gives acceptable
+    segments, the best are returned and the report says that it has not ``converged``.
     """
     counts = event_counts(["advertiser_id"], ads, views)
     totals = only_active(counts, advertisers).select(
@@ -61,13 +64,14 @@ def segment_advertisers(
         if deviation
     ]
     if not varying:
-        report = {"iterations": 0, "unexplained_variance": 0.0}
+        report = {"converged": True, "iterations": 0, "unexplained_variance": 0.0}
         return Fitted(totals.withColumn("segment", F.lit(0)), report)
 
     points = totals.withColumn("features", array_to_vector(F.array(*varying)))
     variance = count * len(varying)
-    model = _cluster(points, variance, segments, seed)
+    model, accepted = _cluster(points, variance, segments, seed)
     report = {
+        "converged": accepted,
         "iterations": model.summary.numIter,
         "unexplained_variance": model.summary.trainingCost / variance,
     }

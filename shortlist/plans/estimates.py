@@ -1,4 +1,7 @@
-"""Approximate answers and fitted models. Their results are bounded or measured, not fixed."""
+"""Approximate answers and fitted models. Their results are bounded or measured, not fixed.
+
+A model logs its report and writes it to ``report_folder``, or to a scratch folder without one.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,9 +19,8 @@ from shortlist.sources.inputs import Inputs
 from shortlist.sources.scratch import scratch_folder
 
 
-def _reported(fitted: Fitted, model: str) -> DataFrame:
-    """The model's rows, after its report went to the log and to a scratch folder."""
-    fitted.save_findings(scratch_folder(fitted.rows.sparkSession, model))
+def _reported(fitted: Fitted, folder: str) -> DataFrame:
+    fitted.save_findings(folder or scratch_folder(fitted.rows.sparkSession, "report"))
     return fitted.rows
 
 
@@ -60,7 +62,7 @@ def approx_metric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.metric_quantiles(Inputs(spark, data_dir).recommendations)
 
 
-def ctr_shrinkage_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def ctr_shrinkage_fit(spark: SparkSession, data_dir: str, report_folder: str = "") -> DataFrame:
     """Fit one beta prior to all products' clicks, and shrink each product's rate towards it.
 
     A rarely shown product ends up near the market's rate and an often shown one near its own,
@@ -68,21 +70,23 @@ def ctr_shrinkage_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     counts = active_product_counts(inputs.advertisers, ads=inputs.ads)
-    return _reported(shrink_click_rates(counts), "shrinkage")
+    return _reported(shrink_click_rates(counts), report_folder)
 
 
-def day_adjusted_ctr(spark: SparkSession, data_dir: str, span: DateSpan = SCHEDULE) -> DataFrame:
+def day_adjusted_ctr(
+    spark: SparkSession, data_dir: str, span: DateSpan = SCHEDULE, report_folder: str = ""
+) -> DataFrame:
     """Separate each product's click rate from the effect of the days on which it was shown.
 
     A product that ran only on good days then no longer looks better for it. The days' factors are
     written to a table, beside a report of whether the fit converged.
     """
     inputs = Inputs(spark, data_dir)
-    return _reported(fit_day_effects(inputs.ads, inputs.advertisers, span), "day-effects")
+    return _reported(fit_day_effects(inputs.ads, inputs.advertisers, span), report_folder)
 
 
 def click_probability_model(
-    spark: SparkSession, data_dir: str, test: DateSpan = LAST_WEEK
+    spark: SparkSession, data_dir: str, test: DateSpan = LAST_WEEK, report_folder: str = ""
 ) -> DataFrame:
     """Predict from earlier days the chance of a click for every product shown during ``test``.
 
@@ -90,11 +94,13 @@ def click_probability_model(
     beside that of the overall click share.
     """
     inputs = Inputs(spark, data_dir)
-    fitted = predictions.predict_clicks(inputs.ads, inputs.views, inputs.advertisers, test)
-    return _reported(fitted, "click-model")
+    fitted = predictions.predict_clicks(inputs.ads, inputs.advertisers, test)
+    return _reported(fitted, report_folder)
 
 
-def view_forecast(spark: SparkSession, data_dir: str, test: DateSpan = LAST_WEEK) -> DataFrame:
+def view_forecast(
+    spark: SparkSession, data_dir: str, test: DateSpan = LAST_WEEK, report_folder: str = ""
+) -> DataFrame:
     """Forecast every product's views during ``test`` from the days before it.
 
     Popularity lists can then look ahead instead of back. The report puts the absolute error
@@ -102,11 +108,11 @@ def view_forecast(spark: SparkSession, data_dir: str, test: DateSpan = LAST_WEEK
     """
     inputs = Inputs(spark, data_dir)
     fitted = predictions.forecast_views(inputs.views, inputs.advertisers, test)
-    return _reported(fitted, "view-forecast")
+    return _reported(fitted, report_folder)
 
 
 def learned_recommendations(
-    spark: SparkSession, data_dir: str, test: DateSpan = LAST_WEEK
+    spark: SparkSession, data_dir: str, test: DateSpan = LAST_WEEK, report_folder: str = ""
 ) -> DataFrame:
     """Learn a third model from both logs: 20 products by the clicks expected during ``test``.
 
@@ -115,13 +121,14 @@ def learned_recommendations(
     """
     inputs = Inputs(spark, data_dir)
     fitted = predictions.learn_lists(inputs.ads, inputs.views, inputs.advertisers, test)
-    return _reported(fitted, "learned-lists")
+    return _reported(fitted, report_folder)
 
 
-def advertiser_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def advertiser_segments(spark: SparkSession, data_dir: str, report_folder: str = "") -> DataFrame:
     """Group the active advertisers into five segments by ad volume, site traffic and click rate.
 
     An advertiser's figures can then be compared with its peers' instead of the whole market's.
     """
     inputs = Inputs(spark, data_dir)
-    return _reported(segment_advertisers(inputs.ads, inputs.views, inputs.advertisers), "segments")
+    fitted = segment_advertisers(inputs.ads, inputs.views, inputs.advertisers)
+    return _reported(fitted, report_folder)

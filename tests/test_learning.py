@@ -1,7 +1,9 @@
 """Fitted models against brute force, their defining equations and held-out data."""
 
+import json
 import math
 from collections import Counter
+from datetime import date
 from itertools import product
 
 import numpy as np
@@ -110,9 +112,16 @@ def test_day_effects_without_a_single_solution(spark, cells):
     assert_clicks_are_explained(effects, rows)
 
 
+def figures(fitted):
+    """The report's measurements, once it has confirmed that a fit ran."""
+    report = dict(fitted.report)
+    assert report.pop("fitted") and report.pop("training_examples") > 0
+    return report
+
+
 def test_click_probabilities_beat_the_overall_rate(spark, large_dir):
     inputs = Inputs(spark, large_dir)
-    fitted = predict_clicks(inputs.ads, inputs.views, inputs.advertisers, LAST_WEEK)
+    fitted = predict_clicks(inputs.ads, inputs.advertisers, LAST_WEEK)
     statement = f"""
         WITH {COUNTED_ROWS}
         SELECT advertiser_id, product_id, count(*) AS test_rows, sum(click)::BIGINT AS test_clicks
@@ -129,7 +138,7 @@ def test_click_probabilities_beat_the_overall_rate(spark, large_dir):
 
     ours, baseline = loss(rows.p_click), loss(run_sql(large_dir, earlier)[0][0].as_py())
     assert rows.p_click.between(0, 1, "neither").all() and ours <= 0.98 * baseline
-    assert fitted.report == pytest.approx({"log_loss": ours, "baseline_log_loss": baseline}, 1e-5)
+    assert figures(fitted) == pytest.approx({"log_loss": ours, "baseline_log_loss": baseline}, 1e-5)
 
 
 def test_view_forecasts_beat_repeating_the_last_week(spark, large_dir):
@@ -147,7 +156,49 @@ def test_view_forecasts_beat_repeating_the_last_week(spark, large_dir):
     ours = (rows.predicted_views - rows.actual_views).abs().sum()
     baseline = (rows.last_week_views - rows.actual_views).abs().sum()
     assert (rows.predicted_views >= 0).all() and ours <= 0.9 * baseline
-    assert fitted.report == {"absolute_error": ours, "baseline_absolute_error": baseline}
+    assert figures(fitted) == {"absolute_error": ours, "baseline_absolute_error": baseline}
+
+
+@pytest.mark.parametrize(
+    "absent",
+    [LAST_WEEK.shifted(-14), LAST_WEEK.previous(), DateSpan(date(1600, 1, 1), dec(5))],
+    ids=["the week before last", "the last week", "all but the last week"],
+)
+def test_view_forecasts_beat_the_last_week_with_a_part_of_the_log_absent(spark, large_dir, absent):
+    inputs = Inputs(spark, large_dir)
+    fitted = forecast_views(inputs.views.where(~absent.contains()), inputs.advertisers, LAST_WEEK)
+    errors = figures(fitted)
+    assert errors["absolute_error"] <= 0.9 * errors["baseline_absolute_error"]
+
+
+def test_the_click_models_are_fitted_with_the_last_week_absent(spark, large_dir):
+    inputs, logged = Inputs(spark, large_dir), ~LAST_WEEK.previous().contains()
+    ads, views = inputs.ads.where(logged), inputs.views.where(logged)
+    losses = figures(predict_clicks(ads, inputs.advertisers, LAST_WEEK))
+    worth = figures(learn_lists(ads, views, inputs.advertisers, LAST_WEEK))
+    assert losses["log_loss"] <= 0.98 * losses["baseline_log_loss"]
+    assert worth.pop("learned_worth") >= 1.1 * max(worth.values())
+
+
+@pytest.mark.parametrize(
+    "kind, days, fitted", [("click", [1, 9], True), (None, [1, 9], True), ("click", [], False)]
+)
+@pytest.mark.parametrize(
+    "query",
+    [estimates.click_probability_model, estimates.view_forecast, estimates.learned_recommendations],
+)
+def test_a_fit_runs_on_any_labelled_row_and_the_report_says_so(
+    spark, tmp_path, query, kind, days, fitted
+):
+    folder = write_tables(
+        tmp_path,
+        advertiser_ids=["A"],
+        ads_views=[("A", "p", kind, dec(day)) for day in [*days, 15]],
+        product_views=[("A", "p", dec(day)) for day in [*days, 15]],
+    )
+    rows = query(spark, folder, report_folder=str(tmp_path)).collect()
+    assert json.loads((tmp_path / "report.json").read_text())["fitted"] == fitted
+    assert all(0 <= row[-1] < 100 for row in rows)
 
 
 def test_a_product_far_larger_than_all_others_is_forecast_sensibly(spark, medium_dir):
@@ -183,7 +234,7 @@ def test_learned_lists_catch_more_clicks_than_both_models(spark, medium_dir):
         place = ranked.groupby("advertiser_id").cumcount() + 1
         worth[f"{model}_worth"] = (ranked.gain / np.log2(place + 1))[place <= 20].sum()
     assert (ranked["rank"] == place).all() and len(ranked) == len(lists)
-    assert fitted.report == pytest.approx(worth)
+    assert figures(fitted) == pytest.approx(worth)
     assert worth.pop("learned_worth") >= 1.1 * max(worth.values())
 
 
@@ -222,6 +273,13 @@ def test_segments_are_settled_and_explain_most_of_the_variance(spark, large_dir)
     assert distances[rows.index, rows.segment].sum() <= (points**2).sum() / 2
 
 
+def test_segments_that_explain_too_little_are_reported_as_such(spark, small_dir):
+    inputs = Inputs(spark, small_dir)
+    tables = inputs.ads, inputs.views, inputs.advertisers
+    reports = [segment_advertisers(*tables, segments).report for segments in (2, 5)]
+    assert [report["converged"] for report in reports] == [False, True]
+
+
 @pytest.mark.parametrize(
     "views", [[3, 3, 3], [1, 2, 2], [1, 500, 501, 502, 503], [1] * 60 + [2, 3, 4, 900]]
 )
