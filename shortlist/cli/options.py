@@ -63,7 +63,7 @@ def positive(text: str) -> int:
 INPUTS = [
     folder("--inputs", "folder of the input tables"),
     option("--format", "default: the one that each table has", choices=["parquet", "csv"]),
-    option("--single-line", "no CSV value spans lines, so files can be split", action="store_true"),
+    option("--multiline", "CSV values span lines, so files cannot be split", action="store_true"),
 ]
 STORE = [
     folder("--store", "folder of the store, or a JDBC URL"),
@@ -81,7 +81,7 @@ def chosen_days(args: Namespace) -> DateSpan:
 
 def open_inputs(spark: SparkSession, args: Namespace) -> Inputs:
     """The tables that the ``INPUTS`` options name."""
-    return Inputs(spark, args.inputs, args.format, multiline=not args.single_line)
+    return Inputs(spark, args.inputs, args.format, args.multiline)
 
 
 def open_store(spark: SparkSession, args: Namespace) -> Store:

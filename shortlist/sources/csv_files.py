@@ -3,14 +3,18 @@
 The one loss is CSV's own: empty text and null are both an empty field, which reads as null.
 """
 
+import csv
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
+from shortlist.functions.csv_fields import split_fields, unquote
 from shortlist.functions.dates import parse_iso_day
+from shortlist.operators.parsing import evaluated_once
 
-# Quoted values may hold line ends, so a file cannot be split between tasks. Its size is
-# bounded when it is written instead.
+# A file whose values may hold line ends cannot be split between tasks. Its size is bounded when
+# it is written instead.
 ROWS_PER_FILE = 1_000_000
 
 # Quotes are doubled. Left at its default, the second escape character would swallow NULs.
@@ -23,6 +27,16 @@ _WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 _READ_OPTIONS = {**_DIALECT, "multiLine": True, "enforceSchema": False}
+# With noncharacters as separator and quote, Spark checks every file's header and splits large
+# files, but hands each line over whole.
+_WHOLE_LINES = {
+    "header": True,
+    "enforceSchema": False,
+    "mode": "FAILFAST",
+    "sep": "\uffff\ufdd0",
+    "quote": "\ufdd1",
+}
+_MISFIT = "_misfit_record"
 
 
 def write_csv(
@@ -30,6 +44,7 @@ def write_csv(
 ) -> None:
     """Write ``rows`` as a folder of CSV files, each with a header.
 
+    A task starts a new file after ``rows_per_file`` rows, or never if that is 0.
     Earlier output is replaced. Without ``replace``, it is an error if the folder exists.
     """
     writer = rows.write.options(**_WRITE_OPTIONS, maxRecordsPerFile=rows_per_file)
@@ -43,23 +58,71 @@ def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> Data
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType, *, multiline: bool = True
+    spark: SparkSession, path: str, schema: StructType, *, multiline: bool = False
 ) -> DataFrame:
     """Read CSV from another producer, binding the declared columns by header name.
 
     Extra columns are ignored and nothing is inferred, so ids such as ``0071`` or ``NA`` stay
-    as written. A value that does not fit its declared type is null. All files must have the
-    same header; ``shortlist.operators.deliveries`` reads files that differ. Pass
-    ``multiline=False`` if no value holds a line end: Spark then splits large files.
+    as written. A value that is missing or does not fit its declared type is null. Broken quoting
+    or a surplus field fails the read, since it would lose or shift values. All files must have the
+    same header; ``shortlist.operators.deliveries`` reads files that differ and sets bad lines aside.
+
+    Large files are split between tasks. If quoted values hold line ends, pass ``multiline``: each
+    file is then read by one task.
     """
-    text = spark.read.options(**{**_READ_OPTIONS, "multiLine": multiline}).csv(path)
-    missing = [name for name in schema.names if name not in text.columns]
+    names, records = (_spanning_records if multiline else _line_records)(spark, path)
+    missing = [name for name in schema.names if name not in names]
     if missing:
-        raise ValueError(f"{path} lacks the columns {missing}; its header has {text.columns}")
-    return text.select([_typed(field).alias(field.name) for field in schema])
+        raise ValueError(f"{path} lacks the columns {missing}; its header has {names}")
+    values = (F.get("values", names.index(field.name)) for field in schema)
+    return records.select(*map(_typed, values, schema))
+
+
+def has_open_quotes(spark: SparkSession, path: str) -> bool:
+    """Whether a line ends inside quotes, so that the files are broken or need ``multiline``."""
+    return not spark.read.text(path).where(_quotes() % 2 == 1).isEmpty()
+
+
+def _line_records(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
+    """The header's names, and every line's ``values``."""
+    lines = spark.read.options(**_WHOLE_LINES).csv(path)
+    if not lines.columns:
+        return [], lines
+    names, line = next(csv.reader(lines.columns)), F.col("line")
+    values = F.when(line.contains('"'), F.transform(split_fields(line), unquote))
+    split = lines.toDF("line").withColumn("values", values.otherwise(F.split(line, ",")))
+    return names, evaluated_once(split, "values").where(_fits(F.col("values"), names, line))
+
+
+def _spanning_records(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
+    """The header's names, and the ``values`` of every record, which may span lines."""
+    # Spark's parser would take the rest of a file for one value.
+    quotes = spark.read.text(path).groupBy("_metadata.file_path").agg(F.sum(_quotes()).alias("n"))
+    if unclosed := quotes.where(F.col("n") % 2 == 1).first():
+        raise ValueError(f"broken quoting in {unclosed.file_path}: a quote is never closed")
+
+    options = {**_READ_OPTIONS, "unescapedQuoteHandling": "RAISE_ERROR"}
+    header = spark.read.options(**options).csv(path).schema
+    reader = spark.read.options(**options, columnNameOfCorruptRecord=_MISFIT)
+    columns = [f"field_{index}" for index in range(len(header))]
+    records = reader.csv(path, StructType([*header]).add(_MISFIT, "string")).toDF(*columns, _MISFIT)
+    values, misfit = F.array(*columns), F.btrim(_MISFIT, F.lit("\r\n"))
+    fields = F.when(misfit.isNull(), values).otherwise(split_fields(misfit))
+    sound = records.where(_fits(fields, header.names, misfit))
+    return header.names, sound.select(values.alias("values"))
+
+
+def _quotes() -> Column:
+    return F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+
+
+def _fits(fields: Column, names: list[str], record: Column) -> Column:
+    """True for a record that can be bound to the header. Any other fails the job."""
+    complaint = F.format_string("broken quoting or surplus fields in the CSV record %.200s", record)
+    return F.assert_true(F.array_size(fields) <= len(names), complaint).isNull()
 
 
-def _typed(field: StructField) -> Column:
+def _typed(text: Column, field: StructField) -> Column:
     if isinstance(field.dataType, DateType):
-        return parse_iso_day(F.col(field.name))
-    return F.col(field.name).try_cast(field.dataType)
+        return parse_iso_day(text).alias(field.name)
+    return F.nullif(text, F.lit("")).try_cast(field.dataType).alias(field.name)

@@ -26,8 +26,8 @@ class Inputs:
     """A folder that holds each table as ``<name>.parquet`` or as ``<name>.csv``.
 
     Either may be one file or a folder of files, and columns bind by name in both. Unless a
-    ``file_format`` is given, each table is read in the one that it has, Parquet first. Without
-    ``multiline``, no CSV value may hold a line end, and large files are split between tasks.
+    ``file_format`` is given, each table is read in the one that it has, Parquet first. Large CSV
+    files are split between tasks, unless ``multiline`` says that their values hold line ends.
 
     Two tables may instead be the live thing: the store as ``recommendations``, and a landing
     folder as ``log_files``.
@@ -36,7 +36,7 @@ class Inputs:
     spark: SparkSession
     folder: str
     file_format: Literal["parquet", "csv"] | None = None
-    multiline: bool = True
+    multiline: bool = False
 
     def table(self, name: str) -> DataFrame:
         """One of the tables in ``shortlist.schemas.TABLES``."""
@@ -52,6 +52,14 @@ class Inputs:
             return read_landing_folder(self.spark, path)
         raise MissingTableError(f"{self.folder} has no {self.file_format or 'such'} table: {name}")
 
+    def fingerprint(self, *names: str) -> int:
+        """A number that changes whenever a file of these tables does. No file is opened."""
+        root = Folder(self.spark, self.folder)
+        entries = (f"{name}.{kind}" for name in names for kind in ("parquet", "csv"))
+        paths = [f"{root.uri}/{entry}" for entry in entries if root.has(entry)]
+        files = self.spark.read.format("binaryFile").load(paths, recursiveFileLookup=True)
+        return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
     def stream(self, name: str, max_files: int | None = None) -> DataFrame:
         """A table as the stream of the files that land in its folder, ``max_files`` at a time."""
         if self.file_format == "csv":
