@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shortlist.functions.dates import DayLike, serving_day
-from shortlist.operators.deliveries import file_verdicts, read_lines, records, rejections
+from shortlist.operators.deliveries import (
+    deferred_lines,
+    file_verdicts,
+    lines_in_place,
+    records,
+    rejections,
+)
 from shortlist.operators.joins import fits_broadcast
 from shortlist.operators.models import lists_from_logs
 from shortlist.schemas import BOOLEAN, INT, LIST_SIZE, LOGS, LONG, TEXT, TIMESTAMP, schema_of
@@ -49,12 +55,18 @@ class LogWarehouse:
         self._root = Folder(spark, path)
 
     def load(self, files: DataFrame) -> None:
-        """Load the deliveries whose ``file_key`` is not registered yet, parsing each once."""
+        """Load the deliveries whose ``file_key`` is not registered yet, parsing each line once.
+
+        Only if some files are large does it take a second pass, which deals their lines out.
+        """
         base = latest_version(self._root)
-        load = f"load=l{uuid.uuid4().hex}"
+        loads = [f"load=l{uuid.uuid4().hex}"]
         with self._loaded_keys(files) as loaded:
-            self._write(files.join(loaded, "file_key", "left_anti"), load)
-        commit(self._root, base, [*base.folders, load])
+            new = files.join(loaded, "file_key", "left_anti")
+            if self._write(lines_in_place(new), loads[0]):
+                loads.append(f"{loads[0]}-large")
+                self._write(deferred_lines(new), loads[1])
+        commit(self._root, base, [*base.folders, *loads])
 
     def log(self, dataset: str) -> DataFrame:
         """One typed log, each record with the file and line that it came from."""
@@ -87,19 +99,23 @@ class LogWarehouse:
         loads = latest_version(self._root).folders
         return read_folders(self._spark, f"{self._root.uri}/{table}", loads, _SCHEMAS[table])
 
-    def _write(self, files: DataFrame, load: str) -> None:
+    def _write(self, lines: DataFrame, load: str) -> int:
+        """Write parsed lines to all four tables, and return how many files they defer."""
+
         def write_table(name: str, rows: DataFrame) -> None:
             rows.to(_SCHEMAS[name]).write.parquet(f"{self._root.uri}/{name}/{load}")
 
-        with cached(read_lines(files)) as lines:
+        with cached(lines):
             # Counting fills the cache, on which the four writes would otherwise wait.
-            log.info("%s: %d line(s), headers included", load, lines.count())
+            count, deferred = lines.agg(F.count("*"), F.count_if("deferred")).first()
+            log.info("%s: %d line(s), headers included", load, count)
             tables = {
                 **{name: records(lines).where(F.col("dataset") == name) for name in LOGS},
                 _QUARANTINE: rejections(lines),
                 _REGISTER: file_verdicts(lines),
             }
             side_by_side(self._spark, *(partial(write_table, *table) for table in tables.items()))
+        return deferred
 
     def _loaded_keys(self, files: DataFrame) -> AbstractContextManager[DataFrame]:
         """Registered keys, among them all those of ``files``.

@@ -5,14 +5,18 @@ rejected whole; otherwise only lines with broken quoting or surplus fields are.
 impossible dates are records with nulls. Files of unknown datasets are ignored.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shortlist.functions.csv_fields import drop_bom, split_fields, split_lines, unquote
 from shortlist.functions.dates import parse_iso_day
+from shortlist.functions.text import present
+from shortlist.operators.activity import AD_MEASURES
 from shortlist.operators.joins import skew_safe_join
 from shortlist.operators.parsing import evaluated_once
-from shortlist.schemas import ADS_VIEWS, LOGS
+from shortlist.schemas import ADS_VIEWS, LOGS, PRODUCT_KEY
 from shortlist.session import core_count, estimated_bytes
 from shortlist.sources.scratch import materialize
 
@@ -53,33 +57,34 @@ def _open_files(files: DataFrame) -> DataFrame:
     )
 
 
-def _numbered_lines(files: DataFrame) -> DataFrame:
+def _is_large(files: DataFrame) -> Column:
+    core_share = estimated_bytes(files) // core_count(files.sparkSession)
+    return F.octet_length("body") > min(max(core_share, _SMALL_FILE_BYTES), LARGE_FILE_BYTES)
+
+
+def _numbered_lines(files: DataFrame, header_only: Column) -> DataFrame:
     """Headers and non-empty lines, each with the ``positions`` of ``RECORD`` in its file."""
     accepted = F.col("missing_columns") == 0
     positions = [
         F.when(F.array_contains("needed", name), F.array_position("names", name).cast("int") - 1)
         for name in RECORD
     ]
-    core_share = estimated_bytes(files) // core_count(files.sparkSession)
-    size_limit = min(max(core_share, _SMALL_FILE_BYTES), LARGE_FILE_BYTES)
-    readable = F.when(accepted, F.col("lines")).otherwise(F.array("header"))
+    readable = F.when(accepted & ~header_only, F.col("lines")).otherwise(F.array("header"))
     bound = _open_files(files).select(
         *FILE,
         "data_lines",
         accepted.alias("accepted"),
         F.size("names").alias("width"),
         F.array(*positions).alias("positions"),
-        (F.octet_length("body") > size_limit).alias("is_large"),
+        header_only.alias("deferred"),
         readable.alias("lines"),
     )
     # A file has at least one line. For the plain generator, Spark would split it again to check.
-    lines = (
+    return (
         bound.select("*", F.posexplode_outer("lines").alias("offset", "line_text"))
         .drop("lines")
         .where((F.col("offset") == 0) | (F.col("line_text") != ""))
     )
-    spread = lines.where("is_large").repartition("file_key", "offset")
-    return lines.where(~F.col("is_large")).unionByName(spread)
 
 
 def read_lines(files: DataFrame) -> DataFrame:
@@ -89,7 +94,37 @@ def read_lines(files: DataFrame) -> DataFrame:
     columns and number of ``data_lines``. If it is rejected, it has a ``reason`` and keeps its
     ``line_text``.
     """
-    split = _numbered_lines(files).withColumn("fields", split_fields(F.col("line_text")))
+    return lines_in_place(files).unionByName(deferred_lines(files))
+
+
+def lines_in_place(files: DataFrame) -> DataFrame:
+    """The part of :func:`read_lines` that needs no shuffle.
+
+    Of a large file that is only the header, which is marked ``deferred``.
+    """
+    return _parsed(_numbered_lines(files, _is_large(files)))
+
+
+def deferred_lines(files: DataFrame) -> DataFrame:
+    """The rest of :func:`read_lines`: the data lines of large files, dealt out to many tasks."""
+    lines = _numbered_lines(files.where(_is_large(files)), F.lit(False))
+    return _parsed(lines.where(F.col("offset") > 0).repartition("file_key", "offset"))
+
+
+def _summaries(files: DataFrame, summarize: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The stored summaries of both parts of :func:`read_lines`, one under the other.
+
+    ``summarize`` must keep the column ``deferred`` and a row where it is true. The bodies are
+    then read a second time only if there are large files.
+    """
+    first = materialize(summarize(lines_in_place(files)), "delivered-lines")
+    if first.where("deferred").isEmpty():
+        return first
+    return first.unionByName(materialize(summarize(deferred_lines(files)), "delivered-lines"))
+
+
+def _parsed(numbered: DataFrame) -> DataFrame:
+    split = numbered.withColumn("fields", split_fields(F.col("line_text")))
     lines = evaluated_once(split, "fields")
     reason = (
         F.when(F.col("offset") == 0, F.when(~F.col("accepted"), BAD_HEADER))
@@ -103,6 +138,7 @@ def read_lines(files: DataFrame) -> DataFrame:
     return lines.select(
         *FILE,
         "data_lines",
+        "deferred",
         (F.col("offset") + 1).alias("line_no"),
         F.when(reason.isNotNull(), F.col("line_text")).alias("line_text"),
         reason.alias("reason"),
@@ -110,10 +146,13 @@ def read_lines(files: DataFrame) -> DataFrame:
     ).withColumn("date", parse_iso_day(F.col("date")))
 
 
+def _is_record() -> Column:
+    return (F.col("line_no") > 1) & F.col("reason").isNull()
+
+
 def records(lines: DataFrame) -> DataFrame:
     """The records among :func:`read_lines`, repeats and resent files included."""
-    is_record = (F.col("line_no") > 1) & F.col("reason").isNull()
-    return lines.where(is_record).select(*PLACE, "landed_at", *RECORD)
+    return lines.where(_is_record()).select(*PLACE, "landed_at", *RECORD)
 
 
 def rejections(lines: DataFrame) -> DataFrame:
@@ -121,30 +160,44 @@ def rejections(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("reason").isNotNull()).select(*PLACE, "reason", "line_text")
 
 
+def unreadable_lines(files: DataFrame) -> DataFrame:
+    """The :func:`rejections` of ``files``, for a caller who wants nothing else of them."""
+    notable = F.col("reason").isNotNull() | F.col("deferred")
+    return rejections(_summaries(files, lambda lines: lines.where(notable).drop(*RECORD)))
+
+
 def file_verdicts(lines: DataFrame) -> DataFrame:
     """Per file of :func:`read_lines`, whether it is ``accepted``, and its ``data_lines``."""
     accepted = F.col("reason").isNull().alias("accepted")
     return lines.where(F.col("line_no") == 1).select(*FILE, accepted, "data_lines")
 
 
-def log_as_delivered(files: DataFrame, dataset: str) -> DataFrame:
-    """One log's records, dated by the day on which their file landed instead of their own."""
-    log = records(read_lines(files.where(F.col("dataset") == dataset)))
-    return log.withColumn("date", F.to_date("landed_at")).select(LOGS[dataset].names)
+def _record_counts(files: DataFrame, *by: Column | str) -> DataFrame:
+    """The records' ``count`` per group. A group may have two rows, whose counts add up."""
+
+    def count(lines: DataFrame) -> DataFrame:
+        return lines.groupBy(*by, "deferred").agg(F.count_if(_is_record()).alias("count"))
+
+    return _summaries(files, count).where(F.col("count") > 0).drop("deferred")
+
+
+def views_as_delivered(files: DataFrame) -> DataFrame:
+    """The site log's events as counts, dated by the day on which their file landed."""
+    views = files.where(F.col("dataset") == "product_views")
+    counts = _record_counts(views, *PRODUCT_KEY, F.to_date("landed_at").alias("date"))
+    named = counts.where(present(*PRODUCT_KEY)).withColumnRenamed("count", "view_count")
+    return named.withColumns(dict.fromkeys(AD_MEASURES, F.lit(0)))
 
 
 def delivery_delays(files: DataFrame) -> DataFrame:
     """Records and files per log, landing day and number of days that the records came late."""
     landing_date = F.to_date("landed_at")
-    per_file = (
-        records(read_lines(files))
-        .groupBy(
-            "dataset",
-            landing_date.alias("landing_date"),
-            F.datediff(landing_date, "date").alias("delay_days"),
-            "file_key",
-        )
-        .count()
+    per_file = _record_counts(
+        files,
+        "dataset",
+        landing_date.alias("landing_date"),
+        F.datediff(landing_date, "date").alias("delay_days"),
+        "file_key",
     )
     return per_file.groupBy("dataset", "landing_date", "delay_days").agg(
         F.sum("count").alias("record_count"), F.count("*").alias("file_count")

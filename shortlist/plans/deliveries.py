@@ -30,7 +30,7 @@ def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     Each has its place, text and reason, so that its producer can fix it: ``bad_header`` for a
     whole file, ``bad_quoting`` or ``too_many_fields`` for a line.
     """
-    rejected = deliveries.rejections(deliveries.read_lines(Inputs(spark, data_dir).log_files))
+    rejected = deliveries.unreadable_lines(Inputs(spark, data_dir).log_files)
     return write_and_reread(rejected, f"{scratch_folder(spark, 'report')}/quarantine")
 
 
