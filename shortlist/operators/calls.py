@@ -1,22 +1,20 @@
 """Answering and explaining all logged calls to the serving endpoints at once.
 
-Calls concentrate on a few advertisers, so they always join the store as the skewed side.
+Calls concentrate on a few advertisers, so every join with them splits hot keys.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shortlist.functions.dates import history_start
-from shortlist.operators.joins import skew_safe_join
-from shortlist.operators.serving import gather_lists, list_calendars, stored_lists
+from shortlist.operators.joins import fan_out_join, skew_safe_join
+from shortlist.operators.serving import FOUND, NOT_FOUND, gather_lists, list_calendars, stored_lists
 from shortlist.schemas import HISTORY_DAYS, LIST_KEY
 from shortlist.sources.scratch import materialize
 
-# The endpoints' names in the call log, and the HTTP statuses they answer with.
+# The endpoints' names in the call log.
 LOOKUP_ENDPOINT = "recommendations"
 HISTORY_ENDPOINT = "history"
-FOUND = 200
-NOT_FOUND = 404
 
 
 def logged_calls(requests: DataFrame, endpoint: str) -> DataFrame:
@@ -43,7 +41,7 @@ def answer_lookups(requests: DataFrame, store: DataFrame) -> DataFrame:
     """Each lookup call with the rows of its own day's list, or with one row saying not found."""
     calls = distinct_calls(requests, LOOKUP_ENDPOINT)
     answers = store.withColumn("list_date", F.col("date"))
-    joined = skew_safe_join(calls, answers, LIST_KEY, "left", long_groups=True)
+    joined = fan_out_join(calls, answers, LIST_KEY)
     return joined.select(
         "request_id", _status(), "product_id", "metric", F.col("list_date").alias("date")
     )
@@ -60,9 +58,7 @@ def answer_histories(requests: DataFrame, store: DataFrame, days: int = HISTORY_
     wanted = _with_stored_dates(calls, store, ["advertiser_id"]).select(
         "request_id", "advertiser_id", F.explode_outer(in_range).alias("date")
     )
-    joined = skew_safe_join(
-        wanted, store, ["advertiser_id", "date"], "left", costly=True, long_groups=True
-    )
+    joined = fan_out_join(materialize(wanted, "wanted-days"), store, ["advertiser_id", "date"])
     return joined.select("request_id", _status(), "product_id", "metric", "date", "model")
 
 

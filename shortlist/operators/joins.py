@@ -53,7 +53,6 @@ def skew_safe_join(
     how: str = "inner",
     *,
     costly: bool = False,
-    long_groups: bool = False,
     min_slice_rows: int = MIN_SLICE_ROWS,
 ) -> DataFrame:
     """``many.join(few, keys, how)``, where a key may have any number of rows in ``many``.
@@ -63,7 +62,7 @@ def skew_safe_join(
     enough here: Spark skips it whenever a later step can reuse the join's partitioning.
 
     Finding the hot keys takes a pass over ``many``; if it is ``costly`` to compute, it is
-    materialized first. Say ``long_groups`` if a key's rows in ``few`` might not fit into memory.
+    materialized first. If a key may have many rows in ``few`` too, use :func:`fan_out_join`.
     """
     if how not in _ROW_PRESERVING_JOINS:
         raise ValueError(f"a {how} join would return the repeated rows")
@@ -83,14 +82,58 @@ def skew_safe_join(
     repeated = few.join(hot, is_hot, "left").select(
         *few.columns, F.explode(F.sequence(F.lit(0), slices - 1)).alias("_slice")
     )
-    strategy = "merge" if long_groups else _shuffle_strategy(few)
-    return sliced.join(repeated.hint(strategy), [*keys, "_slice"], how).drop("_slice")
+    return sliced.join(repeated.hint(_shuffle_strategy(few)), [*keys, "_slice"], how).drop("_slice")
 
 
 def hot_keys(rows: DataFrame, keys: list[str], min_slice_rows: int = MIN_SLICE_ROWS) -> DataFrame:
     """The hash of each hot key, with the number of slices that it needs."""
     counts = rows.groupBy(F.xxhash64(*keys).alias("_key_hash")).count()
-    all_slices = _SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    return _needing_slices(counts, min_slice_rows)
+
+
+def fan_out_join(
+    questions: DataFrame, facts: DataFrame, keys: list[str], min_slice_rows: int = MIN_SLICE_ROWS
+) -> DataFrame:
+    """A left join in which a key may have many rows on both sides. Neither is ever broadcast.
+
+    A key is hot by the size of its output, the product of its two sides, so a long list is split
+    even if it is asked for once. The larger side of a hot key is cut into slices and the smaller
+    repeated for each. Both sides are read twice.
+    """
+    hot = materialize(_hot_products(questions, facts, keys, min_slice_rows), "hot-keys")
+
+    def sliced(rows: DataFrame, is_cut: Column) -> DataFrame:
+        slices = F.coalesce("_slices", F.lit(1))
+        own = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), slices)
+        wanted = F.when(is_cut, F.array(own)).otherwise(F.sequence(F.lit(0), slices - 1))
+        marked = rows.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_key_hash"), "left")
+        return marked.select(*rows.columns, "_cut_facts", F.explode(wanted).alias("_slice"))
+
+    asked = sliced(questions, ~F.col("_cut_facts"))
+    known = sliced(facts, F.col("_cut_facts")).drop("_cut_facts").withColumn("_found", F.lit(True))
+    joined = asked.join(known.hint("merge"), [*keys, "_slice"], "left")
+    # A repeated question has answers, though not in every slice.
+    in_vain = F.col("_found").isNull() & F.col("_cut_facts").eqNullSafe(True)
+    return joined.where(~in_vain).drop("_slice", "_cut_facts", "_found")
+
+
+def _hot_products(
+    questions: DataFrame, facts: DataFrame, keys: list[str], min_slice_rows: int
+) -> DataFrame:
+    """Each hot key's hash and slices, and whether its facts are the side to cut."""
+    asked, known = F.count_if("_is_question"), F.count_if(~F.col("_is_question"))
+    sides = questions.select(*keys, F.lit(True).alias("_is_question")).union(
+        facts.select(*keys, F.lit(False)).dropna()
+    )
+    outputs = sides.groupBy(*keys).agg(
+        (asked * F.greatest(known, F.lit(1))).alias("count"), (known > asked).alias("_cut_facts")
+    )
+    hashed = outputs.select(F.xxhash64(*keys).alias("_key_hash"), "count", "_cut_facts")
+    return _needing_slices(hashed, min_slice_rows)
+
+
+def _needing_slices(counts: DataFrame, min_slice_rows: int) -> DataFrame:
+    all_slices = _SLICES_PER_TASK * shuffle_partitions(counts.sparkSession)
     slice_rows = counts.agg(F.greatest(F.sum("count") / all_slices, F.lit(min_slice_rows)))
     slices = F.ceil(F.col("count") / slice_rows.scalar())
-    return counts.select("_key_hash", slices.alias("_slices")).where(F.col("_slices") > 1)
+    return counts.withColumn("_slices", slices).where(F.col("_slices") > 1).drop("count")

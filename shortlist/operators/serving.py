@@ -1,5 +1,7 @@
 """The queries behind the serving endpoints. ``store`` is any DataFrame of stored rows."""
 
+import json
+import re
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -7,11 +9,41 @@ from pyspark.sql import functions as F
 
 from shortlist.functions.dates import DayLike, history_start, today_or
 from shortlist.functions.numbers import is_finite
+from shortlist.functions.text import present
 from shortlist.operators.joins import shuffled
 from shortlist.schemas import HISTORY_DAYS, LIST_KEY, PRODUCT_KEY
 from shortlist.sources.scratch import materialize
 
+# The HTTP statuses of the endpoints, and what a history call is told if it finds nothing.
+FOUND = 200
+NOT_FOUND = 404
+NO_HISTORY = f"No history found for the advertiser in the last {HISTORY_DAYS} days."
+
 _PRODUCT_DAY = [*PRODUCT_KEY, "date"]
+_WITH_NULLS = {"ignoreNullFields": "false"}
+
+_SQL_GAP = r"(?>\s|--[^\r\n]*|/\*.*?\*/)"
+_SQL_QUOTED = r"""\b[rR]'[^']*'|'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`"""
+_SQL_STATEMENT = re.compile(
+    rf"""{_SQL_GAP}*
+    (?P<wish> EXPLAIN (?:\s+ (?:EXTENDED|FORMATTED|CODEGEN|COST))? \b
+            | (?P<describe> DESC(?:RIBE)?) (?:\s+ (?:QUERY|TABLE|EXTENDED|FORMATTED))* \b)?
+    (?P<body> {_SQL_GAP}* (?P<table> [\w`.]+ {_SQL_GAP}* (?![^;]))?
+              (?:{_SQL_QUOTED}|{_SQL_GAP}|[^;])*+)
+    (?:;|{_SQL_GAP})*""",
+    re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+
+
+class NotFoundError(LookupError):
+    """A call was understood and carried out, but the store has no row for it."""
+
+
+def found(rows: DataFrame, complaint: str) -> DataFrame:
+    """The answer to a call, or ``NotFoundError`` with the ``complaint`` if it has no rows."""
+    if rows.isEmpty():
+        raise NotFoundError(complaint)
+    return rows
 
 
 def lookup(
@@ -127,21 +159,57 @@ def stats(store: DataFrame) -> DataFrame:
 def run_sql(store: DataFrame, query: str, args: dict[str, Any] | list | None = None) -> DataFrame:
     """Run a Spark SQL query in which the store is called ``recommendations``.
 
-    ``args`` binds ``:name`` or ``?`` markers. The text becomes the body of a ``WITH`` clause, so
-    it leaves no view behind, and a statement that would change something does not parse.
+    ``args`` binds ``:name`` or ``?`` markers. The query may end in semicolons and comments, and
+    stand after ``EXPLAIN`` or ``DESCRIBE``. It becomes the body of a ``WITH`` clause, so it leaves
+    no view behind, and a statement that would change something does not parse.
     """
-    body = query.rstrip("; \t\r\n").replace("{", "{{").replace("}", "}}")
-    statement = f"WITH recommendations AS (SELECT * FROM {{store}}) ({body}\n)"
+    wish, body = "", query
+    if parts := _SQL_STATEMENT.fullmatch(query):
+        wish = "DESCRIBE QUERY" if parts["describe"] else parts["wish"] or ""
+        body = f"TABLE {parts['table']}" if parts["describe"] and parts["table"] else parts["body"]
+    body = body.replace("{", "{{").replace("}", "}}")
+    statement = f"{wish} WITH recommendations AS (SELECT * FROM {{store}}) ({body}\n)"
     return store.sparkSession.sql(statement, args, store=store)
 
 
+def _as_served(*more: str) -> Column:
+    """A stored row as it stands in a response. JSON has no place for non-finite metrics."""
+    metric = F.when(is_finite(F.col("metric")), F.col("metric")).alias("metric")
+    return F.struct("product_id", metric, "date", *more)
+
+
 def response_documents(store: DataFrame) -> DataFrame:
     """Every list as the JSON text that a lookup answers with. Non-finite metrics are null."""
-    metric = F.col("metric")
-    item = F.struct("product_id", F.when(is_finite(metric), metric).alias("metric"), "date")
-    lists = gather_lists(store, item).withColumnRenamed("items", "recommendations")
+    lists = gather_lists(store, _as_served()).withColumnRenamed("items", "recommendations")
     return lists.select(
         *LIST_KEY,
         F.size("recommendations").cast("long").alias("product_count"),
-        F.to_json(F.struct("recommendations"), {"ignoreNullFields": "false"}).alias("document"),
+        F.to_json(F.struct("recommendations"), _WITH_NULLS).alias("document"),
+    )
+
+
+def history_documents(
+    store: DataFrame, advertisers: DataFrame, today: DayLike | None = None
+) -> DataFrame:
+    """The ``status`` and JSON text that history answers with, for every stored or listed id.
+
+    A document grows with the days and the list size, not with the traffic. Of older dates only
+    the advertiser ids are read.
+    """
+    entry = F.struct((-F.unix_date("date")).alias("age"), _as_served("model").alias("row"))
+    histories = (
+        within_history(store, today)
+        .groupBy("advertiser_id")
+        .agg(F.sort_array(F.collect_list(entry))["row"].alias("history"))
+    )
+    ids = store.select("advertiser_id").union(advertisers.select("advertiser_id"))
+    known = ids.where(present("advertiser_id")).distinct()
+    is_empty = F.col("history").isNull()
+    return known.join(shuffled(histories), "advertiser_id", "left").select(
+        "advertiser_id",
+        F.when(is_empty, NOT_FOUND).otherwise(FOUND).alias("status"),
+        F.when(is_empty, 0).otherwise(F.size("history")).cast("long").alias("row_count"),
+        F.when(is_empty, json.dumps({"detail": NO_HISTORY}))
+        .otherwise(F.to_json(F.struct("history"), _WITH_NULLS))
+        .alias("document"),
     )

@@ -10,9 +10,16 @@ from pyspark.sql import functions as F
 from shortlist.operators import serving
 from shortlist.operators.activity import active_rows
 from shortlist.operators.deliveries import LARGE_FILE_BYTES, read_lines, records
-from shortlist.operators.joins import fits_broadcast, hot_keys, shuffled, skew_safe_join
+from shortlist.operators.joins import (
+    fan_out_join,
+    fits_broadcast,
+    hot_keys,
+    shuffled,
+    skew_safe_join,
+)
 from shortlist.operators.ranks import rank_all, top_k
-from shortlist.plans import publishing, rankings, runs
+from shortlist.plans import publishing, rankings
+from shortlist.plans.serving import bulk_history, bulk_lookup
 from shortlist.session import estimated_bytes
 from shortlist.sources.inputs import Inputs
 from shortlist.sources.store import RecommendationStore
@@ -52,6 +59,31 @@ def test_a_sliced_join_spreads_identical_rows(spark, many):
         assert largest_share(skew_safe_join(many, few, ["key"], min_slice_rows=100)) < 0.25
 
 
+@pytest.mark.parametrize("calls, length", [(3, 20_000), (3_000, 20), (250, 250)])
+def test_a_hot_list_is_split_by_its_output_however_few_the_calls(spark, calls, length):
+    asked = [(0, call) for call in range(calls)] + [(1, -1), (2, -2), (None, -3)]
+    listed = [(0, item) for item in range(length)] + [(1, 0), (3, 0), (None, 0)]
+    sides = frame(spark, "key long, call long", asked), frame(spark, "key long, item long", listed)
+    with settings(spark, KEEP_PARTITIONS):
+        rows = fan_out_join(*sides, ["key"]).withColumn("task", F.spark_partition_id()).collect()
+    assert bag(*(row[:3] for row in rows)) == rows_of(sides[0].join(sides[1], "key", "left"))
+    assert max(bag(*(row.task for row in rows)).values()) < 0.3 * len(rows)
+
+
+@pytest.mark.parametrize("query", [bulk_lookup, bulk_history])
+def test_the_store_is_shuffled_to_meet_the_calls(spark, large_dir, capsys, query):
+    answers = query(spark, large_dir)
+    assert answers.toArrow().num_rows > 100_000
+    answers.explain()
+    broadcasts = re.findall("BroadcastHashJoin .*", capsys.readouterr().out)
+    assert all("_key_hash" in join for join in broadcasts)
+
+
+def test_the_decoded_size_decides_about_a_broadcast(spark, large_dir):
+    store = Inputs(spark, large_dir).recommendations
+    assert estimated_bytes(store) < 2**20 and not fits_broadcast(store)
+
+
 def test_hot_keys_are_few_however_many_keys_are_frequent(spark):
     def hot(keys):
         rows = spark.range(64_000).select((F.col("id") % keys).alias("key"))
@@ -189,8 +221,9 @@ def test_agreement_queries_shuffle_the_store_once(spark, small_dir, capsys, quer
 
 
 def test_later_filters_do_not_repeat_the_parsers(spark, small_dir, capsys):
-    for query in (publishing.normalize_recommendations, runs.backfill_as_delivered):
-        filters = re.findall("^Condition : .*", plan_of(query(spark, small_dir), capsys), re.M)
+    delivered = records(read_lines(Inputs(spark, small_dir).log_files)).dropna(subset="product_id")
+    for rows in (publishing.normalize_recommendations(spark, small_dir), delivered):
+        filters = re.findall("^Condition : .*", plan_of(rows, capsys), re.M)
         assert filters and not re.search("RLIKE|split", " ".join(filters))
 
 
