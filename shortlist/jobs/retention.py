@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from shortlist.functions.dates import DayLike, as_day
 from shortlist.schemas import HISTORY_DAYS
 from shortlist.sources.store import RecommendationStore
+from shortlist.sources.tables import READER_GRACE
 
 
 def archive_old_dates(
@@ -12,11 +13,13 @@ def archive_old_dates(
     archive: RecommendationStore,
     today: DayLike,
     days: int = HISTORY_DAYS,
+    grace: timedelta = READER_GRACE,
 ) -> list[date]:
     """Move the dates before ``today`` minus ``days`` to the archive, and return them.
 
     Rows are upserted into the archive before they leave the store. A job that stops in between
-    leaves them in both, and the next one finishes the move without repeating them.
+    leaves them in both, and the next one finishes the move without repeating them. The store is
+    then purged, leaving readers of earlier versions the time ``grace``.
     """
     if archive.location == store.location:
         raise ValueError(f"the archive must be another table than the store at {store.location}")
@@ -24,4 +27,5 @@ def archive_old_dates(
     old = [day for day in store.dates() if day < oldest_kept]
     if old:
         store.table.hand_over(old, lambda rows: archive.adopt(rows, old))
+    store.table.purge(grace)
     return old

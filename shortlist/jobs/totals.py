@@ -10,23 +10,34 @@ from shortlist.schemas import INT, LIST_SIZE, LONG, PRODUCT_KEY, TEXT, schema_of
 from shortlist.sources.store import Store
 from shortlist.sources.tables import ParquetTable
 
+# The appended loads are condensed into one once there are more than this.
+MAX_PENDING_LOADS = 16
+
 _COLUMNS = schema_of(
     advertiser_id=TEXT, product_id=TEXT, **dict.fromkeys(MEASURES, LONG), last_load=INT
 )
 
 
 class ProductTotals:
-    """A stored table with each product's counts, and the highest load that had a row of it.
+    """A stored table of each product's counts, and of the highest load that had a row of it.
 
-    Inactive advertisers are counted too, so one that becomes active has its whole history.
+    A load only appends its own counts, and reading adds them up. Inactive advertisers are counted
+    too, so one that becomes active has its whole history.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, max_pending: int = MAX_PENDING_LOADS
+    ) -> None:
         self.table = ParquetTable(spark, path, _COLUMNS)
+        self._max_pending = max_pending
+
+    def of_everyone(self) -> DataFrame:
+        """One row per product of any advertiser."""
+        return _add_up(self.table.read())
 
     def read(self, advertisers: DataFrame) -> DataFrame:
-        """The stored rows of the active advertisers."""
-        return active_rows(self.table.read(), advertisers)
+        """One row per product of an active advertiser."""
+        return _add_up(active_rows(self.table.read(), advertisers))
 
     def merged_loads(self) -> list[int]:
         """The loads counted so far, in the order in which they were merged."""
@@ -35,22 +46,22 @@ class ProductTotals:
     def merge(self, load: int, ads: DataFrame, views: DataFrame) -> bool:
         """Add one load's log rows, unless it is merged already. Returns whether it was new.
 
-        The load's number is committed together with the new totals, so a job that is stopped
+        The load's number is committed together with its counts, so a job that is stopped
         at any point can simply be run again.
         """
         merged = self.merged_loads()
         if load in merged:
             return False
         counts = product_counts(ads=ads).unionByName(product_counts(views=views))
-        numbered = counts.withColumn("last_load", F.lit(load))
-        self.table.merge(numbered, _add_counts, notes={"loads": [*merged, load]})
+        self.table.append(counts.withColumn("last_load", F.lit(load)), {"loads": [*merged, load]})
+        self.table.compact(_add_up, self._max_pending)
+        self.table.purge()
         return True
 
 
-def _add_counts(stored: DataFrame, new: DataFrame) -> DataFrame:
+def _add_up(counts: DataFrame) -> DataFrame:
     sums = [F.sum(name).alias(name) for name in MEASURES]
-    products = stored.unionByName(new).groupBy(PRODUCT_KEY)
-    return products.agg(*sums, F.max("last_load").alias("last_load"))
+    return counts.groupBy(PRODUCT_KEY).agg(*sums, F.max("last_load").alias("last_load"))
 
 
 def run_from_totals(
@@ -61,6 +72,6 @@ def run_from_totals(
     k: int = LIST_SIZE,
 ) -> None:
     """Store the lists that a daily run over all merged loads would, without reading any log."""
-    counts = totals.table.read()
+    counts = totals.of_everyone()
     lists = only_active(model_lists(counts, counts, k), advertisers)
     store.upsert_lists(lists, [serving_day(logical_date)])

@@ -2,7 +2,7 @@
 
 Overwriting partitions in place deletes the old files before the new ones are all there, so a
 failure in between loses rows. Instead, Spark writes every change to a new folder, and a small
-numbered file then lists the folders that count. Nothing is deleted, so a DataFrame keeps
+numbered file then lists the folders that count. A commit deletes nothing, so a DataFrame keeps
 reading the version that it was opened on.
 """
 

@@ -77,6 +77,10 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(self._child(name), target):
             raise FileExistsError(f"cannot rename {name} to {self.uri}/{new_name}")
 
+    def remove(self, name: str) -> None:
+        """Remove a subfolder with all that it holds. It must be one that the caller has made."""
+        self._fs.delete(self._child(name), True)
+
     def make_temporary(self, label: str) -> str:
         """Make a uniquely named subfolder that lasts until the application ends."""
         name = f"{label}-{uuid.uuid4().hex}"

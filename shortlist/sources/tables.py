@@ -10,9 +10,11 @@ undoing the other's change.
 """
 
 import math
+import time
 import uuid
 from collections import Counter
 from collections.abc import Callable, Collection, Sequence
+from datetime import timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +33,8 @@ Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 # A write that does not name its partitions is laid out for about a month of dates.
 _USUAL_PARTITIONS = 30
+# How long readers may go on using a version after it was replaced.
+READER_GRACE = timedelta(hours=1)
 
 
 def read_folders(
@@ -45,7 +49,7 @@ def read_folders(
 
 
 class ParquetTable:
-    """A table at ``path``, partitioned by at most one column of non-null dates or plain words.
+    """A table at ``path``, partitioned by at most one column of non-null dates, numbers or words.
 
     With ``cluster_by``, rows that agree in the first of those columns share a file, and files are
     sorted, so that readers can skip most of a partition by its statistics. ``notes`` passed to a
@@ -65,6 +69,8 @@ class ParquetTable:
         self._root = Folder(spark, path)
         self._partition_by = [partition_by] if partition_by else []
         self._cluster_by = list(cluster_by)
+        # The folders that this object wrote, and since when each has been superseded, if it is.
+        self._own_folders: dict[str, float] = {}
 
     def version(self) -> Version:
         """The newest version."""
@@ -106,6 +112,7 @@ class ParquetTable:
         touched, untouched = _split(base.folders, partitions)
         written = self._write(change(self._scan(touched)), partitions)
         commit(self._root, base, untouched + written, notes)
+        self._retire(touched)
 
     def merge(self, changes: DataFrame, combine: Combine, notes: Notes | None = None) -> None:
         """Rewrite the partitions that ``changes`` has rows for as ``combine(stored, changes)``."""
@@ -129,6 +136,20 @@ class ParquetTable:
         leaving, staying = _split(base.folders, partitions)
         receive(self._scan(leaving))
         commit(self._root, base, staying)
+        self._retire(leaving)
+
+    def purge(self, grace: timedelta = READER_GRACE) -> list[str]:
+        """Delete the folders that this object wrote and superseded at least ``grace`` ago.
+
+        Returns their names. What other runs wrote is never deleted; :meth:`superseded_folders`
+        lists it for whoever owns the storage.
+        """
+        deadline = time.monotonic() - grace.total_seconds()
+        due = [folder for folder, since in self._own_folders.items() if since <= deadline]
+        for folder in due:
+            self._root.remove(f"data/{folder}")
+            del self._own_folders[folder]
+        return due
 
     def superseded_folders(self) -> list[str]:
         """Data folders that the current version does not use.
@@ -140,6 +161,9 @@ class ParquetTable:
         unused -= set(self.version().folders)
         return [f"{self._root.uri}/data/{name}" for name in sorted(unused)]
 
+    def _retire(self, folders: list[str]) -> None:
+        self._own_folders |= dict.fromkeys(self._own_folders.keys() & folders, time.monotonic())
+
     def _scan(self, folders: list[str]) -> DataFrame:
         return read_folders(self.spark, f"{self._root.uri}/data", folders, self.schema)
 
@@ -150,7 +174,9 @@ class ParquetTable:
             rows = self._clustered(rows, len(partitions) if partitions else _USUAL_PARTITIONS)
         write = f"write=w{uuid.uuid4().hex}"
         rows.write.parquet(f"{self._root.uri}/data/{write}", partitionBy=self._partition_by)
-        return self._partitions_in(write) if self._partition_by else [write]
+        folders = self._partitions_in(write) if self._partition_by else [write]
+        self._own_folders |= dict.fromkeys(folders, math.inf)
+        return folders
 
     def _clustered(self, rows: DataFrame, partition_count: int) -> DataFrame:
         """Cut every partition into enough shares to occupy all tasks, and sort the shares.

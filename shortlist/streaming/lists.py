@@ -1,5 +1,7 @@
 """Streams that keep recommendation lists current."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,12 +10,18 @@ from shortlist.operators.joins import skew_safe_join
 from shortlist.operators.merges import sum_by
 from shortlist.operators.models import rank_by_ctr, rank_by_views
 from shortlist.schemas import DATE, DOUBLE, INT, LIST_SIZE, LONG, PRODUCT_KEY, TEXT, schema_of
+from shortlist.sources.scratch import cached
 from shortlist.sources.tables import ParquetTable
 from shortlist.streaming.job import StreamJob
 from shortlist.streaming.tables import RunningCounts
 
-_AD_TOTALS = schema_of(advertiser_id=TEXT, product_id=TEXT, ad_rows=LONG, click_count=LONG)
-_CTR_LISTS = schema_of(advertiser_id=TEXT, product_id=TEXT, rank=INT, ctr=DOUBLE)
+BUCKETS = 16
+
+_BUCKETED_PRODUCT = [*PRODUCT_KEY, "bucket"]
+_AD_TOTALS = schema_of(
+    advertiser_id=TEXT, product_id=TEXT, bucket=INT, ad_rows=LONG, click_count=LONG
+)
+_CTR_LISTS = schema_of(advertiser_id=TEXT, product_id=TEXT, bucket=INT, rank=INT, ctr=DOUBLE)
 _DAILY_LISTS = schema_of(
     advertiser_id=TEXT, product_id=TEXT, date=DATE, rank=INT, view_count=LONG
 )
@@ -24,38 +32,53 @@ class LiveTopCtr(StreamJob):
     """Keeps each advertiser's click-rate list over all ad rows so far.
 
     A rate can fall, so a product that got no new row can move up into the list. Ranking needs
-    all totals of an advertiser, which is why they are a table and not streaming state. Only
-    advertisers with new rows are ranked again.
+    all totals of an advertiser, which is why they are a table and not streaming state.
+
+    Totals and lists are kept in ``buckets`` by a hash of the advertiser. An increment appends its
+    own counts, reads only its advertisers' buckets, and rewrites only their lists. The number of
+    buckets is fixed by the job's first increment.
     """
 
     streamed_tables = ("ads_views",)
     fixed_tables = ("advertiser_ids",)
 
     def __init__(
-        self, spark: SparkSession, folder: str, advertisers: DataFrame, k: int = LIST_SIZE
+        self,
+        spark: SparkSession,
+        folder: str,
+        advertisers: DataFrame,
+        k: int = LIST_SIZE,
+        buckets: int = BUCKETS,
     ) -> None:
         super().__init__(spark, folder)
         self._advertisers = advertisers
         self._k = k
-        totals = ParquetTable(spark, f"{folder}/totals", _AD_TOTALS)
-        self._totals = RunningCounts(totals, PRODUCT_KEY)
-        self._lists = ParquetTable(spark, f"{folder}/lists", _CTR_LISTS)
+        totals = ParquetTable(spark, f"{folder}/totals", _AD_TOTALS, "bucket", PRODUCT_KEY)
+        self._totals = RunningCounts(totals, _BUCKETED_PRODUCT)
+        self._lists = ParquetTable(spark, f"{folder}/lists", _CTR_LISTS, "bucket", _LIST_ORDER)
+        self._layout = {"buckets": buckets} | self._lists.version().notes
 
     def transform(self, ads: DataFrame) -> DataFrame:
-        return events(ads).select(*PRODUCT_KEY, *AD_MEASURES)
+        bucket = F.pmod(F.hash("advertiser_id"), F.lit(self._layout["buckets"]))
+        return events(ads).select(*PRODUCT_KEY, bucket.alias("bucket"), *AD_MEASURES)
 
     def apply(self, increment: DataFrame, number: int) -> None:
-        counts = self._totals.add(sum_by(increment, PRODUCT_KEY, AD_MEASURES), number)
-        self._lists.merge(counts.select("advertiser_id").distinct(), self._rank_again)
-
-    def _rank_again(self, listed: DataFrame, changed: DataFrame) -> DataFrame:
-        counts = skew_safe_join(self._totals.table.read(), changed, ["advertiser_id"], "left_semi")
-        totals = sum_by(counts, PRODUCT_KEY, AD_MEASURES)
+        counts = self._totals.add(sum_by(increment, _BUCKETED_PRODUCT, AD_MEASURES), number)
+        with cached(counts.select("advertiser_id", "bucket").distinct()) as changed:
+            buckets = [row.bucket for row in changed.select("bucket").distinct().collect()]
+            renew = partial(self._rank_again, changed.drop("bucket"), buckets)
+            self._lists.rewrite(renew, buckets, self._layout)
+        self._lists.purge()
+
+    def _rank_again(self, changed: DataFrame, buckets: list[int], listed: DataFrame) -> DataFrame:
+        stored = self._totals.table.read(buckets)
+        counts = skew_safe_join(stored, changed, ["advertiser_id"], "left_semi")
+        totals = sum_by(counts, _BUCKETED_PRODUCT, AD_MEASURES)
         fresh = only_active(rank_by_ctr(totals, self._k).select(listed.columns), self._advertisers)
         return listed.join(changed, "advertiser_id", "left_anti").unionByName(fresh)
 
     def result(self) -> DataFrame:
-        return self._lists.read()
+        return self._lists.read().drop("bucket")
 
 
 class LiveDailyTopProducts(StreamJob):
@@ -83,6 +106,7 @@ class LiveDailyTopProducts(StreamJob):
 
     def apply(self, increment: DataFrame, number: int) -> None:
         self._lists.merge(increment, self._rank_again)
+        self._lists.purge()
 
     def _rank_again(self, listed: DataFrame, changed: DataFrame) -> DataFrame:
         candidates = (

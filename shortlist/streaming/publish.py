@@ -49,6 +49,7 @@ class LivePublisher(StreamJob):
             lambda: self._rejected.add(rejected_lines(increment), number),
             lambda: self._store.merge(sound_rows(increment), _newest),
         )
+        self._store.purge()
 
     def result(self) -> DataFrame:
         return self._store.read().select(RECOMMENDATIONS.names)

@@ -1,9 +1,9 @@
 """Running a streaming job over stored tables, to try it on past data before it goes live."""
 
-import math
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shortlist.session import side_by_side
 from shortlist.sources.files import Folder
@@ -12,24 +12,23 @@ from shortlist.streaming.job import StreamJob
 
 
 class _Feed:
-    """A scratch copy of a table, whose files land in a watched folder a few at a time."""
+    """A scratch copy of a table with one folder per increment, which lands by being renamed."""
 
     def __init__(self, table: DataFrame, increments: int) -> None:
         spark = table.sparkSession
-        self._increments = increments
         self._folder = Folder(spark, scratch_folder(spark, "replay"))
-        waiting = f"{self._folder.uri}/waiting"
-        rows_per_increment = math.ceil(table.count() / increments)
-        table.write.option("maxRecordsPerFile", rows_per_increment).parquet(waiting)
-        paths = spark.read.schema(table.schema).parquet(waiting).inputFiles()
-        self._files = sorted(path.rpartition("/")[2] for path in paths)
+        numbered = table.withColumn("position", F.monotonically_increasing_id())
+        shares = [step / increments for step in range(1, increments + 1)]
+        ends = numbered.agg(F.percentile_approx("position", shares, 100)).first()[0] or []
+        increment = sum(((F.col("position") > end).cast("int") for end in ends[:-1]), F.lit(0))
+        dealt = numbered.select(*table.columns, increment.alias("increment"))
+        dealt.write.parquet(f"{self._folder.uri}/waiting", partitionBy="increment")
         self.stream = spark.readStream.schema(table.schema).parquet(f"{self._folder.uri}/landed/*")
 
     def land(self, number: int) -> None:
-        """Let the files of one increment arrive."""
-        start, end = (len(self._files) * step // self._increments for step in (number, number + 1))
-        for name in self._files[start:end]:
-            self._folder.rename(f"waiting/{name}", f"landed/{number}/{name}")
+        """Let the files of one increment arrive, if it has any."""
+        if self._folder.has(f"waiting/increment={number}"):
+            self._folder.rename(f"waiting/increment={number}", f"landed/{number}")
 
 
 def replay(job: StreamJob, *tables: DataFrame, increments: int = 3) -> DataFrame:

@@ -53,6 +53,7 @@ class RunningCounts(AppendedRows):
     def add(self, rows: DataFrame, number: int) -> DataFrame:
         added = super().add(rows, number)
         self.table.compact(self._condense, self._max_pending)
+        self.table.purge()
         return added
 
     def read(self) -> DataFrame:

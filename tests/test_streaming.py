@@ -85,6 +85,20 @@ def test_a_product_returns_to_the_list_with_all_its_rows(spark, tmp_path):
     assert lists_after(*[("A", "q", "impression")] * 3) == bag(("A", "p", 0.5), ("B", "r", 0.0))
 
 
+def test_an_increment_of_one_advertiser_touches_only_its_bucket(spark, tmp_path):
+    names = [f"A{number}" for number in range(40)]
+    job = LiveTopCtr(spark, str(tmp_path), frame(spark, "advertiser_ids", [(n,) for n in names]))
+
+    def files_after(number, advertisers):
+        ads = frame(spark, "ads_views", [(name, "p", "click", None) for name in advertisers])
+        job.apply(job.transform(ads), number)
+        return set(tmp_path.rglob("*.parquet")), set(job.result().inputFiles())
+
+    (written, served), (written_later, served_later) = files_after(0, names), files_after(1, ["A7"])
+    assert len(written_later - written) == 2 and len(served - served_later) == 1 < len(served)
+    assert job.result().count() == 40
+
+
 def test_files_are_loaded_from_a_landing_folder_as_they_come(spark, tmp_path):
     landing = tmp_path / "landing" / "product_views"
     landing.mkdir(parents=True)

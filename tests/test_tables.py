@@ -1,5 +1,6 @@
 """Parquet tables change whole or not at all."""
 
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -79,6 +80,16 @@ def test_superseded_folders_are_listed_but_left_alone(table, views):
     assert not any(unused in file for file in table.read().inputFiles())
 
 
+def test_a_purge_waits_for_readers_and_spares_what_another_run_wrote(spark, table, views, tmp_path):
+    later_run = ParquetTable(spark, str(tmp_path), PRODUCT_VIEWS, "date")
+    for _ in range(2):
+        later_run.replace(views(THIRD), [dec(2)])
+    assert later_run.purge() == [] and len(list(tmp_path.glob("data/*/date=2024-12-02"))) == 3
+    assert len(later_run.purge(timedelta(0))) == 1 and later_run.purge(timedelta(0)) == []
+    assert len(list(tmp_path.glob("data/*/date=2024-12-02"))) == 2
+    assert rows_of(table.read()) == bag(FIRST, THIRD)
+
+
 def test_compaction_rewrites_only_crowded_partitions(table, views):
     quiet, _ = table.version().folders
     for _ in range(2):
