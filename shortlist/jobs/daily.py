@@ -6,9 +6,9 @@ The run is five tasks that hand their results on as CSV, so a scheduler can star
                                             publish
     active_product_views  ->  top_product  /
 
-A task leaves a receipt after its output is complete. The receipt names the run, the size of the
-output and the receipts that the task built on, so a restart trusts neither a half-written
-hand-off, nor another run's, nor one whose input has been redone since.
+A task leaves a receipt after its output is complete. The receipt names the run and its input
+files, the size of the output and the receipts that the task built on. So a restart trusts neither
+a half-written hand-off, nor another run's, nor one whose input has been replaced or redone since.
 """
 
 import logging
@@ -24,6 +24,7 @@ from shortlist.schemas import (
     ADS_VIEWS,
     CTR_RESULT,
     LIST_SIZE,
+    LOGS,
     PRODUCT_VIEWS,
     TOP_CTR,
     TOP_PRODUCT,
@@ -62,7 +63,11 @@ class UnfinishedTaskError(RuntimeError):
 
 
 class DailyRun:
-    """The run for one logical date. It ranks the whole logs, whatever the dates of their rows."""
+    """The run for one logical date. It ranks the whole logs, whatever the dates of their rows.
+
+    Once an input file changes, the run is a new one and starts over. If the logs keep growing
+    while it is under way, give all its tasks one ``run_id``, which then identifies it instead.
+    """
 
     def __init__(
         self,
@@ -71,6 +76,7 @@ class DailyRun:
         handoff_folder: str,
         store: Store,
         k: int = LIST_SIZE,
+        run_id: str | None = None,
     ) -> None:
         self.serving_day = serving_day(logical_date)
         self._inputs = inputs
@@ -82,6 +88,7 @@ class DailyRun:
             "inputs": [inputs.folder, inputs.file_format],
             "store": store.location,
             "list_size": k,
+            "run_id": run_id,
         }
 
     def run(self) -> None:
@@ -92,43 +99,57 @@ class DailyRun:
 
     def resume(self) -> list[str]:
         """Do the unfinished tasks, and return their names."""
-        return self.finish(*TASKS[PUBLISH]) + self.finish(PUBLISH)
+        return self.finish(*TASKS[PUBLISH]) + self._finish_branch(PUBLISH)
 
     def finish(self, *tasks: str) -> list[str]:
         """Finish tasks of different branches side by side, with whatever they still need.
 
         Returns the names of the tasks that had to be done.
         """
+        self._look_at_inputs()
         branches = [partial(self._finish_branch, task) for task in tasks]
         return [task for done in side_by_side(self._inputs.spark, *branches) for task in done]
 
     def run_task(self, task: str) -> None:
         """Do one task. Publishing raises ``RejectedRowsError`` if the store refuses the lists."""
+        self._look_at_inputs()
+        self._do(task)
+
+    def is_finished(self, task: str) -> bool:
+        """Whether this run has done the task, on the inputs and hand-offs that are there now."""
+        self._look_at_inputs()
+        return self._receipt_id(task) is not None
+
+    def handoff(self, task: str) -> DataFrame:
+        """The rows that a finished task handed on."""
+        self._look_at_inputs()
+        return self._handoff(task)
+
+    def _look_at_inputs(self) -> None:
+        if self._identity["run_id"] is None:
+            self._identity["input_files"] = self._inputs.fingerprint(*LOGS, "advertiser_ids")
+
+    def _do(self, task: str) -> None:
         self._void_receipt(task)
         if task == PUBLISH:
-            self._store.upsert(union_results(self.handoff(TOP_CTR), self.handoff(TOP_PRODUCT)))
+            self._store.upsert(union_results(self._handoff(TOP_CTR), self._handoff(TOP_PRODUCT)))
         else:
             write_csv(self._result_of(task), f"{self._folder.uri}/{task}")
         receipt = {"id": uuid.uuid4().hex, "facts": self._facts(task)}
         self._folder.write_json(_receipt_file(task), receipt)
         log.info("finished %s for %s", task, self.serving_day)
 
-    def is_finished(self, task: str) -> bool:
-        """Whether this run has done the task, on the hand-offs that are there now."""
-        return self._receipt_id(task) is not None
-
-    def handoff(self, task: str) -> DataFrame:
-        """The rows that a finished task handed on."""
-        if not self.is_finished(task):
+    def _handoff(self, task: str) -> DataFrame:
+        if self._receipt_id(task) is None:
             raise UnfinishedTaskError(f"{task} is not finished for {self.serving_day}")
         path = f"{self._folder.uri}/{task}"
         return read_written_csv(self._inputs.spark, path, HANDOFF_SCHEMAS[task])
 
     def _finish_branch(self, task: str) -> list[str]:
-        if self.is_finished(task):
+        if self._receipt_id(task) is not None:
             return []
         done = [name for needed in TASKS[task] for name in self._finish_branch(needed)]
-        self.run_task(task)
+        self._do(task)
         return [*done, task]
 
     def _result_of(self, task: str) -> DataFrame:
@@ -138,10 +159,10 @@ class DailyRun:
         if task == ACTIVE_VIEWS:
             return active_rows(inputs.views, inputs.advertisers)
         if task == TOP_CTR:
-            counts = product_counts(ads=self.handoff(ACTIVE_ADS))
+            counts = product_counts(ads=self._handoff(ACTIVE_ADS))
             return ctr_result(counts, self.serving_day, self._k)
         if task == TOP_PRODUCT:
-            counts = product_counts(views=self.handoff(ACTIVE_VIEWS))
+            counts = product_counts(views=self._handoff(ACTIVE_VIEWS))
             return views_result(counts, self.serving_day, self._k)
         raise ValueError(f"unknown task {task!r}; the tasks are {list(TASKS)}")
 

@@ -121,6 +121,28 @@ def test_another_runs_handoffs_are_not_trusted(new_run):
     assert sorted(new_run().resume()) == sorted(TASKS)
 
 
+def test_handoffs_from_before_the_logs_were_corrected_are_not_trusted(
+    spark, new_run, store, tmp_path
+):
+    make_inputs(spark, tmp_path / "inputs", [("A", "wrong", ["click"], 9)])
+    new_run().finish(TOP_CTR, TOP_PRODUCT)
+    make_inputs(spark, tmp_path / "inputs")
+    new_run().run_task(ACTIVE_ADS)
+    assert new_run().resume() == [TOP_CTR, ACTIVE_VIEWS, TOP_PRODUCT, PUBLISH]
+    assert rows_of(store.read()) == lists_for(SERVING_DAY)
+
+
+def test_a_run_id_holds_a_run_together_while_its_logs_change(spark, inputs, store, tmp_path):
+    def run(run_id):
+        return DailyRun(LOGICAL_DATE, inputs, str(tmp_path / "handoffs"), store, 2, run_id)
+
+    run("monday").finish(ACTIVE_ADS, ACTIVE_VIEWS)
+    make_inputs(spark, tmp_path / "inputs", [("A", "later", ["click"], 9)])
+    assert not run("again").is_finished(ACTIVE_ADS)
+    assert run("monday").resume() == [TOP_CTR, TOP_PRODUCT, PUBLISH]
+    assert rows_of(store.read()) == lists_for(SERVING_DAY)
+
+
 def test_a_damaged_handoff_is_redone_with_all_that_built_on_it(new_run, store, tmp_path):
     new_run().run()
     part = next((tmp_path / "handoffs" / ACTIVE_ADS).glob("*.csv"))
@@ -201,6 +223,22 @@ def test_totals_count_a_load_once_and_feed_the_models(spark, inputs, tmp_path):
     assert rows_of(totals, "last_load") == bag((3,), *[(7,)] * 4)
 
 
+def test_a_load_writes_only_its_own_counts_until_the_totals_are_condensed(spark, inputs, tmp_path):
+    totals = ProductTotals(spark, str(tmp_path / "totals"), max_pending=2)
+    one_view = inputs.ads.limit(0), frame(spark, "product_views", [("B", "p2", None)])
+
+    def files():
+        return set(totals.table.read().inputFiles())
+
+    totals.merge(0, inputs.ads, inputs.views)
+    first = files()
+    totals.merge(1, *one_view)
+    assert first < files() and spark.read.parquet(*files() - first).count() == 1
+    totals.merge(2, *one_view)
+    assert not first & files() and len(totals.table.version().folders) == 1
+    assert ("B", "p2", 0, 0, 3, 2) in rows_of(totals.read(inputs.advertisers))
+
+
 def test_an_advertiser_that_becomes_active_has_its_whole_totals(spark, inputs, store, tmp_path):
     totals = ProductTotals(spark, str(tmp_path / "totals"))
     totals.merge(0, inputs.ads, inputs.views)
