@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from shortlist.cli import jobs, queries
 from shortlist.cli.options import UsageError
 from shortlist.jobs.daily import UnfinishedTaskError
+from shortlist.operators.serving import NotFoundError
 from shortlist.session import build_session
 from shortlist.sources.commits import ConcurrentWriteError
 from shortlist.sources.inputs import MissingTableError
@@ -32,7 +33,7 @@ def _parser() -> ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if it failed and 2 if it was used wrongly."""
+    """Run one command. It exits with 1 if it failed, 2 if misused and 3 if it found nothing."""
     parser = _parser()
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
@@ -44,4 +45,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     except (ConcurrentWriteError, RejectedRowsError, UnfinishedTaskError) as error:
         log.error("%s", error)
         return 1
+    except NotFoundError as error:
+        log.warning("%s", error)
+        return 3
     return 0

@@ -28,7 +28,8 @@ from shortlist.jobs.daily import TASKS, DailyRun, run_in_one_plan
 from shortlist.jobs.fitting import MODELS, fit_and_save
 from shortlist.jobs.generate import write_inputs
 from shortlist.jobs.ingest import run_from_warehouse
-from shortlist.jobs.publish import publish_to_database, publish_to_store
+from shortlist.jobs.publish import publish_result_files, publish_to_database, publish_to_store
+from shortlist.jobs.repair import open_quarantine, repair_store
 from shortlist.jobs.retention import archive_old_dates
 from shortlist.jobs.totals import ProductTotals, run_from_totals
 from shortlist.schemas import LOGS
@@ -75,6 +76,7 @@ def _keep_current(job: StreamJob, streams: list[DataFrame], every: str | None) -
     option("--handoffs", "folder for the tasks' CSV results", metavar="URI"),
     option("--task", "do only this task", choices=list(TASKS)),
     option("--resume", "do only the unfinished tasks", action="store_true"),
+    option("--run-id", "names the run, if its input files keep changing while it is under way"),
 )
 def daily(spark: SparkSession, args: Namespace) -> None:
     """Filter the logs, rank by both models and store the next day's lists.
@@ -90,7 +92,7 @@ def daily(spark: SparkSession, args: Namespace) -> None:
     if not args.handoffs:
         run_in_one_plan(args.date, inputs, store, args.k)
         return
-    run = DailyRun(args.date, inputs, args.handoffs, store, args.k)
+    run = DailyRun(args.date, inputs, args.handoffs, store, args.k, args.run_id)
     if args.task:
         run.run_task(args.task)
     elif args.resume:
@@ -177,6 +179,17 @@ def publish(spark: SparkSession, args: Namespace) -> None:
         raise RejectedRowsError(f"some batches were not stored; see {args.report}")
 
 
+@commands.add(
+    folder("--ctr", "CSV file or folder with the click-rate model's result"),
+    folder("--views", "CSV file or folder with the popularity model's result"),
+    *STORE,
+    option("--report", "folder for the skipped lines", metavar="URI"),
+)
+def publish_files(spark: SparkSession, args: Namespace) -> None:
+    """Upsert the plain CSV results of both models, together or not at all."""
+    publish_result_files(spark, args.ctr, args.views, open_store(spark, args), args.report)
+
+
 @commands.add(*_DELIVERIES, _EVERY)
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Load the new files of a landing folder into typed logs."""
@@ -225,6 +238,26 @@ def export_documents(spark: SparkSession, args: Namespace) -> None:
     exports.export_documents(existing_store(spark, args).read(), f"{args.out}/documents")
 
 
+@commands.add(*INPUTS, *STORE, day("--today", "today"), folder("--out", "folder of the export"))
+def export_histories(spark: SparkSession, args: Namespace) -> None:
+    """Write every advertiser's history response to <out>/histories, replacing an earlier export.
+
+    Only the list of active advertisers is taken from --inputs.
+    """
+    stored, advertisers = existing_store(spark, args).read(), open_inputs(spark, args).advertisers
+    exports.export_histories(stored, advertisers, f"{args.out}/histories", args.today)
+
+
+@commands.add(_PARQUET_STORE, folder("--quarantine", "folder of the removed rows"), LIST_LENGTH)
+def repair(spark: SparkSession, args: Namespace) -> None:
+    """Move impossible metrics and the surplus of overlong lists from a store to a quarantine."""
+    if Folder(spark, args.store).is_at(args.quarantine):
+        raise UsageError("--quarantine must be another folder than --store")
+    store = existing_parquet_store(spark, args.store)
+    mended = repair_store(store, open_quarantine(spark, args.quarantine), args.k)
+    log.info("mended %d day(s)", len(mended))
+
+
 @commands.add(_PARQUET_STORE, folder("--archive", "folder of the archive"), day("--today", "today"))
 def archive(spark: SparkSession, args: Namespace) -> None:
     """Move the dates that history no longer reaches from a Parquet store to an archive."""

@@ -18,6 +18,7 @@ from shortlist.cli.options import (
     option,
 )
 from shortlist.functions.dates import as_day
+from shortlist.jobs import exports
 from shortlist.operators import serving
 from shortlist.plans.catalog import named_queries, parse_parameters
 from shortlist.sources.csv_files import write_csv
@@ -49,17 +50,25 @@ def _deliver(rows: DataFrame, args: Namespace) -> None:
 
 @commands.add(_ADVERTISER, option("model", "the model's name"), *STORE, _TODAY, *_OUTPUT)
 def lookup(spark: SparkSession, args: Namespace) -> None:
-    """Give today's products for one advertiser and model."""
+    """Give today's products for one advertiser and model; exit with 3 if there are none."""
     today = args.today or date.today()
-    rows = existing_store(spark, args).read([today])
-    _deliver(serving.lookup(rows, args.advertiser, args.model, today), args)
+    stored = existing_store(spark, args).read([today])
+    rows = serving.lookup(stored, args.advertiser, args.model, today)
+    _deliver(serving.found(rows, f"The advertiser has no {args.model} list for {today}."), args)
 
 
 @commands.add(_ADVERTISER, *STORE, _TODAY, *_OUTPUT)
 def history(spark: SparkSession, args: Namespace) -> None:
-    """Give one advertiser's rows from seven days ago onward, newest first."""
-    rows = existing_store(spark, args).read()
-    _deliver(serving.history(rows, args.advertiser, args.today or date.today()), args)
+    """Give one advertiser's rows from seven days ago onward, newest first, or exit with 3."""
+    stored = existing_store(spark, args).read()
+    rows = serving.history(stored, args.advertiser, args.today or date.today())
+    _deliver(serving.found(rows, serving.NO_HISTORY), args)
+
+
+@commands.add(_ADVERTISER, folder("--export", "the folder that export-histories was given"))
+def exported_history(spark: SparkSession, args: Namespace) -> None:
+    """Give one advertiser's history response from an export alone, or exit with 3."""
+    print(exports.exported_history(spark, f"{args.export}/histories", args.advertiser))
 
 
 @commands.add(*STORE, *_OUTPUT)

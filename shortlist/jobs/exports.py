@@ -1,16 +1,24 @@
 """Output for other systems: ordered log files, response documents and reach summaries."""
 
+import math
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shortlist.functions.dates import DayLike
 from shortlist.operators.logs import in_date_order
-from shortlist.operators.serving import response_documents
+from shortlist.operators.serving import (
+    FOUND,
+    NO_HISTORY,
+    NotFoundError,
+    history_documents,
+    response_documents,
+)
 from shortlist.operators.sketches import daily_reach_summaries
 from shortlist.session import shuffle_partitions
-from shortlist.sources.csv_files import read_written_csv, write_csv
+from shortlist.sources.csv_files import ROWS_PER_FILE, read_written_csv, write_csv
 from shortlist.sources.scratch import write_and_reread
 from shortlist.sources.tables import ParquetTable
 
@@ -18,14 +26,20 @@ from shortlist.sources.tables import ParquetTable
 _MAX_ORDERED_PARTS = 100_000
 
 
-def export_log(log: DataFrame, path: str, *, replace: bool = True) -> DataFrame:
+def export_log(
+    log: DataFrame, path: str, *, replace: bool = True, rows_per_file: int = ROWS_PER_FILE
+) -> DataFrame:
     """Write a log as CSV files that, in name order, hold it by date. Returns it as written.
 
+    Every task writes exactly one file, because the counter of a task's further files outgrows its
+    padding. A large log gets a task for about every ``rows_per_file`` rows instead.
+
     An earlier export is replaced completely. Without ``replace``, it is an error if there is one.
     """
     spark = log.sparkSession
-    too_many = shuffle_partitions(spark) > _MAX_ORDERED_PARTS
-    write_csv(in_date_order(log, _MAX_ORDERED_PARTS if too_many else None), path, replace=replace)
+    usual = shuffle_partitions(spark)
+    tasks = min(max(usual, math.ceil(log.count() / rows_per_file)), _MAX_ORDERED_PARTS)
+    write_csv(in_date_order(log, None if tasks == usual else tasks), path, 0, replace=replace)
     return read_written_csv(spark, path, log.schema)
 
 
@@ -35,6 +49,27 @@ def export_documents(store: DataFrame, path: str) -> DataFrame:
     return write_and_reread(documents, path, partition_by="date")
 
 
+def export_histories(
+    store: DataFrame, advertisers: DataFrame, path: str, today: DayLike | None = None
+) -> DataFrame:
+    """Write every known advertiser's history response for ``today``. Returns them as written.
+
+    An earlier export is replaced. Files are sorted by advertiser, so that a reader who wants one
+    can skip the others by the files' statistics.
+    """
+    documents = history_documents(store, advertisers, today)
+    return write_and_reread(documents.sortWithinPartitions("advertiser_id"), path)
+
+
+def exported_history(spark: SparkSession, path: str, advertiser_id: str) -> str:
+    """One advertiser's JSON from :func:`export_histories` alone, or ``NotFoundError``."""
+    wanted = (F.col("advertiser_id") == advertiser_id) & (F.col("status") == FOUND)
+    answer = spark.read.parquet(path).where(wanted).first()
+    if answer is None:
+        raise NotFoundError(NO_HISTORY)
+    return answer.document
+
+
 def summarize_reach(
     store: DataFrame, path: str, days: Collection[date] | None = None
 ) -> ParquetTable:

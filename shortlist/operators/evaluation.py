@@ -1,5 +1,7 @@
 """How well lists catch the traffic that followed them."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -106,3 +108,29 @@ def served_hit_rates(store: DataFrame, ads: DataFrame, views: DataFrame) -> Data
         F.try_divide("listed_views", "view_count").alias("view_hit_rate"),
         F.try_divide("listed_clicks", "click_count").alias("click_hit_rate"),
     )
+
+
+def stale_products(
+    ads: DataFrame,
+    views: DataFrame,
+    advertisers: DataFrame,
+    until: date,
+    min_idle_days: int,
+    k: int = LIST_SIZE,
+) -> DataFrame:
+    """The listed products last seen ``min_idle_days`` or more before their advertiser was.
+
+    Lists come from all rows, as in a daily run. Rows that are undated or dated after ``until`` do
+    not count as a sighting. Each log is read once.
+    """
+    last_seen = F.max(F.when(F.col("date") <= until, F.col("date"))).alias("last_seen")
+    sums = (F.sum(name).alias(name) for name in MEASURES)
+    products = materialize(events(ads, views).groupBy(PRODUCT_KEY).agg(*sums, last_seen), "seen")
+    latest = products.groupBy("advertiser_id").agg(F.max("last_seen").alias("latest"))
+    lists = rank_by_each(products, model_scores(), k)
+    idle_days = F.datediff("latest", "last_seen").alias("idle_days")
+    return (
+        lists.join(only_active(latest, advertisers), "advertiser_id")
+        .select("model", *PRODUCT_KEY, "rank", "last_seen", idle_days)
+        .where(F.col("idle_days") >= min_idle_days)
+    )

@@ -10,9 +10,19 @@ from pyspark.sql import functions as F
 from shortlist.functions.numbers import is_finite
 from shortlist.functions.text import present
 from shortlist.operators.activity import flag_active
-from shortlist.operators.joins import skew_safe_join
+from shortlist.operators.joins import shuffled, skew_safe_join
+from shortlist.operators.ranks import top_k
 from shortlist.operators.serving import list_calendars, stored_dates, stored_lists
-from shortlist.schemas import LIST_KEY, LIST_SIZE, PRODUCT_KEY, TEXT_KEY, TOP_CTR, TOP_PRODUCT
+from shortlist.schemas import (
+    LIST_KEY,
+    LIST_SIZE,
+    PRODUCT_KEY,
+    STORE_KEY,
+    TEXT_KEY,
+    TOP_CTR,
+    TOP_PRODUCT,
+)
+from shortlist.sources.scratch import materialize
 
 SERIES = ["advertiser_id", "model"]
 
@@ -41,6 +51,20 @@ def audit_lists(store: DataFrame, advertisers: DataFrame, k: int = LIST_SIZE) ->
     )
 
 
+def unfit_rows(store: DataFrame, k: int = LIST_SIZE) -> DataFrame:
+    """The rows with a ``reason`` to leave: ``bad_metric``, or ``surplus`` after a list's best ``k``.
+
+    Only the lists that are too long are ranked.
+    """
+    sound = store.where(_metric_is_possible())
+    lengths = sound.groupBy(LIST_KEY).count()
+    too_long = materialize(lengths.where(F.col("count") > k).select(LIST_KEY), "long-lists")
+    crowded = skew_safe_join(sound, too_long, LIST_KEY, "left_semi")
+    surplus = crowded.join(shuffled(top_k(crowded, "metric", k, LIST_KEY)), STORE_KEY, "left_anti")
+    bad = store.where(~_metric_is_possible()).withColumn("reason", F.lit("bad_metric"))
+    return bad.unionByName(surplus.withColumn("reason", F.lit("surplus")))
+
+
 def daily_agreement(store: DataFrame) -> DataFrame:
     """Per advertiser and day, the sizes of the two models' lists and their overlap."""
     model = F.col("model")

@@ -14,9 +14,9 @@ from shortlist.operators.activity import (
     only_active,
     product_counts,
 )
-from shortlist.operators.evaluation import backtest, clicks_by_list_size
+from shortlist.operators.evaluation import backtest, clicks_by_list_size, stale_products
 from shortlist.plans.common_sql import COUNTED_ROWS, MODEL_LISTS, place_by, rounded
-from shortlist.plans.defaults import LAST_WEEK, SERVING
+from shortlist.plans.defaults import LAST_WEEK, SCHEDULE, SERVING
 from shortlist.plans.workspace import through_csv
 from shortlist.schemas import PRODUCT_KEY, TOP_CTR, TOP_PRODUCT
 from shortlist.sources.inputs import Inputs
@@ -249,6 +249,30 @@ SELECT * FROM (SELECT *, {place_by("view_count")} AS view_rank FROM view_counts)
 ANTI JOIN ad_counts USING (advertiser_id, product_id)"""
 
 
+def stale_recommendations(
+    spark: SparkSession, data_dir: str, until: date = SCHEDULE.last, min_idle_days: int = 7
+) -> DataFrame:
+    """Find the products that are still recommended although their traffic stopped a week ago.
+
+    The daily run ignores log dates, so a product that was sold out or withdrawn keeps its place.
+    Idleness is measured against the advertiser's own latest traffic, so a paused advertiser's
+    whole list does not count as stale.
+    """
+    inputs = Inputs(spark, data_dir)
+    return stale_products(inputs.ads, inputs.views, inputs.advertisers, until, min_idle_days)
+
+
+STALE_PRODUCTS_SQL = f"""
+WITH {MODEL_LISTS},
+seen AS (
+    SELECT advertiser_id, product_id, max(date) AS last_seen,
+           (max(max(date)) OVER (PARTITION BY advertiser_id) - max(date))::INTEGER AS idle_days
+    FROM (FROM ads UNION ALL BY NAME FROM views) WHERE date <= DATE '2024-12-19'
+    GROUP BY advertiser_id, product_id)
+SELECT model, advertiser_id, product_id, place AS rank, last_seen, idle_days
+FROM lists JOIN seen USING (advertiser_id, product_id) WHERE idle_days >= 7"""
+
+
 def view_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per advertiser the share of views on its top 20, and how many products cover 80%.
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shortlist.functions.dates import DayLike, as_day, history_start
-from shortlist.jobs.exports import export_documents
+from shortlist.jobs.exports import export_documents, export_histories
 from shortlist.operators import calls, serving
 from shortlist.plans.common_sql import CALLS
 from shortlist.plans.defaults import ADVERTISER, TODAY
@@ -172,6 +172,18 @@ def serving_documents_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_documents(_store(spark, data_dir), path)
 
 
+def history_documents_export(
+    spark: SparkSession, data_dir: str, today: DayLike = TODAY
+) -> DataFrame:
+    """Export every known advertiser's history response as ready JSON, and return the export.
+
+    A cache loaded from it answers history calls without touching the store. An advertiser that is
+    stored or listed but has no recent row gets the not-found answer, with status 404.
+    """
+    inputs, path = Inputs(spark, data_dir), f"{scratch_folder(spark, 'export')}/histories"
+    return export_histories(inputs.recommendations, inputs.advertisers, path, today)
+
+
 def bulk_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every logged lookup call from the list of the call's own day.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shortlist.functions.dates import DayLike
 from shortlist.jobs.backfill import current_lists
+from shortlist.jobs.repair import open_quarantine, repair_store
 from shortlist.jobs.retention import archive_old_dates
 from shortlist.operators import store_reports
 from shortlist.operators.evaluation import served_hit_rates
@@ -15,6 +16,7 @@ from shortlist.plans.common_sql import MODEL_LISTS
 from shortlist.plans.defaults import TODAY
 from shortlist.plans.workspace import copied_store, empty_store
 from shortlist.sources.inputs import Inputs
+from shortlist.sources.scratch import scratch_folder
 
 _SUCCESSIVE_LISTS = """
 successive AS (
@@ -95,11 +97,12 @@ def store_retention(
     """Move the days that no endpoint can reach any more from a copy of the store to an archive.
 
     That keeps the store at about a week of lists without losing any. The clean-up runs for each
-    day of ``run_on``. Returns the rows of both tables, with ``kept_in`` saying where each is.
+    day of ``run_on`` and frees the moved days' files. Returns the rows of both tables, with
+    ``kept_in`` saying where each is.
     """
     store, archive = copied_store(Inputs(spark, data_dir)), empty_store(spark)
     for today in run_on:
-        archive_old_dates(store, archive, today)
+        archive_old_dates(store, archive, today, grace=timedelta(0))
     kept = store.read().withColumn("kept_in", F.lit("store"))
     return kept.unionByName(archive.read().withColumn("kept_in", F.lit("archive")))
 
@@ -108,6 +111,31 @@ ROWS_AFTER_RETENTION_SQL = """
 SELECT *, if(date < DATE '2024-12-09', 'archive', 'store') AS kept_in FROM recommendations"""
 
 
+def store_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend a copy of the store: quarantine impossible metrics and what exceeds a list's best 20.
+
+    Reruns and bad publications leave such rows, since an upsert deletes nothing. Returns the rows
+    of store and quarantine; only those of the quarantine have a ``reason``.
+    """
+    store = copied_store(Inputs(spark, data_dir))
+    quarantine = open_quarantine(spark, scratch_folder(spark, "quarantine"))
+    repair_store(store, quarantine)
+    return store.read().unionByName(quarantine.read(), allowMissingColumns=True)
+
+
+ROWS_AFTER_REPAIR_SQL = """
+WITH judged AS (
+    SELECT *, metric IS NULL OR NOT isfinite(metric)
+              OR model = 'top_ctr' AND (metric < 0 OR metric > 1)
+              OR model = 'top_product' AND (metric < 1 OR metric <> floor(metric)) AS is_bad
+    FROM recommendations)
+SELECT * EXCLUDE (is_bad),
+       CASE WHEN is_bad THEN 'bad_metric' WHEN row_number() OVER list > 20 THEN 'surplus' END
+           AS reason
+FROM judged
+WINDOW list AS (PARTITION BY advertiser_id, model, date, is_bad ORDER BY metric DESC, product_id)"""
+
+
 def advertiser_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for every known advertiser whether it is active, has traffic and is being served.
 

@@ -11,7 +11,7 @@ from shortlist.functions.dates import DayLike, as_day
 from shortlist.functions.text import present, too_long
 from shortlist.operators.merges import overlay
 from shortlist.schemas import MAX_ID_LENGTH, RECOMMENDATIONS, STORE_KEY, TEXT_KEY
-from shortlist.sources.scratch import materialized
+from shortlist.sources.scratch import cached, materialized
 from shortlist.sources.tables import ParquetTable
 
 # The order of rows within a date. A lookup then finds its list in one stretch of one file.
@@ -47,12 +47,10 @@ class Store(ABC):
         """
 
     def upsert(self, rows: DataFrame) -> None:
-        """Add new keys and give existing keys their new metric, or raise ``RejectedRowsError``.
-
-        The rows are read twice, to check and to store them.
-        """
+        """Add new keys and give existing keys their new metric, or raise ``RejectedRowsError``."""
         self.create()
-        self.adopt(rows, _checked_dates(rows))
+        with cached(rows):
+            self.adopt(rows, _checked_dates(rows))
 
     def upsert_lists(self, lists: DataFrame, days: Collection[date]) -> None:
         """Upsert the same undated lists under each of ``days``, computing them only once."""

@@ -110,6 +110,24 @@ def test_history_is_backfilled_and_exported(run, spark, inputs, stored, tmp_path
     assert rows_of(exported.ads) == rows_of(Inputs(spark, inputs).ads)
 
 
+def test_result_files_are_published_repaired_exported_and_missed(run, inputs, stored, tmp_path):
+    store, files = ["--store", tmp_path / "store"], []
+    for flag, score, rest in [("ctr", "ctr", "7,top_ctr"), ("views", "view_count", "7,top_product")]:
+        text = f"advertiser_id,product_id,date,{score},model\nA,p,2024-12-03,{rest}"
+        (tmp_path / f"{flag}.csv").write_text(text)
+        files += [f"--{flag}", tmp_path / f"{flag}.csv"]
+    run("publish-files", *files, *store)
+    run("repair", *store, "--quarantine", tmp_path / "quarantine")
+    assert stored() == bag(("p", 7.0, dec(3)))
+
+    run("export-histories", "--inputs", inputs, *store, "--today", dec(3), "--out", tmp_path)
+    (line,) = run("exported-history", "A", "--export", tmp_path)
+    assert json.loads(line)["history"][0]["model"] == "top_product"
+    assert run("exported-history", "Z", "--export", tmp_path, status=3) == []
+    assert run("lookup", "A", "top_ctr", *store, "--today", dec(3), status=3) == []
+    assert run("history", "A", *store, "--today", dec(11), status=3) == []
+
+
 def test_real_inputs_are_never_replaced(run, tmp_path):
     log, text = tmp_path / "ads_views.csv", "advertiser_id,product_id,type,date\nA,p,click,\n"
     log.write_text(text)

@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from shortlist.jobs.exports import export_log
 from shortlist.schemas import PRODUCT_VIEWS
@@ -22,7 +23,11 @@ def test_values_come_back_unchanged(spark, tmp_path_factory, rows):
     write_csv(frame(spark, "product_views", rows), path)
     expected = bag(*(tuple(value or None for value in row) for row in rows))
     assert rows_of(read_written_csv(spark, path, PRODUCT_VIEWS)) == expected
-    assert rows_of(read_csv(spark, path, PRODUCT_VIEWS)) == expected
+    assert rows_of(read_csv(spark, path, PRODUCT_VIEWS, multiline=True)) == expected
+
+    single = [row for row in expected.elements() if not {*"\r\n"} & {*f"{row[0]}{row[1]}"}]
+    write_csv(frame(spark, "product_views", single), path)
+    assert rows_of(read_csv(spark, path, PRODUCT_VIEWS)) == bag(*single)
 
 
 def test_extreme_values_and_a_row_that_repeats_the_header(spark, tmp_path):
@@ -50,6 +55,37 @@ def test_foreign_files_bind_by_name(spark, tmp_path, multiline):
     assert rows_of(rows) == bag(("001234", 'x"y,z', dec(1)), ("NA", "12e3", None))
 
 
+@pytest.mark.parametrize("multiline", [False, True])
+@pytest.mark.parametrize(
+    "damage", ['A,"p,2024-12-01', 'A,p,"2024-12-01', 'A,"p,\nB,"q,', "A,p,q,2024-12-01", 'A,"p"q,']
+)
+def test_a_damaged_line_fails_the_read_even_if_no_column_is_wanted(
+    spark, tmp_path, damage, multiline
+):
+    # The damage is made up for the test.
+    lines = ["advertiser_id,product_id,date", "A,p,", damage, *["A,p,2024-12-01"] * 1000]
+    (tmp_path / "views.csv").write_text("\n".join(lines))
+    with pytest.raises(Exception, match="broken quoting|Unescaped quote|FAILED_READ_FILE"):
+        read_csv(spark, str(tmp_path / "views.csv"), PRODUCT_VIEWS, multiline=multiline).count()
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+def test_short_lines_and_a_repeated_header_are_records(spark, tmp_path, multiline):
+    header = '"advertiser_id",product_id,date'
+    (tmp_path / "views.csv").write_text(f"{header}\nA\n\n B ,p\n{header}\n")
+    rows = read_csv(spark, str(tmp_path / "views.csv"), PRODUCT_VIEWS, multiline=multiline)
+    expected = [("A", None, None), (" B ", "p", None), ("advertiser_id", "product_id", None)]
+    assert rows_of(rows) == bag(*expected)
+
+
+def test_one_large_file_is_read_by_several_tasks_by_default(spark, tmp_path):
+    lines = ["advertiser_id,product_id,date", *[f'A,"p,{"x" * 100}",2024-12-01'] * 150_000]
+    (tmp_path / "product_views.csv").write_text("\n".join(lines))
+    views = Inputs(spark, str(tmp_path)).views
+    per_task = dict(views.groupBy(F.spark_partition_id()).count().collect())
+    assert len(per_task) > 3 and sum(per_task.values()) == 150_000
+
+
 def test_a_missing_column_is_an_error(spark, tmp_path):
     (tmp_path / "product_views.csv").write_text("advertiser_id,sku,date\n")
     with pytest.raises(ValueError, match="product_id"):
@@ -75,3 +111,11 @@ def test_exported_files_are_in_date_order_and_split_a_busy_day(spark, tmp_path):
     written = [line.split(",")[2] or "undated" for lines in files for line in lines[1:]]
     assert written == sorted(written)
     assert max(map(len, files)) < len(rows) / 3
+
+
+def test_more_than_a_thousand_exported_files_are_still_in_date_order(spark, tmp_path):
+    rows = [("A", "p", date.fromordinal(730_000 - number)) for number in range(1100)]
+    export_log(frame(spark, "product_views", rows), str(tmp_path), rows_per_file=1)
+    files = [path.read_text().splitlines()[1:] for path in sorted(tmp_path.glob("*.csv"))]
+    assert len(files) > 1000
+    assert [line for lines in files for line in lines] == [f"A,p,{row[2]}" for row in rows[::-1]]

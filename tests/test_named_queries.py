@@ -43,6 +43,7 @@ STATEMENTS = {
     rankings.blended_recommendations: rankings.BLENDED_LISTS_SQL,
     rankings.trending_products: rankings.TRENDING_PRODUCTS_SQL,
     rankings.unadvertised_products: rankings.UNADVERTISED_PRODUCTS_SQL,
+    rankings.stale_recommendations: rankings.STALE_PRODUCTS_SQL,
     rankings.view_concentration: rankings.VIEW_CONCENTRATION_SQL,
     rankings.model_backtest: rankings.MODEL_BACKTEST_SQL,
     rankings.list_size_curve: rankings.CLICKS_BY_LIST_SIZE_SQL,
@@ -67,6 +68,7 @@ STATEMENTS = {
     deliveries.log_file_audit: deliveries.FILE_AUDIT_SQL,
     deliveries.late_rows_report: deliveries.DELIVERY_DELAYS_SQL,
     publishing.publish_recommendations: publishing.STORE_AFTER_PUBLISHING_SQL,
+    publishing.publish_model_files: publishing.STORE_AFTER_MODEL_FILES_SQL,
     publishing.publish_to_sql_database: publishing.PUBLISHED_ROWS_SQL,
     publishing.publish_rejected_rows: publishing.REJECTED_LINES_SQL,
     publishing.publish_batch_report: publishing.BATCH_REPORT_SQL,
@@ -96,6 +98,7 @@ STATEMENTS = {
     store_health.store_list_audit: store_health.FAULTY_LISTS_SQL,
     store_health.store_gap_report: store_health.LIST_GAPS_SQL,
     store_health.store_retention: store_health.ROWS_AFTER_RETENTION_SQL,
+    store_health.store_repair: store_health.ROWS_AFTER_REPAIR_SQL,
     store_health.advertiser_coverage: store_health.COVERAGE_SQL,
     store_health.model_agreement_daily: store_health.DAILY_AGREEMENT_SQL,
     store_health.list_churn: store_health.LIST_CHURN_SQL,

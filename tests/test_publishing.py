@@ -6,12 +6,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from shortlist.jobs.ingest import LogWarehouse
-from shortlist.jobs.publish import publish_to_database, publish_to_store
-from shortlist.operators.deliveries import file_verdicts, read_lines, records
+from shortlist.jobs.publish import publish_result_files, publish_to_database, publish_to_store
+from shortlist.operators.deliveries import (
+    delivery_delays,
+    file_verdicts,
+    read_lines,
+    records,
+    unreadable_lines,
+)
 from shortlist.schemas import LOGS
 from shortlist.sources.database import SqlDatabase
 from shortlist.sources.inputs import Inputs, read_landing_folder
-from shortlist.sources.store import RecommendationStore
+from shortlist.sources.store import RecommendationStore, RejectedRowsError
 from tests.building import bag, dec, frame, rows_of
 
 
@@ -98,3 +104,45 @@ def test_a_landing_folder_reads_as_deliveries(spark, tmp_path):
     assert rows_of(files.drop("landed_at")) == bag(
         ("ads_views/1.csv", "ads_views", "caf\u00e9\r\n\ufffd")
     )
+
+
+def test_a_large_file_among_small_ones_is_loaded_and_counted_whole(spark, tmp_path):
+    header, landed = "advertiser_id,product_id,date\n", datetime(2024, 12, 2)
+    large = header + f"A,{'p' * 1000},2024-12-01\n" * 9000 + 'A,"cut'
+    bodies = {"large": large, "small": f"{header}B,q,"}
+    rows = [(key, "product_views", landed, body) for key, body in bodies.items()]
+    files, warehouse = frame(spark, "log_files", rows), LogWarehouse(spark, str(tmp_path))
+    warehouse.load(files)
+    assert rows_of(warehouse.account(), "loaded_rows", "rejected_lines") == bag((9000, 1), (1, 0))
+    assert rows_of(warehouse.quarantine()) == rows_of(unreadable_lines(files)) != bag()
+    assert rows_of(delivery_delays(files), "record_count", "file_count") == bag((9000, 1), (1, 1))
+
+
+def test_plain_result_files_are_published_together_or_not_at_all(spark, tmp_path):
+    ctr, views, store = tmp_path / "ctr", tmp_path / "views.csv", tmp_path / "store"
+    ctr.mkdir()
+    header = "model,date,ctr,product_id,advertiser_id\n"
+    (ctr / "a.csv").write_text(f"{header}m,2024-12-01,0.1,parts,0071\nm,2024-12-01,0.9,files,0071")
+    lines = ["0.2,parts,0071", "0.015625,parts,0071", "n/a,p,A", "0.5,,A", "0.5"]
+    (ctr / "b.csv").write_text(header + "".join(f"m,2024-12-01,{line}\n" for line in lines))
+    counts = "advertiser_id,product_id,view_count,date,model\n0071,files,3,12/01/2024,m\n"
+    counts += 'NA,"two\nlines",4,2024-12-02 10:00,m\nA,p,5,soon,m\n'
+
+    def publish():
+        target = RecommendationStore(spark, str(store))
+        return publish_result_files(spark, str(ctr), str(views), target, str(tmp_path / "report"))
+
+    views.write_text(f"{counts}A,{'x' * 21},1,2024-12-01,m")
+    with pytest.raises(RejectedRowsError):
+        publish()
+    assert RecommendationStore(spark, str(store)).read().isEmpty()
+
+    views.write_text(counts)
+    for _ in range(2):
+        assert publish() == {"missing_key": 2, "bad_metric": 1, "bad_date": 1}
+        assert rows_of(RecommendationStore(spark, str(store)).read()) == bag(
+            ("0071", "parts", 0.01562, dec(1), "m"),
+            ("0071", "files", 3.0, dec(1), "m"),
+            ("NA", "two\nlines", 4.0, dec(2), "m"),
+        )
+    assert spark.read.parquet(str(tmp_path / "report" / "rejected")).count() == 4

@@ -1,9 +1,13 @@
 """The Parquet store and the SQL database keep the same promises."""
 
+from datetime import timedelta
+from unittest.mock import Mock
+
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from shortlist.jobs.repair import open_quarantine, repair_store
 from shortlist.jobs.retention import archive_old_dates
 from shortlist.sources.database import DIALECTS, DatabaseError, SqlDatabase
 from shortlist.sources.store import RecommendationStore, RejectedRowsError
@@ -163,3 +167,33 @@ def test_an_interrupted_clean_up_neither_loses_nor_repeats_rows(spark, tmp_path,
     store.upsert(stored(row("late", 1, day=8)))
     archive_old_dates(store, archive, dec(16))
     assert rows_of(archive.read()) == bag(row("p", 1, day=8), row("late", 1, day=8))
+
+
+def test_archived_dates_leave_the_stores_folder_and_no_row_is_lost(spark, stored, tmp_path):
+    store, archive = (RecommendationStore(spark, str(tmp_path / name)) for name in ("new", "old"))
+    rows = [row("p", 1, day) for day in (7, 8, 9)]
+    store.upsert(stored(*rows))
+    archive_old_dates(store, archive, dec(16), grace=timedelta(0))
+    assert {path.parent.name for path in tmp_path.glob("new/**/*.parquet")} == {"date=2024-12-09"}
+    assert rows_of(store.read()) + rows_of(archive.read()) == bag(*rows)
+
+
+def test_a_stopped_repair_loses_and_repeats_nothing(spark, stored, tmp_path, monkeypatch):
+    store = RecommendationStore(spark, str(tmp_path / "store"))
+    quarantine = open_quarantine(spark, str(tmp_path / "quarantine"))
+    kept = [row("best", 1), row("a", 0.5), row("a", 0.5, day=2)]
+    store.upsert(stored(*kept, row("b", 0.5), row("impossible", 7)))
+    _, sound_day = store.table.version().folders
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(store.table, "rewrite", Mock(side_effect=InterruptedError))
+        repair_store(store, quarantine, k=2)
+    assert store.read().count() == 5 and quarantine.read().count() == 2
+
+    assert [repair_store(store, quarantine, k=2) for _ in range(2)] == [[dec(1)], []]
+    assert rows_of(store.read()) == bag(*kept) and sound_day in store.table.version().folders
+    store.upsert(stored(row("impossible", 8)))
+    repair_store(store, quarantine, k=2)
+    assert rows_of(quarantine.read(), "metric", "reason") == bag(
+        (0.5, "surplus"), (7.0, "bad_metric"), (8.0, "bad_metric")
+    )
