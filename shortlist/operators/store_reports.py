@@ -52,7 +52,7 @@ def audit_lists(store: DataFrame, advertisers: DataFrame, k: int = LIST_SIZE) ->
 
 
 def unfit_rows(store: DataFrame, k: int = LIST_SIZE) -> DataFrame:
-    """The rows with a ``reason`` to leave: ``bad_metric``, or ``surplus`` after a list's best ``k``.
+    """The rows with a ``reason`` to leave: ``bad_metric``, or ``surplus`` to a list's best ``k``.
 
     Only the lists that are too long are ranked.
     """

@@ -65,7 +65,7 @@ def read_csv(
     Extra columns are ignored and nothing is inferred, so ids such as ``0071`` or ``NA`` stay
     as written. A value that is missing or does not fit its declared type is null. Broken quoting
     or a surplus field fails the read, since it would lose or shift values. All files must have the
-    same header; ``shortlist.operators.deliveries`` reads files that differ and sets bad lines aside.
+    same header; ``shortlist.operators.deliveries`` reads any files and sets bad lines aside.
 
     Large files are split between tasks. If quoted values hold line ends, pass ``multiline``: each
     file is then read by one task.

@@ -112,8 +112,8 @@ def test_history_is_backfilled_and_exported(run, spark, inputs, stored, tmp_path
 
 def test_result_files_are_published_repaired_exported_and_missed(run, inputs, stored, tmp_path):
     store, files = ["--store", tmp_path / "store"], []
-    for flag, score, rest in [("ctr", "ctr", "7,top_ctr"), ("views", "view_count", "7,top_product")]:
-        text = f"advertiser_id,product_id,date,{score},model\nA,p,2024-12-03,{rest}"
+    for flag, score, model in [("ctr", "ctr", "top_ctr"), ("views", "view_count", "top_product")]:
+        text = f"advertiser_id,product_id,date,{score},model\nA,p,2024-12-03,7,{model}"
         (tmp_path / f"{flag}.csv").write_text(text)
         files += [f"--{flag}", tmp_path / f"{flag}.csv"]
     run("publish-files", *files, *store)
