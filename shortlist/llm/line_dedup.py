@@ -3,14 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shortlist.llm.columns import (
-    WHITE_SPACE,
-    ascii_lower,
-    document_key,
-    pack,
-    text_or_empty,
-    unpack,
-)
+from shortlist.llm.columns import WHITE_SPACE, ascii_lower, document_key, pack, unpack
 from shortlist.session import shuffle_partitions
 from shortlist.sources.scratch import materialize
 
@@ -40,12 +33,13 @@ def drop_common_lines(
     loses every line becomes empty. Rows that repeat an id count as one document. A row with a
     null id counts as none and keeps no common line. Columns named like the results are replaced.
     """
-    text = F.col(text_col).cast("string")
-    rows = pack(docs, document=document_key(id_col, text_col), text=text)
+    rows = pack(docs, document=document_key(id_col, text_col))
+    text = F.col("row")[text_col].cast("string")
+    lines = F.split(F.coalesce(text, F.lit("")), "\n")
 
-    lines = materialize(_hashed_lines(rows, min_chars), "line-hashes")
+    hashed = materialize(_hashed_lines(rows, lines, min_chars), "line-hashes")
     losses = (
-        _surplus_lines(lines, min_documents)
+        _surplus_lines(hashed, min_documents)
         .groupBy("document")
         .agg(F.collect_set("position").alias("dropped"))
     )
@@ -53,23 +47,19 @@ def drop_common_lines(
     joined = rows.join(losses.hint("shuffle_hash"), "document", "left")
     untouched = F.col("dropped").isNull()
     results = {
-        text_col: F.when(untouched, F.col("text")).otherwise(_reassembled()),
+        text_col: F.when(untouched, text).otherwise(_reassembled()),
         "n_lines": F.size("lines").cast("long"),
         "n_dropped": F.when(untouched, 0).otherwise(F.size("dropped")).cast("long"),
     }
-    return unpack(joined.withColumn("lines", _lines()), results)
+    return unpack(joined.withColumn("lines", lines), results)
 
 
-def _lines() -> Column:
-    return F.split(text_or_empty("text"), "\n")
-
-
-def _hashed_lines(rows: DataFrame, min_chars: int) -> DataFrame:
+def _hashed_lines(rows: DataFrame, lines: Column, min_chars: int) -> DataFrame:
     """The document, position and hash of every line that is long enough to be dropped."""
     stripped = F.btrim("line", F.lit(WHITE_SPACE))
     line_hash = F.substring(F.unhex(F.sha2(ascii_lower(stripped), 256)), 1, _HASH_BYTES)
     return (
-        rows.select("document", F.posexplode(_lines()).alias("position", "line"))
+        rows.select("document", F.posexplode(lines).alias("position", "line"))
         .where(F.length(stripped) >= min_chars)
         .select("document", "position", line_hash.alias("line_hash"))
     )
