@@ -1,9 +1,10 @@
 """A bounded, repeatable choice of labelled rows to fit a model on."""
 
+from collections import Counter
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _DRAWS = 1 << 52
@@ -36,19 +37,12 @@ def bounded_sample(rows: DataFrame, key: Column, label: Column, limit: int, seed
     if all(count <= limit for count in available.values()):
         return Sample(rows, available, available)
 
-    # The cut-off lies, all but surely, among the smallest hashes of twice as many rows.
+    # Only the hashes of about twice as many rows are fetched. The cut-off lies among them.
     reach = {name: _DRAWS * (2 * limit + 50) / count for name, count in available.items()}
-    rows_so_far = F.sum("count").over(Window.partitionBy("label").orderBy("draw"))
-    cuts = (
-        draws.where(F.col("draw") < by_label(F.col("label"), reach))
-        .groupBy("label", "draw")
-        .count()
-        .withColumn("rows", rows_so_far)
-        .where(F.col("rows") <= limit)
-        .groupBy("label")
-        .agg(F.max("draw").alias("draw"), F.max("rows").alias("rows"))
-        .collect()
-    )
-    last_draw = dict.fromkeys(available, -1) | {cut.label: cut.draw for cut in cuts}
-    chosen = {cut.label: cut.rows for cut in cuts}
+    nearest = draws.where(F.col("draw") < by_label(F.col("label"), reach)).groupBy("draw", "label")
+    last_draw, seen, chosen = dict.fromkeys(available, -1), Counter(), {}
+    for value, name, count in sorted(nearest.count().collect()):
+        seen[name] += count
+        if seen[name] <= limit:
+            last_draw[name], chosen[name] = value, seen[name]
     return Sample(rows.where(draw <= by_label(label, last_draw)), chosen, available)
