@@ -18,7 +18,8 @@ _FURNITURE_NAMES = frozenset(
 _LANDMARK_TAGS = frozenset({"article", "main"})
 _ARTICLE_NAMES = frozenset("article body content entry main post story text".split())
 _WRAPPER_TAGS = _LANDMARK_TAGS | frozenset("body center div form section table tbody td tr".split())
-_PROSE_TAGS = HEADINGS | frozenset("blockquote caption dd dt figcaption li p pre td th".split())
+_BODY_TAGS = frozenset("blockquote caption dd dt figcaption li p pre td th".split())
+_PROSE_TAGS = HEADINGS | _BODY_TAGS
 _NOTICE = re.compile(r"©|cookies|all rights reserved|subscribe|sign up|advertisement|sponsored")
 _FULL_PARAGRAPH_CHARS = 200
 
@@ -30,11 +31,13 @@ class Evidence(NamedTuple):
     furniture: float = 0
     landmark: float = 0
     article_name: float = 0
+    story: float = 0
     trunk: float = 0
     block: float = 0
     in_furniture: float = 0
     in_landmark: float = 0
     outside_landmarks: float = 0
+    outside_story: float = 0
     in_trunk: float = 0
     link_share: float = 0
     length: float = 0
@@ -51,11 +54,13 @@ PRIOR = Evidence(
     furniture=-6,
     landmark=2,
     article_name=1.5,
+    story=2,
     trunk=2,
     block=-1.5,
     in_furniture=-10,
     in_landmark=2.5,
-    outside_landmarks=-5,
+    outside_landmarks=-7,
+    outside_story=-5,
     in_trunk=2,
     link_share=-7,
     length=1,
@@ -71,7 +76,8 @@ PRIOR = Evidence(
 class Layout:
     """Where a page's furniture, landmarks and prose lie.
 
-    The *trunk* is the innermost container that holds most of the prose outside the furniture.
+    The *trunk* is the innermost container that holds most of the prose outside the furniture,
+    and the *story* the innermost that holds a headline with a fair part of it.
     With ``bare``, all that the markup says about purpose is ignored, as if the page were made of
     nameless divisions.
     """
@@ -84,12 +90,19 @@ class Layout:
         outside = [(node, not inside) for node, inside in zip(self.nodes, self.in_furniture)]
         self.prose = self._summed([free * _unlinked(node) for node, free in outside])
 
-        landmarks = [node.tag in _LANDMARK_TAGS and free for node, free in outside]
+        self.trunk = self._innermost([node.tag in _WRAPPER_TAGS for node in self.nodes], 2 / 3)
+        self.story = self._find_story()
+        self.in_trunk, self.in_story = self._below(self.trunk), self._below(self.story)
+
+        # A landmark that shares nothing with the story marks a teaser or a comment.
+        relevant = self._summed([self.story is None or inside for inside in self.in_story])
+        landmarks = [
+            node.tag in _LANDMARK_TAGS and free and shared > 0
+            for (node, free), shared in zip(outside, relevant)
+        ]
         self.landmark = self._innermost(landmarks, 1 / 2)
-        self.in_landmark = self._inherited([at == self.landmark for at in range(len(self.nodes))])
+        self.in_landmark = self._below(self.landmark)
         self.in_any_landmark = self._inherited(landmarks)
-        self.trunk = self._innermost([node.tag in _WRAPPER_TAGS for node in self.nodes], 2 / 3)
-        self.in_trunk = self._inherited([at == self.trunk for at in range(len(self.nodes))])
 
     def evidence(self) -> list[Evidence]:
         """The features of every node, in page order."""
@@ -111,6 +124,7 @@ class Layout:
             furniture=self.furniture[index],
             landmark=index == self.landmark,
             article_name=not (self.in_furniture[index] or node.names.isdisjoint(_ARTICLE_NAMES)),
+            story=index == self.story,
             trunk=index == self.trunk,
         )
 
@@ -118,12 +132,14 @@ class Layout:
         text, tag = node.text, self.nodes[node.parent].tag
         is_short = len(text) < _FULL_PARAGRAPH_CHARS
         most_of_title = 2 * len(text) >= len(self.title) and text in self.title
+        in_either = self.in_story[index] or self.in_landmark[index]
         outside = self.landmark is not None and not self.in_any_landmark[index]
         return Evidence(
             block=1,
             in_furniture=self.in_furniture[index],
             in_landmark=self.in_landmark[index],
             outside_landmarks=outside and tag != "h1",
+            outside_story=self.story is not None and not in_either,
             in_trunk=self.in_trunk[index],
             link_share=(node.link_chars / len(text)) ** 2,
             length=min(1, len(text) / _FULL_PARAGRAPH_CHARS),
@@ -152,6 +168,19 @@ class Layout:
             found.append(bool(cues) and not (headlines[index] and (heads_article or wraps_page)))
         return found
 
+    def _find_story(self) -> int | None:
+        """Fair is half of the page's prose, or a fifth if it makes several paragraphs."""
+        tags = [self.nodes[node.parent].tag * bool(node.text) for node in self.nodes]
+        blocks = list(zip(tags, self.prose))
+        headlines = self._summed([prose * (tag == "h1") for tag, prose in blocks])
+        paragraphs = self._summed([prose > 0 and tag in _BODY_TAGS for tag, prose in blocks])
+        shares = [1 / 5 if count > 1 else 1 / 2 for count in paragraphs]
+        fair = [
+            headline > 0 and prose - headline >= share * self.prose[0]
+            for headline, prose, share in zip(headlines, self.prose, shares)
+        ]
+        return self._innermost(fair, 0)
+
     def _innermost(self, candidates: list[bool], share: float) -> int | None:
         """The deepest candidate with more than ``share`` of the prose of the fullest one."""
         places = [index for index, is_candidate in enumerate(candidates) if is_candidate]
@@ -165,6 +194,9 @@ class Layout:
             values[self.nodes[index].parent] += values[index]
         return values
 
+    def _below(self, root: int | None) -> list[bool]:
+        return self._inherited([index == root for index in range(len(self.nodes))])
+
     def _inherited(self, flags: list[bool]) -> list[bool]:
         """For each node, whether it or one of its ancestors is flagged."""
         inherited = flags[:1]

@@ -31,6 +31,10 @@ LAYOUTS = {
     "role=main class=tag-social><h2>{w}</h2><p>{a}</div><div><p>{x}<p>{x}</div></div>",
     "nameless divisions": "<div>MENU</div><div>{x}</div><div><h1>{a}</h1><p>{a}<p>{w}<p>{a}<p>{a}"
     "<p>{a}<p>{a}</div><div>MENU</div><div>© {x}</div>",
+    "nameless comments": "<div><div><h1>{a}</h1><p>{a}<p>{a}<p>{a}</div><div><h3>Replies</h3>"
+    "<div><a href=/1>Ann</a><p>{x}</div><div><a href=/2>Bo</a><p>{x}<p>{x}</div></div></div>",
+    "headline apart": "<div><div><h1>{a}</h1><p>{a}</div><div><p>{a}<p>{a}<p>{a}<p>{a}</div></div>",
+    "marked teaser": "<div><h1>{a}</h1><p>{a}<p>{a}</div><div><article><p>{x}</article></div>",
     "table": "<table><tr><td>MENU<td><h2>{w}</h2><p>{a}<p>{a}<p>{a}<td>MENU</table><p>© Site",
     "inside a form": "<form><div class=menu>MENU</div><div><h1>{a}</h1><p>{a}<p>{a}</div></form>",
     "sections and a table": "<article><h1>{a}</h1><section><p>{a}<p>{a}<p>{a}<p>{a}<p>{a}<p>{a}"
