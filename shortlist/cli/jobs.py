@@ -141,13 +141,19 @@ def rerun(spark: SparkSession, args: Namespace) -> None:
     day("--first", "the first logical date"),
     day("--last", "the last logical date"),
     option("--missing-only", "leave the stored days as they are", action="store_true"),
+    option("--as-listed", "take each day's advertisers from advertiser_lists", action="store_true"),
 )
 def catch_up(spark: SparkSession, args: Namespace) -> None:
     """Store the lists of every logical date in a range."""
+    if args.missing_only and args.as_listed:
+        raise UsageError("give either --missing-only or --as-listed")
     inputs, store, days = open_inputs(spark, args), open_store(spark, args), chosen_days(args)
     if args.missing_only:
         filled = backfill.fill_missing_days(inputs, store, days.shifted(SERVING_DELAY_DAYS), args.k)
         log.info("filled %d day(s)", len(filled))
+    elif args.as_listed:
+        if failed := backfill.catch_up_as_listed(inputs, store, days, args.k):
+            raise RejectedRowsError(f"{len(failed)} day(s) were not stored")
     else:
         backfill.catch_up(inputs, store, days.first, days.last, args.k)
 

@@ -3,19 +3,27 @@
 However many days a job covers, it reads the logs once and commits once.
 """
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shortlist.functions.dates import SERVING_DELAY_DAYS, DateSpan, DayLike, as_day
-from shortlist.operators.activity import events
+from shortlist.functions.text import too_long
+from shortlist.operators.activity import events, product_counts
+from shortlist.operators.joins import shuffled
+from shortlist.operators.listings import listed_days
 from shortlist.operators.models import lists_from_logs, model_lists
 from shortlist.operators.timeline import counts_before_each_day
-from shortlist.schemas import LIST_SIZE, RECOMMENDATIONS
+from shortlist.schemas import LIST_SIZE, PRODUCT_KEY, RECOMMENDATIONS
 from shortlist.sources.inputs import Inputs
+from shortlist.sources.scratch import materialized
 from shortlist.sources.store import LOOKUP_ORDER, Store
 from shortlist.sources.tables import ParquetTable
 
+log = logging.getLogger(__name__)
+
 
 def current_lists(inputs: Inputs, k: int = LIST_SIZE) -> DataFrame:
     """Both models' undated lists over the whole logs, as a daily run would store them."""
@@ -41,6 +49,30 @@ def catch_up(
     store.upsert_lists(current_lists(inputs, k), serving.days())
 
 
+def catch_up_as_listed(
+    inputs: Inputs, store: Store, logical: DateSpan, k: int = LIST_SIZE
+) -> list[date]:
+    """Like :func:`catch_up`, but each day serves the advertisers of its own day's list.
+
+    A day whose lists hold an overlong id fails alone, as its run would have, and stores nothing.
+    Returns the serving days that failed.
+    """
+    listed = listed_days(inputs.daily_advertisers.where(logical.contains("list_date"))).select(
+        "advertiser_id", F.date_add("list_date", SERVING_DELAY_DAYS).alias("date")
+    )
+    counts = product_counts(ads=inputs.ads), product_counts(views=inputs.views)
+    with materialized(model_lists(*counts, k), "lists") as lists:
+        refused = listed.join(lists.where(too_long(*PRODUCT_KEY)), "advertiser_id", "left_semi")
+        failed = sorted(day for (day,) in refused.select("date").distinct().collect())
+        days = sorted(set(logical.shifted(SERVING_DELAY_DAYS).days()) - set(failed))
+        served = listed.where(F.col("date").isin(days)).join(shuffled(lists), "advertiser_id")
+        store.create()
+        store.adopt(served.select(RECOMMENDATIONS.names), days)
+    if failed:
+        log.error("overlong ids failed the runs for %s", ", ".join(map(str, failed)))
+    return failed
+
+
 def fill_missing_days(
     inputs: Inputs, store: Store, serving: DateSpan, k: int = LIST_SIZE
 ) -> list[date]:

@@ -9,6 +9,7 @@ from shortlist.jobs.daily import ACTIVE_ADS, ACTIVE_VIEWS
 from shortlist.jobs.exports import export_log
 from shortlist.operators import id_checks, logs, traffic
 from shortlist.operators.activity import active_product_counts, active_rows
+from shortlist.operators.listings import listing_spells
 from shortlist.plans.common_sql import COUNTED_ROWS, MODEL_LISTS, calendar
 from shortlist.plans.defaults import SCHEDULE
 from shortlist.plans.workspace import through_csv
@@ -244,3 +245,23 @@ usual AS (
 SELECT *,
        (click_count - ad_rows * usual_ctr) / sqrt(ad_rows * usual_ctr * (1 - usual_ctr)) AS z_score
 FROM usual WHERE click_count >= 5 AND z_score > 4"""
+
+
+def advertiser_listing_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Condense the daily lists of active advertisers into spells, each with how it ended.
+
+    It tells a customer who paused from one who left, and explains gaps in an advertiser's lists
+    that no missed run accounts for.
+    """
+    return listing_spells(Inputs(spark, data_dir).daily_advertisers)
+
+
+LISTING_SPELLS_SQL = """
+WITH days AS (SELECT DISTINCT advertiser_id AS id, list_date AS day FROM advertiser_lists),
+starts AS (FROM days WHERE id <> '' EXCEPT SELECT id, day + 1 FROM days),
+ends AS (FROM days EXCEPT SELECT id, day - 1 FROM days)
+SELECT s.id AS advertiser_id, s.day AS first_day, e.day AS last_day,
+       (lead(s.day) OVER (PARTITION BY s.id ORDER BY s.day) - e.day - 1)::INTEGER AS pause_days,
+       CASE WHEN pause_days IS NOT NULL THEN 'paused'
+            WHEN e.day = (SELECT max(day) FROM days) THEN 'ongoing' ELSE 'left' END AS ended
+FROM starts s ASOF JOIN ends e ON s.id = e.id AND s.day <= e.day"""

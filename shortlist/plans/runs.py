@@ -185,6 +185,35 @@ STORE_AFTER_CATCH_UP_SQL = f"""
 WITH {MODEL_LISTS}, fresh AS ({_lists_dated("day")}, {_SERVING_DAYS}) {upserted("fresh")}"""
 
 
+def catchup_as_listed(
+    spark: SparkSession, data_dir: str, logical: DateSpan = SCHEDULE
+) -> DataFrame:
+    """Catch up into an empty store with each day's own list of active advertisers.
+
+    A catch-up with today's list would serve newcomers before they joined and forget those who have
+    left. A day on which a listed advertiser has an overlong id is logged as failed and stays empty.
+    """
+    store = empty_store(spark)
+    backfill.catch_up_as_listed(Inputs(spark, data_dir), store, logical)
+    return store.read()
+
+
+LISTS_AS_LISTED_SQL = f"""
+WITH scores AS (
+    SELECT advertiser_id, product_id, 'top_ctr' AS model,
+           count(*) FILTER (type = 'click') / count(*) AS score
+    FROM ads_views GROUP BY ALL
+    UNION ALL
+    SELECT advertiser_id, product_id, 'top_product', count(*) FROM product_views GROUP BY ALL),
+lists AS (
+    FROM scores WHERE advertiser_id <> '' AND product_id <> ''
+    QUALIFY {place_by("score", "advertiser_id, model")} <= 20)
+SELECT advertiser_id, product_id, {rounded("score")} AS metric, list_date + 1 AS date, model
+FROM lists JOIN (SELECT DISTINCT * FROM advertiser_lists) USING (advertiser_id)
+WHERE list_date BETWEEN '2024-11-20' AND '2024-12-19'
+QUALIFY max(greatest(length(advertiser_id), length(product_id))) OVER (PARTITION BY date) <= 20"""
+
+
 def catchup_resume(spark: SparkSession, data_dir: str, serving: DateSpan = SERVING) -> DataFrame:
     """Fill the serving days that a copy of the store lacks, and return the added rows.
 

@@ -46,6 +46,7 @@ TEXT_KEY = ["advertiser_id", "product_id", "model"]
 STORE_KEY = [*TEXT_KEY, "date"]
 
 ADVERTISER_IDS = schema_of(advertiser_id=TEXT)
+ADVERTISER_LISTS = schema_of(advertiser_id=TEXT, list_date=DATE)
 ADS_VIEWS = schema_of(advertiser_id=TEXT, product_id=TEXT, type=TEXT, date=DATE)
 PRODUCT_VIEWS = schema_of(advertiser_id=TEXT, product_id=TEXT, date=DATE)
 RECOMMENDATIONS = schema_of(
@@ -70,6 +71,7 @@ LOGS = {"ads_views": ADS_VIEWS, "product_views": PRODUCT_VIEWS}
 TABLES = {
     **LOGS,
     "advertiser_ids": ADVERTISER_IDS,
+    "advertiser_lists": ADVERTISER_LISTS,
     "log_files": LOG_FILES,
     "recommendations": RECOMMENDATIONS,
     "staged_ctr": _staged(CTR_RESULT),

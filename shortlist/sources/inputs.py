@@ -83,6 +83,11 @@ class Inputs:
         """The list of active advertisers."""
         return self.table("advertiser_ids")
 
+    @property
+    def daily_advertisers(self) -> DataFrame:
+        """The list of active advertisers as it stood on each logical date."""
+        return self.table("advertiser_lists")
+
     @property
     def log_files(self) -> DataFrame:
         """Raw CSV deliveries of both logs, one row per file."""

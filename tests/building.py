@@ -158,4 +158,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
             for number, body in enumerate(_BODIES)
             for copy in range(2)
         ],
+        "advertiser_lists": [
+            (pick(_ADVERTISERS), pick(SCHEDULE.shifted(2).days())) for _ in range(300)
+        ],
     }

@@ -193,6 +193,14 @@ def test_catching_up_equals_the_single_runs(inputs, store):
         assert rows_of(store.read()) == lists_for(dec(2), dec(3), dec(4))
 
 
+def test_a_day_that_lists_an_advertiser_with_an_overlong_id_fails_alone(spark, store, tmp_path):
+    listings = [(name, dec(day)) for name in "AAB" for day in (1, 2, 3)] + [("Z", dec(2))]
+    traffic = [*TRAFFIC, ("Z", "x" * 21, [], 1)]
+    inputs = make_inputs(spark, tmp_path / "inputs", traffic, advertiser_lists=listings)
+    assert backfill.catch_up_as_listed(inputs, store, DateSpan(dec(1), dec(4)), k=2) == [dec(3)]
+    assert rows_of(store.read()) == lists_for(dec(2), dec(4))
+
+
 def test_resuming_fills_only_the_missing_days(spark, inputs, store):
     old = [("C", "old", 1.0, day, "trial") for day in (dec(1), dec(3))]
     store.upsert(frame(spark, "recommendations", old))

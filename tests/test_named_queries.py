@@ -27,6 +27,7 @@ STATEMENTS = {
     runs.daily_run_from_totals: runs.LISTS_OF_ONE_RUN_SQL,
     runs.manual_rerun: runs.DAY_AFTER_RERUN_SQL,
     runs.catchup_backfill: runs.LISTS_FOR_EVERY_DAY_SQL,
+    runs.catchup_as_listed: runs.LISTS_AS_LISTED_SQL,
     runs.catchup_resume: runs.LISTS_FOR_MISSING_DAYS_SQL,
     runs.catchup_over_stored_days: runs.STORE_AFTER_CATCH_UP_SQL,
     runs.backfill_point_in_time: runs.POINT_IN_TIME_LISTS_SQL,
@@ -59,6 +60,7 @@ STATEMENTS = {
     logs.misspelled_advertisers: logs.MISSPELLED_ADVERTISERS_SQL,
     logs.overlong_id_risks: logs.OVERLONG_CONTENDERS_SQL,
     logs.advertiser_daily_report: logs.DAILY_REPORT_SQL,
+    logs.advertiser_listing_spells: logs.LISTING_SPELLS_SQL,
     logs.traffic_rollup: logs.TRAFFIC_ROLLUP_SQL,
     logs.click_spike_days: logs.CLICK_SPIKES_SQL,
     logs.ad_log_by_date: logs.AD_LOG_BY_DATE_SQL,
