@@ -2,9 +2,11 @@
 
 import re
 from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 PORTION_CHARS = 1 << 19
 _WORD_GAP = re.compile(r"[\x20\x09-\x0D]")
@@ -37,6 +39,12 @@ def portions[T](items: Iterable[T], size: Callable[[T], int], limit: int) -> Ite
         yield portion
 
 
+def row_ranges(texts: pa.Array, limit: int = PORTION_CHARS) -> Iterator[slice]:
+    """Consecutive ranges of rows whose texts have about ``limit`` bytes together."""
+    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
+    return starmap(slice, pairwise([*run_starts(ends // limit).tolist(), len(texts)]))
+
+
 def run_starts(*keys: np.ndarray) -> np.ndarray:
     """The positions at which a run of equal ``keys`` begins."""
     begins = np.zeros(len(keys[0]), bool)

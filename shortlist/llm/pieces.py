@@ -6,15 +6,16 @@ or a table that is partitioned differently, gives the same ids.
 """
 
 from collections.abc import Iterator, Sequence
-from typing import Any, NamedTuple
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shortlist.llm.batches import list_array, portions, strings
+from shortlist.llm.batches import list_array, portions, row_ranges, strings
+from shortlist.llm.columns import pack, unpack
 from shortlist.llm.merge_agenda import ABSORBED, Merger
 from shortlist.llm.piece_vocabulary import NO_PIECE, Vocabulary
 
@@ -41,17 +42,8 @@ def encode_pieces(
     A null text has null ids and an empty text none. Rows with equal keys, null ones included, and
     equal texts get equal ids. Every row is returned, and a column ``token_ids`` is replaced.
     """
-    if not 0 <= dropout <= 1:
-        raise ValueError(f"dropout is a probability, not {dropout}")
-
-    @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array, keys: pa.Array) -> pa.Array:
-        return _encode(vocabulary, texts, keys.to_numpy().view(np.uint64), dropout)
-
-    # Unless told otherwise, Spark copies a function into any other that takes its result.
-    encode_once = encode.asNondeterministic()
-    key = F.xxhash64(F.lit(seed), *key_cols)
-    return docs.withColumn("token_ids", encode_once(F.col(text_col).cast("string"), key))
+    encoded = _encoded(vocabulary, dropout, seed, key_cols, text_col, verify=False)
+    return unpack(pack(docs, encoded=encoded), {"token_ids": F.col("encoded.ids")})
 
 
 def decode_pieces(rows: DataFrame, vocabulary: Vocabulary, ids_col: str = "token_ids") -> DataFrame:
@@ -63,22 +55,58 @@ def decode_pieces(rows: DataFrame, vocabulary: Vocabulary, ids_col: str = "token
 
     @F.arrow_udf("string")
     def decode(sequences: pa.Array) -> pa.Array:
-        return pa.array((_decode(vocabulary, ids.values) for ids in sequences), pa.string())
+        return _decode(vocabulary, sequences)
 
     return rows.withColumn("decoded", decode(ids_col))
 
 
 def encode_and_verify(
-    docs: DataFrame, vocabulary: Vocabulary, *, text_col: str = "text", **encoding: Any
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    *,
+    dropout: float = DROPOUT,
+    seed: int = 0,
+    key_cols: Sequence[str] = ("doc_id",),
+    text_col: str = "text",
 ) -> DataFrame:
-    """:func:`encode_pieces` with ``n_tokens``, the ``decoded`` text and whether it is the same."""
-    encoded = encode_pieces(docs, vocabulary, text_col=text_col, **encoding)
-    return decode_pieces(encoded, vocabulary).withColumns(
-        {
-            "n_tokens": F.coalesce(F.array_size("token_ids"), F.lit(0)).cast("long"),
-            "round_trip": F.col("decoded").eqNullSafe(F.col(text_col)),
-        }
-    )
+    """:func:`encode_pieces` and :func:`decode_pieces` in one Python worker instead of two.
+
+    It also adds ``n_tokens``, and as ``round_trip`` whether the decoded text is the given one.
+    """
+    encoded = _encoded(vocabulary, dropout, seed, key_cols, text_col, verify=True)
+    ids, decoded = F.col("encoded.ids"), F.col("encoded.decoded")
+    results = {
+        "token_ids": ids,
+        "n_tokens": F.coalesce(F.array_size(ids), F.lit(0)).cast("long"),
+        "decoded": decoded,
+        "round_trip": decoded.eqNullSafe(F.col("row")[text_col]),
+    }
+    return unpack(pack(docs, encoded=encoded), results)
+
+
+def _encoded(
+    vocabulary: Vocabulary,
+    dropout: float,
+    seed: int,
+    key_cols: Sequence[str],
+    text_col: str,
+    verify: bool,
+) -> Column:
+    """A struct of a text's ``ids`` and, to ``verify`` them, of their ``decoded`` text."""
+    if not 0 <= dropout <= 1:
+        raise ValueError(f"dropout is a probability, not {dropout}")
+
+    @F.arrow_udf("ids array<int>, decoded string")
+    def encode(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, keys in batches:
+            for rows in row_ranges(texts):
+                ids = _encode(vocabulary, texts[rows], keys[rows].to_numpy(), dropout)
+                decoded = _decode(vocabulary, ids) if verify else pa.nulls(len(ids), pa.string())
+                yield pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
+    key = F.xxhash64(F.lit(seed), *key_cols)
+    # Unless told otherwise, Spark copies a function into any other that takes its result.
+    return encode.asNondeterministic()(F.col(text_col).cast("string"), key)
 
 
 class _Stretch(NamedTuple):
@@ -92,7 +120,7 @@ def _encode(vocabulary: Vocabulary, texts: pa.Array, keys: np.ndarray, dropout:
     stretches = _stretches(vocabulary, texts)
     for portion in portions(stretches, lambda stretch: len(stretch.text), _CHARS_AT_ONCE):
         rows, offsets, parts = map(list, zip(*portion))
-        first_keys = keys[rows] + np.array(offsets, np.uint64)
+        first_keys = keys[rows].view(np.uint64) + np.array(offsets, np.uint64)
         pieces, counts = _encode_portion(vocabulary, parts, first_keys, dropout)
         ids.append(pieces)
         np.add.at(lengths, rows, counts)
@@ -142,10 +170,14 @@ def _encode_portion(
     return ids, np.add.reduceat(ids_per_char, firsts)
 
 
-def _decode(vocabulary: Vocabulary, ids: pa.Array | None) -> str | None:
+def _decode(vocabulary: Vocabulary, sequences: pa.ListArray) -> pa.Array:
+    return pa.array((_spelled(vocabulary, ids.values) for ids in sequences), pa.string())
+
+
+def _spelled(vocabulary: Vocabulary, ids: pa.Array | None) -> str | None:
     if ids is None:
         return None
     pieces = ids.drop_null().to_numpy()
     spellings = vocabulary.spellings.take(pieces[(pieces >= 0) & (pieces < len(vocabulary))])
-    spelled = pc.binary_join(pa.ListArray.from_arrays([0, len(spellings)], spellings), b"")
-    return spelled[0].as_py().removeprefix(b" ").decode(errors="replace")
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(spellings)], spellings), b"")
+    return joined[0].as_py().removeprefix(b" ").decode(errors="replace")
