@@ -56,7 +56,9 @@ def unpack(packed: DataFrame, results: dict[str, Column]) -> DataFrame:
 
 def one_row_each(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     """One of ``rows`` for each ``key`` in the only column of ``wanted``, in a single shuffle."""
-    # Hashing the keys of a partition spares sorting the rows that go.
-    kept = pack(rows, key=key).join(wanted.toDF("key").hint("shuffle_hash"), "key", "left_semi")
+    # The window reuses the join's shuffle only if the join need not cast the key, and is not a
+    # semi join, which Spark moves to before the key is computed.
+    keyed = pack(rows, key=key.cast(wanted.schema.toNullable()[0].dataType))
+    kept = keyed.join(wanted.toDF("key").distinct().hint("shuffle_hash"), "key")
     repeat = F.row_number().over(Window.partitionBy("key").orderBy("key"))
     return unpack(kept.withColumn("repeat", repeat).where(F.col("repeat") == 1), {})

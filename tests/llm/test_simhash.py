@@ -17,6 +17,7 @@ from tests.llm.corpus import (
     frame,
     in_any_order,
     keeps_clashing_columns,
+    physical_plan,
     prose,
     with_clashing_columns,
 )
@@ -123,6 +124,7 @@ def test_one_row_of_each_component_stays(spark):
     assert in_any_order(kept.select("doc_id", "text").collect()) == in_any_order(
         [(1, "a b c d"), (3, "e f g h"), (4, None), (None, "i j k l")]
     )
+    assert "Exchange" not in physical_plan(kept).partition("Join")[0]
     assert keeps_clashing_columns(kept)
 
 
