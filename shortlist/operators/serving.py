@@ -27,12 +27,14 @@ _SQL_QUOTED = r"""\b[rR]'[^']*'|'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`"""
 _SQL_STATEMENT = re.compile(
     rf"""{_SQL_GAP}*
     (?P<wish> EXPLAIN (?:\s+ (?:EXTENDED|FORMATTED|CODEGEN|COST))? \b
+            | SHOW \b
             | (?P<describe> DESC(?:RIBE)?) (?:\s+ (?:QUERY|TABLE|EXTENDED|FORMATTED))* \b)?
     (?P<body> {_SQL_GAP}* (?P<table> [\w`.]+ {_SQL_GAP}* (?![^;]))?
               (?:{_SQL_QUOTED}|{_SQL_GAP}|[^;])*+)
     (?:;|{_SQL_GAP})*""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
+_STORE_COLUMNS = re.compile(r"^\s*COLUMNS\s+(?:IN|FROM)\s+`?recommendations\b`?", re.IGNORECASE)
 
 
 class NotFoundError(LookupError):
@@ -161,14 +163,18 @@ def run_sql(store: DataFrame, query: str, args: dict[str, Any] | list | None = N
 
     ``args`` binds ``:name`` or ``?`` markers. The query may end in semicolons and comments, and
     stand after ``EXPLAIN`` or ``DESCRIBE``. It becomes the body of a ``WITH`` clause, so it leaves
-    no view behind, and a statement that would change something does not parse.
+    no view behind, and a statement that would change something does not parse. ``SHOW`` lists
+    the store's columns, or what the session's catalog holds.
     """
     wish, body = "", query
     if parts := _SQL_STATEMENT.fullmatch(query):
         wish = "DESCRIBE QUERY" if parts["describe"] else parts["wish"] or ""
         body = f"TABLE {parts['table']}" if parts["describe"] and parts["table"] else parts["body"]
     body = body.replace("{", "{{").replace("}", "}}")
-    statement = f"{wish} WITH recommendations AS (SELECT * FROM {{store}}) ({body}\n)"
+    if wish.upper() == "SHOW":
+        statement = "SHOW " + _STORE_COLUMNS.sub("COLUMNS IN {store}", body)
+    else:
+        statement = f"{wish} WITH recommendations AS (SELECT * FROM {{store}}) ({body}\n)"
     return store.sparkSession.sql(statement, args, store=store)
 
 
