@@ -1,6 +1,7 @@
 """Commands that only read. They print JSON lines, or write their rows to a new folder."""
 
 import inspect
+import json
 from argparse import Namespace
 from datetime import date
 
@@ -24,6 +25,7 @@ from shortlist.plans.catalog import named_queries, parse_parameters
 from shortlist.sources.csv_files import write_csv
 from shortlist.sources.database import SqlDatabase
 from shortlist.sources.inputs import Inputs
+from shortlist.sources.outputs import Output
 from shortlist.streaming.catalog import STREAM_JOBS
 
 commands = Commands()
@@ -141,3 +143,12 @@ def superseded(spark: SparkSession, args: Namespace) -> None:
     """List the folders that a Parquet table no longer uses, for a storage clean-up."""
     for unused in existing_parquet_store(spark, args.store).table.superseded_folders():
         print(unused)
+
+
+@commands.add(folder("--output", "folder of an export, a hand-off or a report"))
+def editions(spark: SparkSession, args: Namespace) -> None:
+    """Name the folder with an output's current files, and those that a clean-up may remove."""
+    output = Output(spark, args.output)
+    if output.size() is None:
+        raise UsageError(f"no job has written to {args.output}")
+    print(json.dumps({"current": output.current(), "superseded": output.superseded_folders()}))

@@ -34,6 +34,7 @@ from shortlist.session import side_by_side
 from shortlist.sources.csv_files import read_written_csv, write_csv
 from shortlist.sources.files import Folder
 from shortlist.sources.inputs import Inputs
+from shortlist.sources.outputs import Output
 from shortlist.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -171,7 +172,7 @@ class DailyRun:
         return {
             "run": self._identity,
             "built_on": [self._receipt_id(needed) for needed in TASKS[task]],
-            "bytes": self._folder.size_of(task),
+            "bytes": Output(self._inputs.spark, f"{self._folder.uri}/{task}").size(),
         }
 
     def _receipt_id(self, task: str) -> str | None:

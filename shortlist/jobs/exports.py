@@ -19,7 +19,7 @@ from shortlist.operators.serving import (
 from shortlist.operators.sketches import daily_reach_summaries
 from shortlist.session import shuffle_partitions
 from shortlist.sources.csv_files import ROWS_PER_FILE, read_written_csv, write_csv
-from shortlist.sources.scratch import write_and_reread
+from shortlist.sources.outputs import read_parquet, replace_parquet
 from shortlist.sources.tables import ParquetTable
 
 # Spark numbers part files with five digits; with more, name order would not be row order.
@@ -46,7 +46,7 @@ def export_log(
 def export_documents(store: DataFrame, path: str) -> DataFrame:
     """Write every list's JSON response to one folder per date. Returns them as written."""
     documents = response_documents(store).hint("rebalance", "date")
-    return write_and_reread(documents, path, partition_by="date")
+    return replace_parquet(documents, path, partition_by="date")
 
 
 def export_histories(
@@ -58,13 +58,13 @@ def export_histories(
     can skip the others by the files' statistics.
     """
     documents = history_documents(store, advertisers, today)
-    return write_and_reread(documents.sortWithinPartitions("advertiser_id"), path)
+    return replace_parquet(documents.sortWithinPartitions("advertiser_id"), path)
 
 
 def exported_history(spark: SparkSession, path: str, advertiser_id: str) -> str:
     """One advertiser's JSON from :func:`export_histories` alone, or ``NotFoundError``."""
     wanted = (F.col("advertiser_id") == advertiser_id) & (F.col("status") == FOUND)
-    answer = spark.read.parquet(path).where(wanted).first()
+    answer = read_parquet(spark, path).where(wanted).first()
     if answer is None:
         raise NotFoundError(NO_HISTORY)
     return answer.document

@@ -12,6 +12,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 from shortlist.functions.csv_fields import split_fields, unquote
 from shortlist.functions.dates import parse_iso_day
 from shortlist.operators.parsing import evaluated_once
+from shortlist.sources.outputs import Output
 
 # A file whose values may hold line ends cannot be split between tasks. Its size is bounded when
 # it is written instead.
@@ -45,16 +46,20 @@ def write_csv(
     """Write ``rows`` as a folder of CSV files, each with a header.
 
     A task starts a new file after ``rows_per_file`` rows, or never if that is 0.
-    Earlier output is replaced. Without ``replace``, it is an error if the folder exists.
+    The files are a new edition of the :class:`Output` at ``path``, which the readers here follow.
+    Without ``replace`` they lie in ``path`` itself, and it is an error if that exists.
     """
     writer = rows.write.options(**_WRITE_OPTIONS, maxRecordsPerFile=rows_per_file)
-    writer.mode("overwrite" if replace else "errorifexists").csv(path)
+    if replace:
+        Output(rows.sparkSession, path).replace(writer.csv)
+    else:
+        writer.csv(path)
 
 
 def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read what :func:`write_csv` wrote. Another header or a damaged value is an error."""
     reader = spark.read.options(**_READ_OPTIONS, lineSep="\n", mode="FAILFAST")
-    return reader.schema(schema).csv(path)
+    return reader.schema(schema).csv(Output(spark, path).current())
 
 
 def read_csv(
@@ -70,7 +75,8 @@ def read_csv(
     Large files are split between tasks. If quoted values hold line ends, pass ``multiline``: each
     file is then read by one task.
     """
-    names, records = (_spanning_records if multiline else _line_records)(spark, path)
+    files = Output(spark, path).current()
+    names, records = (_spanning_records if multiline else _line_records)(spark, files)
     missing = [name for name in schema.names if name not in names]
     if missing:
         raise ValueError(f"{path} lacks the columns {missing}; its header has {names}")
@@ -80,7 +86,7 @@ def read_csv(
 
 def has_open_quotes(spark: SparkSession, path: str) -> bool:
     """Whether a line ends inside quotes, so that the files are broken or need ``multiline``."""
-    return not spark.read.text(path).where(_quotes() % 2 == 1).isEmpty()
+    return not spark.read.text(Output(spark, path).current()).where(_quotes() % 2 == 1).isEmpty()
 
 
 def _line_records(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:

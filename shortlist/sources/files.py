@@ -28,6 +28,10 @@ class Folder:
         in_full = other.getFileSystem(self._fs.getConf()).makeQualified(other)
         return self._fs.makeQualified(self._path).equals(in_full)
 
+    def is_file(self) -> bool:
+        """Whether a file stands where the folder would be."""
+        return self._fs.isFile(self._path)
+
     def has(self, name: str) -> bool:
         """Whether a file or folder of that relative name exists."""
         return self._fs.exists(self._child(name))

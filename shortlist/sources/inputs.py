@@ -10,6 +10,7 @@ from shortlist.operators.parsing import on_all_cores
 from shortlist.schemas import TABLES
 from shortlist.sources.csv_files import read_csv
 from shortlist.sources.files import Folder
+from shortlist.sources.outputs import Output
 from shortlist.sources.store import RecommendationStore
 
 _BINARY_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
@@ -57,7 +58,8 @@ class Inputs:
         root = Folder(self.spark, self.folder)
         entries = (f"{name}.{kind}" for name in names for kind in ("parquet", "csv"))
         paths = [f"{root.uri}/{entry}" for entry in entries if root.has(entry)]
-        files = self.spark.read.format("binaryFile").load(paths, recursiveFileLookup=True)
+        current = [Output(self.spark, path).current() for path in paths]
+        files = self.spark.read.format("binaryFile").load(current, recursiveFileLookup=True)
         return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
 
     def stream(self, name: str, max_files: int | None = None) -> DataFrame:

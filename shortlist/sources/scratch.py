@@ -36,9 +36,8 @@ def scratch_space(spark: SparkSession, label: str) -> AbstractContextManager[str
 
 
 def write_and_reread(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Write ``rows`` as Parquet, replacing earlier output, and return them as read from there."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.parquet(path, partitionBy=partition_by)
+    """Write ``rows`` as Parquet to the new folder ``path``, and return them as read from there."""
+    rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 

@@ -105,7 +105,9 @@ def test_history_is_backfilled_and_exported(run, spark, inputs, stored, tmp_path
 
     run("export-documents", "--store", tmp_path / "store", "--out", tmp_path / "out")
     run("export-log", "ads_views", "--inputs", inputs, "--out", tmp_path / "out")
-    assert spark.read.parquet(str(tmp_path / "out" / "documents")).count() == 3
+    (line,) = run("editions", "--output", tmp_path / "out" / "documents")
+    current, superseded = json.loads(line).values()
+    assert spark.read.parquet(current).count() == 3 and superseded == []
     exported = Inputs(spark, str(tmp_path / "out"), "csv")
     assert rows_of(exported.ads) == rows_of(Inputs(spark, inputs).ads)
 
@@ -213,6 +215,7 @@ def test_parameters_are_parsed_like_their_defaults():
         "lookup --store mistyped A top_ctr",
         "query top_ctr --inputs mistyped",
         "superseded --store mistyped",
+        "editions --output mistyped",
         "export-documents --store mistyped --out out",
         "stream-result publish --inputs in --state mistyped",
     ],

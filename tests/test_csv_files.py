@@ -1,6 +1,7 @@
 """CSV output comes back unchanged, and CSV input binds by name."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 from hypothesis import given
@@ -11,12 +12,17 @@ from shortlist.jobs.exports import export_log
 from shortlist.schemas import PRODUCT_VIEWS
 from shortlist.sources.csv_files import read_csv, read_written_csv, write_csv
 from shortlist.sources.inputs import Inputs
+from shortlist.sources.outputs import Output
 from tests.building import bag, dec, frame, rows_of, settings
 
 texts = st.none() | st.text(' \t\r\n",\\#\x00\ufeffa0\U0001d4c5') | st.sampled_from(["NA", "null"])
 days = st.none() | st.dates()
 
 
+def exported_files(spark, folder):
+    return sorted(Path(Output(spark, str(folder)).current()).glob("*.csv"))
+
+
 @given(st.lists(st.tuples(texts, texts, days), min_size=40))
 def test_values_come_back_unchanged(spark, tmp_path_factory, rows):
     path = str(tmp_path_factory.mktemp("csv"))
@@ -106,7 +112,7 @@ def test_exported_files_are_in_date_order_and_split_a_busy_day(spark, tmp_path):
         exported = export_log(frame(spark, "product_views", rows), str(tmp_path))
     assert rows_of(exported) == bag(*rows)
 
-    files = [path.read_text().splitlines() for path in sorted(tmp_path.glob("*.csv"))]
+    files = [path.read_text().splitlines() for path in exported_files(spark, tmp_path)]
     assert {lines[0] for lines in files} == {"advertiser_id,product_id,date"}
     written = [line.split(",")[2] or "undated" for lines in files for line in lines[1:]]
     assert written == sorted(written)
@@ -116,6 +122,6 @@ def test_exported_files_are_in_date_order_and_split_a_busy_day(spark, tmp_path):
 def test_more_than_a_thousand_exported_files_are_still_in_date_order(spark, tmp_path):
     rows = [("A", "p", date.fromordinal(730_000 - number)) for number in range(1100)]
     export_log(frame(spark, "product_views", rows), str(tmp_path), rows_per_file=1)
-    files = [path.read_text().splitlines()[1:] for path in sorted(tmp_path.glob("*.csv"))]
+    files = [path.read_text().splitlines()[1:] for path in exported_files(spark, tmp_path)]
     assert len(files) > 1000
     assert [line for lines in files for line in lines] == [f"A,p,{row[2]}" for row in rows[::-1]]

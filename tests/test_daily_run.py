@@ -145,7 +145,7 @@ def test_a_run_id_holds_a_run_together_while_its_logs_change(spark, inputs, stor
 
 def test_a_damaged_handoff_is_redone_with_all_that_built_on_it(new_run, store, tmp_path):
     new_run().run()
-    part = next((tmp_path / "handoffs" / ACTIVE_ADS).glob("*.csv"))
+    part = next((tmp_path / "handoffs" / ACTIVE_ADS).rglob("*.csv"))
     part.write_text(part.read_text()[:50])
     assert new_run().resume() == [ACTIVE_ADS, TOP_CTR, PUBLISH]
     assert rows_of(store.read()) == lists_for(SERVING_DAY)

@@ -17,6 +17,7 @@ from shortlist.operators.deliveries import (
 from shortlist.schemas import LOGS
 from shortlist.sources.database import SqlDatabase
 from shortlist.sources.inputs import Inputs, read_landing_folder
+from shortlist.sources.outputs import read_parquet
 from shortlist.sources.store import RecommendationStore, RejectedRowsError
 from tests.building import bag, dec, frame, rows_of
 
@@ -48,7 +49,7 @@ def test_last_line_wins_and_an_overlong_id_fails_its_batch(spark, tmp_path, targ
         assert rows_of(store.read(), "product_id", "metric") == bag(
             ("by-line", 0.01562), ("by-file", 2.0), ("by-batch", 2.0)
         )
-        rejected = spark.read.parquet(str(tmp_path / "rejected"))
+        rejected = read_parquet(spark, str(tmp_path / "rejected"))
         assert rows_of(rejected, "line_id", "reason") == bag((5, "bad_metric"), (2, "too_long"))
 
 
@@ -145,4 +146,4 @@ def test_plain_result_files_are_published_together_or_not_at_all(spark, tmp_path
             ("0071", "files", 3.0, dec(1), "m"),
             ("NA", "two\nlines", 4.0, dec(2), "m"),
         )
-    assert spark.read.parquet(str(tmp_path / "report" / "rejected")).count() == 4
+    assert read_parquet(spark, str(tmp_path / "report" / "rejected")).count() == 4
