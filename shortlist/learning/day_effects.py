@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shortlist.functions.dates import DateSpan
 from shortlist.learning.results import Fitted
-from shortlist.operators.activity import AD_MEASURES, active_groups, events
+from shortlist.operators.activity import AD_MEASURES, active_groups, events, gathered_by_product
 from shortlist.operators.merges import sum_by
 from shortlist.schemas import PRODUCT_KEY
 from shortlist.sources.scratch import materialize
@@ -102,7 +102,7 @@ def fit_day_effects(
     Expected clicks sum to the actual ones for every product and every day, and the factor
     averages 1 over all rows.
     """
-    in_span = events(ads).where(span.contains())
+    in_span = gathered_by_product(events(ads).where(span.contains()))
     is_day = [F.col("date") == day for day in span.days()]
     clicked = F.col("click_count") > 0
     per_product = in_span.groupBy(PRODUCT_KEY).agg(

@@ -18,10 +18,14 @@ from shortlist.functions.text import is_click, present
 from shortlist.operators.joins import skew_safe_join
 from shortlist.operators.merges import sum_by
 from shortlist.schemas import PRODUCT_KEY
+from shortlist.session import shuffle_partitions
 
 AD_MEASURES = ["ad_rows", "click_count"]
 MEASURES = [*AD_MEASURES, "view_count"]
 
+# Shares are hashed to tasks, so it takes many of them to fill the tasks evenly.
+_SHARES_PER_TASK = 16
+
 
 def listed_ids(advertisers: DataFrame) -> DataFrame:
     """The ids in the list of active advertisers. Null and empty entries name nobody."""
@@ -74,6 +78,19 @@ def _measured(log: DataFrame, **measures: object) -> DataFrame:
     return log.where(present(*PRODUCT_KEY)).select(*PRODUCT_KEY, "date", *columns)
 
 
+def gathered_by_product(rows: DataFrame) -> DataFrame:
+    """The same rows with each product's side by side, for an aggregation with many counters.
+
+    A log lies in order of arrival, so every task of its scan meets much of the catalog and would
+    hold counters for all of that. Here a task gets only its share of the products. Spark merges
+    small shares and splits large ones, a hot product's too; it could not split them if they were
+    dealt by the very columns of the grouping.
+    """
+    shares = _SHARES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    share = F.pmod(F.xxhash64(*PRODUCT_KEY), F.lit(shares))
+    return rows.withColumn("_share", share).hint("rebalance", "_share").drop("_share")
+
+
 def active_groups(groups: DataFrame, advertisers: DataFrame) -> DataFrame:
     """The rows of active advertisers among ``groups`` that were aggregated from a log.
 
