@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shortlist.functions.dates import DateSpan
 from shortlist.functions.rates import smoothed_click_rate
 from shortlist.learning.logged_days import LoggedDays
-from shortlist.operators.activity import active_groups
+from shortlist.operators.activity import active_groups, gathered_by_product
 from shortlist.operators.joins import skew_safe_join
 from shortlist.schemas import PRODUCT_KEY
 from shortlist.sources.scratch import materialize
@@ -73,7 +73,8 @@ def product_history(
     # A cut-off that the log does not reach moves up to where one logged day lies before it.
     reach = len(logged.days) - 1
     shifts = [0, *sorted({max(1, min(int(back * len(test)), reach)) for back in CUT_OFFS})]
-    events = events.where(F.col("date") <= test.last).withColumn("age", logged.age())
+    events = gathered_by_product(events.where(F.col("date") <= test.last))
+    events = events.withColumn("age", logged.age())
     per_period = F.array(*(_product_sums(test, shift, measures, trended) for shift in shifts))
     sums = events.groupBy(PRODUCT_KEY).agg(per_period.alias("periods"))
     products = materialize(

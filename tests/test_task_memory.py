@@ -68,3 +68,8 @@ def large_catalog(spark, tmp_path_factory):
 def test_no_task_holds_daily_counters_for_the_whole_catalog(measure, large_catalog):
     rows, megabytes = measure(estimates.day_adjusted_ctr, large_catalog)
     assert rows == LOG_ROWS and megabytes < 160
+
+
+def test_no_task_holds_the_history_of_the_whole_catalog(measure, large_catalog):
+    rows, megabytes = measure(estimates.learned_recommendations, large_catalog)
+    assert rows == 20 * ADVERTISERS and megabytes < 160
