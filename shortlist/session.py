@@ -3,8 +3,9 @@
 The library works in any session; the one built here is for the command line and for tests.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -35,6 +36,19 @@ def build_session(app_name: str = "shortlist", local_cores: int | None = None) -
     return builder.getOrCreate()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply the settings that the session leaves unset. A query copies them when it starts."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def is_single_process(spark: SparkSession) -> bool:
     """Whether all tasks run in the application's own process, as in tests and demos."""
     return spark.sparkContext.master.partition("[")[0] == "local"

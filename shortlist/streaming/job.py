@@ -4,14 +4,12 @@ No job sets a watermark, because no row may be dropped for being late.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import Any, ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shortlist.session import core_count, is_single_process
+from shortlist.session import core_count, default_settings, is_single_process
 from shortlist.sources.files import Folder
 from shortlist.sources.inputs import Inputs
 
@@ -70,7 +68,7 @@ class StreamJob(ABC):
         if is_single_process(self.spark):
             # Every partition has a state store, and Spark does not merge small ones.
             settings["spark.sql.shuffle.partitions"] = str(core_count(self.spark))
-        with _defaults(self.spark, settings):
+        with default_settings(self.spark, settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def has_started(self) -> bool:
@@ -80,16 +78,3 @@ class StreamJob(ABC):
     def catch_up(self, *streams: DataFrame) -> None:
         """Process everything that has arrived, then stop."""
         self.start(*streams, availableNow=True).awaitTermination()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves unset. A query copies them when it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -5,11 +5,15 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shortlist.session import side_by_side
+from shortlist.session import default_settings, side_by_side
 from shortlist.sources.files import Folder
 from shortlist.sources.scratch import scratch_folder
 from shortlist.streaming.job import StreamJob
 
+# By default a task sorts all its rows before it writes them to folders. These come in the order of
+# their increments already, so a task only needs a file open for each of the few that it meets.
+_WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
 
 class _Feed:
     """A scratch copy of a table with one folder per increment, which lands by being renamed."""
@@ -37,7 +41,8 @@ def replay(job: StreamJob, *tables: DataFrame, increments: int = 3) -> DataFrame
     Rows arrive in the order in which the tables hold them, so a log's late rows are late again.
     The job is stopped and restarted from its checkpoint between increments.
     """
-    feeds = side_by_side(job.spark, *(partial(_Feed, table, increments) for table in tables))
+    with default_settings(job.spark, _WRITE_UNSORTED):
+        feeds = side_by_side(job.spark, *(partial(_Feed, table, increments) for table in tables))
     for number in range(increments):
         for feed in feeds:
             feed.land(number)

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from shortlist.plans import estimates
+from shortlist.plans import estimates, streams
 from tests.building import dec, frame, settings
 
 ADVERTISERS = 10
@@ -73,3 +73,20 @@ def test_no_task_holds_daily_counters_for_the_whole_catalog(measure, large_catal
 def test_no_task_holds_the_history_of_the_whole_catalog(measure, large_catalog):
     rows, megabytes = measure(estimates.learned_recommendations, large_catalog)
     assert rows == 20 * ADVERTISERS and megabytes < 160
+
+
+@pytest.fixture(scope="module")
+def bulky_logs(spark, tmp_path_factory):
+    """One product per advertiser, whose long id makes each log 300 MB once decoded."""
+    return write_logs(spark, tmp_path_factory.mktemp("bulky"), F.lit("p" * 1000))
+
+
+@pytest.mark.parametrize(
+    "query, expected_rows",
+    [
+        (streams.stream_active_ads_views, LOG_ROWS),
+    ],
+)
+def test_no_task_holds_the_log_that_is_replayed(measure, bulky_logs, query, expected_rows):
+    rows, megabytes = measure(query, bulky_logs)
+    assert rows == expected_rows and megabytes < 250
