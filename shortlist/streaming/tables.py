@@ -5,11 +5,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shortlist.session import core_count, estimated_bytes
 from shortlist.sources.tables import ParquetTable
 
 _LAST_INCREMENT = "last_increment"
 # A partition of counts is condensed once it consists of more increments than this.
 MAX_PENDING_INCREMENTS = 16
+# The stored counts that one task combines. In memory they take dozens of times as much.
+_STORED_BYTES_PER_TASK = 2 * 2**20
 
 
 class AppendedRows:
@@ -61,5 +64,12 @@ class RunningCounts(AppendedRows):
         return self._condense(self.table.read())
 
     def _condense(self, rows: DataFrame) -> DataFrame:
+        """Deal the rows out by key, to as many tasks as their size needs, and combine them there.
+
+        A key has one row per increment at most. So none is hot, and combining within the scan
+        would hold nearly every row that it reads.
+        """
+        tasks = max(core_count(rows.sparkSession), estimated_bytes(rows) // _STORED_BYTES_PER_TASK)
         counts = [name for name in rows.columns if name not in self._key]
-        return rows.groupBy(self._key).agg(*(self._combine(name).alias(name) for name in counts))
+        groups = rows.repartition(tasks, *self._key).groupBy(self._key)
+        return groups.agg(*(self._combine(name).alias(name) for name in counts))

@@ -7,6 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from shortlist.plans import estimates, streams
+from shortlist.schemas import LONG, TEXT, schema_of
+from shortlist.sources.tables import ParquetTable
+from shortlist.streaming.tables import RunningCounts
 from tests.building import dec, frame, settings
 
 ADVERTISERS = 10
@@ -85,8 +88,20 @@ def bulky_logs(spark, tmp_path_factory):
     "query, expected_rows",
     [
         (streams.stream_active_ads_views, LOG_ROWS),
+        (streams.stream_daily_funnel, 9 * ADVERTISERS),
     ],
 )
 def test_no_task_holds_the_log_that_is_replayed(measure, bulky_logs, query, expected_rows):
     rows, megabytes = measure(query, bulky_logs)
     assert rows == expected_rows and megabytes < 250
+
+
+def test_no_task_holds_all_stored_counts(measure, tmp_path):
+    def combined(spark, folder):
+        counts = RunningCounts(ParquetTable(spark, folder, schema_of(key=TEXT, rows=LONG)), ["key"])
+        key = F.lpad(F.col("id").cast("string"), 1000, "p").alias("key")
+        counts.add(spark.range(LOG_ROWS, numPartitions=1).select(key, F.lit(1).alias("rows")), 0)
+        return counts.read()
+
+    rows, megabytes = measure(combined, str(tmp_path / "counts"))
+    assert rows == LOG_ROWS and megabytes < 250
