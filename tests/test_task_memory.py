@@ -90,6 +90,7 @@ def bulky_logs(spark, tmp_path_factory):
         (streams.stream_active_ads_views, LOG_ROWS),
         (streams.stream_daily_funnel, 9 * ADVERTISERS),
         (streams.stream_sliding_week_ctr, 15 * ADVERTISERS),
+        (streams.stream_top_ctr, ADVERTISERS),
     ],
 )
 def test_no_task_holds_the_log_that_is_replayed(measure, bulky_logs, query, expected_rows):
