@@ -46,6 +46,11 @@ def shuffled(rows: DataFrame) -> DataFrame:
     return rows.hint(_shuffle_strategy(rows))
 
 
+def smaller_side(rows: DataFrame) -> DataFrame:
+    """Mark the smaller side of a join. It is broadcast while it fits; the other side never is."""
+    return F.broadcast(rows) if fits_broadcast(rows) else shuffled(rows)
+
+
 def skew_safe_join(
     many: DataFrame,
     few: DataFrame,

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shortlist.operators.activity import AD_MEASURES, MEASURES, events, only_active
 from shortlist.operators.calls import LOOKUP_ENDPOINT, hourly_misses, logged_calls
+from shortlist.operators.joins import smaller_side
 from shortlist.operators.merges import sum_by
 from shortlist.operators.serving import stored_lists
 from shortlist.operators.traffic import WEEK, daily_funnel, sliding_click_rates
@@ -29,7 +30,8 @@ class SlidingClickRates(StreamJob):
     """Tracks each advertiser's click rate over periods that start on every calendar day.
 
     The state is per day and periods are summed from the days, so an event updates one counter
-    and not one for each period that it falls into.
+    and not one for each period that it falls into. An advertiser's days are read into one task,
+    so that no other task holds counters for its periods.
     """
 
     streamed_tables = ("ads_views",)
@@ -43,7 +45,7 @@ class SlidingClickRates(StreamJob):
         self._advertisers = advertisers
         self._days = days
         table = ParquetTable(spark, f"{folder}/days", _ADVERTISER_DAYS)
-        self._daily = RunningCounts(table, _ADVERTISER_DAY, combine=F.max)
+        self._daily = RunningCounts(table, _ADVERTISER_DAY, F.max, deal_by=["advertiser_id"])
 
     def transform(self, ads: DataFrame) -> DataFrame:
         return sum_by(events(ads).dropna(subset="date"), _ADVERTISER_DAY, AD_MEASURES)
@@ -52,7 +54,9 @@ class SlidingClickRates(StreamJob):
         self._daily.add(increment, number)
 
     def result(self) -> DataFrame:
-        return sliding_click_rates(only_active(self._daily.read(), self._advertisers), self._days)
+        advertisers = smaller_side(self._advertisers)
+        daily = self._daily.read(narrow=lambda stored: only_active(stored, advertisers))
+        return sliding_click_rates(daily, self._days)
 
 
 class DailyFunnel(StreamJob):

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shortlist.session import core_count, estimated_bytes
-from shortlist.sources.tables import ParquetTable
+from shortlist.sources.tables import Change, ParquetTable, Partitions
 
 _LAST_INCREMENT = "last_increment"
 # A partition of counts is condensed once it consists of more increments than this.
@@ -39,6 +39,9 @@ class RunningCounts(AppendedRows):
 
     A few late rows therefore never cause a large partition to be rewritten. ``combine`` is the
     sum for counts of the increment alone, and the maximum for totals that only grow.
+
+    Keys that agree in ``deal_by``, by default the whole key, are combined in the same task. A later
+    step per ``deal_by`` then needs no shuffle. Each of its values must have few keys.
     """
 
     def __init__(
@@ -47,11 +50,13 @@ class RunningCounts(AppendedRows):
         key: Sequence[str],
         combine: Callable[[str], Column] = F.sum,
         max_pending: int = MAX_PENDING_INCREMENTS,
+        deal_by: Sequence[str] = (),
     ) -> None:
         super().__init__(table)
         self._key = list(key)
         self._combine = combine
         self._max_pending = max_pending
+        self._deal_by = list(deal_by or key)
 
     def add(self, rows: DataFrame, number: int) -> DataFrame:
         added = super().add(rows, number)
@@ -59,11 +64,11 @@ class RunningCounts(AppendedRows):
         self.table.purge()
         return added
 
-    def read(self) -> DataFrame:
-        """One row per key."""
-        return self._condense(self.table.read())
+    def read(self, partitions: Partitions = None, narrow: Change | None = None) -> DataFrame:
+        """One row per key of the partitions. ``narrow`` leaves keys out before they are dealt."""
+        return self._condense(self.table.read(partitions), narrow)
 
-    def _condense(self, rows: DataFrame) -> DataFrame:
+    def _condense(self, rows: DataFrame, narrow: Change | None = None) -> DataFrame:
         """Deal the rows out by key, to as many tasks as their size needs, and combine them there.
 
         A key has one row per increment at most. So none is hot, and combining within the scan
@@ -71,5 +76,6 @@ class RunningCounts(AppendedRows):
         """
         tasks = max(core_count(rows.sparkSession), estimated_bytes(rows) // _STORED_BYTES_PER_TASK)
         counts = [name for name in rows.columns if name not in self._key]
-        groups = rows.repartition(tasks, *self._key).groupBy(self._key)
+        wanted = narrow(rows) if narrow else rows
+        groups = wanted.repartition(tasks, *self._deal_by).groupBy(self._key)
         return groups.agg(*(self._combine(name).alias(name) for name in counts))

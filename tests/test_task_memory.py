@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shortlist.plans import estimates, streams
 from shortlist.schemas import LONG, TEXT, schema_of
 from shortlist.sources.tables import ParquetTable
+from shortlist.streaming.monitors import SlidingClickRates
 from shortlist.streaming.tables import RunningCounts
 from tests.building import dec, frame, settings
 
@@ -107,3 +108,24 @@ def test_no_task_holds_all_stored_counts(measure, tmp_path):
 
     rows, megabytes = measure(combined, str(tmp_path / "counts"))
     assert rows == LOG_ROWS and megabytes < 250
+
+
+def long_id(number):
+    """A made-up id of 1,000 characters."""
+    return F.lpad(number.cast("string"), 1000, "p")
+
+
+def test_no_task_holds_the_periods_of_most_advertisers(spark, measure, tmp_path):
+    advertisers, days = 500, 400
+    daily = spark.range(advertisers * days).select(
+        long_id(F.col("id") % advertisers).alias("advertiser_id"),
+        F.date_add(F.lit(dec(1)), (F.col("id") / advertisers).cast("int")).alias("date"),
+        F.lit(2).alias("ad_rows"),
+        F.lit(1).alias("click_count"),
+    )
+    listed = spark.range(advertisers).select(long_id(F.col("id")).alias("advertiser_id"))
+    job = SlidingClickRates(spark, str(tmp_path / "job"), listed)
+    job.apply(daily, 0)
+
+    rows, megabytes = measure(lambda spark, folder: job.result(), job.folder)
+    assert rows == advertisers * (days + 6) and megabytes < 170
