@@ -71,9 +71,9 @@ class LiveTopCtr(StreamJob):
         self._lists.purge()
 
     def _rank_again(self, changed: DataFrame, buckets: list[int], listed: DataFrame) -> DataFrame:
-        stored = self._totals.table.read(buckets)
-        counts = skew_safe_join(stored, changed, ["advertiser_id"], "left_semi")
-        totals = sum_by(counts, _BUCKETED_PRODUCT, AD_MEASURES)
+        totals = self._totals.read(
+            buckets, lambda stored: skew_safe_join(stored, changed, ["advertiser_id"], "left_semi")
+        )
         fresh = only_active(rank_by_ctr(totals, self._k).select(listed.columns), self._advertisers)
         return listed.join(changed, "advertiser_id", "left_anti").unionByName(fresh)
 

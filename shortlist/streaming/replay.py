@@ -13,6 +13,9 @@ from shortlist.streaming.job import StreamJob
 # By default a task sorts all its rows before it writes them to folders. These come in the order of
 # their increments already, so a task only needs a file open for each of the few that it meets.
 _WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+# Tasks cannot share a row group. At the default size a few of them would read, and hold counters
+# for, a whole increment. This is the size of Spark's smallest split.
+_SMALL_ROW_GROUPS = {"parquet.block.size": 4 * 2**20}
 
 
 class _Feed:
@@ -26,7 +29,8 @@ class _Feed:
         ends = numbered.agg(F.percentile_approx("position", shares, 100)).first()[0] or []
         increment = sum(((F.col("position") > end).cast("int") for end in ends[:-1]), F.lit(0))
         dealt = numbered.select(*table.columns, increment.alias("increment"))
-        dealt.write.parquet(f"{self._folder.uri}/waiting", partitionBy="increment")
+        writer = dealt.write.options(**_SMALL_ROW_GROUPS)
+        writer.parquet(f"{self._folder.uri}/waiting", partitionBy="increment")
         self.stream = spark.readStream.schema(table.schema).parquet(f"{self._folder.uri}/landed/*")
 
     def land(self, number: int) -> None:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shortlist.plans import estimates, streams
 from shortlist.schemas import LONG, TEXT, schema_of
 from shortlist.sources.tables import ParquetTable
+from shortlist.streaming.lists import LiveTopCtr
 from shortlist.streaming.monitors import SlidingClickRates
 from shortlist.streaming.tables import RunningCounts
 from tests.building import dec, frame, settings
@@ -129,3 +130,32 @@ def test_no_task_holds_the_periods_of_most_advertisers(spark, measure, tmp_path)
 
     rows, megabytes = measure(lambda spark, folder: job.result(), job.folder)
     assert rows == advertisers * (days + 6) and megabytes < 170
+
+
+def test_no_task_holds_all_products_of_an_increment(spark, measure, tmp_path):
+    # Made-up ids of 3,000 characters, which make each of the three increments 300 MB once decoded.
+    product = F.lpad(F.sha2(F.col("id").cast("string"), 512), 3000, "p")
+    rows, megabytes = measure(streams.stream_top_ctr, write_logs(spark, tmp_path / "logs", product))
+    assert rows == 20 * ADVERTISERS and megabytes < 250
+
+
+def impressions(spark, first: int, count: int):
+    """Made-up ad rows in a single split, each of another product."""
+    return spark.range(first, first + count, numPartitions=1).select(
+        F.lit("A").alias("advertiser_id"),
+        long_id(F.col("id")).alias("product_id"),
+        F.lit("impression").alias("type"),
+        F.lit(dec(1)).alias("date"),
+    )
+
+
+def test_no_task_holds_all_totals_of_an_advertiser(spark, measure, tmp_path):
+    job = LiveTopCtr(spark, str(tmp_path / "job"), frame(spark, "advertiser_ids", [("A",)]))
+    job.apply(job.transform(impressions(spark, 0, LOG_ROWS)), 0)
+
+    def ranked_again(spark, folder):
+        job.apply(job.transform(impressions(spark, LOG_ROWS, 1)), 1)
+        return job.result()
+
+    rows, megabytes = measure(ranked_again, job.folder)
+    assert rows == 20 and megabytes < 250
