Drop the running-sum shuffle of backfill_point_in_time

Symptom: backfill_point_in_time shuffled 669 MB for 0.06 GB of logs.
Evidence: Daily counts moved once to meet the advertisers (125 MB) and again by product (117 MB). That scattered every list over all tasks, so the ranking moved 10.3 million rows to keep 5.2 million.
Fix: skew_safe_join can slice hot advertisers by product and hand its partitioning on. The running sums and the first cut of the lists now run there, on only the measures that each log has. With a list small enough to broadcast, the counts are now stored too, to find the hot advertisers.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1014 -> 1016 s, shuffle 6.53 -> 3.64 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 2.91 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 671 -> 470 MB; at 6 GB of input CPU 5227 -> 4836 s, shuffle 52.81 -> 25.85 GB, spill 0.11 -> 0.00 GB, read 20.69 -> 21.36 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 973 -> 537 MB; with hot keys, at 1 GB of input CPU 1004 -> 1010 s, shuffle 5.93 -> 3.32 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 2.63 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 705 -> 470 MB.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shortlist.functions.dates import SERVING_DELAY_DAYS, DateSpan, DayLike, as_day
 from shortlist.functions.text import too_long
-from shortlist.operators.activity import events, product_counts
+from shortlist.operators.activity import AD_MEASURES, VIEW_MEASURES, events, product_counts
 from shortlist.operators.joins import shuffled
 from shortlist.operators.listings import listed_days
 from shortlist.operators.models import lists_from_logs, model_lists
@@ -95,9 +95,10 @@ def backfill_history(
     They replace those days in the table at ``path``. The table is for analysis and not served,
     so its ids may have any length.
     """
+    logs = events(ads=inputs.ads), events(views=inputs.views)
     counts = [
-        counts_before_each_day(log, inputs.advertisers, serving, trailing_days)
-        for log in (events(ads=inputs.ads), events(views=inputs.views))
+        counts_before_each_day(log, inputs.advertisers, serving, trailing_days, measures)
+        for log, measures in zip(logs, (AD_MEASURES, VIEW_MEASURES))
     ]
     table = ParquetTable(inputs.spark, path, RECOMMENDATIONS, "date", LOOKUP_ORDER)
     table.replace(model_lists(*counts, k, by=["date"]), serving.days())

@@ -21,7 +21,8 @@ from shortlist.schemas import PRODUCT_KEY
 from shortlist.session import shuffle_partitions
 
 AD_MEASURES = ["ad_rows", "click_count"]
-MEASURES = [*AD_MEASURES, "view_count"]
+VIEW_MEASURES = ["view_count"]
+MEASURES = [*AD_MEASURES, *VIEW_MEASURES]
 
 # Shares are hashed to tasks, so it takes many of them to fill the tasks evenly.
 _SHARES_PER_TASK = 16
@@ -91,13 +92,17 @@ def gathered_by_product(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_share", share).hint("rebalance", "_share").drop("_share")
 
 
-def active_groups(groups: DataFrame, advertisers: DataFrame) -> DataFrame:
+def active_groups(
+    groups: DataFrame, advertisers: DataFrame, slice_by: Sequence[str] = ()
+) -> DataFrame:
     """The rows of active advertisers among ``groups`` that were aggregated from a log.
 
     Aggregating before the advertiser list is met means that no raw row is shuffled and that the
-    list is probed once per group.
+    list is probed once per group. ``slice_by`` is that of :func:`skew_safe_join`.
     """
-    return skew_safe_join(groups, active_ids(advertisers), ["advertiser_id"], costly=True)
+    return skew_safe_join(
+        groups, active_ids(advertisers), ["advertiser_id"], costly=True, slice_by=slice_by
+    )
 
 
 def count_active(
@@ -105,9 +110,10 @@ def count_active(
     advertisers: DataFrame,
     by: Sequence[str] = ("product_id",),
     measures: Sequence[str] = tuple(MEASURES),
+    slice_by: Sequence[str] = (),
 ) -> DataFrame:
     """Sum the measures of :func:`events` per active advertiser and the columns ``by``."""
-    return active_groups(sum_by(rows, ["advertiser_id", *by], measures), advertisers)
+    return active_groups(sum_by(rows, ["advertiser_id", *by], measures), advertisers, slice_by)
 
 
 def event_counts(

@@ -1,5 +1,7 @@
 """Joins that check what they broadcast, and stay balanced when one key has many of the rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,9 @@ _FIELD_BYTES = 8
 # fewer than eight hot keys per task, whatever the size of the data.
 _SLICES_PER_TASK = 8
 MIN_SLICE_ROWS = 1000
+KEY_SLICE = "_key_slice"
+# Whole slices fill tasks less evenly than single rows do, so steps that hold them get more tasks.
+_TASKS_PER_PARTITION = 2
 
 _ROW_PRESERVING_JOINS = ("inner", "left", "left_semi", "left_anti")
 
@@ -59,6 +64,7 @@ def skew_safe_join(
     *,
     costly: bool = False,
     min_slice_rows: int = MIN_SLICE_ROWS,
+    slice_by: Sequence[str] = (),
 ) -> DataFrame:
     """``many.join(few, keys, how)``, where a key may have any number of rows in ``many``.
 
@@ -68,11 +74,18 @@ def skew_safe_join(
 
     Finding the hot keys takes a pass over ``many``; if it is ``costly`` to compute, it is
     materialized first. If a key may have many rows in ``few`` too, use :func:`fan_out_join`.
+
+    With ``slice_by``, a key's rows that agree in those columns share a slice. Broadcast or not,
+    the result is then partitioned by ``keys`` and the added column ``KEY_SLICE``, so later steps
+    that group by both need no shuffle of their own.
     """
     if how not in _ROW_PRESERVING_JOINS:
         raise ValueError(f"a {how} join would return the repeated rows")
-    if fits_broadcast(few):
-        return many.join(F.broadcast(few), keys, how)
+    is_broadcast = fits_broadcast(few)
+    if is_broadcast:
+        many = many.join(F.broadcast(few), keys, how)
+        if not slice_by:
+            return many
 
     if costly:
         many = materialize(many, "join-input")
@@ -80,14 +93,21 @@ def skew_safe_join(
     is_hot = F.xxhash64(*keys) == F.col("_key_hash")
     slices = F.coalesce("_slices", F.lit(1))
     # The partition id parts identical rows. Unlike a random number it is the same on a retry.
-    row_hash = F.xxhash64(F.spark_partition_id(), *many.columns)
+    row_hash = F.xxhash64(*(slice_by or [F.spark_partition_id(), *many.columns]))
     sliced = many.join(hot, is_hot, "left").select(
-        *many.columns, F.pmod(row_hash, slices).alias("_slice")
+        *many.columns, F.pmod(row_hash, slices).alias(KEY_SLICE)
     )
+    if slice_by:
+        tasks = _TASKS_PER_PARTITION * shuffle_partitions(many.sparkSession)
+        sliced = sliced.repartition(tasks, *keys, KEY_SLICE)
+    if is_broadcast:
+        return sliced
+
     repeated = few.join(hot, is_hot, "left").select(
-        *few.columns, F.explode(F.sequence(F.lit(0), slices - 1)).alias("_slice")
+        *few.columns, F.explode(F.sequence(F.lit(0), slices - 1)).alias(KEY_SLICE)
     )
-    return sliced.join(repeated.hint(_shuffle_strategy(few)), [*keys, "_slice"], how).drop("_slice")
+    joined = sliced.join(repeated.hint(_shuffle_strategy(few)), [*keys, KEY_SLICE], how)
+    return joined if slice_by else joined.drop(KEY_SLICE)
 
 
 def hot_keys(rows: DataFrame, keys: list[str], min_slice_rows: int = MIN_SLICE_ROWS) -> DataFrame:

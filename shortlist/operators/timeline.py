@@ -1,5 +1,6 @@
 """Counts as they stood on each serving day, for backfills that must not see the future."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -7,11 +8,16 @@ from pyspark.sql import functions as F
 
 from shortlist.functions.dates import DateSpan
 from shortlist.operators.activity import MEASURES, count_active
+from shortlist.operators.joins import KEY_SLICE
 from shortlist.schemas import PRODUCT_KEY
 
 
 def counts_before_each_day(
-    events: DataFrame, advertisers: DataFrame, serving: DateSpan, trailing_days: int | None = None
+    events: DataFrame,
+    advertisers: DataFrame,
+    serving: DateSpan,
+    trailing_days: int | None = None,
+    measures: Sequence[str] = tuple(MEASURES),
 ) -> DataFrame:
     """Per product and serving ``date``, the counts of the events dated before that date.
 
@@ -22,6 +28,10 @@ def counts_before_each_day(
     change, a running sum gives the counts from each change on, and only those totals are
     repeated for the days up to the next change. A product has at most two changes per day, so
     no window grows with the traffic.
+
+    The sums run where the join with the advertisers leaves the counts: an advertiser's in one
+    task, a hot one's in slices of whole products. So a ranking that follows can cut nearly every
+    list to its final length before it shuffles.
     """
     day = F.col("date")
     events = events.where(day < serving.last)
@@ -30,7 +40,9 @@ def counts_before_each_day(
         events = events.withColumn("date", F.greatest(day, F.lit(serving.first - timedelta(1))))
     else:
         events = events.where(day >= serving.first - timedelta(trailing_days))
-    daily = count_active(events, advertisers, ["product_id", "date"])
+    daily = count_active(
+        events, advertisers, ["product_id", "date"], measures, slice_by=["product_id"]
+    )
 
     steps = [(1, 1)] if trailing_days is None else [(1, 1), (1 + trailing_days, -1)]
     changes = [
@@ -38,16 +50,16 @@ def counts_before_each_day(
         for after, sign in steps
     ]
     # Of two changes on the same day, the first is in force on no day and the second sums both.
-    in_order = Window.partitionBy(PRODUCT_KEY).orderBy("since")
+    in_order = Window.partitionBy(*PRODUCT_KEY, KEY_SLICE).orderBy("since")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = daily.select(*PRODUCT_KEY, *MEASURES, F.inline(F.array(*changes))).select(
+    totals = daily.select(*PRODUCT_KEY, KEY_SLICE, *measures, F.inline(F.array(*changes))).select(
         *PRODUCT_KEY,
         F.greatest("since", F.lit(serving.first)).alias("first"),
         F.least(F.date_sub(F.lead("since").over(in_order), 1), F.lit(serving.last)).alias("last"),
         F.sum("sign").over(so_far).alias("days_counted"),
-        *(F.sum(F.col(name) * F.col("sign")).over(so_far).alias(name) for name in MEASURES),
+        *(F.sum(F.col(name) * F.col("sign")).over(so_far).alias(name) for name in measures),
     )
     in_force = totals.where((F.col("days_counted") > 0) & (F.col("first") <= F.col("last")))
     return in_force.select(
-        *PRODUCT_KEY, F.explode(F.sequence("first", "last")).alias("date"), *MEASURES
+        *PRODUCT_KEY, F.explode(F.sequence("first", "last")).alias("date"), *measures
     )

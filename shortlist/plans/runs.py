@@ -12,6 +12,7 @@ from shortlist.jobs import backfill
 from shortlist.jobs.daily import ACTIVE_VIEWS, DailyRun, run_in_one_plan
 from shortlist.jobs.ingest import LogWarehouse, run_from_deliveries
 from shortlist.jobs.totals import ProductTotals, run_from_totals
+from shortlist.operators.activity import VIEW_MEASURES
 from shortlist.operators.deliveries import views_as_delivered
 from shortlist.operators.models import rank_by_views
 from shortlist.operators.timeline import counts_before_each_day
@@ -285,7 +286,7 @@ def backfill_as_delivered(
     """
     inputs = Inputs(spark, data_dir)
     views = views_as_delivered(inputs.log_files)
-    counts = counts_before_each_day(views, inputs.advertisers, serving)
+    counts = counts_before_each_day(views, inputs.advertisers, serving, measures=VIEW_MEASURES)
     return rank_by_views(counts, by=["date"]).select(*PRODUCT_KEY, "date", "view_count")
 
 
