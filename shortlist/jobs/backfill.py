Rank and write backfill_trailing_week with one shuffle

Symptom: backfill_trailing_week shuffled 697 MB for 0.06 GB of logs.
Evidence: Besides 195 MB for the running sums, which the previous commit removed, the lists moved twice: 130 MB to be ranked and 63 MB to be written.
Fix: Each slice of an advertiser is cut to its best products where it lies. The new ParquetTable.deal sends those to the task that writes their file, which also ranks them. Each model now writes its own files. backfill_point_in_time shares this.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 976 -> 993 s, shuffle 6.52 -> 3.41 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 2.79 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 638 -> 470 MB; at 6 GB of input CPU 5054 -> 4431 s, shuffle 52.87 -> 24.47 GB, spill 0.00 -> 0.00 GB, read 20.14 -> 20.57 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 980 -> 1071 s, shuffle 5.79 -> 3.09 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 2.50 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 503 -> 470 MB.

@@ -12,15 +12,15 @@ from pyspark.sql import functions as F
 from shortlist.functions.dates import SERVING_DELAY_DAYS, DateSpan, DayLike, as_day
 from shortlist.functions.text import too_long
 from shortlist.operators.activity import AD_MEASURES, VIEW_MEASURES, events, product_counts
-from shortlist.operators.joins import shuffled
+from shortlist.operators.joins import KEY_SLICE, shuffled
 from shortlist.operators.listings import listed_days
-from shortlist.operators.models import lists_from_logs, model_lists
+from shortlist.operators.models import lists_from_logs, model_lists, rank_by_ctr, rank_by_views
 from shortlist.operators.timeline import counts_before_each_day
 from shortlist.schemas import LIST_SIZE, PRODUCT_KEY, RECOMMENDATIONS
 from shortlist.sources.inputs import Inputs
 from shortlist.sources.scratch import materialized
 from shortlist.sources.store import LOOKUP_ORDER, Store
-from shortlist.sources.tables import ParquetTable
+from shortlist.sources.tables import SHARE, ParquetTable
 
 log = logging.getLogger(__name__)
 
@@ -96,10 +96,14 @@ def backfill_history(
     so its ids may have any length.
     """
     logs = events(ads=inputs.ads), events(views=inputs.views)
-    counts = [
+    ad_counts, view_counts = [
         counts_before_each_day(log, inputs.advertisers, serving, trailing_days, measures)
         for log, measures in zip(logs, (AD_MEASURES, VIEW_MEASURES))
     ]
     table = ParquetTable(inputs.spark, path, RECOMMENDATIONS, "date", LOOKUP_ORDER)
-    table.replace(model_lists(*counts, k, by=["date"]), serving.days())
+    # Only the best of each slice can reach a list. They are ranked by the task that writes it.
+    days, in_slice = serving.days(), ["date", KEY_SLICE]
+    contenders = rank_by_ctr(ad_counts, k, in_slice), rank_by_views(view_counts, k, in_slice)
+    dealt = [table.deal(rows, days) for rows in contenders]
+    table.replace(model_lists(*dealt, k, by=["date", SHARE]), days, dealt=True)
     return table

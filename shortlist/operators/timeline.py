@@ -30,8 +30,8 @@ def counts_before_each_day(
     no window grows with the traffic.
 
     The sums run where the join with the advertisers leaves the counts: an advertiser's in one
-    task, a hot one's in slices of whole products. So a ranking that follows can cut nearly every
-    list to its final length before it shuffles.
+    task, a hot one's in slices of whole products. The result keeps the column ``KEY_SLICE``, so
+    a ranking per advertiser and slice needs no shuffle.
     """
     day = F.col("date")
     events = events.where(day < serving.last)
@@ -54,6 +54,7 @@ def counts_before_each_day(
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     totals = daily.select(*PRODUCT_KEY, KEY_SLICE, *measures, F.inline(F.array(*changes))).select(
         *PRODUCT_KEY,
+        KEY_SLICE,
         F.greatest("since", F.lit(serving.first)).alias("first"),
         F.least(F.date_sub(F.lead("since").over(in_order), 1), F.lit(serving.last)).alias("last"),
         F.sum("sign").over(so_far).alias("days_counted"),
@@ -61,5 +62,5 @@ def counts_before_each_day(
     )
     in_force = totals.where((F.col("days_counted") > 0) & (F.col("first") <= F.col("last")))
     return in_force.select(
-        *PRODUCT_KEY, F.explode(F.sequence("first", "last")).alias("date"), *measures
+        *PRODUCT_KEY, KEY_SLICE, F.explode(F.sequence("first", "last")).alias("date"), *measures
     )

@@ -31,6 +31,7 @@ Partitions = Collection[Any] | None
 Change = Callable[[DataFrame], DataFrame]
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
+SHARE = "_share"
 # A write that does not name its partitions is laid out for about a month of dates.
 _USUAL_PARTITIONS = 30
 # How long readers may go on using a version after it was replaced.
@@ -100,17 +101,40 @@ class ParquetTable:
         commit(self._root, base, base.folders + added, notes)
         return self._scan(added)
 
-    def replace(self, rows: DataFrame, partitions: Partitions = None) -> None:
-        """Make ``rows`` the content of the given partitions, or of the whole table."""
-        self.rewrite(lambda stored: rows, partitions)
+    def deal(self, rows: DataFrame, partitions: Sequence[Any]) -> DataFrame:
+        """Send rows of these partitions to one task per file, numbered in the column ``SHARE``.
+
+        A last step that groups by that column then needs no shuffle, nor does writing its result
+        as ``dealt``. Shares are never split, so the table's first ``cluster_by`` column must have
+        no hot value in ``rows``. Rows dealt by separate calls go to separate files.
+        """
+        count = len(partitions)
+        shares = math.ceil(shuffle_partitions(self.spark) / count)
+        place = F.array_position(F.lit(list(partitions)), F.col(self._partition_by[0])) - 1
+        share = place * shares + F.pmod(F.xxhash64(self._cluster_by[0]), F.lit(shares))
+        return rows.withColumn(SHARE, share.cast("int")).repartitionById(count * shares, SHARE)
+
+    def replace(
+        self, rows: DataFrame, partitions: Partitions = None, *, dealt: bool = False
+    ) -> None:
+        """Make ``rows`` the content of the given partitions, or of the whole table.
+
+        Rows that were ``dealt`` by :meth:`deal` are written by the tasks that hold them.
+        """
+        self.rewrite(lambda stored: rows, partitions, dealt=dealt)
 
     def rewrite(
-        self, change: Change, partitions: Partitions = None, notes: Notes | None = None
+        self,
+        change: Change,
+        partitions: Partitions = None,
+        notes: Notes | None = None,
+        *,
+        dealt: bool = False,
     ) -> None:
         """Replace the rows of the given partitions, or of all, by ``change(stored rows)``."""
         base = self.version()
         touched, untouched = _split(base.folders, partitions)
-        written = self._write(change(self._scan(touched)), partitions)
+        written = self._write(change(self._scan(touched)), partitions, dealt)
         commit(self._root, base, untouched + written, notes)
         self._retire(touched)
 
@@ -167,31 +191,35 @@ class ParquetTable:
     def _scan(self, folders: list[str]) -> DataFrame:
         return read_folders(self.spark, f"{self._root.uri}/data", folders, self.schema)
 
-    def _write(self, rows: DataFrame, partitions: Partitions = None) -> list[str]:
+    def _write(
+        self, rows: DataFrame, partitions: Partitions = None, dealt: bool = False
+    ) -> list[str]:
         """Write rows where no reader looks yet, and return the new folders."""
         rows = rows.to(self.schema)
         if self._cluster_by:
-            rows = self._clustered(rows, len(partitions) if partitions else _USUAL_PARTITIONS)
+            partition_count = len(partitions) if partitions else _USUAL_PARTITIONS
+            rows = self._clustered(rows, partition_count, dealt)
         write = f"write=w{uuid.uuid4().hex}"
         rows.write.parquet(f"{self._root.uri}/data/{write}", partitionBy=self._partition_by)
         folders = self._partitions_in(write) if self._partition_by else [write]
         self._own_folders |= dict.fromkeys(folders, math.inf)
         return folders
 
-    def _clustered(self, rows: DataFrame, partition_count: int) -> DataFrame:
+    def _clustered(self, rows: DataFrame, partition_count: int, dealt: bool) -> DataFrame:
         """Cut every partition into enough shares to occupy all tasks, and sort the shares.
 
         Spark merges small shares and splits large ones. A range sort would do as well, but it
-        computes its input a second time to sample it.
+        computes its input a second time to sample it. Rows that were ``dealt`` are only sorted.
         """
-        tasks = shuffle_partitions(self.spark)
-        shares = math.ceil(2 * tasks / partition_count)
-        return (
-            rows.withColumn("_share", F.pmod(F.xxhash64(self._cluster_by[0]), F.lit(shares)))
-            .hint("rebalance", max(tasks, 2 * partition_count), *self._partition_by, "_share")
-            .drop("_share")
-            .sortWithinPartitions(*self._partition_by, *self._cluster_by)
-        )
+        if not dealt:
+            tasks = shuffle_partitions(self.spark)
+            shares = math.ceil(2 * tasks / partition_count)
+            rows = (
+                rows.withColumn(SHARE, F.pmod(F.xxhash64(self._cluster_by[0]), F.lit(shares)))
+                .hint("rebalance", max(tasks, 2 * partition_count), *self._partition_by, SHARE)
+                .drop(SHARE)
+            )
+        return rows.sortWithinPartitions(*self._partition_by, *self._cluster_by)
 
     def _partitions_in(self, write: str) -> list[str]:
         return [f"{write}/{name}" for name in self._root.subfolders(f"data/{write}")]

@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -66,3 +67,29 @@ def test_a_hot_advertiser_is_summed_by_many_tasks(spark, tmp_path, session):
         counts = counts_before_each_day(views, inputs.advertisers, serving)
         per_task = rows_of(counts.select(F.spark_partition_id()))
     assert per_task.total() == 20_000 and max(per_task.values()) < 0.3 * 20_000
+
+
+@either_join
+def test_trailing_lists_are_whole_across_slices(spark, hot_dir, session):
+    with settings(spark, session):
+        lists = runs.backfill_trailing_week(spark, hot_dir)
+    assert_matches_sql(lists, hot_dir, runs.TRAILING_WEEK_LISTS_SQL)
+
+
+def test_lists_are_shuffled_once_to_be_ranked_and_written(spark, tmp_path):
+    folder = write_views(tmp_path / "inputs", advertisers=50, products=20, days=1)
+    with recorded_events(spark, tmp_path) as work:
+        lists = runs.backfill_trailing_week(spark, folder, DateSpan(dec(2), dec(9)))
+    assert lists.count() == 50 * 20 * 7
+    assert shuffled_rows(work) < 1.5 * (50 * 20 * 7)
+
+
+def test_a_day_is_written_as_many_sorted_files_of_whole_lists(spark, tmp_path):
+    folder = write_views(tmp_path, advertisers=50, products=30, days=1)
+    lists = runs.backfill_trailing_week(spark, folder, DateSpan(dec(2), dec(2)))
+    files = [
+        [(row["advertiser_id"], row["product_id"]) for row in pq.read_table(file).to_pylist()]
+        for file in lists.inputFiles()
+    ]
+    assert len(files) > 4 and all(rows == sorted(rows) for rows in files)
+    assert sum(len({advertiser for advertiser, _ in rows}) for rows in files) == 50
