@@ -13,6 +13,7 @@ a half-written hand-off, nor another run's, nor one whose input has been replace
 
 import logging
 import uuid
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -98,9 +99,14 @@ class DailyRun:
             self._void_receipt(task)
         self.resume()
 
-    def resume(self) -> list[str]:
-        """Do the unfinished tasks, and return their names."""
-        return self.finish(*TASKS[PUBLISH]) + self._finish_branch(PUBLISH)
+    def resume(self, *meanwhile: Callable[[], None]) -> list[str]:
+        """Do the unfinished tasks, and return their names.
+
+        The actions in ``meanwhile`` run beside the first four tasks and end before the last.
+        """
+        models = partial(self.finish, *TASKS[PUBLISH])
+        done, *_ = side_by_side(self._inputs.spark, models, *meanwhile)
+        return done + self._finish_branch(PUBLISH)
 
     def finish(self, *tasks: str) -> list[str]:
         """Finish tasks of different branches side by side, with whatever they still need.

@@ -27,8 +27,7 @@ from shortlist.plans.common_sql import (
 )
 from shortlist.plans.defaults import RERUN_DAY, SCHEDULE, SERVING
 from shortlist.plans.workspace import copied_store, empty_store, failure_reported
-from shortlist.schemas import PRODUCT_KEY, TOP_CTR, TOP_PRODUCT
-from shortlist.session import side_by_side
+from shortlist.schemas import PRODUCT_KEY, TOP_CTR
 from shortlist.sources.inputs import Inputs
 from shortlist.sources.scratch import scratch_folder
 
@@ -52,14 +51,9 @@ def daily_recommendation_run(
     """
     inputs, store = Inputs(spark, data_dir), empty_store(spark)
     run = DailyRun(logical_date, inputs, scratch_folder(spark, "handoffs"), store)
-    # Only the last task needs the store, so it is copied while the first four are done.
-    side_by_side(
-        spark,
-        lambda: run.finish(TOP_CTR, TOP_PRODUCT),
-        lambda: store.adopt(inputs.recommendations),
-    )
     with failure_reported("the daily run"):
-        run.resume()
+        # Only the last task needs the store, so it is copied while the first four are done.
+        run.resume(lambda: store.adopt(inputs.recommendations))
     return store.read()
 
 

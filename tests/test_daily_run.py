@@ -180,6 +180,23 @@ def test_named_queries_report_a_failed_run_and_show_the_store(spark, tmp_path, c
     assert caplog.text.count("failed: nothing was stored") == 3
 
 
+def test_the_named_run_lists_its_input_files_once(spark, tmp_path, monkeypatch):
+    listings, fingerprint = [], Inputs.fingerprint
+
+    def counted(inputs, *names):
+        listings.append(names)
+        return fingerprint(inputs, *names)
+
+    monkeypatch.setattr(Inputs, "fingerprint", counted)
+    kept = [("A", "old", None, SERVING_DAY, TOP_CTR), ("A", "p1", 0.9, dec(1), TOP_CTR)]
+    stored = [*kept, ("A", "p1", 0.9, SERVING_DAY, TOP_CTR)]
+    folder = make_inputs(spark, tmp_path, recommendations=stored).folder
+    third = ("A", "p3", 0.0, SERVING_DAY, TOP_CTR), ("A", "p2", 1.0, SERVING_DAY, TOP_PRODUCT)
+    result = runs.daily_recommendation_run(spark, folder, LOGICAL_DATE)
+    assert rows_of(result) == lists_for(SERVING_DAY) + bag(*third, *kept)
+    assert len(listings) == 1
+
+
 def test_a_rerun_adds_no_day_and_deletes_nothing(spark, inputs, store):
     kept = [("A", "old", 1.0, SERVING_DAY, TOP_CTR), ("A", "p1", 0.9, dec(1), TOP_CTR)]
     store.upsert(frame(spark, "recommendations", [*kept, ("A", "p1", 0.9, SERVING_DAY, TOP_CTR)]))
